@@ -1,0 +1,40 @@
+"""Ways to keep the optimizer from repeating costly work or guessing at sizes."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hoplake.sources.scratch import materialize
+
+
+def with_costly_columns(rows: DataFrame, **expressions: Column) -> DataFrame:
+    """Add or replace columns, evaluating each expression once per row.
+
+    With ``withColumns``, a later filter on such a column is pushed below it and parses the same
+    text a second time. A filter cannot move below a generator.
+    """
+    values = F.struct(*(value.alias(name) for name, value in expressions.items()))
+    kept = [name for name in rows.columns if name not in expressions]
+    return rows.select(*kept, F.inline(F.array(values)))
+
+
+def join_nulls_equal(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join on ``keys`` in which null matches null."""
+    renamed = {key: f"right_{key}" for key in keys}
+    condition = [F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, of which one key may hold most, to an aggregate per key. Null matches null.
+
+    The summary is stored first. Spark then broadcasts it only if its measured size is below the
+    broadcast threshold. Above that, both sides are plain shuffles, which adaptive execution needs
+    in order to split a hot key; it cannot when one side ends in an aggregation on that key.
+    """
+    return join_nulls_equal(rows, materialize(summary), keys, how)

@@ -1,0 +1,94 @@
+"""Paths on whatever storage Spark is configured for: local, HDFS, ABFS, S3 and so on."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder. Only names and short notes pass through here, never table rows."""
+
+    spark: SparkSession
+    uri: str
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
+
+    def __str__(self) -> str:
+        return self.uri
+
+    @property
+    def name(self) -> str:
+        return self.uri.rstrip("/").rpartition("/")[2]
+
+    @property
+    def parent(self) -> Location:
+        storage, path = self._resolve()
+        return Location(self.spark, storage.makeQualified(path).getParent().toString())
+
+    def exists(self) -> bool:
+        storage, path = self._resolve()
+        return storage.exists(path)
+
+    def is_file(self) -> bool:
+        storage, path = self._resolve()
+        return storage.isFile(path)
+
+    def children(self) -> list[Location]:
+        """The entries that Spark would read: those not starting with ``_`` or ``.``."""
+        storage, path = self._resolve()
+        if not storage.exists(path):
+            return []
+        names = sorted(status.getPath().getName() for status in storage.listStatus(path))
+        return [self / name for name in names if not name.startswith(("_", "."))]
+
+    def move_to(self, target: Location) -> None:
+        """Rename to a path that must not exist yet."""
+        storage, path = self._resolve()
+        destination = target._resolve()[1]
+        storage.mkdirs(destination.getParent())
+        if storage.exists(destination) or not storage.rename(path, destination):
+            raise OSError(f"could not move {self} to {target}")
+
+    def write_text(self, text: str) -> None:
+        storage, path = self._resolve()
+        stream = storage.create(path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_bytes(self, limit: int | None = None) -> bytes:
+        storage, path = self._resolve()
+        stream = storage.open(path)
+        try:
+            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+        finally:
+            stream.close()
+
+    def _resolve(self):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class WorkFolder(Location):
+    """A folder that this process has just made under a new name, and so may remove again."""
+
+    @classmethod
+    def create(cls, parent: Location, label: str) -> WorkFolder:
+        folder = cls(parent.spark, (parent / f"{label}-{uuid4().hex}").uri)
+        storage, path = folder._resolve()
+        storage.mkdirs(path)
+        return folder
+
+    def remove(self) -> None:
+        storage, path = self._resolve()
+        storage.delete(path, True)
+
+    def remove_on_exit(self) -> None:
+        storage, path = self._resolve()
+        storage.deleteOnExit(path)

@@ -1,0 +1,62 @@
+"""Intermediate tables, kept in the shared folder that ``spark.checkpoint.dir`` names."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hoplake.sources.location import Location, WorkFolder
+
+_open_scope: ContextVar[WorkFolder | None] = ContextVar("scratch_scope", default=None)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, store them as Parquet and return the stored table.
+
+    This cuts the lineage in a way that outlives any executor. It also gives the optimizer the
+    true size of the rows, where it would otherwise guess. The table lasts until the enclosing
+    ``scratch_scope`` ends or, without one, until the application does.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder.uri)
+    return folder.spark.read.schema(rows.schema).parquet(folder.uri)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> Location:
+    """An unused path that all executors can reach."""
+    return (_open_scope.get() or _application_folder(spark)) / f"{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block when it ends."""
+    folder = WorkFolder.create(_application_folder(spark), "job")
+    token = _open_scope.set(folder)
+    try:
+        yield
+    finally:
+        _open_scope.reset(token)
+        folder.remove()
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder. Only a session on one machine may go without."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="hoplake-"))
+    return context.getCheckpointDir()
+
+
+@cache
+def _application_folder(spark: SparkSession) -> WorkFolder:
+    folder = WorkFolder.create(Location(spark, shared_root(spark)), "hoplake")
+    folder.remove_on_exit()
+    return folder
