@@ -4,7 +4,7 @@ import logging
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hoplake.errors import FetchFailed
@@ -77,6 +77,14 @@ def read_snapshots(lake: Lake, days: Collection[date] | None = None) -> DataFram
 
 def sound_dates(lines: DataFrame) -> list[date]:
     """The snapshot dates on which every line is a JSON object, in order."""
-    is_sound = F.bool_and(is_object(F.col("record_json"))).alias("is_sound")
-    days = lines.groupBy("snapshot_date").agg(is_sound).where("is_sound")
+    return _dates_where(lines, F.bool_and(is_object(F.col("record_json"))))
+
+
+def damaged_dates(lines: DataFrame) -> list[date]:
+    """The snapshot dates on which some line is no JSON object, in order."""
+    return _dates_where(lines, F.bool_or(~is_object(F.col("record_json"))))
+
+
+def _dates_where(lines: DataFrame, verdict: Column) -> list[date]:
+    days = lines.groupBy("snapshot_date").agg(verdict.alias("verdict")).where("verdict")
     return sorted(row.snapshot_date for row in days.collect())

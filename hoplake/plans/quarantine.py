@@ -1,5 +1,8 @@
 """A lenient silver load that accounts for every raw line."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +45,14 @@ def load_with_quarantine(lake: Lake, lines: DataFrame) -> None:
         rejected_table(lake).replace_splits(_rejected(lines, originals), days)
 
 
+def quarantine_bronze(lake: Lake, days: Collection[date]) -> None:
+    """``load_with_quarantine`` for stored days. Lines without a ``line_id`` are given one."""
+    line_id = F.coalesce("line_id", F.monotonically_increasing_id())
+    numbered = lake.bronze.read(days).withColumn("line_id", line_id).select(*RAW_LINE.names)
+    with scratch_scope(lake.spark):
+        load_with_quarantine(lake, materialize(numbered))
+
+
 def _rejected(lines: DataFrame, originals: DataFrame) -> DataFrame:
     """Joined by line rather than by record, so a record with many copies is no hot key."""
     verdict = F.coalesce(rejection_reason(), F.lit("accepted")).alias("verdict")

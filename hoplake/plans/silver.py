@@ -19,6 +19,7 @@ from hoplake.operators.records import (
     silver_rows,
 )
 from hoplake.operators.timeline import Timeline, between_dates
+from hoplake.session import preferring
 from hoplake.sources.lake import Lake
 from hoplake.sources.scratch import scratch_scope
 
@@ -26,6 +27,13 @@ log = logging.getLogger(__name__)
 
 _MALFORMED_LINE = "a bronze line is not a JSON object"
 
+# Adaptive execution drops a stage that yields no rows, and with it the counts observed there.
+_KEEP_EMPTY_STAGES = {
+    "spark.sql.adaptive.optimizer.excludedRules": (
+        "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+    )
+}
+
 
 def run_silver(
     lake: Lake,
@@ -44,18 +52,13 @@ def run_silver(
     if full_refresh and keep_newer:
         raise ValueError("a full refresh keeps nothing, so it cannot keep newer rows")
     table = lake.silver_by(split_by)
-    tally = Observation()
-    records = _strict_records(lake.bronze.read([run_date])).observe(
-        tally, F.count("*").alias("read"), F.count(rejection_reason(split_by)).alias("incomplete")
-    )
-    if keep_newer:
-        newer = table.values_in(table.read().where(F.col("source_date") > run_date))
-        records = records.where(~F.col(split_by).isin(newer))
     write = table.replace if full_refresh else table.overwrite_splits
-    with _reporting_malformed(run_date):
+    raw = _strict_records(lake.bronze.read([run_date]))
+    with _reporting_malformed(run_date), _logging_dropped(raw, run_date, split_by) as records:
+        if keep_newer:
+            newer = table.values_in(table.read().where(F.col("source_date") > run_date))
+            records = records.where(~F.col(split_by).isin(newer))
         write(_as_loaded(records, split_by))
-    if log.isEnabledFor(logging.INFO):
-        log.info("loaded the snapshot of %s into %s: %s", run_date, table.folder, tally.get)
 
 
 def backfill_silver(
@@ -102,6 +105,23 @@ def _strict_records(lines: DataFrame) -> DataFrame:
     return parsed.select("snapshot_date", "record.*")
 
 
+@contextmanager
+def _logging_dropped(records: DataFrame, run_date: date, split_by: str) -> Iterator[DataFrame]:
+    """Yield the records, and log how many were incomplete once the block has written them.
+
+    They are observed only if the line would be shown: in Spark 4.1, a session that has used an
+    ``Observation`` can no longer apply the MLlib models that it trains.
+    """
+    if not log.isEnabledFor(logging.INFO):
+        yield records
+        return
+    tally = Observation()
+    with preferring(records.sparkSession, _KEEP_EMPTY_STAGES):
+        yield records.observe(tally, F.count(rejection_reason(split_by)), F.count("*"))
+    dropped, read = tally.get.values()
+    log.info("%s: %d of %d records lacked a name, type or %s", run_date, dropped, read, split_by)
+
+
 @contextmanager
 def _reporting_malformed(run_date: date) -> Iterator[None]:
     try:

@@ -61,6 +61,8 @@ def dominant_cities(snapshots: DataFrame, min_share: float = 0.005) -> DataFrame
             F.count("*").alias("total"),
             F.call_function("approx_top_k_accumulate", F.col("city"), tracked).alias("sketch"),
         )
+        # Unlike a global aggregate, one group is no row without input, which the merge would reject.
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("total").alias("total"),
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),

@@ -1,10 +1,10 @@
 """Asks an HTTP endpoint for one numbered page. Runs inside tasks."""
 
-import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from http.client import HTTPException
+from time import sleep
 from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import urlencode
@@ -55,7 +55,7 @@ class PageClient:
             if reply.status not in _PASSING_STATUSES:
                 break
             pause = max(self.pause_seconds * 2**retry, reply.retry_after)
-            time.sleep(min(pause, _LONGEST_WAIT_SECONDS))
+            sleep(min(pause, _LONGEST_WAIT_SECONDS))
             reply = self._send(opener, address)
         return reply
 
