@@ -29,7 +29,7 @@ def compact_silver(lake: Lake, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
             # retried task deals them out the same way.
             share = F.pmod(F.xxhash64("file_path", "row_index"), F.col("shares"))
             rows = silver.read_with_files(countries).join(untidy, "country")
-            silver.repack_splits(rows.repartition("country", share), countries, rows_per_file)
+            silver.repack_splits(rows.repartition("country", share), rows_per_file)
     return countries
 
 

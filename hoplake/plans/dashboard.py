@@ -7,7 +7,8 @@ from hoplake.reports.distribution import dashboard_counts
 from hoplake.reports.maps import map_points
 from hoplake.schema import MAP_POINT, columns, combined, text_columns
 from hoplake.sources.lake import Lake
-from hoplake.sources.tables import Table, recover, replacing
+from hoplake.sources.swaps import replacing, standing
+from hoplake.sources.tables import Table
 
 _COUNTS = combined(
     text_columns("view_name", "country", "state", "brewery_type"),
@@ -28,6 +29,5 @@ def refresh_dashboard(lake: Lake) -> None:
 
 def read_dashboard(lake: Lake) -> tuple[DataFrame, DataFrame]:
     """The published counts and map points."""
-    folder = lake.folder("gold", "dashboard")
-    recover(folder)
+    folder = standing(lake.folder("gold", "dashboard"))
     return Table(folder / "counts", _COUNTS).read(), Table(folder / "points", MAP_POINT).read()

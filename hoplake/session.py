@@ -5,13 +5,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Split a hot join key even if the next operator then has to shuffle again.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 _DEFAULTS = {
+    **SPLIT_HOT_KEYS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even if the next operator then has to shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Noting the source line of every column expression triples the calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run compiles the same plans for every date, and they are more than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -19,21 +19,23 @@ LAYERS = ("bronze", "silver", "gold")
 class Lake:
     """Addresses tables by layer and name.
 
-    The layers are folders under ``root``, unless ``layer_uris`` gives one a place of its own, such
-    as a separate storage container.
+    A table is the folder ``<root>/<layer>/<name>``. ``places`` puts a layer or a single table
+    elsewhere: ``{"gold": uri}`` for a separate storage container, or ``{"silver/breweries": uri}``
+    to read Parquet files where another tool has left them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, layer_uris: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, places: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = Location(spark, root)
-        self._layers = {layer: self.root / layer for layer in LAYERS}
-        for layer, uri in (layer_uris or {}).items():
-            self._layers[_known_layer(layer)] = Location(spark, uri)
+        self._places = {layer: self.root / layer for layer in LAYERS}
+        for address, uri in (places or {}).items():
+            _check_layer(address.partition("/")[0])
+            self._places[address] = Location(spark, uri)
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Lake:
-        """An empty lake in the shared scratch folder, gone when the application ends."""
-        return cls(spark, scratch_folder(spark, "lake").uri)
+    def temporary(cls, spark: SparkSession, places: Mapping[str, str] | None = None) -> Lake:
+        """A new lake in the shared scratch folder, gone when the application ends."""
+        return cls(spark, scratch_folder(spark, "lake").uri, places)
 
     @property
     def bronze(self) -> SnapshotStore:
@@ -56,17 +58,23 @@ class Lake:
         return self.table("gold", "brewery_counts", GOLD)
 
     def folder(self, layer: str, name: str) -> Location:
+        """Where a table lies."""
+        _check_layer(layer)
         if not name or "/" in name or name.startswith(("_", ".")):
             raise ValueError(f"{name!r} is not a table name")
-        return self._layers[_known_layer(layer)] / name
+        return self._places.get(f"{layer}/{name}", self._places[layer] / name)
 
     def table(
         self, layer: str, name: str, schema: StructType, file_format: str = "parquet"
     ) -> Table:
+        """A table that is replaced as a whole."""
         return Table(self.folder(layer, name), schema, file_format)
 
-    def split_table(self, layer: str, name: str, schema: StructType, split_by: str) -> SplitTable:
-        return SplitTable(self.folder(layer, name), schema, split_by)
+    def split_table(
+        self, layer: str, name: str, schema: StructType, split_by: str, *, gather: bool = True
+    ) -> SplitTable:
+        """A table that is replaced one value of ``split_by`` at a time."""
+        return SplitTable(self.folder(layer, name), schema, split_by, gather=gather)
 
     def store(self, layer: str, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
         """Replace any table with the rows and return its location."""
@@ -79,7 +87,6 @@ class Lake:
         return self.table(layer, name, schema, file_format).read_or_warn()
 
 
-def _known_layer(layer: str) -> str:
+def _check_layer(layer: str) -> None:
     if layer not in LAYERS:
         raise ValueError(f"unknown layer {layer!r}; use one of {LAYERS}")
-    return layer

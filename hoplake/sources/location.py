@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -38,13 +40,17 @@ class Location:
         storage, path = self._resolve()
         return storage.isFile(path)
 
-    def children(self) -> list[Location]:
-        """The entries that Spark would read: those not starting with ``_`` or ``.``."""
+    def entries(self) -> Iterator[Location]:
+        """The entries that Spark would read, unordered: those not starting with ``_`` or ``.``."""
         storage, path = self._resolve()
-        if not storage.exists(path):
-            return []
-        names = sorted(status.getPath().getName() for status in storage.listStatus(path))
-        return [self / name for name in names if not name.startswith(("_", "."))]
+        for status in storage.listStatus(path) if storage.exists(path) else ():
+            name = status.getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield self / name
+
+    def children(self) -> list[Location]:
+        """All ``entries``, by name."""
+        return sorted(self.entries(), key=str)
 
     def move_to(self, target: Location) -> None:
         """Rename to a path that must not exist yet."""
@@ -71,8 +77,9 @@ class Location:
             stream.close()
 
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        path_class, configuration = _hadoop(self.spark)
+        path = path_class(self.uri)
+        return path.getFileSystem(configuration), path
 
 
 class WorkFolder(Location):
@@ -92,3 +99,8 @@ class WorkFolder(Location):
     def remove_on_exit(self) -> None:
         storage, path = self._resolve()
         storage.deleteOnExit(path)
+
+
+@cache
+def _hadoop(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsc.hadoopConfiguration()

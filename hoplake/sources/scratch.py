@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoplake.session import SPLIT_HOT_KEYS, preferring
 from hoplake.sources.location import Location, WorkFolder
 
 _open_scope: ContextVar[WorkFolder | None] = ContextVar("scratch_scope", default=None)
@@ -22,19 +23,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     ``scratch_scope`` ends or, without one, until the application does.
     """
     folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder.uri)
+    with preferring(rows.sparkSession, SPLIT_HOT_KEYS):
+        rows.write.parquet(folder.uri)
     return folder.spark.read.schema(rows.schema).parquet(folder.uri)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
     """An unused path that all executors can reach."""
-    return (_open_scope.get() or _application_folder(spark)) / f"{label}-{uuid4().hex}"
+    parent = _open_scope.get() or _application_folder(spark, shared_root(spark))
+    return parent / f"{label}-{uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables of a block when it ends."""
-    folder = WorkFolder.create(_application_folder(spark), "job")
+    folder = WorkFolder.create(_application_folder(spark, shared_root(spark)), "job")
     token = _open_scope.set(folder)
     try:
         yield
@@ -56,7 +59,7 @@ def shared_root(spark: SparkSession) -> str:
 
 
 @cache
-def _application_folder(spark: SparkSession) -> WorkFolder:
-    folder = WorkFolder.create(Location(spark, shared_root(spark)), "hoplake")
+def _application_folder(spark: SparkSession, root: str) -> WorkFolder:
+    folder = WorkFolder.create(Location(spark, root), "hoplake")
     folder.remove_on_exit()
     return folder

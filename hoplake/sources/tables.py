@@ -1,29 +1,22 @@
-"""Folders of Parquet or JSON files that a failed write leaves as they were.
-
-Spark's plain overwrite empties the target before it computes anything. The tables here write
-beside the target first and then rename. What they displace is not deleted but moved to a
-``_replaced`` folder next to the table, for the storage's retention rule to expire.
-
-A table has one writer at a time.
-"""
+"""Folders of Parquet or JSON files that a failed write leaves as they were."""
 
 import json
 import logging
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from datetime import UTC, datetime
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from hoplake.errors import LayoutMismatch
 from hoplake.functions.keys import folder_key
 from hoplake.schema import columns, combined
-from hoplake.session import preferring
+from hoplake.session import SPLIT_HOT_KEYS, preferring
+from hoplake.sources import swaps
 from hoplake.sources.frames import local_frame
-from hoplake.sources.location import Location, WorkFolder
+from hoplake.sources.location import Location
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +27,9 @@ _PLACE_IN_FILE = columns(file_path=StringType(), row_index=LongType())
 # Opening a file costs more than filling a small one, so even a small load is spread over the cores.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# By default Spark lists each folder of a table in a task of its own.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class Table:
     """A folder of data files that is read by column name and replaced as a whole."""
@@ -51,10 +47,8 @@ class Table:
 
         A column that a file lacks is null in its rows. A table never written is empty.
         """
-        recover(self.folder)
-        if not self.folder.exists():
-            return self.empty()
-        return self._reader().option("recursiveFileLookup", True).load(self.folder.uri)
+        folder = swaps.standing(self.folder)
+        return self._load([folder], recursiveFileLookup=True) if folder.exists() else self.empty()
 
     def read_or_warn(self) -> DataFrame:
         """``read``, with a warning if there are no rows, which often means a wrong path."""
@@ -64,32 +58,37 @@ class Table:
         return rows
 
     def empty(self) -> DataFrame:
+        """No rows, with the table's columns."""
         return local_frame(self.spark, [], self.schema)
 
+    def notes(self) -> dict[str, Any]:
+        """The notes that the last ``replace`` left."""
+        file = swaps.standing(self.folder) / "_notes"
+        return json.loads(file.read_bytes()) if file.exists() else {}
+
     def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> str:
         """Make the rows the whole table, together with ``notes`` on them; return its location."""
-        with replacing(self.folder) as staged:
+        with swaps.replacing(self.folder) as staged:
             self._write(rows, staged, "errorifexists")
             if notes is not None:
                 (staged / "_notes").write_text(json.dumps(notes))
         return self.folder.uri
 
     def append(self, rows: DataFrame) -> None:
-        recover(self.folder)
+        """Add the rows in new files."""
+        swaps.recover(self.folder)
         self._write(rows, self.folder, "append")
 
-    def notes(self) -> dict[str, Any]:
-        """The notes that the last ``replace`` left."""
-        recover(self.folder)
-        file = self.folder / "_notes"
-        return json.loads(file.read_bytes()) if file.exists() else {}
-
-    def _reader(self) -> DataFrameReader:
+    def _load(self, folders: Sequence[Location], **options: Any) -> DataFrame:
         reader = self.spark.read.format(self.file_format).schema(self.schema)
-        return reader.options(pathGlobFilter=f"*.{self.file_format}", mode="FAILFAST")
+        reader = reader.options(pathGlobFilter=f"*.{self.file_format}", mode="FAILFAST", **options)
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with preferring(self.spark, {_LISTING_TASKS: cores}):
+            return reader.load([folder.uri for folder in folders])
 
     def _write(self, rows: DataFrame, target: Location, mode: str) -> None:
-        rows.select(*self.schema.names).write.save(target.uri, self.file_format, mode)
+        with preferring(rows.sparkSession, SPLIT_HOT_KEYS):
+            rows.select(*self.schema.names).write.save(target.uri, self.file_format, mode)
 
 
 class SplitTable(Table):
@@ -98,28 +97,35 @@ class SplitTable(Table):
     Dates and numbers use Spark's ``column=value`` folders. Text is too free for those: it stays in
     the files, and its folder is ``column_key=<label>-<hash>``. ``then_by`` names columns for
     subfolders within a date or number.
+
+    Rows are gathered by split before they are written, or every task would leave a small file in
+    every folder. A table that gets only a few large splits per write saves that shuffle with
+    ``gather=False``.
     """
 
     def __init__(
-        self, folder: Location, schema: StructType, split_by: str, then_by: Sequence[str] = ()
+        self,
+        folder: Location,
+        schema: StructType,
+        split_by: str,
+        *,
+        then_by: Sequence[str] = (),
+        gather: bool = True,
     ):
         super().__init__(folder, schema)
         self.split_by = split_by
         self._then_by = then_by
+        self._gather = gather
         self._is_text = schema[split_by].dataType == StringType()
         self._folder_column = f"{split_by}_key" if self._is_text else split_by
 
     def read(self, values: Collection | None = None) -> DataFrame:
         """All rows, or those of the given split values without opening any other file."""
-        rows = self._scan(values)
-        return self.empty() if rows is None else rows.select(*self.schema.names)
+        return self._scan(values, StructType())
 
     def read_with_files(self, values: Collection | None = None) -> DataFrame:
         """``read``, with the ``file_path`` and ``row_index`` at which each row is stored."""
-        rows = self._scan(values)
-        if rows is None:
-            return local_frame(self.spark, [], combined(self.schema, _PLACE_IN_FILE))
-        return rows.select(*self.schema.names, *(f"_metadata.{x}" for x in _PLACE_IN_FILE.names))
+        return self._scan(values, _PLACE_IN_FILE)
 
     def values_in(self, rows: DataFrame) -> list:
         """The split values among the rows: one per folder that writing them would touch."""
@@ -130,6 +136,7 @@ class SplitTable(Table):
 
         For rows made from another table, so that a write cut off at any point can be repeated.
         """
+        swaps.recover(self.folder)
         self._check_layout()
         self._write(rows, self.folder, "overwrite")
 
@@ -138,48 +145,49 @@ class SplitTable(Table):
 
         Each split is swapped on its own and is never lost, so the rows may come from this table.
         """
-        with self._swapping(values) as staged:
+        self._check_layout()
+        with swaps.replacing_splits(self.folder, self._folder_names(values)) as staged:
             self._write(rows, staged, "errorifexists")
 
-    def repack_splits(self, rows: DataFrame, values: Collection, rows_per_file: int) -> None:
-        """``replace_splits`` for rows that the caller has already dealt out to tasks."""
-        with self._swapping(values) as staged:
-            writer = self._with_folder(rows).write.partitionBy(self._folder_column, *self._then_by)
-            with preferring(self.spark, _SPREAD_SMALL_WRITES):
-                writer.option("maxRecordsPerFile", rows_per_file).parquet(staged.uri)
+    def repack_splits(self, rows: DataFrame, rows_per_file: int) -> None:
+        """Replace the splits of rows that the caller has already dealt out to tasks."""
+        self._check_layout()
+        with swaps.replacing_splits(self.folder, set()) as staged:
+            self._save(self._with_folder(rows), staged, maxRecordsPerFile=rows_per_file)
 
-    def _scan(self, values: Collection | None) -> DataFrame | None:
-        recover(self.folder)
-        folders = [self.folder]
+    def _scan(self, values: Collection | None, metadata: StructType) -> DataFrame:
+        root, stranded = swaps.standing(self.folder), swaps.stranded_splits(self.folder)
+        in_place = [root]
         if values is not None:
-            folders = [self.folder / name for name in self._folder_names(values)]
-        uris = [folder.uri for folder in folders if folder.exists()]
-        options = {"recursiveFileLookup": True} if self._is_text else {"basePath": self.folder.uri}
-        return self._reader().options(**options).load(uris) if uris else None
-
-    @contextmanager
-    def _swapping(self, values: Collection) -> Iterator[Location]:
-        self._check_layout()
-        with _staging(self.folder) as staged:
-            yield staged
-            written = {split.name for split in staged.children()}
-            stored = {split.name for split in self.folder.children()}
-            outgoing, archive = _outgoing_splits(self.folder), _archive(self.folder)
-            try:
-                for name in sorted(written):
-                    if name in stored:
-                        (self.folder / name).move_to(outgoing / name)
-                    (staged / name).move_to(self.folder / name)
-                for name in stored & self._folder_names(values) - written:
-                    (self.folder / name).move_to(archive / name)
-            finally:
-                recover(self.folder)
+            names = self._folder_names(values)
+            in_place = [root / name for name in sorted(names)]
+            stranded = [split for split in stranded if split.name in names]
+
+        def scan(base: Location, folders: list[Location]) -> DataFrame:
+            options = {"recursiveFileLookup": True} if self._is_text else {"basePath": base.uri}
+            hidden = (f"_metadata.{name}" for name in metadata.names)
+            return self._load(folders, **options).select(*self.schema.names, *hidden)
+
+        scans = [scan(split.parent, [split]) for split in stranded]
+        if stored := [folder for folder in in_place if folder.exists()]:
+            scans.append(scan(root, stored))
+        if not scans:
+            return local_frame(self.spark, [], combined(self.schema, metadata))
+        return reduce(DataFrame.union, scans)
 
     def _write(self, rows: DataFrame, target: Location, mode: str) -> None:
-        balanced = gather_by(self._with_folder(rows), self._folder_column)
-        writer = balanced.write.mode(mode).partitionBy(self._folder_column, *self._then_by)
-        with preferring(rows.sparkSession, _SPREAD_SMALL_WRITES):
-            writer.option("partitionOverwriteMode", "dynamic").parquet(target.uri)
+        placed = self._with_folder(rows)
+        if self._gather:
+            placed = gather_by(placed, self._folder_column)
+        self._save(placed, target, mode, partitionOverwriteMode="dynamic")
+
+    def _save(
+        self, placed: DataFrame, target: Location, mode: str = "errorifexists", **options: Any
+    ) -> None:
+        settings = {**SPLIT_HOT_KEYS, **(_SPREAD_SMALL_WRITES if self._gather else {})}
+        writer = placed.write.options(**options).partitionBy(self._folder_column, *self._then_by)
+        with preferring(placed.sparkSession, settings):
+            writer.parquet(target.uri, mode)
 
     def _folder_value(self) -> Column:
         value = F.col(self.split_by)
@@ -196,7 +204,6 @@ class SplitTable(Table):
 
     def _check_layout(self) -> None:
         """Refuse to replace splits next to data that no split owns, as it would count twice."""
-        recover(self.folder)
         for entry in self.folder.children():
             column, is_split, _ = entry.name.partition("=")
             if column != self._folder_column and (is_split or entry.name.endswith(".parquet")):
@@ -206,56 +213,3 @@ class SplitTable(Table):
 def gather_by(rows: DataFrame, key: str) -> DataFrame:
     """Bring each key's rows into one task, or into several if they are too many for one."""
     return rows.hint("rebalance", key)
-
-
-@contextmanager
-def replacing(folder: Location) -> Iterator[Location]:
-    """Yield an unused path to write to, and put it in the folder's place if the block succeeds."""
-    recover(folder)
-    with _staging(folder) as staged:
-        yield staged
-        try:
-            if folder.exists():
-                folder.move_to(_outgoing_table(folder))
-            staged.move_to(folder)
-        finally:
-            recover(folder)
-
-
-def recover(folder: Location) -> None:
-    """Finish a swap, also one that a crash interrupted.
-
-    Data on its way out goes to the archive if its successor has arrived, and back if not.
-    """
-    if not (folder.parent / "_outgoing" / folder.name).exists():
-        return
-    table, splits = _outgoing_table(folder), _outgoing_splits(folder)
-    if table.exists():
-        table.move_to(_archive(folder) if folder.exists() else folder)
-    if splits.exists():
-        arrived = {split.name for split in folder.children()}
-        for split in splits.children():
-            if split.name not in arrived:
-                split.move_to(folder / split.name)
-        splits.move_to(_archive(folder))
-
-
-@contextmanager
-def _staging(folder: Location) -> Iterator[Location]:
-    work = WorkFolder.create(folder.parent / "_staging", folder.name)
-    try:
-        yield work / "data"
-    finally:
-        work.remove()
-
-
-def _outgoing_table(folder: Location) -> Location:
-    return folder.parent / "_outgoing" / folder.name / "table"
-
-
-def _outgoing_splits(folder: Location) -> Location:
-    return folder.parent / "_outgoing" / folder.name / "splits"
-
-
-def _archive(folder: Location) -> Location:
-    return folder.parent / "_replaced" / folder.name / f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
