@@ -14,7 +14,7 @@ from hoplake.functions.keys import date_parts
 from hoplake.schema import columns, text_columns
 from hoplake.sources.frames import local_frame
 from hoplake.sources.location import Location
-from hoplake.sources.tables import recover, replacing
+from hoplake.sources.swaps import recover, replacing
 
 _DATE_FOLDERS = ("year", "month", "day")
 _LINE = columns(snapshot_date=DateType(), line=StringType())
