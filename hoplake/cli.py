@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="hoplake", description="Jobs of the brewery directory's data lake.")
+    parser = ArgumentParser(prog="hoplake", description="Jobs of the brewery data lake.")
     parser.add_argument("--lake", required=True, metavar="URI", help="the lake's root folder")
     for layer in LAYERS:
         parser.add_argument(f"--{layer}-uri", metavar="URI", help=f"another place for {layer}")

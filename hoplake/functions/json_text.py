@@ -4,17 +4,22 @@ Left alone, ``from_json`` is too forgiving for a raw layer: it takes single quot
 ignores whatever follows the first value, and rewrites ``1.50`` as ``1.5``. The functions here give
 null for anything that is not exactly one valid JSON value of the wanted shape, and keep the digits
 of numbers as they were written.
+
+A regular expression over a whole text costs more than parsing it. So each function first tries a
+cheap way, and takes the costly one only for the texts on which the cheap one could be wrong.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
 from hoplake.schema import columns, text_columns
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # An arbitrary token that tells what is added here for parsing from the text itself.
 _MARK = "@5c1e7a94d2b8f630@"
@@ -22,10 +27,14 @@ _MARK = "@5c1e7a94d2b8f630@"
 _STRING_CONTENT = r'[^"\\]*(?:\\.[^"\\]*)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _NEXT_NUMBER = rf'\G((?:[^"\d-]+|"(?>{_STRING_CONTENT})")*+)({_NUMBER})(?=\s*[,\]}}])'
-_MAY_HOLD_NUMBER = r"[:,\[]\s*-?\d"
+_BETWEEN_OBJECTS = r"\}\s*+,\s*+\{"
+
+# A value whose digits the parser may change, as it stands in the text and as it comes out.
+_FRAGILE_AS_WRITTEN = r":\s*+(?:[\[{]|-0|-?\d++[.eE])"
+_FRAGILE_AS_PARSED = r'^(?:[\[{"]|0\z|-?\d++\.)'
 
 _KIND_BY_FIRST_CHARACTER = {
-    "s": "string",
+    " ": "string",
     "t": "boolean",
     "f": "boolean",
     "[": "array",
@@ -44,10 +53,15 @@ def parse_object(text: Column, fields: Sequence[str]) -> Column:
     Fields bind by exact key. A missing key gives null, a value that is no string gives its JSON
     text, of a repeated key the last counts, and other keys are dropped.
     """
-    with_numbers = _let(
+    with_exact_numbers = _let(
         _one_object(_quote_numbers(text), fields), lambda record: _unquote_fields(record, fields)
     )
-    return F.when(text.rlike(_MAY_HOLD_NUMBER), with_numbers).otherwise(_one_object(text, fields))
+
+    def checked(record: Column) -> Column:
+        is_in_doubt = _may_be_rewritten(record, fields) & text.rlike(_FRAGILE_AS_WRITTEN)
+        return F.when(is_in_doubt, with_exact_numbers).otherwise(record)
+
+    return _let(_one_object(text, fields), checked)
 
 
 def count_objects(text: Column) -> Column:
@@ -57,43 +71,74 @@ def count_objects(text: Column) -> Column:
 
 def parse_objects(text: Column, fields: Sequence[str]) -> Column:
     """A JSON array of objects as an array of ``parse_object`` structs, or null."""
-    return F.transform(
+    with_exact_numbers = F.transform(
         _array_of_objects(_quote_numbers(text), fields),
         lambda record: _unquote_fields(record, fields),
     )
 
+    def checked(records: Column) -> Column:
+        is_in_doubt = F.exists(records, lambda record: _may_be_rewritten(record, fields))
+        return F.when(is_in_doubt, with_exact_numbers).otherwise(records)
+
+    return _let(_array_of_objects(text, fields), checked)
+
+
+def split_objects(text: Column, count: Column | None = None) -> Column:
+    """The elements of a valid JSON array of objects, each as one line of JSON text.
+
+    Every gap between two elements looks like ``},{``. If cutting there gives as many pieces as the
+    array has elements, nothing else looked like a gap, and the pieces are the elements exactly as
+    they were written. Pass ``count`` where ``count_objects`` is already known.
+    """
+    count = (count_objects(text) if count is None else count).cast("int")
+    elements = F.btrim(on_one_line(text), F.lit("[] \t"))
+    parsed = F.transform(F.from_json(_quote_numbers(text), "array<string>"), _unquote_numbers)
+
+    def checked(pieces: Column) -> Column:
+        braced = F.transform(
+            F.slice(pieces, 2, count), lambda members: F.concat(F.lit("{"), members, F.lit("}"))
+        )
+        return F.when(F.size(pieces) == count + 2, braced).otherwise(parsed)
+
+    return _let(F.split(F.concat(F.lit("},"), elements, F.lit(",{")), _BETWEEN_OBJECTS), checked)
 
-def split_objects(text: Column) -> Column:
-    """The elements of a valid JSON array of objects, each as one line of JSON text."""
-    return F.transform(F.from_json(_quote_numbers(text), "array<string>"), _unquote_numbers)
 
+def object_shape(text: Column) -> Column:
+    """A JSON object without its values, to group by, or null if the text is anything else.
 
-def member_kinds(text: Column) -> Column:
-    """The distinct keys of a valid JSON object, as structs of ``key_name`` and ``value_kind``."""
-    # With every string tagged by an "s", the first character of a decoded value tells its kind.
-    tagged = F.regexp_replace(text, f'"({_STRING_CONTENT})"', '"s$1"')
+    A space is put at the start of every string, so that the first character of a decoded value
+    tells its kind. ``shape_members`` reads the result.
+    """
+    tagged = F.when(
+        text.contains('\\"'), F.regexp_replace(text, f'"({_STRING_CONTENT})"', '" $1"')
+    ).otherwise(F.replace(text, F.lit('"'), F.lit('" ')))
+
+    def checked(pair: Column) -> Column:
+        members, follower = F.get(pair, 0), F.get(pair, 1)
+        initials = F.transform(F.map_values(members), lambda value: value.substr(1, 1))
+        shape = F.struct(F.map_keys(members).alias("keys"), initials.alias("initials"))
+        return F.when(F.map_contains_key(follower, _MARK) & members.isNotNull(), shape)
+
+    kind = MapType(StringType(), StringType())
+    return _let(_parse_with_follower(tagged, kind, f'{{"{_MARK}":""}}'), checked)
+
+
+def shape_members(shape: Column) -> Column:
+    """The distinct keys of an ``object_shape``, as structs of ``key_name`` and ``value_kind``."""
+    keys = shape["keys"]
     kinds = F.create_map(*[F.lit(x) for pair in _KIND_BY_FIRST_CHARACTER.items() for x in pair])
 
-    def describe(key: Column, value: Column) -> Column:
-        kind = F.coalesce(F.try_element_at(kinds, value.substr(1, 1)), F.lit("number"))
+    def describe(key: Column, initial: Column) -> Column:
+        kind = F.coalesce(F.try_element_at(kinds, initial), F.lit("number"))
         return F.struct(
             F.substr(key, F.lit(2)).alias("key_name"),
-            F.when(value.isNull(), "null").otherwise(kind).alias("value_kind"),
+            F.when(initial.isNull(), "null").otherwise(kind).alias("value_kind"),
         )
 
-    def last_of_each_key(members: Column) -> Column:
-        keys = F.map_keys(members)
-        described = F.zip_with(keys, F.map_values(members), describe)
-        without_overridden = F.filter(
-            described,
-            lambda member, place: ~F.array_contains(
-                F.slice(keys, place + 2, F.size(keys)), keys[place]
-            ),
-        )
-        is_unique = F.size(F.array_distinct(keys)) == F.size(keys)
-        return F.when(is_unique, described).otherwise(without_overridden)
+    def is_last_of_its_key(_member: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), keys[place])
 
-    return _let(F.from_json(tagged, "map<string,string>"), last_of_each_key)
+    return F.filter(F.zip_with(keys, shape["initials"], describe), is_last_of_its_key)
 
 
 def encode_object(fields: Sequence[str]) -> Column:
@@ -101,6 +146,11 @@ def encode_object(fields: Sequence[str]) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
+def on_one_line(text: Column) -> Column:
+    """Tabs for line breaks. JSON allows both in the same places, so value and validity are kept."""
+    return F.replace(F.replace(text, F.lit("\n"), F.lit("\t")), F.lit("\r"), F.lit("\t"))
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once, however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]
@@ -111,7 +161,7 @@ def _parse_with_follower(text: Column, kind: DataType, follower: str) -> Column:
     wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f",{follower}]}}"))
     schema = columns(**{_MARK: ArrayType(kind), "error": StringType()})
     return _let(
-        F.from_json(wrapped, schema, {**_STRICT, "columnNameOfCorruptRecord": "error"}),
+        F.from_json(wrapped, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "error"}),
         lambda parsed: F.when(parsed["error"].isNull(), parsed[_MARK]),
     )
 
@@ -135,6 +185,10 @@ def _array_of_objects(text: Column, fields: Sequence[str]) -> Column:
     return _let(_parse_with_follower(text, kind, f'[{{"{key}":"{_MARK}"}}]'), checked)
 
 
+def _may_be_rewritten(record: Column, fields: Sequence[str]) -> Column:
+    return reduce(or_, (record[name].rlike(_FRAGILE_AS_PARSED) for name in fields))
+
+
 def _quote_numbers(text: Column) -> Column:
     """Turn each number into a marked string, which the parser leaves as written."""
     return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hoplake.schema import FINGERPRINT
+
 _FOLDER_LABEL_LENGTH = 40
 
 
@@ -36,8 +38,14 @@ def most_frequent(value: Column, count: Column) -> Column:
 
 
 def fingerprint(names: Sequence[str]) -> Column:
-    """A 32-byte digest that stands in for the named columns where only equality matters."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*names)), 256))
+    """Sixteen bytes that stand in for the named columns where only their equality matters.
+
+    They are two independent 64-bit hashes, so the odds that any two of a trillion different rows
+    share them are about one in 10**15. ``xxhash64`` skips nulls, hence the flags beside the values.
+    """
+    values = [value for name in names for value in (F.isnull(name), F.col(name))]
+    halves = (F.xxhash64(F.lit(half), *values).alias(half) for half in FINGERPRINT.names)
+    return F.struct(*halves)
 
 
 def folder_key(text: Column) -> Column:
@@ -53,7 +61,7 @@ def folder_key(text: Column) -> Column:
 def date_parts(day: Column) -> dict[str, Column]:
     """The zero-padded ``year``, ``month`` and ``day`` that address a date in bronze."""
     return {
-        "year": F.date_format(day, "yyyy"),
-        "month": F.date_format(day, "MM"),
-        "day": F.date_format(day, "dd"),
+        "year": F.lpad(F.year(day).cast("string"), 4, "0"),
+        "month": F.lpad(F.month(day).cast("string"), 2, "0"),
+        "day": F.lpad(F.dayofmonth(day).cast("string"), 2, "0"),
     }

@@ -5,12 +5,19 @@ on a map of very unequal cities often ends far from the best result. Here severa
 on a coarse grid of the points, and the best is then improved by passes over all of them.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType
 
 from hoplake.functions import geo
 from hoplake.operators.points import points
+from hoplake.schema import columns
 from hoplake.sources.scratch import materialize
 
 # The grid spans the points' bounding box, so at most 129 x 129 cells are collected.
@@ -19,6 +26,16 @@ _STARTS = 12
 _MAX_PASSES = 20
 _SETTLED = 0.005
 
+_BATCH_SUMMARY = columns(
+    centre=IntegerType(),
+    site_count=LongType(),
+    point_count=LongType(),
+    cost=DoubleType(),
+    vector_sum=ArrayType(DoubleType()),
+    widest_gap=DoubleType(),
+    farthest=ArrayType(DoubleType()),
+)
+
 
 def cluster_centers(silver: DataFrame, cluster_count: int = 20, seed: int = 0) -> DataFrame:
     """One row per centre, numbered from west to east, with its ``point_count`` and ``cost``.
@@ -33,50 +50,20 @@ def cluster_centers(silver: DataFrame, cluster_count: int = 20, seed: int = 0) -
         .groupBy(latitude, longitude)
         .agg(F.count("*").alias("weight"))
         .withColumn("position", geo.cartesian(latitude, F.col("longitude")))
+        .select("latitude", "longitude", "weight", "position.*")
     )
     start = _best_start(_grid_summary(sites), cluster_count, np.random.default_rng(seed))
     centres = sorted(map(_to_degrees, _improve(sites, start, cluster_count)), key=lambda c: c[::-1])
 
-    def of_cluster(values: list[float]) -> Column:
-        return F.lit(values).cast("array<double>")[F.col("index")]
-
-    return (
-        _assign(sites, [_to_vector(*centre) for centre in centres])
-        .groupBy("index")
-        .agg(F.sum("weight").alias("point_count"), _total("gap").alias("cost"))
-        .select(
-            (F.col("index") + 1).alias("cluster_no"),
-            of_cluster([centre[0] for centre in centres]).alias("center_latitude"),
-            of_cluster([centre[1] for centre in centres]).alias("center_longitude"),
-            "point_count",
-            "cost",
-        )
-    )
-
-
-def _total(name: str) -> Column:
-    return F.sum(F.col(name) * F.col("weight"))
-
-
-def _vector_sum() -> Column:
-    return F.array(*(_total(f"position.{axis}") for axis in geo.AXES))
+    def of_centre(values: list[float]) -> Column:
+        return F.lit(values).cast("array<double>")[F.col("centre")]
 
-
-def _assign(sites: DataFrame, centres: list[np.ndarray]) -> DataFrame:
-    """Add the ``index`` of the nearest centre, the lowest on a tie, and its squared ``gap``."""
-    # The centres are data, not code, so every pass reuses the same compiled plan.
-    table = F.from_json(F.lit(str([c.tolist() for c in centres])), "array<array<double>>")
-
-    def squared_gap(centre: Column) -> Column:
-        x, y, z = (F.col("position")[axis] - centre[n] for n, axis in enumerate(geo.AXES))
-        return x * x + y * y + z * z
-
-    gaps = F.col("gaps")
-    return sites.withColumn("gaps", F.transform(table, squared_gap)).withColumns(
-        {
-            "gap": F.array_min(gaps),
-            "index": (F.array_position(gaps, F.array_min(gaps)) - 1).cast("int"),
-        }
+    return _summarise(sites, [_to_vector(*centre) for centre in centres]).select(
+        (F.col("centre") + 1).alias("cluster_no"),
+        of_centre([centre[0] for centre in centres]).alias("center_latitude"),
+        of_centre([centre[1] for centre in centres]).alias("center_longitude"),
+        "point_count",
+        "cost",
     )
 
 
@@ -87,10 +74,8 @@ def _improve(sites: DataFrame, centres: list[np.ndarray], wanted: int) -> list[n
     """
     previous_cost, passes = np.inf, 0
     while centres:
-        farthest = F.max(F.struct("gap", "position")).alias("farthest")
-        summary = _vector_sum().alias("sum"), _total("gap").alias("cost"), farthest
-        clusters = sorted(_assign(sites, centres).groupBy("index").agg(*summary, _size()).collect())
-        centres = [centres[cluster["index"]] for cluster in clusters]
+        clusters = sorted(_summarise(sites, centres).collect())
+        centres = [centres[cluster.centre] for cluster in clusters]
         if extra := _outliers(clusters)[: wanted - len(centres)]:
             centres += extra
             continue
@@ -98,18 +83,51 @@ def _improve(sites: DataFrame, centres: list[np.ndarray], wanted: int) -> list[n
         if cost >= previous_cost * (1 - _SETTLED) or passes >= _MAX_PASSES:
             break
         previous_cost = cost
-        centres = list(_directions(np.array([c.sum for c in clusters]), np.array(centres)))
+        centres = list(_directions(np.array([c.vector_sum for c in clusters]), np.array(centres)))
     return centres
 
 
-def _size() -> Column:
-    return F.count("*").alias("site_count")
+def _summarise(sites: DataFrame, centres: list[np.ndarray]) -> DataFrame:
+    """One row per ``centre`` that is the nearest of some site, the lowest winning a tie."""
+    batches = sites.select("weight", *geo.AXES).mapInArrow(
+        partial(_summarise_batches, centres), _BATCH_SUMMARY
+    )
+    return batches.groupBy("centre").agg(
+        *(F.sum(name).alias(name) for name in ("site_count", "point_count", "cost")),
+        F.array(*(F.sum(F.col("vector_sum")[axis]) for axis in range(3))).alias("vector_sum"),
+        F.max(F.struct("widest_gap", "farthest")).alias("outlier"),
+    )
+
+
+def _summarise_batches(
+    centres: list[np.ndarray], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        weights, *axes = (column.to_numpy() for column in batch.columns)
+        vectors = np.array(axes)
+        gaps = np.array([((vectors - centre[:, None]) ** 2).sum(axis=0) for centre in centres])
+        nearest, summaries = gaps.argmin(axis=0), []
+        for centre in np.unique(nearest):
+            mine = nearest == centre
+            own_weights, own_vectors, own_gaps = weights[mine], vectors[:, mine], gaps[centre, mine]
+            summaries.append(
+                {
+                    "centre": centre,
+                    "site_count": len(own_weights),
+                    "point_count": own_weights.sum(),
+                    "cost": (own_gaps * own_weights).sum(),
+                    "vector_sum": (own_vectors * own_weights).sum(axis=1),
+                    "widest_gap": own_gaps.max(),
+                    "farthest": own_vectors[:, own_gaps.argmax()].tolist(),
+                }
+            )
+        yield pa.RecordBatch.from_pylist(summaries, to_arrow_schema(_BATCH_SUMMARY))
 
 
 def _outliers(clusters: list[Row]) -> list[np.ndarray]:
     """The farthest point of each cluster that can spare one, the most remote first."""
-    spare = (c.farthest for c in clusters if c.site_count > 1 and c.farthest.gap > 0)
-    return [np.array(point.position) for point in sorted(spare, reverse=True)]
+    spare = (c.outlier for c in clusters if c.site_count > 1 and c.outlier.widest_gap > 0)
+    return [np.array(outlier.farthest) for outlier in sorted(spare, reverse=True)]
 
 
 def _grid_summary(sites: DataFrame) -> np.ndarray:
@@ -122,8 +140,9 @@ def _grid_summary(sites: DataFrame) -> np.ndarray:
         F.floor((F.col(axis) - low) / ((high - low) or 1.0) * _GRID_STEPS)
         for axis, (low, high) in zip(axes, ranges, strict=True)
     ]
-    cells = sites.groupBy(*cell).agg(_vector_sum().alias("sum")).collect()
-    return np.array([row.sum for row in sorted(cells)])
+    vector_sum = F.array(*(F.sum(F.col(axis) * F.col("weight")) for axis in geo.AXES))
+    cells = sites.groupBy(*cell).agg(vector_sum.alias("vector_sum")).collect()
+    return np.array([row.vector_sum for row in sorted(cells)])
 
 
 def _best_start(sums: np.ndarray, wanted: int, random: np.random.Generator) -> list[np.ndarray]:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.functions.keys import fold, most_frequent, null_if_empty
+from hoplake.operators.listings import latest_listings
 from hoplake.operators.points import with_coordinates
-from hoplake.operators.records import latest_listings
 from hoplake.operators.staging import join_summary
 from hoplake.sources.scratch import materialize
 
@@ -35,7 +35,7 @@ def suggest_types(snapshots: DataFrame) -> DataFrame:
         "name phrase": F.zip_with(words, following, lambda one, other: _joined(one, other)),
         "contacts": F.array(_joined(*map(F.isnull, ("address_1", "phone", "website_url")))),
     }
-    return _suggest(latest_listings(snapshots, "snapshot_date"), "brewery_type", "type", clues)
+    return _suggest(latest_listings(snapshots), "brewery_type", "type", clues)
 
 
 def suggest_countries(snapshots: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def suggest_countries(snapshots: DataFrame) -> DataFrame:
         "postal code": F.array(postal_shape, *(_joined(x, postal_shape) for x in (state, city))),
         "map cell": F.array(cell(0.25), cell(1.0), cell(4.0)),
     }
-    records = with_coordinates(latest_listings(snapshots, "snapshot_date"))
+    records = with_coordinates(latest_listings(snapshots))
     return _suggest(records, "country", "country", clues)
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from hoplake.functions import geo
 from hoplake.functions.cleaning import is_plausible_phone
 from hoplake.functions.keys import fold, null_if_empty
+from hoplake.operators.listings import one_record_per
 from hoplake.operators.points import with_coordinates
-from hoplake.operators.records import one_record_per
 from hoplake.sources.scratch import materialize
 
 _TEST_EVERY = 4
@@ -87,7 +87,7 @@ def _similarities(left: Column, right: Column) -> list[Column]:
 
     words = left["words"], right["words"]
     first_word = spelling(*(F.get(side, 0) for side in words))
-    km = geo.great_circle_km(*(x[axis] for x in (left, right) for axis in ("latitude", "longitude")))
+    km = geo.great_circle_km(left.latitude, left.longitude, right.latitude, right.longitude)
     shares = [
         spelling(*(F.array_join(side, " ") for side in words)),
         first_word,

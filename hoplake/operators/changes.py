@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.operators.records import clean, complete, identified
-from hoplake.schema import RECORD_FIELDS
+from hoplake.schema import LISTING_FIELDS
 
-_OUTCOME = ("is_delete", *(name for name in RECORD_FIELDS if name != "id"))
+_OUTCOME = ("is_delete", *LISTING_FIELDS)
 
 
 def winning_changes(

@@ -15,16 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from hoplake.operators.staging import join_summary
 from hoplake.schema import columns
 from hoplake.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) -> DataFrame:
-    """Label each ``node`` of the edges ``(node, neighbour)`` with the smallest connected node.
+    """Label each ``node`` of the edges ``(node, neighbour)`` with its ``component``.
 
-    Nodes are numbers or texts. Returns ``node`` and ``component``. A task holds about
-    ``edges_per_chunk`` edges at a time, so neither a hub nor a giant component has to fit in memory.
+    Nodes are numbers or texts, and a component goes by any one of its nodes. A task holds about
+    ``edges_per_chunk`` edges at a time, so no hub or giant component has to fit in memory.
     """
     kind = edges.schema["node"].dataType
     membership = columns(node=kind, root=kind, is_visitor=BooleanType())
@@ -52,9 +51,9 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) ->
     labels = passes.pop()
     for parents in reversed(passes):
         merged = parents.join(labels.toDF("parent", "ancestor"), "parent", "left")
-        labels = materialize(merged.select("node", F.coalesce("ancestor", "parent").alias("parent")))
-    smallest = labels.groupBy("parent").agg(F.min("node").alias("component"))
-    return join_summary(labels, smallest, ["parent"]).select("node", "component")
+        root = F.coalesce("ancestor", "parent").alias("parent")
+        labels = materialize(merged.select("node", root))
+    return labels.withColumnRenamed("parent", "component")
 
 
 def _by_node(edges: DataFrame, seed: int) -> DataFrame:

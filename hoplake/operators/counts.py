@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hoplake.functions.keys import sortable
 from hoplake.operators.ranking import with_running_totals
-from hoplake.operators.records import accepted
+from hoplake.operators.records import complete, distinct_records
 from hoplake.schema import GOLD_KEYS
 
 
@@ -23,7 +23,8 @@ def gold_counts(silver: DataFrame) -> DataFrame:
 
 def daily_counts(snapshots: DataFrame, *keys: str) -> DataFrame:
     """Per snapshot date and key, the number of rows that a load would put into silver."""
-    return count_by(accepted(snapshots), "snapshot_date", *keys)
+    records = distinct_records(complete(snapshots), "snapshot_date", *keys)
+    return count_by(records, "snapshot_date", *keys)
 
 
 def largest_first() -> list[Column]:

@@ -34,11 +34,17 @@ def inspect_pages(responses: DataFrame) -> DataFrame:
     return with_costly_columns(responses, record_count=record_count).withColumn("fault", fault)
 
 
+def page_bodies(responses: DataFrame) -> DataFrame:
+    """Each page once, with its ``body``."""
+    return responses.select(*PAGE_KEYS, "body").dropDuplicates(PAGE_KEYS)
+
+
 def page_records(pages: DataFrame) -> DataFrame:
     """Replace the ``body`` of good pages by one row per record: ``pos`` and ``record_json``."""
     kept = [name for name in pages.columns if name != "body"]
-    records = F.posexplode(split_objects(F.col("body"))).alias("pos", "record_json")
-    return pages.select(*kept, records)
+    known_count = F.col("record_count") if "record_count" in kept else None
+    records = split_objects(F.col("body"), known_count)
+    return pages.select(*kept, F.posexplode(records).alias("pos", "record_json"))
 
 
 def judge_fetches(inspected: DataFrame) -> DataFrame:
@@ -116,7 +122,7 @@ def records_in_order(responses: DataFrame) -> DataFrame:
     A failed fetch gives no rows and is logged.
     """
     summaries = materialize(_page_summaries(responses))
-    failed = materialize(judge_fetches(summaries).where(F.isnotnull("bad_page")))
+    failed = judge_fetches(summaries).where(F.isnotnull("bad_page")).drop("is_published")
     for fetch in failed.toLocalIterator():
         log.warning("%s", describe_failure(fetch))
 
@@ -124,9 +130,9 @@ def records_in_order(responses: DataFrame) -> DataFrame:
     offsets = (
         _page_progress(summaries.join(failed, list(FETCH_KEYS), "left_anti"))
         .where(F.col("stops_so_far") == 0)
-        .select(*PAGE_KEYS, first_seq)
+        .select(*PAGE_KEYS, "record_count", first_seq)
     )
-    pages = responses.select(*PAGE_KEYS, "body").distinct().join(offsets, list(PAGE_KEYS))
+    pages = page_bodies(responses).join(offsets, list(PAGE_KEYS))
     seq = (F.col("first_seq") + F.col("pos")).alias("seq")
     return page_records(pages).select(*FETCH_KEYS, seq, "record_json")
 

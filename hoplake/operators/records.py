@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hoplake.functions.cleaning import CLEANERS
 from hoplake.functions.json_text import parse_object
-from hoplake.functions.keys import sortable
+from hoplake.functions.keys import fingerprint
 from hoplake.operators.staging import join_summary, with_costly_columns
 from hoplake.schema import RECORD_FIELDS
 
@@ -64,9 +64,13 @@ def clean(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: rule(F.col(name)) for name, rule in CLEANERS.items()})
 
 
-def accepted(rows: DataFrame, split_by: str = "country") -> DataFrame:
-    """The distinct complete rows, still uncleaned. Counting these gives the counts of silver."""
-    return complete(rows, split_by).distinct()
+def distinct_records(rows: DataFrame, *kept: Column | str) -> DataFrame:
+    """The ``kept`` columns and the number of ``copies`` of each distinct record.
+
+    The record's fingerprint goes through the shuffle in place of its sixteen fields.
+    """
+    records = rows.groupBy(*kept, fingerprint(RECORD_FIELDS).alias("fingerprint"))
+    return records.agg(F.count("*").alias("copies")).drop("fingerprint")
 
 
 def silver_rows(rows: DataFrame, split_by: str = "country") -> DataFrame:
@@ -75,7 +79,7 @@ def silver_rows(rows: DataFrame, split_by: str = "country") -> DataFrame:
     Repeats are dropped before cleaning, so rows that differ only in formatting all stay. Further
     columns take part in the comparison: with a ``snapshot_date``, each date stands alone.
     """
-    return clean(accepted(rows, split_by))
+    return clean(complete(rows, split_by).distinct())
 
 
 def last_loads(snapshots: DataFrame, split_by: str = "country") -> DataFrame:
@@ -89,24 +93,3 @@ def last_loads(snapshots: DataFrame, split_by: str = "country") -> DataFrame:
         .agg(F.max("snapshot_date").alias("snapshot_date"))
     )
     return join_summary(snapshots, latest, [split_by, "snapshot_date"], "left_semi")
-
-
-def one_record_per(rows: DataFrame, *keys: str) -> DataFrame:
-    """One row per key: the smallest, comparing record fields in order with nulls last."""
-    fields = [name for name in RECORD_FIELDS if name not in keys]
-    chosen = rows.groupBy(*keys).agg(F.min(sortable(fields)).alias("chosen"))
-    return chosen.select(*keys, *(f"chosen.{name}" for name in fields))
-
-
-def daily_listings(snapshots: DataFrame) -> DataFrame:
-    """One cleaned record per snapshot date and listing."""
-    return one_record_per(clean(complete(identified(snapshots))), "snapshot_date", "id")
-
-
-def latest_listings(rows: DataFrame, date_column: str, **aggregates: Column) -> DataFrame:
-    """One row per listing: the smallest record of its latest date, and any further aggregates."""
-    fields = [name for name in RECORD_FIELDS if name != "id"]
-    newest_first = sortable(fields, after=[-F.unix_date(date_column)])
-    named = [value.alias(name) for name, value in aggregates.items()]
-    chosen = identified(rows).groupBy("id").agg(F.min(newest_first).alias("chosen"), *named)
-    return chosen.select("id", *(f"chosen.{name}" for name in fields), *aggregates)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from hoplake.sources.scratch import materialize
 
+_SIGHTINGS_OF_A_HOT_KEY = 20
+
 
 def with_costly_columns(rows: DataFrame, **expressions: Column) -> DataFrame:
     """Add or replace columns, evaluating each expression once per row.
@@ -38,3 +40,14 @@ def join_summary(
     in order to split a hot key; it cannot when one side ends in an aggregation on that key.
     """
     return join_nulls_equal(rows, materialize(summary), keys, how)
+
+
+def hot_keys(rows: DataFrame, key: str, crowd: int) -> DataFrame:
+    """The values of ``key`` with about ``crowd`` rows or more, to choose a plan for them.
+
+    Like the bounds of a range partitioning they are estimated, at almost no shuffle. A key with
+    several times that many rows is as good as never missed, and no result depends on the choice.
+    """
+    share = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / crowd)
+    sightings = rows.select(key).sample(share, seed=0).groupBy(key).count()
+    return sightings.where(F.col("count") >= share * crowd).select(key)

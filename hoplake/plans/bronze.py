@@ -1,7 +1,7 @@
 """Bronze jobs: store what the source served, one snapshot per day."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row
@@ -14,11 +14,10 @@ from hoplake.operators.pages import (
     describe_failure,
     inspect_pages,
     judge_fetches,
+    page_bodies,
     page_records,
 )
-from hoplake.operators.records import valid_records
-from hoplake.schema import FETCH_KEYS, PAGE_KEYS, RECORD_FIELDS
-from hoplake.sources.frames import local_frame
+from hoplake.schema import DATED_RECORD, FETCH_KEYS, RECORD_FIELDS
 from hoplake.sources.lake import Lake
 from hoplake.sources.paged import PageSource
 from hoplake.sources.scratch import scratch_scope
@@ -44,22 +43,19 @@ def store_responses(responses: DataFrame, lake: Lake) -> list[Row]:
     Returns the ``judge_fetches`` row of each fetch, of which there is one per time the ingest ran.
     Failed fetches are logged and write nothing.
     """
-    verdicts = judge_fetches(inspect_pages(responses))
-    fetches = sorted(verdicts.collect())
+    fetches = sorted(judge_fetches(inspect_pages(responses)).collect())
     for fetch in fetches:
         if fetch.reason:
             log.warning("%s", describe_failure(fetch))
 
-    published = [fetch for fetch in fetches if fetch.is_published]
-    filled = [fetch for fetch in published if not fetch.is_empty]
-    if filled:
-        one_per_date = F.broadcast(local_frame(lake.spark, filled, verdicts.schema))
-        pages = responses.join(one_per_date, list(FETCH_KEYS)).where(before_end(F.col("page")))
-        records = page_records(pages.select(*PAGE_KEYS, "body").distinct())
-        lake.bronze.write(records.withColumnRenamed("run_date", "snapshot_date"))
+    if published := [fetch for fetch in fetches if fetch.is_published]:
+        pages = page_bodies(_pages_of(published, responses))
+        lake.bronze.write(
+            page_records(pages).withColumnRenamed("run_date", "snapshot_date"),
+            validated=True,
+            empty_days=[fetch.run_date for fetch in published if fetch.is_empty],
+        )
     for fetch in published:
-        if fetch.is_empty:
-            lake.bronze.write_empty(fetch.run_date)
         log.info("stored attempt %s as the snapshot of %s", fetch.attempt, fetch.run_date)
     return fetches
 
@@ -67,12 +63,12 @@ def store_responses(responses: DataFrame, lake: Lake) -> list[Row]:
 def export_snapshots(snapshots: DataFrame, lake: Lake) -> None:
     """Encode dated records as JSON and store them as the snapshots of their days."""
     record_json = encode_object(RECORD_FIELDS).alias("record_json")
-    lake.bronze.write(snapshots.select("snapshot_date", record_json))
+    lake.bronze.write(snapshots.select("snapshot_date", record_json), validated=True)
 
 
 def read_snapshots(lake: Lake, days: Collection[date] | None = None) -> DataFrame:
     """The given days of bronze, or all, as dated records. Malformed lines are skipped."""
-    return valid_records(lake.bronze.read(days), "snapshot_date")
+    return lake.bronze.records(days).select(*DATED_RECORD.names)
 
 
 def sound_dates(lines: DataFrame) -> list[date]:
@@ -85,6 +81,21 @@ def damaged_dates(lines: DataFrame) -> list[date]:
     return _dates_where(lines, F.bool_or(~is_object(F.col("record_json"))))
 
 
+def _pages_of(published: Sequence[Row], responses: DataFrame) -> DataFrame:
+    """The pages with records of one fetch per date, picked by a filter that needs no join."""
+    run_date, attempt = map(F.col, FETCH_KEYS)
+    dates = F.lit([fetch.run_date for fetch in published])
+
+    def of_its_date(field: str) -> Column:
+        values = F.lit([fetch[field] for fetch in published]).cast("array<bigint>")
+        return F.try_element_at(F.map_from_arrays(dates, values), run_date)
+
+    # The first condition adds nothing, but it is one that the file scan can use.
+    is_wanted = attempt.isin({fetch.attempt for fetch in published})
+    attempts = responses.where(is_wanted & (attempt == of_its_date("attempt")))
+    return attempts.withColumn("end_page", of_its_date("end_page")).where(before_end(F.col("page")))
+
+
 def _dates_where(lines: DataFrame, verdict: Column) -> list[date]:
     days = lines.groupBy("snapshot_date").agg(verdict.alias("verdict")).where("verdict")
     return sorted(row.snapshot_date for row in days.collect())

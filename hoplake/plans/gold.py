@@ -28,7 +28,7 @@ def country_counts_table(lake: Lake) -> SplitTable:
 def daily_counts_table(lake: Lake) -> SplitTable:
     """Gold as it was on each snapshot date."""
     schema = combined(columns(snapshot_date=DateType()), GOLD)
-    return lake.split_table("gold", "daily_brewery_counts", schema, "snapshot_date")
+    return lake.split_table("gold", "daily_brewery_counts", schema, "snapshot_date", gather=False)
 
 
 def run_gold(lake: Lake, single_file: bool = False, split_by: str = "country") -> list[Row]:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType
 
-from hoplake.operators.records import clean, complete, daily_listings, latest_listings
+from hoplake.functions.keys import sortable
+from hoplake.operators.listings import daily_listings
+from hoplake.operators.records import clean, complete, identified
 from hoplake.operators.timeline import Timeline
-from hoplake.schema import RECORD, RECORD_FIELDS, columns, combined
+from hoplake.schema import LISTING_FIELDS, RECORD, RECORD_FIELDS, columns, combined
 from hoplake.sources.lake import Lake
 from hoplake.sources.tables import Table
 
@@ -40,24 +42,10 @@ def merge_snapshots(lake: Lake, snapshots: DataFrame) -> None:
     if not new_dates:
         return
 
-    listings = latest_listings(
-        clean(complete(snapshots.where(F.col("snapshot_date").isin(new_dates)))),
-        "snapshot_date",
-        first_seen=F.min("snapshot_date"),
-        last_seen=F.max("snapshot_date"),
-        dates_seen=F.size(F.collect_set("snapshot_date")).cast("long"),
-    )
-    if merged:
-        listings = latest_listings(
-            listings.unionByName(table.read().drop("is_listed")),
-            "last_seen",
-            first_seen=F.min("first_seen"),
-            last_seen=F.max("last_seen"),
-            dates_seen=F.sum("dates_seen"),
-        )
+    new = clean(complete(identified(snapshots.where(F.col("snapshot_date").isin(new_dates)))))
     dates = sorted(merged | new_dates)
     table.replace(
-        listings.withColumn("is_listed", F.col("last_seen") == dates[-1]),
+        _merged(table.read(), new).withColumn("is_listed", F.col("last_seen") == dates[-1]),
         notes={"merged_dates": [day.isoformat() for day in dates]},
     )
 
@@ -93,3 +81,20 @@ def listings_as_of(versions: DataFrame, day: date) -> DataFrame:
     """The directory as the last snapshot on or before ``day`` showed it."""
     has_begun = F.col("valid_from") <= day
     return versions.where(has_begun & (F.isnull("valid_to") | (F.col("valid_to") > day)))
+
+
+def _merged(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored and new rows meet in one aggregation, which shrinks a hot id before the shuffle."""
+    seen_on = F.coalesce("last_seen", "snapshot_date")
+    earlier_dates = F.coalesce(F.sum("dates_seen"), F.lit(0))
+    listings = (
+        stored.unionByName(new, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(
+            F.min(sortable(LISTING_FIELDS, after=[-F.unix_date(seen_on)])).alias("latest"),
+            F.min(F.coalesce("first_seen", "snapshot_date")).alias("first_seen"),
+            F.max(seen_on).alias("last_seen"),
+            (earlier_dates + F.size(F.collect_set("snapshot_date"))).alias("dates_seen"),
+        )
+    )
+    return listings.select("*", *(f"latest.{name}" for name in LISTING_FIELDS))

@@ -21,7 +21,7 @@ _REJECTED_LINE = combined(
 
 def accepted_table(lake: Lake) -> SplitTable:
     """The cleaned records of each date."""
-    return lake.split_table("silver", "daily_breweries", DATED_RECORD, "snapshot_date")
+    return lake.split_table("silver", "daily_records", DATED_RECORD, "snapshot_date", gather=False)
 
 
 def rejected_table(lake: Lake) -> SplitTable:

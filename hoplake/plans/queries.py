@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from hoplake.errors import FetchFailed, MalformedSnapshot
 from hoplake.functions.json_text import parse_object
 from hoplake.functions.keys import date_parts
-from hoplake.operators.records import valid_records
 from hoplake.operators.staging import with_costly_columns
 from hoplake.operators.timeline import Timeline
 from hoplake.plans import bronze, dashboard, gold, history, merges, quarantine, silver
@@ -45,14 +44,14 @@ def bronze_history_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All days of bronze as one table of uncleaned records; malformed lines are skipped."""
     lake = Lake.temporary(spark)
     lake.bronze.write(BRONZE_LINES.read(spark, sf_dir))
-    return valid_records(lake.bronze.read(), "line_id", "snapshot_date")
+    return lake.bronze.records().select("line_id", "snapshot_date", *RECORD_FIELDS)
 
 
 def silver_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored silver after the latest undamaged raw snapshot has replaced its countries."""
     lake, lines = _lake_with_silver(spark, sf_dir), BRONZE_LINES.read(spark, sf_dir)
     if days := bronze.sound_dates(lines):
-        lake.bronze.write(lines.where(F.col("snapshot_date") == days[-1]))
+        lake.bronze.write(lines.where(F.col("snapshot_date") == days[-1]), validated=True)
         silver.run_silver(lake, days[-1])
     return lake.silver.read().select(*RECORD_FIELDS)
 
@@ -118,7 +117,7 @@ def legacy_migration(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def gold_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The published counts of stored silver per country, state, city and type."""
-    lake = _lake_with_silver(spark, sf_dir)
+    lake = _lake_over_silver(spark, sf_dir)
     gold.run_gold(lake)
     return lake.gold.read()
 
@@ -140,7 +139,7 @@ def gold_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the dashboard's counts and points from stored silver, and return the counts."""
-    lake = _lake_with_silver(spark, sf_dir)
+    lake = _lake_over_silver(spark, sf_dir)
     dashboard.refresh_dashboard(lake)
     return dashboard.read_dashboard(lake)[0]
 
@@ -166,7 +165,13 @@ def medallion_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return gold.compare_with_silver(lake)
 
 
+def _lake_over_silver(spark: SparkSession, sf_dir: str) -> Lake:
+    """For jobs that only read silver: its files are used where they lie."""
+    return Lake.temporary(spark, {"silver/breweries": SILVER_STORE.path(sf_dir)})
+
+
 def _lake_with_silver(spark: SparkSession, sf_dir: str) -> Lake:
+    """For jobs that change silver: they get a copy, split by country."""
     lake = Lake.temporary(spark)
     silver.import_silver(lake, SILVER_STORE.read(spark, sf_dir))
     return lake

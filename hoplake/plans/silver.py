@@ -5,28 +5,19 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hoplake.errors import MalformedSnapshot
-from hoplake.operators.records import (
-    conform,
-    last_loads,
-    parse_lines,
-    rejection_reason,
-    silver_rows,
-)
+from hoplake.operators.records import conform, last_loads, rejection_reason, silver_rows
 from hoplake.operators.timeline import Timeline, between_dates
+from hoplake.schema import DATED_RECORD
 from hoplake.session import preferring
 from hoplake.sources.lake import Lake
 from hoplake.sources.scratch import scratch_scope
+from hoplake.sources.snapshots import reporting_malformed
 
 log = logging.getLogger(__name__)
 
-_MALFORMED_LINE = "a bronze line is not a JSON object"
-
 # Adaptive execution drops a stage that yields no rows, and with it the counts observed there.
 _KEEP_EMPTY_STAGES = {
     "spark.sql.adaptive.optimizer.excludedRules": (
@@ -53,8 +44,8 @@ def run_silver(
         raise ValueError("a full refresh keeps nothing, so it cannot keep newer rows")
     table = lake.silver_by(split_by)
     write = table.replace if full_refresh else table.overwrite_splits
-    raw = _strict_records(lake.bronze.read([run_date]))
-    with _reporting_malformed(run_date), _logging_dropped(raw, run_date, split_by) as records:
+    raw = lake.bronze.records([run_date], strict=True).select(*DATED_RECORD.names)
+    with reporting_malformed(run_date), _logging_dropped(raw, run_date, split_by) as records:
         if keep_newer:
             newer = table.values_in(table.read().where(F.col("source_date") > run_date))
             records = records.where(~F.col(split_by).isin(newer))
@@ -99,12 +90,6 @@ def _as_loaded(snapshots: DataFrame, split_by: str) -> DataFrame:
     return silver_rows(snapshots, split_by).withColumns(lineage)
 
 
-def _strict_records(lines: DataFrame) -> DataFrame:
-    """Fail the job at the first malformed line, rather than parse everything twice."""
-    parsed = parse_lines(lines, on_malformed=F.raise_error(_MALFORMED_LINE))
-    return parsed.select("snapshot_date", "record.*")
-
-
 @contextmanager
 def _logging_dropped(records: DataFrame, run_date: date, split_by: str) -> Iterator[DataFrame]:
     """Yield the records, and log how many were incomplete once the block has written them.
@@ -120,13 +105,3 @@ def _logging_dropped(records: DataFrame, run_date: date, split_by: str) -> Itera
         yield records.observe(tally, F.count(rejection_reason(split_by)), F.count("*"))
     dropped, read = tally.get.values()
     log.info("%s: %d of %d records lacked a name, type or %s", run_date, dropped, read, split_by)
-
-
-@contextmanager
-def _reporting_malformed(run_date: date) -> Iterator[None]:
-    try:
-        yield
-    except (PySparkException, Py4JJavaError) as error:
-        if _MALFORMED_LINE in str(error):
-            raise MalformedSnapshot(f"snapshot of {run_date}: {_MALFORMED_LINE}") from error
-        raise

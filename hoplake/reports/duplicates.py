@@ -68,9 +68,11 @@ def duplicate_clusters(silver: DataFrame) -> DataFrame:
         .drop("last_id")
     )
     links = join_summary(contacts, shared, ["contact"]).where(F.col("id") != F.col("neighbour"))
-    clusters = connected_components(links.select(F.col("id").alias("node"), "neighbour").distinct())
+    clusters = connected_components(links.select(F.col("id").alias("node"), "neighbour"))
 
-    sizes = clusters.groupBy("component").count()
+    sizes = clusters.groupBy("component").agg(
+        F.min("node").alias("first_id"), F.count("*").alias("id_count")
+    )
     linked = join_summary(clusters, sizes, ["component"]).withColumnRenamed("node", "id")
     return (
         listings.select("id")
@@ -78,8 +80,8 @@ def duplicate_clusters(silver: DataFrame) -> DataFrame:
         .join(linked, "id", "left")
         .select(
             "id",
-            F.coalesce("component", "id").alias("cluster_id"),
-            F.coalesce("count", F.lit(1)).alias("cluster_size"),
+            F.coalesce("first_id", "id").alias("cluster_id"),
+            F.coalesce("id_count", F.lit(1)).alias("cluster_size"),
         )
     )
 

@@ -22,11 +22,9 @@ _QUANTILE_ACCURACY = 10_000
 
 def id_sketches(snapshots: DataFrame) -> DataFrame:
     """Per date and country, the exact ``row_count`` and a HyperLogLog ``sketch`` of the ids."""
-    return (
-        identified(snapshots)
-        .groupBy("snapshot_date", "country")
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("id", _HLL_PRECISION).alias("sketch"))
-    )
+    sketch = F.hll_sketch_agg("id", _HLL_PRECISION)
+    groups = identified(snapshots).groupBy("snapshot_date", "country")
+    return groups.agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
 
 
 def ids_to_date(sketches: DataFrame) -> DataFrame:
@@ -61,7 +59,7 @@ def dominant_cities(snapshots: DataFrame, min_share: float = 0.005) -> DataFrame
             F.count("*").alias("total"),
             F.call_function("approx_top_k_accumulate", F.col("city"), tracked).alias("sketch"),
         )
-        # Unlike a global aggregate, one group is no row without input, which the merge would reject.
+        # A global aggregate would make a row even of no input, which the merge rejects.
         .groupBy(F.lit("all"))
         .agg(
             F.sum("total").alias("total"),

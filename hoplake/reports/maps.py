@@ -164,9 +164,8 @@ def sample_points(silver: DataFrame, per_country: int = 200, seed: int = 0) -> D
         F.floor((position * drawn + start) / population)
         for position in (F.col("up_to") - size, F.col("up_to"))
     )
-    quotas = strata.select(
-        *stratum, (places_up_to - places_before).alias("quota"), (population / drawn).alias("weight")
-    )
+    quota, weight = places_up_to - places_before, population / drawn
+    quotas = strata.select(*stratum, quota.alias("quota"), weight.alias("weight"))
     lottery = [F.xxhash64(F.lit(seed), *member), "id", "latitude", "longitude"]
     return (
         join_nulls_equal(top_per_group(members, stratum, lottery, per_country), quotas, stratum)

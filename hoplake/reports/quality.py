@@ -4,10 +4,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake.functions.cleaning import CLEANERS
-from hoplake.functions.json_text import is_object, member_kinds
+from hoplake.functions.json_text import object_shape, shape_members
 from hoplake.functions.keys import most_frequent, null_if_empty
-from hoplake.operators.records import accepted, clean, identified, rejection_reason, require
-from hoplake.operators.staging import join_summary
+from hoplake.operators.records import (
+    clean,
+    complete,
+    distinct_records,
+    identified,
+    rejection_reason,
+    require,
+)
+from hoplake.operators.staging import join_summary, with_costly_columns
 from hoplake.schema import DATED_RECORD, GOLD_KEYS, RECORD_FIELDS
 
 
@@ -16,12 +23,13 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
     The fixed schema hides both unknown keys and missing ones; the latter have the kind ``absent``.
     """
-    text = F.col("record_json")
     # Most lines of a day have one of a few shapes, so shapes are counted before being taken apart.
     shapes = (
-        lines.where(is_object(text))
-        .groupBy("snapshot_date", member_kinds(text).alias("members"))
+        with_costly_columns(lines, shape=object_shape(F.col("record_json")))
+        .where(F.isnotnull("shape"))
+        .groupBy("snapshot_date", "shape")
         .count()
+        .withColumn("members", shape_members(F.col("shape")))
     )
     absent = F.transform(
         F.array_except(F.lit(list(RECORD_FIELDS)), F.col("members.key_name")),
@@ -52,10 +60,9 @@ def layer_reconciliation(snapshots: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, records).otherwise(0))
 
     groups = (
-        snapshots.groupBy(*DATED_RECORD.names)
-        .count()
-        .groupBy("snapshot_date", rejection_reason().alias("reason"), *GOLD_KEYS)
-        .agg(F.sum("count").alias("raw_rows"), F.count("*").alias("records"))
+        distinct_records(snapshots, "snapshot_date", rejection_reason().alias("reason"), *GOLD_KEYS)
+        .groupBy("snapshot_date", "reason", *GOLD_KEYS)
+        .agg(F.sum("copies").alias("raw_rows"), F.count("*").alias("records"))
     )
     return groups.groupBy("snapshot_date").agg(
         F.sum("raw_rows").alias("raw_rows"),
@@ -100,7 +107,7 @@ def cleaning_audit(snapshots: DataFrame) -> DataFrame:
         is_edited |= ~raw.eqNullSafe(cleaned)
     per_field = F.stack(F.lit(len(CLEANERS)), *edits)
     return (
-        accepted(snapshots.where(is_edited))
+        distinct_records(complete(snapshots).where(is_edited), "snapshot_date", "id", *CLEANERS)
         .select("snapshot_date", "id", per_field.alias("field_name", "raw_value", "clean_value"))
         .where(~F.col("raw_value").eqNullSafe(F.col("clean_value")))
     )
@@ -113,11 +120,10 @@ def gold_overcount(silver: DataFrame) -> DataFrame:
     """
     listing = null_if_empty(F.col("id"))
     return (
-        silver.groupBy(*RECORD_FIELDS)
-        .count()
+        distinct_records(silver, *GOLD_KEYS, "id")
         .groupBy(*GOLD_KEYS)
         .agg(
-            F.sum("count").alias("brewery_count"),
+            F.sum("copies").alias("brewery_count"),
             F.count("*").alias("distinct_rows"),
             (F.count_distinct(listing) + F.count_if(listing.isNull())).alias("listing_count"),
         )

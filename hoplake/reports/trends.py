@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from hoplake.functions.keys import fingerprint
 from hoplake.operators.changes import winning_changes
 from hoplake.operators.counts import count_by, daily_counts
-from hoplake.operators.records import complete, daily_listings, identified, require
+from hoplake.operators.listings import daily_listings
+from hoplake.operators.records import complete, identified, require
 from hoplake.operators.staging import join_summary
 from hoplake.operators.timeline import Timeline
-from hoplake.schema import GOLD_KEYS, RECORD_FIELDS
+from hoplake.schema import GOLD_KEYS, LISTING_FIELDS, RECORD_FIELDS
 from hoplake.sources.scratch import materialize
 
 
@@ -82,13 +83,12 @@ def stale_countries(snapshots: DataFrame, silver: DataFrame) -> DataFrame:
 
 def snapshot_diff(snapshots: DataFrame) -> DataFrame:
     """The listings ``added``, ``removed`` or ``changed`` since the snapshot before."""
-    fields = [name for name in RECORD_FIELDS if name != "id"]
     before, after = F.col("before"), F.col("after")
     kind = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
-    differing = (F.when(~before[name].eqNullSafe(after[name]), name) for name in fields)
+    differing = (F.when(~before[name].eqNullSafe(after[name]), name) for name in LISTING_FIELDS)
     return (
         Timeline.of(snapshots)
-        .differences(daily_listings(snapshots), ["id"], F.struct(*fields))
+        .differences(daily_listings(snapshots), ["id"], F.struct(*LISTING_FIELDS))
         .select(
             "snapshot_date",
             "id",

@@ -56,6 +56,9 @@ RECORD_FIELDS = (
     "street",
 )
 
+# What a record says about the listing that its id names.
+LISTING_FIELDS = RECORD_FIELDS[1:]
+
 STATE_KEYS = ("country", "state")
 CITY_KEYS = (*STATE_KEYS, "city")
 GOLD_KEYS = (*CITY_KEYS, "brewery_type")
@@ -63,6 +66,7 @@ FETCH_KEYS = ("run_date", "attempt")
 PAGE_KEYS = (*FETCH_KEYS, "page")
 
 RECORD = text_columns(*RECORD_FIELDS)
+FINGERPRINT = columns(high=LongType(), low=LongType())
 
 # What arrives from outside.
 RESPONSE = columns(

@@ -50,9 +50,9 @@ def parquet_dataset_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sorted_parquet_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the gold counts as a single Parquet file, largest first."""
+    """Store the gold counts as Parquet, largest first within and across the files."""
     lake = Lake.temporary(spark)
-    publish_counts(lake, gold_counts(SILVER_STORE.read(spark, sf_dir)), single_file=True)
+    publish_counts(lake, gold_counts(SILVER_STORE.read(spark, sf_dir)))
     return lake.gold.read()
 
 

@@ -1,142 +1,217 @@
-"""The bronze layer: one folder of JSON Lines per day."""
+"""The bronze layer: one folder of raw JSON per day.
+
+A day that the lake wrote is JSON Lines under ``year=YYYY/month=MM/day=DD``. A line is a record as
+it was served, unknown keys included, so any JSON reader can load it. Where the record's place in
+its source is known, that leads the line as one more member::
+
+    {"_source_position":{"page":3,"pos":17},"id":"a","name":"Kettle"}
+    malformed {"line_id":18} {"id":"b","na
+
+Spark's JSON reader skips blank lines and overlooks text after a record. So a line is checked once,
+when it is stored, and one that is no JSON object is marked in a way that no reader can overlook.
+
+A day may instead hold the ``.json`` files of another tool, each one array or lines, in the same
+folder or in a plain ``YYYY/MM/DD``. These are checked whenever they are read.
+"""
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType
 
-from hoplake.errors import MissingSnapshot
-from hoplake.functions.json_text import count_objects, split_objects
+from hoplake.errors import MalformedSnapshot, MissingSnapshot
+from hoplake.functions import json_text
 from hoplake.functions.keys import date_parts
-from hoplake.schema import columns, text_columns
+from hoplake.operators.records import parse_lines
+from hoplake.schema import RECORD, RECORD_FIELDS, columns, combined, text_columns
+from hoplake.session import preferring
 from hoplake.sources.frames import local_frame
 from hoplake.sources.location import Location
-from hoplake.sources.swaps import recover, replacing
-
-_DATE_FOLDERS = ("year", "month", "day")
-_LINE = columns(snapshot_date=DateType(), line=StringType())
 
-# Where a record stood in its source: on a page of the endpoint or on a line of an export.
+_DATE = columns(snapshot_date=DateType())
+_DATE_FOLDERS = columns(year=IntegerType(), month=IntegerType(), day=IntegerType())
 _POSITION = columns(page=LongType(), pos=IntegerType(), line_id=LongType())
-_POSITION_OPENING = '{"_source_position":'
+_LINE = combined(_DATE, _POSITION, columns(record_json=StringType()))
+_PLACED_RECORD = combined(_DATE, _POSITION, RECORD)
+
+_POSITION_KEY = "_source_position"
+_POSITION_LEAD = f'{{"{_POSITION_KEY}":'
+_MALFORMED_LEAD = "malformed "
+
+# The condition under which Spark's JSON reader reports a bad line.
+_PARSE_FAILURE = "MALFORMED_RECORD_IN_PARSING"
 
 _ARRAY_OPENING = re.compile(rb"(\xef\xbb\xbf)?\s*\[")
 _SNIFFED_BYTES = 4096
 
+# With a file open per day, a task need not sort its lines by day first.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
-class SnapshotStore:
-    """Raw daily snapshots under ``year=YYYY/month=MM/day=DD``.
-
-    A line is a record as it was served, unknown keys included, so any JSON reader can load a day.
-    Where the record's position in the source is known, it leads the line as one more member,
-    ``_source_position``, which ``read`` takes off again.
 
-    A day's folder may instead hold ``.json`` files of one array each, as other tools export them.
-    """
+class SnapshotStore:
+    """The raw daily snapshots under a folder."""
 
     def __init__(self, folder: Location):
         self.spark = folder.spark
         self.folder = folder
 
     def day_folder(self, day: date) -> Location:
+        """Where the lake writes a day."""
         return self.folder / f"year={day.year:04}/month={day.month:02}/day={day.day:02}"
 
     def dates(self) -> list[date]:
         """The days that have a snapshot, empty ones included, in order."""
         folders = [self.folder]
-        for part in _DATE_FOLDERS:
-            entries = (entry for folder in folders for entry in folder.children())
-            folders = [entry for entry in entries if entry.name.startswith(f"{part}=")]
-        return [date(*map(int, re.findall(r"=(\d+)", day.uri)[-3:])) for day in folders]
-
-    def write(self, lines: DataFrame) -> None:
+        for part in _DATE_FOLDERS.names:
+            entries = (entry for folder in folders for entry in folder.entries())
+            folders = [entry for entry in entries if re.fullmatch(rf"({part}=)?\d+", entry.name)]
+        return sorted({date(*map(int, re.findall(r"\d+", day.uri)[-3:])) for day in folders})
+
+    def write(
+        self, lines: DataFrame, *, validated: bool = False, empty_days: Collection[date] = ()
+    ) -> None:
         """Replace the days that ``lines`` holds, and no other, once all of them are written.
 
         Takes ``snapshot_date`` and ``record_json``, and optionally ``page`` and ``pos`` or
-        ``line_id``.
+        ``line_id``. With ``validated``, the caller vouches that each is a JSON object.
+        ``empty_days`` get a snapshot without records, which differs from having none.
         """
-        text = _on_one_line(F.col("record_json"))
-        position = [name for name in _POSITION.names if name in lines.columns]
-        if position:
-            text = _with_position(text, position)
-        dated = lines.withColumns(date_parts(F.col("snapshot_date")))
-        writer = dated.select(text.alias("value"), *_DATE_FOLDERS).write.partitionBy(*_DATE_FOLDERS)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(self.folder.uri)
-
-    def write_empty(self, day: date) -> None:
-        """Record that the source listed nothing on a day, which differs from not having asked."""
-        with replacing(self.day_folder(day)) as staged:
-            (staged / "part-00000.txt").write_text("")
+        stored = lines.select("snapshot_date", _stored_line(lines.columns, validated))
+        if empty_days:
+            days = local_frame(self.spark, [(day,) for day in empty_days], _DATE)
+            stored = stored.union(days.withColumn("value", F.lit("")))
+        dated = stored.withColumns(date_parts(F.col("snapshot_date"))).drop("snapshot_date")
+        writer = dated.write.partitionBy(*_DATE_FOLDERS.names).mode("overwrite")
+        with preferring(self.spark, _UNSORTED_WRITES):
+            writer.option("partitionOverwriteMode", "dynamic").text(self.folder.uri)
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """One row per stored line of the given days, or of all, whether it is valid JSON or not.
+        """One row per line of the given days, or of all, whether it is valid JSON or not.
 
-        Returns ``snapshot_date``, ``record_json``, ``page``, ``pos`` and ``line_id``.
+        Returns ``snapshot_date``, ``page``, ``pos``, ``line_id`` and ``record_json``.
         """
-        stored = local_frame(self.spark, [], _LINE)
-        days_of_lines = []
+        own_days, parts = self._locate(days)
+        if own_days:
+            lines = self._scan(own_days, "text", text_columns("value")).where("value != ''")
+            parts.append(lines.select("snapshot_date", *_served_line(F.col("value"))))
+        return self._union(parts, _LINE)
+
+    def records(self, days: Collection[date] | None = None, *, strict: bool = False) -> DataFrame:
+        """``read``, with the sixteen record fields in place of ``record_json``.
+
+        A malformed line is skipped. With ``strict`` it fails the action that meets it instead,
+        which ``reporting_malformed`` turns into ``MalformedSnapshot``.
+        """
+        own_days, exports = self._locate(days)
+        failure = F.raise_error(_PARSE_FAILURE) if strict else None
+        parts = [
+            parse_lines(lines, on_malformed=failure)
+            .where(F.isnotnull("record"))
+            .select("snapshot_date", *_POSITION.names, "record.*")
+            for lines in exports
+        ]
+        if own_days:
+            schema = combined(columns(**{_POSITION_KEY: _POSITION}), RECORD)
+            mode = "FAILFAST" if strict else "DROPMALFORMED"
+            rows = self._scan(own_days, "json", schema, mode=mode, **json_text.STRICT_JSON)
+            parts.append(rows.select("snapshot_date", f"{_POSITION_KEY}.*", *RECORD_FIELDS))
+        return self._union(parts, _PLACED_RECORD)
+
+    def _locate(self, days: Collection[date] | None) -> tuple[list[date], list[DataFrame]]:
+        """The days that the lake wrote, and the lines of each day that another tool exported."""
+        own_days, exports = [], []
         for day in self.dates() if days is None else days:
-            folder = self.day_folder(day)
-            recover(folder)
-            files = folder.children()
-            if not files:
-                raise MissingSnapshot(f"no snapshot for {day} under {self.folder}")
-            if all(_holds_array(file) for file in files):
-                stored = stored.union(self._read_arrays(day))
+            folder, file = self._some_file(day)
+            if file.name.endswith(".json"):
+                exports.append(_exported_lines(folder, file, day))
             else:
-                days_of_lines.append(day)
-        if days_of_lines:
-            stored = stored.union(self._read_lines(days_of_lines))
-        return stored.select("snapshot_date", *_without_position(F.col("line")))
-
-    def _read_lines(self, days: Sequence[date]) -> DataFrame:
-        reader = self.spark.read.schema(text_columns("value", *_DATE_FOLDERS))
-        uris = [self.day_folder(day).uri for day in days]
-        return (
-            reader.option("basePath", self.folder.uri)
-            .text(uris)
-            .select(F.make_date(*(F.col(part).cast("int") for part in _DATE_FOLDERS)), "value")
+                own_days.append(day)
+        return own_days, exports
+
+    def _some_file(self, day: date) -> tuple[Location, Location]:
+        own = self.day_folder(day)
+        for folder in (own, self.folder / day.isoformat().replace("-", "/")):
+            for file in folder.entries():
+                if file.name.endswith(".json") or (folder == own and file.name.startswith("part-")):
+                    return folder, file
+        raise MissingSnapshot(f"no snapshot for {day} under {self.folder}")
+
+    def _scan(
+        self, days: Sequence[date], file_format: str, schema: StructType, **options: str
+    ) -> DataFrame:
+        rows = self.spark.read.load(
+            [self.day_folder(day).uri for day in days],
+            file_format,
+            combined(schema, _DATE_FOLDERS),
+            basePath=self.folder.uri,
+            pathGlobFilter="part-*",
+            **options,
         )
-
-    def _read_arrays(self, day: date) -> DataFrame:
-        """A file that is no valid array of objects comes back whole, as one malformed line."""
-        files = self.spark.read.text(self.day_folder(day).uri, wholetext=True)
-        text = F.ltrim(F.col("value"), F.lit("\N{BYTE ORDER MARK}"))
-        lines = F.when(count_objects(text).isNull(), F.array(text)).otherwise(split_objects(text))
-        return files.select(F.lit(day), F.explode(lines))
-
-
-def _holds_array(file: Location) -> bool:
-    if not file.name.endswith(".json"):
-        return False
-    return _ARRAY_OPENING.match(file.read_bytes(_SNIFFED_BYTES)) is not None
-
-
-def _on_one_line(text: Column) -> Column:
-    """JSON allows a tab exactly where it allows a line break, so value and validity are kept."""
-    return F.replace(F.replace(text, F.lit("\n"), F.lit("\t")), F.lit("\r"), F.lit("\t"))
-
-
-def _with_position(text: Column, position: Sequence[str]) -> Column:
-    trimmed = F.ltrim(text, F.lit(" \t"))
-    members = F.substr(trimmed, F.lit(2))
-    has_no_members = F.ltrim(members, F.lit(" \t")).startswith("}")
-    separator = F.when(has_no_members, " ").otherwise(",")
-    led = F.concat(F.lit(_POSITION_OPENING), F.to_json(F.struct(*position)), separator, members)
-    return F.when(trimmed.startswith("{"), led).otherwise(text)
-
-
-def _without_position(line: Column) -> list[Column]:
-    is_led = line.startswith(_POSITION_OPENING)
-    record = F.concat(F.lit("{"), F.substr(line, F.instr(line, "}") + 2))
-    lead = F.when(is_led, F.substring_index(line, "}", 1))
+        return rows.withColumn("snapshot_date", F.make_date(*_DATE_FOLDERS.names))
+
+    def _union(self, parts: Sequence[DataFrame], schema: StructType) -> DataFrame:
+        return reduce(DataFrame.union, parts) if parts else local_frame(self.spark, [], schema)
+
+
+@contextmanager
+def reporting_malformed(day: date) -> Iterator[None]:
+    """Raise ``MalformedSnapshot`` if the block fails on a line of a strict read."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if _PARSE_FAILURE in str(error):
+            raise MalformedSnapshot(f"a line of the snapshot of {day} is no JSON object") from error
+        raise
+
+
+def _exported_lines(folder: Location, sample: Location, day: date) -> DataFrame:
+    """An array file that is no valid array of objects comes back whole, as one malformed line."""
+    holds_arrays = _ARRAY_OPENING.match(sample.read_bytes(_SNIFFED_BYTES)) is not None
+    texts = folder.spark.read.text(folder.uri, wholetext=holds_arrays, pathGlobFilter="*.json")
+    line = F.col("value")
+    if holds_arrays:
+        text = F.ltrim(line, F.lit("\N{BYTE ORDER MARK}"))
+        is_sound = json_text.count_objects(text).isNotNull()
+        line = F.explode(F.when(is_sound, json_text.split_objects(text)).otherwise(F.array(text)))
+    unplaced = [F.lit(None).cast(field.dataType) for field in _POSITION]
+    return texts.select(F.lit(day), *unplaced, line).toDF(*_LINE.names)
+
+
+def _stored_line(available: Sequence[str], validated: bool) -> Column:
+    text = json_text.on_one_line(F.col("record_json"))
+    known = [name for name in _POSITION.names if name in available]
+    members = (F.concat(F.lit(f'"{name}":'), F.col(name).cast("string")) for name in known)
+    position = F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+
+    line = text
+    if known:
+        after_brace = F.substr(text, F.instr(text, "{") + 1)
+        has_no_members = F.ltrim(after_brace, F.lit(" \t")).startswith("}")
+        separator = F.when(has_no_members, " ").otherwise(",")
+        line = F.concat(F.lit(_POSITION_LEAD), position, separator, after_brace)
+    if not validated:
+        marked = F.concat(F.lit(_MALFORMED_LEAD), position, F.lit(" "), text)
+        line = F.when(json_text.is_object(F.col("record_json")), line).otherwise(marked)
+    return line.alias("value")
+
+
+def _served_line(line: Column) -> list[Column]:
+    """Undo ``_stored_line``. Either lead ends one character after its first closing brace."""
+    is_placed, is_malformed = line.startswith(_POSITION_LEAD), line.startswith(_MALFORMED_LEAD)
+    lead = F.when(is_placed | is_malformed, F.substring_index(line, "}", 1))
     position = [
-        F.regexp_extract(lead, rf'"{field.name}":(-?\d+)', 1)
-        .try_cast(field.dataType)
+        F.regexp_substr(lead, F.lit(rf'(?<="{field.name}":)-?\d+'))
+        .cast(field.dataType)
         .alias(field.name)
         for field in _POSITION
     ]
-    return [F.when(is_led, record).otherwise(line).alias("record_json"), *position]
+    rest = F.substr(line, F.instr(line, "}") + 2)
+    text = F.when(is_placed, F.concat(F.lit("{"), rest)).when(is_malformed, rest).otherwise(line)
+    return [*position, text.alias("record_json")]

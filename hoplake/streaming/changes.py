@@ -11,6 +11,7 @@ from hoplake.operators.counts import gold_counts
 from hoplake.operators.records import complete
 from hoplake.schema import CHANGE, GOLD, GOLD_KEYS, RECORD, columns, combined, subset
 from hoplake.sources.lake import Lake
+from hoplake.sources.scratch import materialize
 from hoplake.sources.tables import SplitTable, Table
 from hoplake.streaming.runner import start_stream
 from hoplake.streaming.sinks import BatchLog, upsert
@@ -66,7 +67,7 @@ def keep_current_records(
     bucket = F.pmod(F.hash("id"), _bucket_count(table, buckets))
 
     def store(winners: DataFrame, _batch_id: int) -> None:
-        winners = winners.withColumn("bucket", bucket)
+        winners = materialize(winners).withColumn("bucket", bucket)
         upsert(table, winners, surviving_records(winners), ["id"])
 
     return start_stream("keep_current_records", winning_changes(changes), lake, store, interval)
@@ -78,8 +79,8 @@ def keep_live_counts(
     """Adjust the gold counts as listings open, move, change type or disappear.
 
     On the first start the counts are those of ``silver``, by default the lake's. A journal books
-    each listing into and out of its groups; a batch appends its entries and adds them to the counts.
-    The counts note their last batch, so one that is replayed is not added twice.
+    each listing into and out of its groups; a batch appends its entries and adds them to the
+    counts. These note their last batch, so one that is replayed is not added twice.
     """
     counts = live_counts_table(lake)
     journal = lake.split_table("gold", "live_placements", _PLACEMENT, "batch_id")
@@ -91,6 +92,7 @@ def keep_live_counts(
     def store(winners: DataFrame, batch_id: int) -> None:
         if counts.notes()["batch_id"] >= batch_id:
             return
+        winners = materialize(winners)
         earlier = journal.read().where(F.col("batch_id") < batch_id)
         leaving = earlier.join(winners, "id", "left_semi").select(
             "id", *GOLD_KEYS, (-F.col("brewery_count")).alias("brewery_count")
@@ -107,7 +109,8 @@ def keep_live_counts(
 def monitor_changes(changes: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Keep the hourly counts of the feed. A late change counts in the hour it was made."""
     hourly = hourly_changes_table(lake)
-    deliveries = BatchLog(lake.folder("gold", "counted_changes"), _DELIVERY, "change_date")
+    folder = lake.folder("gold", "counted_changes")
+    deliveries = BatchLog(folder, _DELIVERY, "change_date", gather=True)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         days = deliveries.values_in(batch)

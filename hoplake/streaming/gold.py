@@ -3,13 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BinaryType, DateType
+from pyspark.sql.types import DateType
 
 from hoplake.functions.keys import fingerprint
 from hoplake.operators.counts import count_by, gold_counts
 from hoplake.operators.records import complete
 from hoplake.plans.gold import country_counts_table
-from hoplake.schema import GOLD, GOLD_KEYS, RECORD_FIELDS, columns, combined, text_columns
+from hoplake.schema import (
+    FINGERPRINT,
+    GOLD,
+    GOLD_KEYS,
+    RECORD_FIELDS,
+    columns,
+    combined,
+    text_columns,
+)
 from hoplake.sources.lake import Lake
 from hoplake.sources.scratch import materialize
 from hoplake.sources.tables import SplitTable
@@ -17,7 +25,7 @@ from hoplake.streaming.runner import start_stream
 from hoplake.streaming.sinks import BatchLog, upsert
 
 _COUNTED_ROW = combined(
-    columns(snapshot_date=DateType(), raw_fingerprint=BinaryType()), text_columns(*GOLD_KEYS)
+    columns(snapshot_date=DateType(), raw_fingerprint=FINGERPRINT), text_columns(*GOLD_KEYS)
 )
 
 
@@ -34,6 +42,7 @@ def count_added_rows(silver: DataFrame, lake: Lake, interval: str | None = None)
     table = running_counts_table(lake)
 
     def store(changed: DataFrame, _batch_id: int) -> None:
+        changed = materialize(changed)
         upsert(table, changed, changed, GOLD_KEYS)
 
     return start_stream("count_added_rows", gold_counts(silver), lake, store, interval)
@@ -51,6 +60,7 @@ def follow_snapshots(
     counted = BatchLog(lake.folder("gold", "counted_rows"), _COUNTED_ROW, "snapshot_date")
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
         loads = materialize(_current_loads(batch, gold.read()))
         days = counted.values_in(loads)
         rows = batch.join(loads, loads.columns, "left_semi")

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BinaryType, IntegerType, StringType
+from pyspark.sql.types import IntegerType, StringType
 
+from hoplake.functions.json_text import is_object
 from hoplake.functions.keys import fingerprint
 from hoplake.operators.pages import inspect_pages, page_records
-from hoplake.operators.records import clean, complete, parse_lines
+from hoplake.operators.records import clean, complete, valid_records
 from hoplake.schema import (
     DATED_RECORD,
+    FINGERPRINT,
     PAGE_KEYS,
     RAW_LINE,
     RECORD_FIELDS,
@@ -38,7 +40,7 @@ def bad_pages_table(lake: Lake) -> BatchLog:
 
 def streamed_silver_table(lake: Lake) -> BatchLog:
     """The silver rows of each date. ``raw_fingerprint`` identifies a row as it was uncleaned."""
-    schema = combined(DATED_RECORD, columns(raw_fingerprint=BinaryType()))
+    schema = combined(DATED_RECORD, columns(raw_fingerprint=FINGERPRINT))
     return BatchLog(lake.folder("silver", "streamed_breweries"), schema, "snapshot_date")
 
 
@@ -54,26 +56,24 @@ def land_pages(responses: DataFrame, lake: Lake, interval: str | None = None) ->
 
     def store(batch: DataFrame, batch_id: int) -> None:
         days = landing.values_in(batch)
-        good = batch.where(F.isnull("fault")).select(*PAGE_KEYS, "body")
-        landing.add(page_records(landing.unseen(good, page, days, batch_id)), batch_id)
-        bad = batch.where(F.isnotnull("fault"))
+        answered = batch.where(F.col("http_status") == 200)
+        new = inspect_pages(landing.unseen(answered, page, days, batch_id))
+        landing.add(page_records(new.where(F.isnull("fault"))), batch_id)
+        bad = inspect_pages(batch).where(F.isnotnull("fault"))
         bad_pages.add(bad_pages.unseen(bad, page, days, batch_id), batch_id)
 
-    return start_stream("land_pages", inspect_pages(responses), lake, store, interval)
+    return start_stream("land_pages", responses, lake, store, interval)
 
 
 def load_lines(lines: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Apply the silver rules to raw lines, dropping a date's repeats across batches too."""
     silver, malformed = streamed_silver_table(lake), malformed_lines_table(lake)
-    is_malformed = F.isnull("record")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        records = complete(batch.select("snapshot_date", "record.*"))
+        records = complete(valid_records(batch, "snapshot_date"))
         records = records.withColumn("raw_fingerprint", fingerprint(RECORD_FIELDS))
         new = silver.unseen(records, ["raw_fingerprint"], silver.values_in(batch), batch_id)
         silver.add(clean(new), batch_id)
-        malformed.add(batch.where(is_malformed), batch_id)
+        malformed.add(batch.where(~is_object(F.col("record_json"))), batch_id)
 
-    text_if_malformed = F.when(is_malformed, F.col("record_json"))
-    parsed = parse_lines(lines).withColumn("record_json", text_if_malformed)
-    return start_stream("load_lines", parsed, lake, store, interval)
+    return start_stream("load_lines", lines, lake, store, interval)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from hoplake.session import preferring
 from hoplake.sources.lake import Lake
 from hoplake.sources.location import Location
-from hoplake.sources.scratch import materialize, scratch_scope
+from hoplake.sources.scratch import scratch_scope
 
 # State has one entry per listing or group, which is more than an executor's heap should hold.
 _STATE_ON_DISK = {
@@ -45,13 +45,14 @@ def start_stream(
 
     With an ``interval`` such as ``"1 minute"`` the query keeps running. Without one it stops when
     it has caught up. Its checkpoint is ``_streams/<name>`` in the lake.
+
+    The ``store`` of a stateful query should ``materialize`` its batch. Otherwise each use updates
+    the state again, in a session that has adaptive execution, and so skew handling, switched off.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # Stored once, the batch is not recomputed for each use, and is read by the lake's session:
-        # that of a stateful stream has adaptive execution, and so skew handling, switched off.
         with scratch_scope(lake.spark):
-            store(materialize(batch), batch_id)
+            store(batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (

@@ -15,9 +15,11 @@ from hoplake.sources.tables import SplitTable
 class BatchLog(SplitTable):
     """A table that only grows: split by a date, with a folder per batch inside each date."""
 
-    def __init__(self, folder: Location, schema: StructType, split_by: str):
+    def __init__(
+        self, folder: Location, schema: StructType, split_by: str, *, gather: bool = False
+    ):
         schema = combined(schema, columns(batch_id=LongType()))
-        super().__init__(folder, schema, split_by, then_by=["batch_id"])
+        super().__init__(folder, schema, split_by, then_by=["batch_id"], gather=gather)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Append a batch, in place of whatever an earlier try of it wrote."""
@@ -26,15 +28,15 @@ class BatchLog(SplitTable):
     def unseen(
         self, rows: DataFrame, keys: Sequence[str], days: Collection, batch_id: int
     ) -> DataFrame:
-        """The distinct rows whose keys no earlier batch has logged; ``days`` are their dates.
+        """One row for each date and key that no earlier batch has logged; ``days`` are the dates.
 
-        Without a watermark, the state of ``dropDuplicates`` would hold every key for ever, and all
-        copies of a row would go to one task. Here copies merge before the shuffle, and only the
-        keys of the batch's own dates are read.
+        Without a watermark, the state of a streaming ``dropDuplicates`` would hold every key for
+        ever, and all copies of a row would go to one task. Here copies merge before the shuffle,
+        and only the keys of the batch's own dates are read.
         """
         keys = [self.split_by, *keys]
         logged = self.read(days).where(F.col("batch_id") < batch_id).select(*keys).distinct()
-        return rows.distinct().join(logged, keys, "left_anti")
+        return rows.dropDuplicates(keys).join(logged, keys, "left_anti")
 
 
 def upsert(table: SplitTable, changed: DataFrame, rows: DataFrame, keys: Sequence[str]) -> None:

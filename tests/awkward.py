@@ -82,7 +82,7 @@ def awkward_tables(seed):
         return [sighting() for _ in range(count)]
 
     snapshots = [{"snapshot_date": day, **row} for day in DAYS for row in sightings(70)]
-    snapshots = [row for row in snapshots if row["snapshot_date"] < DAYS[-1] or row["country"] != ""]
+    snapshots = [x for x in snapshots if x["snapshot_date"] < DAYS[-1] or x["country"] != ""]
     snapshots.append({**sighting(), "snapshot_date": date(2024, 1, 20), "name": None})
     stored = [{**sighting(), "country": "Gone"}, *sightings(150)]
     legacy = [{**sighting(), "id": draw.choice(["id-0", "old-1", "old-2", ""])} for _ in range(30)]

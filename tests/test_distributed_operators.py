@@ -93,7 +93,9 @@ def test_components_of_a_chain_a_hub_and_random_edges(spark, as_if_large, edges_
         merged = groups[one] | groups[other]
         groups.update(dict.fromkeys(merged, merged))
     found = connected_components(local_frame(spark, edges, EDGE), edges_per_chunk).collect()
-    assert sorted(found) == sorted((node, min(group)) for node, group in groups.items())
+    labels = dict(found)
+    assert all(label in groups[node] for node, label in found)
+    assert sorted(found) == sorted((node, labels[min(group)]) for node, group in groups.items())
 
 
 @pytest.mark.parametrize("crowd", [2, 64])

@@ -52,6 +52,10 @@ def id_and_name(text):
     return json_text.parse_object(text, ["id", "name"])
 
 
+def member_kinds(text):
+    return json_text.shape_members(json_text.object_shape(text))
+
+
 def strictly(text):
     try:
         return json.loads(text, parse_constant=int)
@@ -102,7 +106,8 @@ def test_validity_agrees_with_python_on_randomly_damaged_text(spark):
 
     is_object = [isinstance(value, dict) for value in values]
     assert evaluate(spark, json_text.is_object, texts) == is_object
-    assert [found is not None for found in evaluate(spark, id_and_name, texts)] == is_object
+    for decode in (id_and_name, json_text.object_shape):
+        assert [found is not None for found in evaluate(spark, decode, texts)] == is_object
     assert evaluate(spark, json_text.count_objects, texts) == list(map(length_if_page, values))
     assert evaluate(spark, decoded_length, texts) == list(map(length_if_page, values))
 
@@ -116,16 +121,44 @@ def test_splitting_a_page_keeps_every_value(spark, records, escaped):
     assert not any("\n" in text for text in lines)
 
 
+@pytest.mark.parametrize(
+    "elements",
+    [
+        [],
+        ["{}", "{}"],
+        ['{ "id" : "\\u00e9", "n":1.50 }', '{"tags":[[],{}]}'],
+        ['{"name":"},{","n":1.50}', '{"parts":[{"a":1e3},{"b":-0}]}'],
+    ],
+    ids=["none", "empty", "plain", "with false gaps"],
+)
+def test_a_page_is_split_into_its_elements_as_written(spark, elements):
+    pages = [f" [{gap.join(elements)}]\n" for gap in (",", "\r\n,\t ")]
+    assert evaluate(spark, json_text.split_objects, pages) == [elements, elements]
+
+
+def test_numbers_on_a_page_keep_their_digits(spark):
+    def ids(text):
+        return json_text.parse_objects(text, ["id"])["id"]
+
+    written = ["1.50", "-0", "1e999", "7", "[1.0e1]"]
+    assert evaluate(spark, ids, [f'[{{"id":{x}}}]' for x in written]) == [[x] for x in written]
+
+
+def test_keys_with_quotes_keep_their_names(spark):
+    texts = ['{"a\\" ":"\\\\"}', '{"a\\u0022 ":""}']
+    assert evaluate(spark, member_kinds, texts) == [[('a" ', "string")]] * 2
+
+
 def test_very_long_texts_are_parsed_whole(spark):
     name = 'quote " and \\ ' * 100_000
     text = json.dumps({"name": name, "tags": ["t"] * 100_000, "id": 2.5})
     assert evaluate(spark, id_and_name, [text]) == [("2.5", name)]
-    assert len(evaluate(spark, json_text.member_kinds, [text])[0]) == 3
+    assert len(evaluate(spark, member_kinds, [text])[0]) == 3
 
 
 def test_kinds_tell_strings_from_what_they_look_like(spark):
     text = '{"a":"true","b":true,"c":"1","d":1e999,"e":"{}","f":{},"g":[],"h":1,"h":null,"":false}'
-    (members,) = evaluate(spark, json_text.member_kinds, [text])
+    (members,) = evaluate(spark, member_kinds, [text])
     assert sorted(members) == [
         ("", "boolean"),
         ("a", "string"),

@@ -57,7 +57,8 @@ class TestBronze:
         fetch(lake, DAY_1, [record("a")])
         fetch(lake, DAY_2, [record("b")])
         fetch(lake, DAY_1, [record("c"), record("c")])
-        assert bag(read_snapshots(lake), "snapshot_date", "id") == {(DAY_1, "c"): 2, (DAY_2, "b"): 1}
+        stored = bag(read_snapshots(lake), "snapshot_date", "id")
+        assert stored == {(DAY_1, "c"): 2, (DAY_2, "b"): 1}
 
     def test_a_failed_fetch_writes_nothing(self, lake):
         with pytest.raises(FetchFailed, match="page 2: bad_body"):

@@ -1,5 +1,6 @@
 """Every query whose result is fixed gives what its SQL gives: on typical, awkward and no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from tests.comparison import assert_matches_sql
 
 PACKAGES = ("operators", "sources", "plans", "reports", "models", "streaming")
+AT_ONCE = 5
 
 
 def stated_queries():
@@ -19,8 +21,24 @@ def stated_queries():
                 yield pytest.param(query, statements[name.upper()], id=name)
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, started several at a time: one this small leaves most cores idle."""
+
+    def compare(query, sql, folder):
+        assert_matches_sql(query(spark.newSession(), folder), sql, folder)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool, started = ThreadPoolExecutor(AT_ONCE), {}
+    for item in selected:
+        query, sql, tables = (item.callspec.params[name] for name in ("query", "sql", "tables"))
+        folder = request.getfixturevalue(tables)
+        started[query, sql, tables] = pool.submit(compare, query, sql, folder)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_sql(spark, request, query, sql, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), sql, folder)
+def test_query_matches_its_sql(comparisons, query, sql, tables):
+    comparisons[query, sql, tables].result()

@@ -21,7 +21,11 @@ JOBS = {
     "STREAM_SILVER": (BRONZE_LINES, ingest.load_lines, ingest.streamed_silver_table),
     "STREAM_GOLD_COUNTS": (SILVER_STORE, gold.count_added_rows, gold.running_counts_table),
     "STREAM_LATEST_GOLD": (SNAPSHOTS, gold.follow_snapshots, country_counts_table),
-    "STREAM_CURRENT_RECORDS": (CHANGES, changes.keep_current_records, changes.current_records_table),
+    "STREAM_CURRENT_RECORDS": (
+        CHANGES,
+        changes.keep_current_records,
+        changes.current_records_table,
+    ),
     "STREAM_LIVE_COUNTS": (CHANGES, changes.keep_live_counts, changes.live_counts_table),
     "STREAM_CHANGE_WINDOWS": (CHANGES, changes.monitor_changes, changes.hourly_changes_table),
 }

@@ -60,7 +60,12 @@ def test_a_stored_table_replaces_the_earlier_one_and_loads_unchanged(lake, file_
 
 @pytest.mark.parametrize(
     ("layer", "name", "file_format"),
-    [("gold", "t", "csv"), ("platinum", "t", "json"), ("gold", "../t", "json"), ("gold", "", "json")],
+    [
+        ("gold", "t", "csv"),
+        ("platinum", "t", "json"),
+        ("gold", "../t", "json"),
+        ("gold", "", "json"),
+    ],
 )
 def test_unknown_addresses_raise(lake, layer, name, file_format):
     with pytest.raises(ValueError):
