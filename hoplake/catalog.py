@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from hoplake import schema
+from hoplake.errors import LakeError
 from hoplake.models import clusters, forecast, imputation, matching
 from hoplake.operators import counts, pages
 from hoplake.plans.bronze import read_snapshots
 from hoplake.plans.sketches import id_sketches_table
-from hoplake.reports import distribution, duplicates, estimates, maps, quality, trends
+from hoplake.reports import distribution, duplicates, estimates, maps, monitoring, quality, trends
 from hoplake.sources.lake import Lake
 from hoplake.streaming import changes, gold, ingest
 
@@ -44,7 +45,7 @@ class Report(NamedTuple):
             if name in LAKE_INPUTS:
                 return LAKE_INPUTS[name](lake)
             if outside_path is None:
-                raise ValueError(f"this report needs the path of a Parquet table of {name}")
+                raise LakeError(f"this report needs the path of a Parquet table of {name}")
             return lake.spark.read.schema(OUTSIDE_INPUTS[name]).parquet(outside_path)
 
         return self.compute(*map(read, self.inputs))
@@ -85,7 +86,9 @@ REPORTS = {
         map_cluster_centers=clusters.cluster_centers,
         near_duplicate_listings=duplicates.near_duplicates,
         duplicate_clusters=duplicates.duplicate_clusters,
+        distinct_sites=duplicates.distinct_sites,
         gold_overcount=quality.gold_overcount,
+        silver_rule_checks=monitoring.silver_rule_checks,
     ),
     **_reading(
         "snapshots",
@@ -97,6 +100,7 @@ REPORTS = {
         volume_alerts=trends.volume_alerts,
         snapshot_diff=trends.snapshot_diff,
         type_transitions=trends.type_transitions,
+        listing_retention=trends.listing_retention,
         gold_count_changes=trends.count_changes,
         approx_top_cities=estimates.dominant_cities,
         approx_city_size_quantiles=estimates.city_size_quantiles,
@@ -109,7 +113,9 @@ REPORTS = {
         fetch_outcomes=pages.fetch_outcomes,
         page_record_counts=pages.page_record_counts,
         page_overlap=pages.page_overlap,
+        fetch_pacing=monitoring.fetch_pacing,
     ),
+    **_reading("changes", change_feed_lag=monitoring.change_feed_lag),
     **_reading("lines", schema_drift=quality.schema_drift),
     **_reading("sketches", approx_ids_to_date=estimates.ids_to_date),
     **_reading("snapshots", "silver", stale_countries=trends.stale_countries),

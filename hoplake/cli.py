@@ -1,10 +1,13 @@
 """The command line: one command per job, for a scheduler or ``spark-submit`` to call."""
 
 import logging
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from hoplake.catalog import REPORTS, STREAMS
 from hoplake.errors import LakeError
 from hoplake.plans import bronze, compaction, dashboard, gold, history, merges, quarantine, silver
@@ -27,9 +30,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hoplake").setLevel(logging.INFO)
-    layer_uris = {layer: uri for layer in LAYERS if (uri := getattr(args, f"{layer}_uri"))}
     try:
-        args.handler(Lake(build_session(), args.lake, layer_uris), args)
+        args.handler(Lake(build_session(), args.lake, dict(args.place)), args)
     except LakeError as error:
         log.error("%s", error)
         return 1
@@ -39,8 +41,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="hoplake", description="Jobs of the brewery data lake.")
     parser.add_argument("--lake", required=True, metavar="URI", help="the lake's root folder")
-    for layer in LAYERS:
-        parser.add_argument(f"--{layer}-uri", metavar="URI", help=f"another place for {layer}")
+    parser.add_argument(
+        "--place",
+        type=_place,
+        action="append",
+        default=[],
+        metavar="LAYER[/TABLE]=URI",
+        help="keep a layer or a single table outside the root folder",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, handler: Handler, *options: Callable[[ArgumentParser], None]):
@@ -64,6 +72,9 @@ def build_parser() -> ArgumentParser:
     command("status", _status)
 
     command("backfill", _backfill, _range_options, _split_option)
+    guarded = command("guarded-backfill", _guarded_backfill, _range_options)
+    guarded.add_argument("--min-percent", type=int, default=silver.PLAUSIBLE_PERCENT)
+    command("refresh-counts", _refresh_counts, _range_options)
     command("quarantine", _quarantine, _range_options)
     command("history", _history, _range_options)
     command("versions", _versions)
@@ -114,6 +125,13 @@ def _path_argument(parser: ArgumentParser) -> None:
     parser.add_argument("path", help="a Parquet file or folder")
 
 
+def _place(text: str) -> tuple[str, str]:
+    address, _, uri = text.partition("=")
+    if not uri or address.partition("/")[0] not in LAYERS:
+        raise ArgumentTypeError(f"expected one of {', '.join(LAYERS)}, then [/TABLE]=URI")
+    return address, uri
+
+
 def _source(lake: Lake, args: Namespace) -> PageSource | None:
     if args.endpoint:
         return Endpoint(args.endpoint, Pager(connections=args.connections))
@@ -126,6 +144,16 @@ def _days(lake: Lake, args: Namespace) -> list[date]:
     return [day for day in lake.bronze.dates() if args.first <= day <= args.last]
 
 
+@contextmanager
+def _sound_snapshots(lake: Lake, args: Namespace) -> Iterator[DataFrame]:
+    """Yield the days of the range that a daily load would take, and then fail for any others."""
+    days = _days(lake, args)
+    damaged = bronze.damaged_dates(lake.bronze.read(days))
+    yield bronze.read_snapshots(lake, [day for day in days if day not in damaged])
+    if damaged:
+        raise LakeError(f"left out the malformed snapshots of {', '.join(map(str, damaged))}")
+
+
 def _run(lake: Lake, args: Namespace) -> None:
     """Run the unfinished layers of each date; without a source, from stored bronze."""
     job = Medallion(
@@ -168,12 +196,22 @@ def _status(lake: Lake, args: Namespace) -> None:
 
 def _backfill(lake: Lake, args: Namespace) -> None:
     """Catch silver up over a range of bronze snapshots, leaving out the damaged ones."""
-    days = _days(lake, args)
-    damaged = bronze.damaged_dates(lake.bronze.read(days))
-    snapshots = bronze.read_snapshots(lake, [day for day in days if day not in damaged])
-    silver.backfill_silver(lake, snapshots, split_by=args.split_by)
-    if damaged:
-        raise LakeError(f"left out the malformed snapshots of {', '.join(map(str, damaged))}")
+    with _sound_snapshots(lake, args) as snapshots:
+        silver.backfill_silver(lake, snapshots, split_by=args.split_by)
+
+
+def _guarded_backfill(lake: Lake, args: Namespace) -> None:
+    """Catch silver up, but hold back each load that would shrink a country too far."""
+    with _sound_snapshots(lake, args) as snapshots:
+        silver.backfill_guarded(lake, snapshots, args.min_percent)
+
+
+def _refresh_counts(lake: Lake, args: Namespace) -> None:
+    """Replace the counts of just the countries that a range of bronze snapshots loads."""
+    if not gold.country_counts_table(lake).exists():
+        gold.start_country_counts(lake, lake.silver.read())
+    with _sound_snapshots(lake, args) as snapshots:
+        gold.refresh_country_counts(lake, snapshots)
 
 
 def _quarantine(lake: Lake, args: Namespace) -> None:

@@ -90,17 +90,20 @@ def split_objects(text: Column, count: Column | None = None) -> Column:
     array has elements, nothing else looked like a gap, and the pieces are the elements exactly as
     they were written. Pass ``count`` where ``count_objects`` is already known.
     """
-    count = (count_objects(text) if count is None else count).cast("int")
-    elements = F.btrim(on_one_line(text), F.lit("[] \t"))
+    count = count_objects(text) if count is None else count
     parsed = F.transform(F.from_json(_quote_numbers(text), "array<string>"), _unquote_numbers)
 
+    def element(piece: Column, is_first: Column, is_last: Column) -> Column:
+        opening, closing = F.when(is_first, "").otherwise("{"), F.when(is_last, "").otherwise("}")
+        braced = F.concat(opening, piece, closing)
+        return F.when(is_first | is_last, F.btrim(braced, F.lit("[] \t"))).otherwise(braced)
+
     def checked(pieces: Column) -> Column:
-        braced = F.transform(
-            F.slice(pieces, 2, count), lambda members: F.concat(F.lit("{"), members, F.lit("}"))
-        )
-        return F.when(F.size(pieces) == count + 2, braced).otherwise(parsed)
+        size = F.size(pieces)
+        elements = F.transform(pieces, lambda piece, n: element(piece, n == 0, n == size - 1))
+        return F.when(size == count, elements).otherwise(parsed)
 
-    return _let(F.split(F.concat(F.lit("},"), elements, F.lit(",{")), _BETWEEN_OBJECTS), checked)
+    return _let(F.split(on_one_line(text), _BETWEEN_OBJECTS), checked)
 
 
 def object_shape(text: Column) -> Column:
@@ -148,7 +151,8 @@ def encode_object(fields: Sequence[str]) -> Column:
 
 def on_one_line(text: Column) -> Column:
     """Tabs for line breaks. JSON allows both in the same places, so value and validity are kept."""
-    return F.replace(F.replace(text, F.lit("\n"), F.lit("\t")), F.lit("\r"), F.lit("\t"))
+    has_breaks = text.contains("\n") | text.contains("\r")
+    return F.when(has_breaks, F.regexp_replace(text, "[\r\n]", "\t")).otherwise(text)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -5,19 +5,13 @@ on a map of very unequal cities often ends far from the best result. Here severa
 on a coarse grid of the points, and the best is then improved by passes over all of them.
 """
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType
 
 from hoplake.functions import geo
 from hoplake.operators.points import points
-from hoplake.schema import columns
+from hoplake.operators.staging import with_costly_columns
 from hoplake.sources.scratch import materialize
 
 # The grid spans the points' bounding box, so at most 129 x 129 cells are collected.
@@ -26,16 +20,6 @@ _STARTS = 12
 _MAX_PASSES = 20
 _SETTLED = 0.005
 
-_BATCH_SUMMARY = columns(
-    centre=IntegerType(),
-    site_count=LongType(),
-    point_count=LongType(),
-    cost=DoubleType(),
-    vector_sum=ArrayType(DoubleType()),
-    widest_gap=DoubleType(),
-    farthest=ArrayType(DoubleType()),
-)
-
 
 def cluster_centers(silver: DataFrame, cluster_count: int = 20, seed: int = 0) -> DataFrame:
     """One row per centre, numbered from west to east, with its ``point_count`` and ``cost``.
@@ -58,12 +42,43 @@ def cluster_centers(silver: DataFrame, cluster_count: int = 20, seed: int = 0) -
     def of_centre(values: list[float]) -> Column:
         return F.lit(values).cast("array<double>")[F.col("centre")]
 
-    return _summarise(sites, [_to_vector(*centre) for centre in centres]).select(
-        (F.col("centre") + 1).alias("cluster_no"),
-        of_centre([centre[0] for centre in centres]).alias("center_latitude"),
-        of_centre([centre[1] for centre in centres]).alias("center_longitude"),
-        "point_count",
-        "cost",
+    return (
+        _assign(sites, [_to_vector(*centre) for centre in centres])
+        .groupBy("centre")
+        .agg(F.sum("weight").alias("point_count"), _total("gap").alias("cost"))
+        .select(
+            (F.col("centre") + 1).alias("cluster_no"),
+            of_centre([centre[0] for centre in centres]).alias("center_latitude"),
+            of_centre([centre[1] for centre in centres]).alias("center_longitude"),
+            "point_count",
+            "cost",
+        )
+    )
+
+
+def _total(name: str) -> Column:
+    return F.sum(F.col(name) * F.col("weight"))
+
+
+def _vector_sum() -> Column:
+    return F.array(*map(_total, geo.AXES)).alias("vector_sum")
+
+
+def _assign(sites: DataFrame, centres: list[np.ndarray]) -> DataFrame:
+    """Add the number of the nearest ``centre``, the lowest on a tie, and its squared ``gap``."""
+
+    def squared_gap(number: int) -> str:
+        steps = (f"({axis} - centres[{3 * number + n}])" for n, axis in enumerate(geo.AXES))
+        return " + ".join(f"{step} * {step}" for step in steps)
+
+    # As a column the centres are data, not code, so every pass runs the same compiled plan.
+    coordinates = F.lit(np.ravel(centres).tolist()).cast("array<double>")
+    gaps = F.array(*(F.expr(squared_gap(number)) for number in range(len(centres))))
+    return (
+        with_costly_columns(sites, centres=coordinates)
+        .withColumn("gaps", gaps.cast("array<double>"))
+        .withColumn("gap", F.array_min("gaps"))
+        .withColumn("centre", (F.array_position("gaps", F.col("gap")) - 1).cast("int"))
     )
 
 
@@ -74,10 +89,12 @@ def _improve(sites: DataFrame, centres: list[np.ndarray], wanted: int) -> list[n
     """
     previous_cost, passes = np.inf, 0
     while centres:
-        clusters = sorted(_summarise(sites, centres).collect())
+        assigned = _assign(sites, centres)
+        sums = assigned.groupBy("centre").agg(_vector_sum(), _total("gap").alias("cost"))
+        clusters = sorted(sums.collect())
         centres = [centres[cluster.centre] for cluster in clusters]
-        if extra := _outliers(clusters)[: wanted - len(centres)]:
-            centres += extra
+        if len(centres) < wanted and (outliers := _outliers(assigned)):
+            centres += outliers[: wanted - len(centres)]
             continue
         cost, passes = sum(cluster.cost for cluster in clusters), passes + 1
         if cost >= previous_cost * (1 - _SETTLED) or passes >= _MAX_PASSES:
@@ -87,47 +104,15 @@ def _improve(sites: DataFrame, centres: list[np.ndarray], wanted: int) -> list[n
     return centres
 
 
-def _summarise(sites: DataFrame, centres: list[np.ndarray]) -> DataFrame:
-    """One row per ``centre`` that is the nearest of some site, the lowest winning a tie."""
-    batches = sites.select("weight", *geo.AXES).mapInArrow(
-        partial(_summarise_batches, centres), _BATCH_SUMMARY
-    )
-    return batches.groupBy("centre").agg(
-        *(F.sum(name).alias(name) for name in ("site_count", "point_count", "cost")),
-        F.array(*(F.sum(F.col("vector_sum")[axis]) for axis in range(3))).alias("vector_sum"),
-        F.max(F.struct("widest_gap", "farthest")).alias("outlier"),
-    )
-
-
-def _summarise_batches(
-    centres: list[np.ndarray], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        weights, *axes = (column.to_numpy() for column in batch.columns)
-        vectors = np.array(axes)
-        gaps = np.array([((vectors - centre[:, None]) ** 2).sum(axis=0) for centre in centres])
-        nearest, summaries = gaps.argmin(axis=0), []
-        for centre in np.unique(nearest):
-            mine = nearest == centre
-            own_weights, own_vectors, own_gaps = weights[mine], vectors[:, mine], gaps[centre, mine]
-            summaries.append(
-                {
-                    "centre": centre,
-                    "site_count": len(own_weights),
-                    "point_count": own_weights.sum(),
-                    "cost": (own_gaps * own_weights).sum(),
-                    "vector_sum": (own_vectors * own_weights).sum(axis=1),
-                    "widest_gap": own_gaps.max(),
-                    "farthest": own_vectors[:, own_gaps.argmax()].tolist(),
-                }
-            )
-        yield pa.RecordBatch.from_pylist(summaries, to_arrow_schema(_BATCH_SUMMARY))
-
-
-def _outliers(clusters: list[Row]) -> list[np.ndarray]:
+def _outliers(assigned: DataFrame) -> list[np.ndarray]:
     """The farthest point of each cluster that can spare one, the most remote first."""
-    spare = (c.outlier for c in clusters if c.site_count > 1 and c.outlier.widest_gap > 0)
-    return [np.array(outlier.farthest) for outlier in sorted(spare, reverse=True)]
+    spare = (
+        assigned.groupBy("centre")
+        .agg(F.count("*").alias("site_count"), F.max(F.array("gap", *geo.AXES)).alias("farthest"))
+        .where((F.col("site_count") > 1) & (F.col("farthest")[0] > 0))
+    )
+    by_gap = sorted((cluster.farthest for cluster in spare.collect()), reverse=True)
+    return [np.array(position) for _, *position in by_gap]
 
 
 def _grid_summary(sites: DataFrame) -> np.ndarray:
@@ -140,8 +125,7 @@ def _grid_summary(sites: DataFrame) -> np.ndarray:
         F.floor((F.col(axis) - low) / ((high - low) or 1.0) * _GRID_STEPS)
         for axis, (low, high) in zip(axes, ranges, strict=True)
     ]
-    vector_sum = F.array(*(F.sum(F.col(axis) * F.col("weight")) for axis in geo.AXES))
-    cells = sites.groupBy(*cell).agg(vector_sum.alias("vector_sum")).collect()
+    cells = sites.groupBy(*cell).agg(_vector_sum()).collect()
     return np.array([row.vector_sum for row in sorted(cells)])
 
 

@@ -68,6 +68,27 @@ WITH {ACCEPTED}, loaded AS ({last_loads("accepted")}), {_SILVER_AFTER_LOADS}
 SELECT * FROM silver
 """
 
+SILVER_GUARDED_BACKFILL = f"""
+WITH RECURSIVE {ACCEPTED},
+loads AS (
+    SELECT country, snapshot_date, count(*) AS size,
+           row_number() OVER (PARTITION BY country ORDER BY snapshot_date) AS load_no
+    FROM accepted GROUP BY country, snapshot_date),
+held AS (
+    SELECT country, 0::BIGINT AS load_no, NULL::DATE AS snapshot_date,
+           (SELECT count(*) FROM silver_store WHERE silver_store.country = loads.country) AS size
+    FROM loads WHERE load_no = 1
+    UNION ALL
+    SELECT country, loads.load_no,
+           if(loads.size * 100 >= held.size * 80, loads.snapshot_date, held.snapshot_date),
+           if(loads.size * 100 >= held.size * 80, loads.size, held.size)
+    FROM held JOIN loads USING (country) WHERE loads.load_no = held.load_no + 1),
+final AS (SELECT country, max(snapshot_date) AS snapshot_date FROM held GROUP BY country),
+loaded AS (SELECT * FROM accepted SEMI JOIN final USING (country, snapshot_date)),
+{_SILVER_AFTER_LOADS}
+SELECT * FROM silver
+"""
+
 SILVER_QUARANTINE = f"""
 WITH {LINE_RECORDS},
 verdicts AS (

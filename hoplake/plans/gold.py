@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from hoplake.operators.counts import daily_counts, gold_counts, largest_first
-from hoplake.operators.records import last_loads
+from hoplake.operators.loads import last_loads
 from hoplake.operators.timeline import Timeline
 from hoplake.schema import GOLD, GOLD_KEYS, columns, combined
 from hoplake.sources.lake import Lake

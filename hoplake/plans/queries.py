@@ -77,6 +77,13 @@ def silver_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lake.silver.read().drop("origin")
 
 
+def silver_guarded_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored silver caught up, without the loads that would shrink a country by over a fifth."""
+    lake = _lake_with_silver(spark, sf_dir)
+    silver.backfill_guarded(lake, SNAPSHOTS.read(spark, sf_dir))
+    return lake.silver.read().drop("origin")
+
+
 def silver_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw lines that a lenient load set aside, each with its reason."""
     lake = Lake.temporary(spark)

@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hoplake.operators.records import conform, last_loads, rejection_reason, silver_rows
+from hoplake.operators.loads import last_loads, last_plausible_loads
+from hoplake.operators.records import conform, rejection_reason, silver_rows
 from hoplake.operators.timeline import Timeline, between_dates
 from hoplake.schema import DATED_RECORD
 from hoplake.session import preferring
@@ -18,6 +19,8 @@ from hoplake.sources.snapshots import reporting_malformed
 
 log = logging.getLogger(__name__)
 
+PLAUSIBLE_PERCENT = 80
+
 # Adaptive execution drops a stage that yields no rows, and with it the counts observed there.
 _KEEP_EMPTY_STAGES = {
     "spark.sql.adaptive.optimizer.excludedRules": (
@@ -69,6 +72,18 @@ def backfill_silver(
         lake.silver_by(split_by).overwrite_splits(_as_loaded(surviving, split_by))
 
 
+def backfill_guarded(
+    lake: Lake, snapshots: DataFrame, min_percent: int = PLAUSIBLE_PERCENT
+) -> None:
+    """``backfill_silver``, except that a fetch that was cut short cannot overwrite good data.
+
+    A country keeps its rows on each date that would shrink it to under ``min_percent`` of them.
+    """
+    with scratch_scope(lake.spark):
+        surviving = last_plausible_loads(snapshots, lake.silver.read(), min_percent)
+        lake.silver.overwrite_splits(_as_loaded(surviving, "country"))
+
+
 def rebuild_silver(lake: Lake, snapshots: DataFrame) -> None:
     """Replace all of silver by the latest snapshot, so that countries it lacks disappear."""
     latest = snapshots.where(F.col("snapshot_date") == Timeline.of(snapshots).latest())

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from hoplake.functions import geo
 from hoplake.functions.cleaning import is_plausible_phone
-from hoplake.functions.keys import fingerprint, fold
+from hoplake.functions.keys import fingerprint, fold, null_if_empty
 from hoplake.operators.components import connected_components
+from hoplake.operators.listings import one_record_per
 from hoplake.operators.points import points, with_cubes_in_reach
 from hoplake.operators.records import identified
 from hoplake.operators.similar_texts import similar_texts
 from hoplake.operators.staging import join_summary
-from hoplake.schema import CITY_KEYS
+from hoplake.schema import CITY_KEYS, RECORD_FIELDS
 from hoplake.sources.scratch import materialize
 
 _LISTING = ("id", "text", "latitude", "longitude")
@@ -33,11 +34,13 @@ def near_duplicates(
         .select("id", fold("name").alias("text"), latitude, longitude)
         .where((F.col("text") != "") & ((latitude != 0) | (longitude != 0)))
         .distinct()
-    ).withColumn("position", geo.cartesian(latitude, longitude, geo.EARTH_RADIUS_KM))
+        .withColumn("position", geo.cartesian(latitude, longitude, geo.EARTH_RADIUS_KM))
+    )
 
     edge, reach = F.lit(2.5 * radius_km), F.lit(1.001 * radius_km)
-    residents = listings.withColumn("cube", geo.cube_of(F.col("position"), edge))
-    visitors = with_cubes_in_reach(listings, reach, edge)
+    # Cubes go by a hash, which is a cheap key. Two that share one only add candidates.
+    residents = listings.withColumn("cube", F.xxhash64(geo.cube_of(F.col("position"), edge)))
+    visitors = with_cubes_in_reach(listings, reach, edge).withColumn("cube", F.xxhash64("cube"))
     crowded = materialize(residents.groupBy("cube").count().where(F.col("count") > crowd))
 
     def in_cubes(how: str) -> list[DataFrame]:
@@ -86,6 +89,19 @@ def duplicate_clusters(silver: DataFrame) -> DataFrame:
     )
 
 
+def distinct_sites(silver: DataFrame) -> DataFrame:
+    """The directory without its duplicates: of each cluster, the record with the most values.
+
+    The ``listing_count`` says how many ids it stands for. Rows without an id are left out.
+    """
+    values = F.array(*(null_if_empty(F.trim(name)) for name in RECORD_FIELDS))
+    fullest_first = [F.size(F.array_compact(values)).desc(), F.col("id")]
+    clustered = join_summary(identified(silver), duplicate_clusters(silver), ["id"])
+    return one_record_per(clustered, "cluster_id", prefer=fullest_first).select(
+        "cluster_id", F.col("cluster_size").alias("listing_count"), *RECORD_FIELDS
+    )
+
+
 def _side(listings: DataFrame, name: str) -> DataFrame:
     return listings.select("cube", *(F.col(x).alias(f"{name}_{x}") for x in _LISTING))
 

@@ -3,13 +3,16 @@
 Samples and estimates have no single right answer and so no SQL; their tests check error bounds.
 """
 
+from hoplake.reports.monitoring import KNOWN_TYPES
 from hoplake.schema import RECORD_FIELDS
 from hoplake.sql_parts import (
     ACCEPTED,
     CLEANED,
+    COMPLETE,
     DAILY_LISTINGS,
     DATES,
     FIELDS,
+    FIELDS_NULLS_LAST,
     GOLD_COUNTS,
     GROUP,
     LARGEST_FIRST,
@@ -226,7 +229,8 @@ FROM pairs GROUP BY left_id, right_id HAVING name_edits <= 2
 DUPLICATE_CLUSTERS = f"""
 WITH RECURSIVE contacts AS (
     SELECT id, [phone] AS contact FROM silver_store
-    WHERE id <> '' AND regexp_full_match(phone, '[0-9]{{7,}}') AND replace(phone, phone[1], '') <> ''
+    WHERE id <> '' AND regexp_full_match(phone, '[0-9]{{7,}}')
+      AND replace(phone, phone[1], '') <> ''
     UNION
     SELECT id, [{folded("country")}, {folded("state")}, {folded("city")}, {folded("address_1")}]
     FROM silver_store WHERE id <> '' AND {folded("city")} <> '' AND {folded("address_1")} <> ''),
@@ -240,6 +244,72 @@ SELECT id, min(origin) AS cluster_id, count(*) OVER (PARTITION BY min(origin)) A
 FROM reached GROUP BY id
 """
 
+_VALUE_COUNT = f"len(list_filter([{FIELDS}], lambda value: trim(value, ' ') <> ''))"
+
+DISTINCT_SITES = f"""
+SELECT cluster_id, cluster_size AS listing_count, {FIELDS}
+FROM silver_store JOIN ({DUPLICATE_CLUSTERS}) USING (id)
+QUALIFY row_number() OVER (
+    PARTITION BY cluster_id ORDER BY {_VALUE_COUNT} DESC, {FIELDS_NULLS_LAST}) = 1
+"""
+
+FETCH_PACING = """
+SELECT run_date, attempt, count(DISTINCT page) AS page_count,
+       greatest(max(page), 0) - count(DISTINCT page) FILTER (page >= 1) AS missing_pages,
+       count(*) - count(DISTINCT page) AS repeated_responses, min(fetched_at) AS started_at,
+       date_sub('second', min(fetched_at), max(fetched_at)) AS duration_seconds
+FROM api_pages GROUP BY ALL
+"""
+
+CHANGE_FEED_LAG = """
+WITH delivered AS (
+    SELECT change_id, changed_at::DATE AS change_date,
+           date_sub('second', changed_at, received_at) AS delay, count(*) AS copies
+    FROM brewery_changes GROUP BY ALL)
+SELECT change_date, count(*) AS change_count, sum(copies - 1)::BIGINT AS redeliveries,
+       max(delay) AS max_delay_seconds,
+       list(delay ORDER BY delay)[(count(*) + 1) // 2] AS median_delay_seconds
+FROM delivered GROUP BY change_date
+"""
+
+SILVER_RULE_CHECKS = f"""
+WITH {POINTS},
+findings AS (
+    SELECT country, id, 'error' AS severity, unnest([
+               if(NOT ({COMPLETE}), 'incomplete', NULL),
+               if(regexp_matches(phone, '[^0-9]'), 'uncleaned_phone', NULL),
+               if(postal_code LIKE ' %' OR postal_code LIKE '% ', 'uncleaned_postal_code', NULL),
+               if(NOT regexp_matches(website_url, '^https?://'), 'uncleaned_website_url', NULL)
+           ]) AS rule
+    FROM located
+    UNION ALL
+    SELECT country, id, 'warning', unnest([
+               if(coalesce(id, '') = '', 'no_id', NULL),
+               if(trim(name, ' ') = '', 'blank_name', NULL),
+               if(brewery_type NOT IN {KNOWN_TYPES}, 'unknown_type', NULL),
+               if(coalesce(trim(city, ' '), '') = '', 'no_city', NULL),
+               if(state <> state_province, 'states_disagree', NULL),
+               if(street <> address_1, 'streets_disagree', NULL),
+               if(phone <> '' AND (NOT regexp_full_match(phone, '[0-9]{{7,}}')
+                                   OR replace(phone, phone[1], '') = ''),
+                  'implausible_phone', NULL),
+               if(NOT is_point, 'not_on_the_map', NULL)])
+    FROM located)
+SELECT country, severity, rule, count(*) AS row_count, min(nullif(id, '')) AS example_id
+FROM findings WHERE rule IS NOT NULL GROUP BY ALL
+"""
+
+LISTING_RETENTION = f"""
+WITH listed AS (SELECT * FROM brewery_snapshots WHERE {COMPLETE} AND id <> ''),
+cohorts AS (
+    SELECT id, min(snapshot_date) AS first_seen,
+           count(*) OVER (PARTITION BY min(snapshot_date)) AS cohort_size
+    FROM listed GROUP BY id)
+SELECT first_seen, snapshot_date, count(DISTINCT id) AS listed_count,
+       count(DISTINCT id) / max(cohort_size) AS listed_share
+FROM listed JOIN cohorts USING (id) GROUP BY ALL
+"""
+
 FETCH_OUTCOMES = f"""
 WITH {PAGES},
 fetches AS (

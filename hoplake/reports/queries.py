@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoplake.operators import counts, pages
 from hoplake.plans.sketches import id_sketches_table, record_id_sketches
-from hoplake.reports import distribution, duplicates, estimates, maps, quality, trends
+from hoplake.reports import distribution, duplicates, estimates, maps, monitoring, quality, trends
 from hoplake.sources.inputs import API_PAGES, BRONZE_LINES, CHANGES, SILVER_STORE, SNAPSHOTS
 from hoplake.sources.lake import Lake
 
@@ -114,6 +114,11 @@ def duplicate_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     return duplicates.duplicate_clusters(SILVER_STORE.read(spark, sf_dir))
 
 
+def distinct_sites(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One record per site: the fullest among those of all ids that describe it."""
+    return duplicates.distinct_sites(SILVER_STORE.read(spark, sf_dir))
+
+
 def fetch_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each fetch succeeded, why it failed and whether it became the day's snapshot."""
     return pages.fetch_outcomes(API_PAGES.read(spark, sf_dir))
@@ -129,6 +134,21 @@ def page_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pages.page_overlap(API_PAGES.read(spark, sf_dir))
 
 
+def fetch_pacing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long each fetch took, and how many of its pages are missing or repeated."""
+    return monitoring.fetch_pacing(API_PAGES.read(spark, sf_dir))
+
+
+def change_feed_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The median and the longest delivery time of each day's changes."""
+    return monitoring.change_feed_lag(CHANGES.read(spark, sf_dir))
+
+
+def silver_rule_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows of stored silver that break a guarantee or an expectation, counted per country."""
+    return monitoring.silver_rule_checks(SILVER_STORE.read(spark, sf_dir))
+
+
 def schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The keys and kinds of value that the raw records carry each day."""
     return quality.schema_drift(BRONZE_LINES.read(spark, sf_dir))
@@ -189,6 +209,11 @@ def gold_count_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trends.count_changes(SNAPSHOTS.read(spark, sf_dir))
 
 
+def listing_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of the listings first seen on each date the later snapshots still have."""
+    return trends.listing_retention(SNAPSHOTS.read(spark, sf_dir))
+
+
 def snapshot_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each snapshot lags behind the edits made before its day."""
     return trends.snapshot_freshness(SNAPSHOTS.read(spark, sf_dir), CHANGES.read(spark, sf_dir))

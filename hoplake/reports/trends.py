@@ -7,6 +7,7 @@ from hoplake.functions.keys import fingerprint
 from hoplake.operators.changes import winning_changes
 from hoplake.operators.counts import count_by, daily_counts
 from hoplake.operators.listings import daily_listings
+from hoplake.operators.loads import last_load_dates
 from hoplake.operators.records import complete, identified, require
 from hoplake.operators.staging import join_summary
 from hoplake.operators.timeline import Timeline
@@ -64,9 +65,7 @@ def stale_countries(snapshots: DataFrame, silver: DataFrame) -> DataFrame:
     ``silver`` is the table as it was before the snapshots were loaded.
     """
     latest, loaded_on = Timeline.of(snapshots).latest(), F.col("snapshot_date")
-    last_dates = materialize(
-        complete(snapshots).groupBy("country").agg(F.max(loaded_on).alias("snapshot_date"))
-    )
+    last_dates = materialize(last_load_dates(snapshots))
     stale = snapshots.join(last_dates.where(loaded_on < latest), last_dates.columns, "left_semi")
     never_loaded = count_by(silver, "country").join(last_dates, "country", "left_anti")
     return (
@@ -115,6 +114,18 @@ def type_transitions(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def listing_retention(snapshots: DataFrame) -> DataFrame:
+    """Of the listings ``first_seen`` on each date, how many that and each later snapshot has."""
+    sightings = complete(identified(snapshots)).select("id", "snapshot_date").distinct()
+    cohorts = (
+        sightings.withColumn("first_seen", F.min("snapshot_date").over(Window.partitionBy("id")))
+        .groupBy("first_seen", "snapshot_date")
+        .agg(F.count("*").alias("listed_count"))
+    )
+    cohort_size = F.max("listed_count").over(Window.partitionBy("first_seen"))
+    return cohorts.withColumn("listed_share", F.col("listed_count") / cohort_size)
+
+
 def snapshot_freshness(snapshots: DataFrame, changes: DataFrame) -> DataFrame:
     """How well each snapshot shows the edits made before its day, as listings per verdict.
 

@@ -42,6 +42,10 @@ class Table:
         self.schema = schema
         self.file_format = file_format
 
+    def exists(self) -> bool:
+        """Whether the table was ever written, if only without rows."""
+        return swaps.standing(self.folder).exists()
+
     def read(self) -> DataFrame:
         """All rows of all files of the table's format, at any depth; other files are ignored.
 

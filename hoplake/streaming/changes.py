@@ -90,9 +90,10 @@ def keep_live_counts(
         counts.replace(gold_counts(opening), notes={"batch_id": _OPENING_BATCH})
 
     def store(winners: DataFrame, batch_id: int) -> None:
+        # Even a batch that is already counted has to be computed, or the state would miss it.
+        winners = materialize(winners)
         if counts.notes()["batch_id"] >= batch_id:
             return
-        winners = materialize(winners)
         earlier = journal.read().where(F.col("batch_id") < batch_id)
         leaving = earlier.join(winners, "id", "left_semi").select(
             "id", *GOLD_KEYS, (-F.col("brewery_count")).alias("brewery_count")

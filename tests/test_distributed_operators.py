@@ -10,14 +10,20 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
+from hoplake.functions.keys import fingerprint
 from hoplake.operators.components import connected_components
+from hoplake.operators.listings import daily_listings
 from hoplake.operators.nearest import nearest_neighbours
 from hoplake.operators.ranking import lower_medians, with_running_totals
 from hoplake.operators.similar_texts import similar_texts
+from hoplake.operators.staging import hot_keys
 from hoplake.reports.duplicates import near_duplicates
 from hoplake.reports.maps import hotspot_regions
-from hoplake.schema import RECORD, columns
+from hoplake.schema import DATED_RECORD, FINGERPRINT, RECORD, columns, text_columns
 from hoplake.sources.frames import local_frame
+from hoplake.sources.inputs import SNAPSHOTS
+from hoplake.sql_parts import DAILY_LISTINGS
+from tests.comparison import assert_matches_sql
 from tests.rows import bag, frame, point
 
 KEYED = columns(key=StringType(), value=LongType())
@@ -83,6 +89,26 @@ def test_lower_medians_with_repeated_values(spark, as_if_large):
     assert set(found) == {(key, statistics.median_low(x), len(x)) for key, x in groups.items()}
 
 
+def test_fingerprints_tell_apart_what_concatenation_would_not(spark):
+    values = [None, "", "a", "aa", "\0"]
+    rows = local_frame(spark, product(values, repeat=3), text_columns("x", "y", "z"))
+    for half in FINGERPRINT.names:
+        assert rows.select(fingerprint(rows.columns)[half]).distinct().count() == len(values) ** 3
+
+
+def test_hot_keys_are_told_from_the_others(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000).alias("key")
+    assert hot_keys(spark.range(60_000).select(key), "key", 2000).collect() == [(-1,)]
+
+
+@pytest.mark.parametrize("crowd", [1, 6, 10**6])
+def test_one_record_per_listing_and_day_whichever_ids_are_hot(
+    spark, as_if_large, awkward_dir, crowd
+):
+    chosen = daily_listings(SNAPSHOTS.read(spark, awkward_dir), crowd).select(*DATED_RECORD.names)
+    assert_matches_sql(chosen, f"WITH {DAILY_LISTINGS} FROM daily_listings", awkward_dir)
+
+
 @pytest.mark.parametrize("edges_per_chunk", [25, 10**6])
 def test_components_of_a_chain_a_hub_and_random_edges(spark, as_if_large, edges_per_chunk):
     draw = random.Random(3)

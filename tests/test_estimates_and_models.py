@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from hoplake.models import clusters, imputation, matching
 from hoplake.models import queries as models
-from hoplake.operators.records import latest_listings
+from hoplake.operators.listings import latest_listings
 from hoplake.plans.sketches import id_sketches_table, record_id_sketches
 from hoplake.reports import estimates, maps
 from hoplake.reports import queries as reports
@@ -157,7 +157,7 @@ def test_held_out_accuracy(spark, large_sample_dir):
 
 def test_held_out_labels_do_not_inform_the_models(spark, sample_dir):
     snapshots = SNAPSHOTS.read(spark, sample_dir)
-    listings = latest_listings(snapshots, "snapshot_date").withColumn("snapshot_date", F.lit(DAY_1))
+    listings = latest_listings(snapshots).withColumn("snapshot_date", F.lit(DAY_1))
     hidden = F.when(F.col("id").rlike("[0-3]$"), "hidden")
     for suggest, field, output in [
         (imputation.suggest_types, "brewery_type", "predicted_type"),
@@ -198,7 +198,8 @@ def test_each_pair_of_known_ids_outside_the_training_set_is_scored_once(spark, t
 
 def test_pairs_are_scored_without_training_pairs(spark):
     pairs = frame(spark, [{"pair_id": 1, "left_id": "a", "right_id": "a"}], LABELLED_PAIR)
-    assert bag(matching.score_pairs(pairs, frame(spark, [record("a")], RECORD)), "score") == {0.5: 1}
+    scored = matching.score_pairs(pairs, frame(spark, [record("a")], RECORD))
+    assert bag(scored, "score") == {0.5: 1}
 
 
 def assert_sound_clusters(centres, places):

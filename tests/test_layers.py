@@ -75,6 +75,32 @@ class TestBronze:
         with pytest.raises(MissingSnapshot):
             lake.bronze.read([DAY_2])
 
+    def test_a_damaged_line_keeps_its_text_and_number_and_stops_any_strict_reader(self, lake):
+        texts = ['{"id":"a"}', "", '{"id":"b"} and more', '[{"id":"c"}]', "malformed {} x"]
+        lines = [line(number, DAY_1, text) for number, text in enumerate(texts)]
+        lake.bronze.write(frame(lake.spark, lines, RAW_LINE))
+        assert set(bag(lake.bronze.read(), "line_id", "record_json")) == set(enumerate(texts))
+        assert bag(lake.bronze.records(), "line_id", "id") == {(0, "a"): 1}
+        reader = lake.spark.read.schema(RECORD).option("mode", "FAILFAST")
+        with pytest.raises(Exception, match="MALFORMED_RECORD"):
+            reader.json(lake.bronze.day_folder(DAY_1).uri).collect()
+
+    def test_stored_values_that_are_no_strings_bind_as_their_text(self, lake):
+        text = '{"id":"a","id":1.50,"name":-0,"city":1E+400,"state":true,"phone":[1.10],"street":2}'
+        lake.bronze.write(frame(lake.spark, [line(1, DAY_1, text)], RAW_LINE))
+        found = bag(lake.bronze.records(), "id", "name", "city", "state", "phone", "street")
+        assert found == {("1.50", "-0", "1E+400", "true", "[1.10]", "2"): 1}
+
+    def test_exports_in_plain_date_folders_are_days_until_the_lake_writes_its_own(self, lake):
+        for day in (DAY_1, DAY_2):
+            folder = Path(f"{lake.bronze.folder}/{day:%Y/%m/%d}")
+            folder.mkdir(parents=True)
+            (folder / "listing.json").write_text(json.dumps([record("exported")]))
+            (folder / "notes.txt").write_text("not a snapshot")
+        fetch(lake, DAY_2, [record("fetched")])
+        stored = bag(read_snapshots(lake), "snapshot_date", "id")
+        assert stored == {(DAY_1, "exported"): 1, (DAY_2, "fetched"): 1}
+
 
 class TestSilver:
     def test_the_rules_on_edge_rows(self, lake):
@@ -146,7 +172,7 @@ class TestSilver:
 
     def test_a_load_logs_what_it_dropped_even_if_that_is_everything(self, lake, caplog):
         export(lake, dated(DAY_1, country=None))
-        lake.bronze.write_empty(DAY_2)
+        fetch(lake, DAY_2, [])
         with caplog.at_level("INFO", "hoplake"):
             run_silver(lake, DAY_1)
             run_silver(lake, DAY_2)

@@ -10,7 +10,13 @@ from hoplake.plans import gold, history, quarantine
 from hoplake.plans.bronze import export_snapshots
 from hoplake.plans.compaction import compact_silver, file_report
 from hoplake.plans.merges import apply_changes, migrate_legacy
-from hoplake.plans.silver import backfill_silver, import_silver, run_silver, with_origin
+from hoplake.plans.silver import (
+    backfill_guarded,
+    backfill_silver,
+    import_silver,
+    run_silver,
+    with_origin,
+)
 from hoplake.schema import CHANGE, DATED_RECORD, GOLD, RAW_LINE, RECORD, SILVER, text_columns
 from hoplake.sources.inputs import SILVER_STORE, SNAPSHOTS
 from hoplake.sources.lake import Lake
@@ -42,6 +48,19 @@ def test_a_backfill_keeps_to_its_range(lake):
     assert bag(lake.silver.read(), "id", "source_date") == {("b", DAY_2): 1}
 
 
+def test_a_guarded_backfill_holds_back_shrunken_countries_and_can_be_repeated(lake):
+    def load(day, country, size):
+        return [dated(day, str(number), country=country) for number in range(size)]
+
+    start_silver(lake, *[record(country=country) for country in "XY" * 10])
+    backlog = [*load(DAY_1, "X", 8), *load(DAY_2, "X", 7), *load(DAY_3, "X", 5)]
+    backlog += [*load(DAY_1, "Y", 7), *load(DAY_2, "Z", 1)]
+    for _ in range(2):
+        backfill_guarded(lake, snapshots(lake, *backlog))
+        stored = bag(lake.silver.read(), "country", "source_date")
+        assert stored == {("X", DAY_2): 7, ("Y", None): 10, ("Z", DAY_2): 1}
+
+
 def test_changes_move_and_remove_listings_and_touch_only_their_countries(lake):
     start_silver(
         lake,
