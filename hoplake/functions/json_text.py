@@ -91,7 +91,6 @@ def split_objects(text: Column, count: Column | None = None) -> Column:
     they were written. Pass ``count`` where ``count_objects`` is already known.
     """
     count = count_objects(text) if count is None else count
-    parsed = F.transform(F.from_json(_quote_numbers(text), "array<string>"), _unquote_numbers)
 
     def element(piece: Column, is_first: Column, is_last: Column) -> Column:
         opening, closing = F.when(is_first, "").otherwise("{"), F.when(is_last, "").otherwise("}")
@@ -101,7 +100,7 @@ def split_objects(text: Column, count: Column | None = None) -> Column:
     def checked(pieces: Column) -> Column:
         size = F.size(pieces)
         elements = F.transform(pieces, lambda piece, n: element(piece, n == 0, n == size - 1))
-        return F.when(size == count, elements).otherwise(parsed)
+        return F.when(size == count, elements).otherwise(_rewritten_elements(text))
 
     return _let(F.split(on_one_line(text), _BETWEEN_OBJECTS), checked)
 
@@ -155,6 +154,17 @@ def on_one_line(text: Column) -> Column:
     return F.when(has_breaks, F.regexp_replace(text, "[\r\n]", "\t")).otherwise(text)
 
 
+def without_spacing_in(text: Column, fields: Sequence[str]) -> Column:
+    """A valid JSON object, written anew if one of the fields holds an array or an object.
+
+    The text of such a field then no longer depends on how the source chose to space it.
+    """
+    may_nest = reduce(or_, map(text.contains, ("[", ":{", " {", "\t{", "\n{", "\r{")))
+    nests = may_nest & text.rlike(rf'"(?:{"|".join(fields)})"\s*+:\s*+[\[{{]')
+    rewritten = _rewritten_elements(F.concat(F.lit("["), text, F.lit("]")))[0]
+    return F.when(nests, rewritten).otherwise(text)
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once, however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]
@@ -189,6 +199,11 @@ def _array_of_objects(text: Column, fields: Sequence[str]) -> Column:
     return _let(_parse_with_follower(text, kind, f'[{{"{key}":"{_MARK}"}}]'), checked)
 
 
+def _rewritten_elements(array: Column) -> Column:
+    """The elements as the parser writes them, without spacing, but with their own digits."""
+    return F.transform(F.from_json(_quote_numbers(array), "array<string>"), _unquote_numbers)
+
+
 def _may_be_rewritten(record: Column, fields: Sequence[str]) -> Column:
     return reduce(or_, (record[name].rlike(_FRAGILE_AS_PARSED) for name in fields))
 

@@ -83,7 +83,7 @@ class SnapshotStore:
         ``line_id``. With ``validated``, the caller vouches that each is a JSON object.
         ``empty_days`` get a snapshot without records, which differs from having none.
         """
-        stored = lines.select("snapshot_date", _stored_line(lines.columns, validated))
+        stored = _as_stored(lines, validated)
         if empty_days:
             days = local_frame(self.spark, [(day,) for day in empty_days], _DATE)
             stored = stored.union(days.withColumn("value", F.lit("")))
@@ -184,26 +184,31 @@ def _exported_lines(folder: Location, sample: Location, day: date) -> DataFrame:
     return texts.select(F.lit(day), *unplaced, line).toDF(*_LINE.names)
 
 
-def _stored_line(available: Sequence[str], validated: bool) -> Column:
-    text = json_text.on_one_line(F.col("record_json"))
-    known = [name for name in _POSITION.names if name in available]
-    members = (F.concat(F.lit(f'"{name}":'), F.col(name).cast("string")) for name in known)
-    position = F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+def _as_stored(lines: DataFrame, validated: bool) -> DataFrame:
+    """The ``snapshot_date`` of each line and the ``value`` to write for it."""
+    served, text, is_valid = F.col("record_json"), F.col("text"), F.col("is_valid")
+    uniform = F.when(is_valid, json_text.without_spacing_in(served, RECORD_FIELDS))
+    checked = (
+        lines.withColumn("is_valid", F.lit(True) if validated else json_text.is_object(served))
+        .withColumn("text", uniform.otherwise(served))
+        .withColumn("text", json_text.on_one_line(text))
+    )
+    known = [name for name in _POSITION.names if name in lines.columns]
+    numbers = (F.concat(F.lit(f'"{name}":'), F.col(name).cast("string")) for name in known)
+    position = F.concat(F.lit("{"), F.concat_ws(",", *numbers), F.lit("}"))
+    marked = F.concat(F.lit(_MALFORMED_LEAD), position, F.lit(" "), text)
+    line = F.when(is_valid, _led_by(position, text) if known else text).otherwise(marked)
+    return checked.select("snapshot_date", line.alias("value"))
 
-    line = text
-    if known:
-        after_brace = F.substr(text, F.instr(text, "{") + 1)
-        has_no_members = F.ltrim(after_brace, F.lit(" \t")).startswith("}")
-        separator = F.when(has_no_members, " ").otherwise(",")
-        line = F.concat(F.lit(_POSITION_LEAD), position, separator, after_brace)
-    if not validated:
-        marked = F.concat(F.lit(_MALFORMED_LEAD), position, F.lit(" "), text)
-        line = F.when(json_text.is_object(F.col("record_json")), line).otherwise(marked)
-    return line.alias("value")
+
+def _led_by(position: Column, record: Column) -> Column:
+    separator = F.when(record.contains(":"), ",").otherwise(" ")
+    after_brace = F.substr(record, F.instr(record, "{") + 1)
+    return F.concat(F.lit(_POSITION_LEAD), position, separator, after_brace)
 
 
 def _served_line(line: Column) -> list[Column]:
-    """Undo ``_stored_line``. Either lead ends one character after its first closing brace."""
+    """Undo ``_as_stored``. Either lead ends one character after its first closing brace."""
     is_placed, is_malformed = line.startswith(_POSITION_LEAD), line.startswith(_MALFORMED_LEAD)
     lead = F.when(is_placed | is_malformed, F.substring_index(line, "}", 1))
     position = [

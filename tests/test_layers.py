@@ -86,7 +86,8 @@ class TestBronze:
             reader.json(lake.bronze.day_folder(DAY_1).uri).collect()
 
     def test_stored_values_that_are_no_strings_bind_as_their_text(self, lake):
-        text = '{"id":"a","id":1.50,"name":-0,"city":1E+400,"state":true,"phone":[1.10],"street":2}'
+        text = '{"id":"a","id":1.50,"name":-0,"city":1E+400,"state":true,"street":2,'
+        text += ' "phone" : [ 1.10 ]}'
         lake.bronze.write(frame(lake.spark, [line(1, DAY_1, text)], RAW_LINE))
         found = bag(lake.bronze.records(), "id", "name", "city", "state", "phone", "street")
         assert found == {("1.50", "-0", "1E+400", "true", "[1.10]", "2"): 1}
