@@ -15,6 +15,11 @@ def fold(text: Column | str) -> Column:
     return F.lower(F.trim(text))
 
 
+def words_of(text: Column | str) -> Column:
+    """The runs of letters and digits of a text, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
 def null_if_empty(text: Column) -> Column:
     """Treat the empty string as missing."""
     return F.nullif(text, F.lit(""))

@@ -11,10 +11,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.functions.keys import fold, most_frequent, null_if_empty
+from hoplake.functions.keys import fold, most_frequent, null_if_empty, words_of
 from hoplake.operators.listings import latest_listings
 from hoplake.operators.points import with_coordinates
-from hoplake.operators.staging import join_summary
+from hoplake.operators.staging import join_summary, with_costly_columns
 from hoplake.sources.scratch import materialize
 
 # Ids end in a hexadecimal digit, so these hold out a quarter of the listings.
@@ -28,14 +28,15 @@ _CLUE = ["clue", "value"]
 
 def suggest_types(snapshots: DataFrame) -> DataFrame:
     """A ``predicted_type`` for each listing that lacks one, and for the held-out test listings."""
-    words = F.regexp_extract_all(F.lower("name"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    records = with_costly_columns(latest_listings(snapshots), words=words_of("name"))
+    words = F.col("words")
     following = F.array_append(F.slice(words, 2, F.size(words)), "<end>")
     clues = {
         "name word": words,
         "name phrase": F.zip_with(words, following, lambda one, other: _joined(one, other)),
         "contacts": F.array(_joined(*map(F.isnull, ("address_1", "phone", "website_url")))),
     }
-    return _suggest(latest_listings(snapshots), "brewery_type", "type", clues)
+    return _suggest(records, "brewery_type", "type", clues)
 
 
 def suggest_countries(snapshots: DataFrame) -> DataFrame:
@@ -81,12 +82,13 @@ def _suggest(records: DataFrame, field: str, noun: str, clues: Mapping[str, Colu
     )
     # Every record has this clue, so the commonest label is the answer of last resort.
     clues = {**clues, "any record": F.array(F.lit(""))}
-    per_clue = [F.struct(F.lit(x).alias("clue"), y.alias("values")) for x, y in clues.items()]
     listing = ["id", role.alias("id_role"), label.alias("label")]
-    evidence = materialize(
-        records.select(*listing, F.inline(F.array(*per_clue)))
-        .withColumn("value", F.explode(F.array_distinct(F.array_compact("values"))))
-        .drop("values")
+    values = (F.array_distinct(found).alias(clue) for clue, found in clues.items())
+    evidence = (
+        materialize(records.select(*listing, *values))
+        .unpivot(["id", "id_role", "label"], list(clues), "clue", "values")
+        .select("id", "id_role", "label", "clue", F.explode("values").alias("value"))
+        .where(F.isnotnull("value"))
     )
     is_training = F.col("id_role") == "train"
     rules = learn_rules(evidence.where(is_training))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hoplake.functions import geo
 from hoplake.functions.cleaning import is_plausible_phone
-from hoplake.functions.keys import fold, null_if_empty
+from hoplake.functions.keys import fold, null_if_empty, words_of
 from hoplake.operators.listings import one_record_per
 from hoplake.operators.points import with_coordinates
 from hoplake.sources.scratch import materialize
@@ -60,10 +60,9 @@ def _with_profiles(pairs: DataFrame, silver: DataFrame) -> DataFrame:
     """Add ``left`` and ``right``: the comparable values of one record per listing."""
     wanted = materialize(pairs.select(F.explode(F.array("left_id", "right_id"))).distinct())
     records = one_record_per(silver.join(wanted.toDF("id"), "id", "left_semi"), "id")
-    words = F.regexp_extract_all(F.lower("name"), F.lit(r"[\p{L}\p{N}]+"), 0)
     site = F.regexp_extract(F.lower("website_url"), r"//(?:www\.)?([^/]+)", 1)
     profile = F.struct(
-        F.array_remove(words, "the").alias("words"),
+        F.array_remove(words_of("name"), "the").alias("words"),
         F.when(is_plausible_phone(F.col("phone")), F.col("phone")).alias("phone"),
         null_if_empty(site).alias("site"),
         *(null_if_empty(fold(x)).alias(x) for x in ("address_1", "postal_code", "city")),

@@ -10,8 +10,14 @@ from hoplake.sources.lake import Lake
 from tests.awkward import awkward_tables
 from tests.rows import write_parquet
 
-# On small tables, the JVM's optimizing compiler costs more time than it saves.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# On a local disk Hadoop starts a process for nearly every file it touches. These make that cheaper.
+LOCAL_DISK = {
+    "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork -XX:+UseParallelGC",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +26,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_COMPILER,
+            **LOCAL_DISK,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },
