@@ -14,10 +14,10 @@ from hoplake.plans import bronze, compaction, dashboard, gold, history, merges,
 from hoplake.plans.medallion import Medallion, RunLedger, Status
 from hoplake.plans.sketches import record_id_sketches
 from hoplake.schema import CHANGE, RECORD, RECORD_FIELDS, RESPONSE
+from hoplake.scratch import materialize
 from hoplake.session import build_session
 from hoplake.sources.lake import LAYERS, Lake
 from hoplake.sources.paged import Endpoint, Pager, PageSource, ResponseLog
-from hoplake.sources.scratch import materialize
 from hoplake.streaming.runner import parquet_stream
 
 log = logging.getLogger(__name__)
@@ -69,7 +69,7 @@ def build_parser() -> ArgumentParser:
     load.add_argument("--full-refresh", action="store_true", help="drop countries the day lacks")
     command("gold", _gold, _split_option, _single_file_option)
     command("dashboard", _dashboard)
-    command("status", _status)
+    command("status", _status, _split_option)
 
     command("backfill", _backfill, _range_options, _split_option)
     guarded = command("guarded-backfill", _guarded_backfill, _range_options)
@@ -189,7 +189,7 @@ def _dashboard(lake: Lake, args: Namespace) -> None:
 
 def _status(lake: Lake, args: Namespace) -> None:
     """Show which layers each run date has finished."""
-    ledger = RunLedger(lake)
+    ledger = RunLedger(lake, args.split_by)
     for day in ledger.dates():
         print(day, *(f"{layer}={ledger.status(day, layer)}" for layer in LAYERS))
 

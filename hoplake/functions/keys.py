@@ -25,18 +25,6 @@ def null_if_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def sortable(names: Sequence[str], after: Sequence[Column] = ()) -> Column:
-    """A struct that orders by ``after`` and then by the named columns, nulls last.
-
-    ``min`` of it picks one row per group before the shuffle, and the columns can be read back from
-    the result by name.
-    """
-    members = list(after)
-    for name in names:
-        members += [F.isnull(name).alias(f"{name}_is_null"), F.col(name)]
-    return F.struct(*members)
-
-
 def most_frequent(value: Column, count: Column) -> Column:
     """Aggregate: the non-null value with the highest count, the smallest one on a tie."""
     return F.min(F.when(value.isNotNull(), F.struct(-count, value.alias("value"))))["value"]

@@ -9,10 +9,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoplake.frames import with_costly_columns
 from hoplake.functions import geo
 from hoplake.operators.points import points
-from hoplake.operators.staging import with_costly_columns
-from hoplake.sources.scratch import materialize
+from hoplake.scratch import materialize
 
 # The grid spans the points' bounding box, so at most 129 x 129 cells are collected.
 _GRID_STEPS = 128

@@ -11,11 +11,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoplake.frames import with_costly_columns
 from hoplake.functions.keys import fold, most_frequent, null_if_empty, words_of
+from hoplake.operators.joins import join_summary
 from hoplake.operators.listings import latest_listings
 from hoplake.operators.points import with_coordinates
-from hoplake.operators.staging import join_summary, with_costly_columns
-from hoplake.sources.scratch import materialize
+from hoplake.scratch import materialize
 
 # Ids end in a hexadecimal digit, so these hold out a quarter of the listings.
 _TEST_ID_ENDINGS = ("0", "1", "2", "3")

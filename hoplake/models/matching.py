@@ -10,7 +10,7 @@ from hoplake.functions.cleaning import is_plausible_phone
 from hoplake.functions.keys import fold, null_if_empty, words_of
 from hoplake.operators.listings import one_record_per
 from hoplake.operators.points import with_coordinates
-from hoplake.sources.scratch import materialize
+from hoplake.scratch import materialize
 
 _TEST_EVERY = 4
 _REGULARISATION = 0.003

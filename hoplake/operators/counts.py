@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.functions.keys import sortable
 from hoplake.operators.ranking import with_running_totals
 from hoplake.operators.records import complete, distinct_records
 from hoplake.schema import GOLD_KEYS
@@ -34,7 +33,8 @@ def largest_first() -> list[Column]:
 
 def top_groups(counts: DataFrame, size: int = 5) -> DataFrame:
     """The largest gold groups with their ``rank_no``. Each task passes on ``size`` rows at most."""
-    place = sortable(GOLD_KEYS, after=[(-F.col("brewery_count")).alias("negated_count")])
+    nulls_last = [member for key in GOLD_KEYS for member in (F.isnull(key), F.col(key))]
+    place = F.struct((-F.col("brewery_count")).alias("negated_count"), *nulls_last)
     leaders = counts.orderBy(*largest_first()).limit(size)
     ordered = leaders.agg(F.sort_array(F.collect_list(place)).alias("leaders"))
     return ordered.select(F.posexplode("leaders").alias("index", "leader")).select(

@@ -1,26 +1,15 @@
-"""Ways to keep the optimizer from repeating costly work or guessing at sizes."""
+"""Joins that stay spread out when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.sources.scratch import materialize
+from hoplake.scratch import materialize
 
 _SIGHTINGS_OF_A_HOT_KEY = 20
 
 
-def with_costly_columns(rows: DataFrame, **expressions: Column) -> DataFrame:
-    """Add or replace columns, evaluating each expression once per row.
-
-    With ``withColumns``, a later filter on such a column is pushed below it and parses the same
-    text a second time. A filter cannot move below a generator.
-    """
-    values = F.struct(*(value.alias(name) for name, value in expressions.items()))
-    kept = [name for name in rows.columns if name not in expressions]
-    return rows.select(*kept, F.inline(F.array(values)))
-
-
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

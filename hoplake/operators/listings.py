@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoplake.operators.joins import hot_keys
 from hoplake.operators.ranking import top_per_group
 from hoplake.operators.records import clean, complete, identified
-from hoplake.operators.staging import hot_keys
 from hoplake.schema import LISTING_FIELDS
-from hoplake.sources.scratch import materialize
+from hoplake.scratch import materialize
 
 
 def one_record_per(rows: DataFrame, *keys: str, prefer: Sequence[Column] = ()) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.operators.counts import count_by, daily_counts
+from hoplake.operators.joins import join_summary
 from hoplake.operators.records import complete
-from hoplake.operators.staging import join_summary
 
 
 def last_load_dates(snapshots: DataFrame, split_by: str = "country") -> DataFrame:

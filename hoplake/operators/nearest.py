@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake.functions import geo
-from hoplake.operators.points import with_cubes_in_reach
+from hoplake.operators.joins import join_nulls_equal, join_summary
+from hoplake.operators.points import with_cube_keys, with_cubes_in_reach
 from hoplake.operators.ranking import top_per_group
-from hoplake.operators.staging import join_nulls_equal, join_summary
-from hoplake.sources.scratch import materialize
+from hoplake.scratch import materialize
 
 _SITE = ("site_latitude", "site_longitude")
 
@@ -101,7 +101,8 @@ def _search(sites: DataFrame, radius_km: float, crowd: int) -> DataFrame:
     probes = probes.select("seeker", F.col("position").alias("origin"), "reach", "cube")
 
     meetings = [
-        part.join(_in_cubes(sites, edges), "cube") for part, edges in _settle(probes, sites, crowd)
+        with_cube_keys(part).join(with_cube_keys(_in_cubes(sites, edges)), "cube")
+        for part, edges in _settle(probes, sites, crowd)
     ]
     distance = geo.great_circle_km(*(F.col(f"seeker.{name}") for name in _SITE), *map(F.col, _SITE))
     return (

@@ -11,13 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from hoplake.frames import with_costly_columns
 from hoplake.functions.json_text import count_objects, parse_objects, split_objects
+from hoplake.operators.joins import join_summary
 from hoplake.operators.ranking import with_running_totals
 from hoplake.operators.records import identified
-from hoplake.operators.staging import join_summary, with_costly_columns
-from hoplake.schema import FETCH_KEYS, PAGE_KEYS
-from hoplake.sources.page_client import PAGE_SIZE
-from hoplake.sources.scratch import materialize
+from hoplake.schema import FETCH_KEYS, PAGE_KEYS, PAGE_SIZE
+from hoplake.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoplake.frames import with_costly_columns
 from hoplake.functions.geo import AXES, parse_decimal
-from hoplake.operators.staging import with_costly_columns
 
 
 def with_coordinates(rows: DataFrame) -> DataFrame:
@@ -33,3 +33,8 @@ def with_cubes_in_reach(rows: DataFrame, reach: Column, edge: Column) -> DataFra
         span = F.sequence(F.floor((centre - reach) / edge), F.floor((centre + reach) / edge))
         rows = rows.withColumn(axis, F.explode(span))
     return rows.select(*kept, F.struct(edge.alias("edge"), *AXES).alias("cube"))
+
+
+def with_cube_keys(rows: DataFrame) -> DataFrame:
+    """Replace ``cube`` by its hash, a cheaper join key. Two that collide only add candidates."""
+    return rows.withColumn("cube", F.xxhash64("cube"))

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoplake.sources.scratch import materialize
+from hoplake.scratch import materialize
 
 
 def top_per_group(

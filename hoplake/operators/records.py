@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoplake.frames import with_costly_columns
 from hoplake.functions.cleaning import CLEANERS
 from hoplake.functions.json_text import parse_object
 from hoplake.functions.keys import fingerprint
-from hoplake.operators.staging import with_costly_columns
 from hoplake.schema import RECORD_FIELDS
 
 

@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.operators.staging import join_summary
-from hoplake.sources.scratch import materialize
+from hoplake.operators.joins import join_summary
+from hoplake.scratch import materialize
 
 
 def similar_texts(

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from hoplake.frames import local_frame
 from hoplake.schema import columns
-from hoplake.sources.frames import local_frame
 
 _NEIGHBOURS = columns(snapshot_date=DateType(), previous_date=DateType(), next_date=DateType())
 

@@ -18,9 +18,9 @@ from hoplake.operators.pages import (
     page_records,
 )
 from hoplake.schema import DATED_RECORD, FETCH_KEYS, RECORD_FIELDS
+from hoplake.scratch import scratch_scope
 from hoplake.sources.lake import Lake
 from hoplake.sources.paged import PageSource
-from hoplake.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 

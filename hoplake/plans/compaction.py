@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoplake.scratch import materialize, scratch_scope
 from hoplake.sources.lake import Lake
-from hoplake.sources.scratch import materialize, scratch_scope
 
 ROWS_PER_FILE = 100_000
 

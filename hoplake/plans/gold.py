@@ -10,8 +10,8 @@ from hoplake.operators.counts import daily_counts, gold_counts, largest_first
 from hoplake.operators.loads import last_loads
 from hoplake.operators.timeline import Timeline
 from hoplake.schema import GOLD, GOLD_KEYS, columns, combined
+from hoplake.scratch import scratch_scope
 from hoplake.sources.lake import Lake
-from hoplake.sources.scratch import scratch_scope
 from hoplake.sources.tables import SplitTable
 
 log = logging.getLogger(__name__)

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType
 
-from hoplake.functions.keys import sortable
-from hoplake.operators.listings import daily_listings
+from hoplake.operators.listings import daily_listings, one_record_per
 from hoplake.operators.records import clean, complete, identified
 from hoplake.operators.timeline import Timeline
-from hoplake.schema import LISTING_FIELDS, RECORD, RECORD_FIELDS, columns, combined
+from hoplake.schema import RECORD, RECORD_FIELDS, columns, combined
 from hoplake.sources.lake import Lake
 from hoplake.sources.tables import Table
 
@@ -84,17 +83,14 @@ def listings_as_of(versions: DataFrame, day: date) -> DataFrame:
 
 
 def _merged(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Stored and new rows meet in one aggregation, which shrinks a hot id before the shuffle."""
-    seen_on = F.coalesce("last_seen", "snapshot_date")
-    earlier_dates = F.coalesce(F.sum("dates_seen"), F.lit(0))
-    listings = (
-        stored.unionByName(new, allowMissingColumns=True)
+    """The stored listings after the sightings in ``new``, all of dates that they don't cover."""
+    records = stored.select(*RECORD_FIELDS, "last_seen").union(
+        new.select(*RECORD_FIELDS, "snapshot_date")
+    )
+    tallies = (
+        stored.select("id", "first_seen", "dates_seen")
+        .union(new.select("id", "snapshot_date", F.lit(1)).distinct())
         .groupBy("id")
-        .agg(
-            F.min(sortable(LISTING_FIELDS, after=[-F.unix_date(seen_on)])).alias("latest"),
-            F.min(F.coalesce("first_seen", "snapshot_date")).alias("first_seen"),
-            F.max(seen_on).alias("last_seen"),
-            (earlier_dates + F.size(F.collect_set("snapshot_date"))).alias("dates_seen"),
-        )
+        .agg(F.min("first_seen").alias("first_seen"), F.sum("dates_seen").alias("dates_seen"))
     )
-    return listings.select("*", *(f"latest.{name}" for name in LISTING_FIELDS))
+    return one_record_per(records, "id", prefer=[F.desc("last_seen")]).join(tallies, "id")

@@ -9,11 +9,11 @@ from datetime import UTC, date, datetime
 from enum import StrEnum
 from functools import partial
 
+from hoplake.location import Location
 from hoplake.plans.bronze import run_bronze
 from hoplake.plans.gold import run_gold
 from hoplake.plans.silver import run_silver
 from hoplake.sources.lake import Lake
-from hoplake.sources.location import Location
 from hoplake.sources.paged import PageSource
 
 log = logging.getLogger(__name__)
@@ -38,10 +38,14 @@ class LayerOutcome:
 
 
 class RunLedger:
-    """The lasting record of a lake's runs: one small file per run date and layer."""
+    """The lasting record of a lake's runs: one small file per run date and layer.
 
-    def __init__(self, lake: Lake):
+    Silver and gold are recorded per layout of silver, as loading one says nothing of another.
+    """
+
+    def __init__(self, lake: Lake, split_by: str = "country"):
         self._folder = lake.root / "_runs"
+        self._layout = "" if split_by == "country" else f"_by_{split_by}"
 
     def record(self, outcome: LayerOutcome) -> None:
         entry = {**vars(outcome), "recorded_at": datetime.now(UTC)}
@@ -65,7 +69,8 @@ class RunLedger:
         return any(self.status(day, layer) is Status.FINISHED for day in later)
 
     def _file(self, run_date: date, layer: str) -> Location:
-        return self._folder / f"{run_date.isoformat()}/{layer}.json"
+        name = layer if layer == "bronze" else layer + self._layout
+        return self._folder / f"{run_date.isoformat()}/{name}.json"
 
 
 @dataclass(frozen=True)
@@ -90,7 +95,7 @@ class Medallion:
 
     def steps(self, run_dates: Iterable[date], again: bool = False) -> Iterator[LayerOutcome]:
         """``run``, one layer at a time. The caller may stop after any and restart later."""
-        ledger = RunLedger(self.lake)
+        ledger = RunLedger(self.lake, self.split_by)
         for run_date in sorted(set(run_dates)):
             jobs = self._jobs(run_date, is_late=ledger.finished_after(run_date, "silver"))
             if again:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.operators.changes import surviving_records, winning_changes
+from hoplake.operators.joins import join_summary
 from hoplake.operators.records import conform, identified, silver_rows
-from hoplake.operators.staging import join_summary
 from hoplake.plans.silver import with_origin
 from hoplake.schema import RECORD_FIELDS
+from hoplake.scratch import materialize, scratch_scope
 from hoplake.sources.lake import Lake
-from hoplake.sources.scratch import materialize, scratch_scope
 
 
 def apply_changes(lake: Lake, changes: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from hoplake.functions.json_text import is_object
 from hoplake.operators.records import clean, complete, rejection_reason, valid_records
 from hoplake.operators.timeline import Timeline
 from hoplake.schema import DATED_RECORD, RAW_LINE, combined, subset, text_columns
+from hoplake.scratch import materialize, scratch_scope
 from hoplake.sources.lake import Lake
-from hoplake.sources.scratch import materialize, scratch_scope
 from hoplake.sources.tables import SplitTable
 
 _REJECTED_LINE = combined(

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoplake.errors import FetchFailed, MalformedSnapshot
+from hoplake.frames import with_costly_columns
 from hoplake.functions.json_text import parse_object
 from hoplake.functions.keys import date_parts
-from hoplake.operators.staging import with_costly_columns
 from hoplake.operators.timeline import Timeline
 from hoplake.plans import bronze, dashboard, gold, history, merges, quarantine, silver
 from hoplake.plans.medallion import LayerOutcome, Medallion, Status

@@ -12,9 +12,9 @@ from hoplake.operators.loads import last_loads, last_plausible_loads
 from hoplake.operators.records import conform, rejection_reason, silver_rows
 from hoplake.operators.timeline import Timeline, between_dates
 from hoplake.schema import DATED_RECORD
+from hoplake.scratch import scratch_scope
 from hoplake.session import preferring
 from hoplake.sources.lake import Lake
-from hoplake.sources.scratch import scratch_scope
 from hoplake.sources.snapshots import reporting_malformed
 
 log = logging.getLogger(__name__)

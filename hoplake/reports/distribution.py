@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from hoplake.functions.cleaning import has_web_scheme
 from hoplake.functions.keys import fold, most_frequent, null_if_empty
 from hoplake.operators.counts import count_by, gold_counts, subtotals
+from hoplake.operators.joins import join_nulls_equal
 from hoplake.operators.points import with_coordinates
 from hoplake.operators.ranking import top_per_group
 from hoplake.operators.records import identified
-from hoplake.operators.staging import join_nulls_equal
 from hoplake.schema import CITY_KEYS, GOLD_KEYS, STATE_KEYS
-from hoplake.sources.scratch import materialize
+from hoplake.scratch import materialize
 
 # The types that have a column of their own in the cross table.
 MATRIX_TYPES = ("micro", "brewpub", "large", "closed", "contract", "proprietor")

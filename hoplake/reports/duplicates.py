@@ -7,13 +7,13 @@ from hoplake.functions import geo
 from hoplake.functions.cleaning import is_plausible_phone
 from hoplake.functions.keys import fingerprint, fold, null_if_empty
 from hoplake.operators.components import connected_components
+from hoplake.operators.joins import join_summary
 from hoplake.operators.listings import one_record_per
-from hoplake.operators.points import points, with_cubes_in_reach
+from hoplake.operators.points import points, with_cube_keys, with_cubes_in_reach
 from hoplake.operators.records import identified
 from hoplake.operators.similar_texts import similar_texts
-from hoplake.operators.staging import join_summary
 from hoplake.schema import CITY_KEYS, RECORD_FIELDS
-from hoplake.sources.scratch import materialize
+from hoplake.scratch import materialize
 
 _LISTING = ("id", "text", "latitude", "longitude")
 _ADDRESS = (*CITY_KEYS, "address_1")
@@ -38,9 +38,8 @@ def near_duplicates(
     )
 
     edge, reach = F.lit(2.5 * radius_km), F.lit(1.001 * radius_km)
-    # Cubes go by a hash, which is a cheap key. Two that share one only add candidates.
-    residents = listings.withColumn("cube", F.xxhash64(geo.cube_of(F.col("position"), edge)))
-    visitors = with_cubes_in_reach(listings, reach, edge).withColumn("cube", F.xxhash64("cube"))
+    residents = with_cube_keys(listings.withColumn("cube", geo.cube_of(F.col("position"), edge)))
+    visitors = with_cube_keys(with_cubes_in_reach(listings, reach, edge))
     crowded = materialize(residents.groupBy("cube").count().where(F.col("count") > crowd))
 
     def in_cubes(how: str) -> list[DataFrame]:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from hoplake.functions import geo
 from hoplake.operators.components import connected_components
+from hoplake.operators.joins import join_nulls_equal, join_summary
 from hoplake.operators.nearest import nearest_neighbours
 from hoplake.operators.points import points, with_coordinates
 from hoplake.operators.ranking import lower_medians, top_per_group, with_running_totals
 from hoplake.operators.records import identified
-from hoplake.operators.staging import join_nulls_equal, join_summary
 from hoplake.schema import CITY_KEYS, MAP_POINT, STATE_KEYS
-from hoplake.sources.scratch import materialize
+from hoplake.scratch import materialize
 
 _SHORTEST_MEAN_VECTOR = 1e-6
 

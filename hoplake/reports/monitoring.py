@@ -9,7 +9,7 @@ from hoplake.operators.points import with_coordinates
 from hoplake.operators.ranking import lower_medians
 from hoplake.operators.records import rejection_reason
 from hoplake.schema import FETCH_KEYS, PAGE_KEYS
-from hoplake.sources.scratch import materialize
+from hoplake.scratch import materialize
 
 # The types of brewery that the directory is known to list.
 KNOWN_TYPES = (

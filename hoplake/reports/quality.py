@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoplake.frames import with_costly_columns
 from hoplake.functions.cleaning import CLEANERS
 from hoplake.functions.json_text import object_shape, shape_members
 from hoplake.functions.keys import most_frequent, null_if_empty
+from hoplake.operators.joins import join_summary
 from hoplake.operators.records import (
     clean,
     complete,
@@ -14,7 +16,6 @@ from hoplake.operators.records import (
     rejection_reason,
     require,
 )
-from hoplake.operators.staging import join_summary, with_costly_columns
 from hoplake.schema import DATED_RECORD, GOLD_KEYS, RECORD_FIELDS
 
 

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from hoplake.functions.keys import fingerprint
 from hoplake.operators.changes import winning_changes
 from hoplake.operators.counts import count_by, daily_counts
+from hoplake.operators.joins import join_summary
 from hoplake.operators.listings import daily_listings
 from hoplake.operators.loads import last_load_dates
 from hoplake.operators.records import complete, identified, require
-from hoplake.operators.staging import join_summary
 from hoplake.operators.timeline import Timeline
 from hoplake.schema import GOLD_KEYS, LISTING_FIELDS, RECORD_FIELDS
-from hoplake.sources.scratch import materialize
+from hoplake.scratch import materialize
 
 
 def count_changes(snapshots: DataFrame, *keys: str) -> DataFrame:

@@ -65,6 +65,9 @@ GOLD_KEYS = (*CITY_KEYS, "brewery_type")
 FETCH_KEYS = ("run_date", "attempt")
 PAGE_KEYS = (*FETCH_KEYS, "page")
 
+# The records on a full page of the endpoint.
+PAGE_SIZE = 200
+
 RECORD = text_columns(*RECORD_FIELDS)
 FINGERPRINT = columns(high=LongType(), low=LongType())
 

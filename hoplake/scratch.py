@@ -9,8 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoplake.location import Location, WorkFolder
 from hoplake.session import SPLIT_HOT_KEYS, preferring
-from hoplake.sources.location import Location, WorkFolder
 
 _open_scope: ContextVar[WorkFolder | None] = ContextVar("scratch_scope", default=None)
 

@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hoplake.location import Location
 from hoplake.schema import GOLD, SILVER
-from hoplake.sources.location import Location
-from hoplake.sources.scratch import scratch_folder
+from hoplake.scratch import scratch_folder
 from hoplake.sources.snapshots import SnapshotStore
 from hoplake.sources.tables import SplitTable, Table
 

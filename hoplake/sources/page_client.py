@@ -10,7 +10,7 @@ from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import BaseHandler, OpenerDirector, Request, build_opener
 
-PAGE_SIZE = 200
+from hoplake.schema import PAGE_SIZE
 
 _PASSING_STATUSES = frozenset({None, 408, 429, 500, 502, 503, 504})
 _LONGEST_WAIT_SECONDS = 300

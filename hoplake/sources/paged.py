@@ -15,13 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, LongType, StringType
 
 from hoplake.errors import FetchFailed
+from hoplake.frames import local_frame, with_costly_columns
 from hoplake.functions.json_text import count_objects, parse_object
 from hoplake.operators.pages import records_in_order
-from hoplake.operators.staging import with_costly_columns
 from hoplake.schema import FETCH_KEYS, RECORD_FIELDS, RESPONSE, columns, combined
-from hoplake.sources.frames import local_frame
+from hoplake.scratch import materialize
 from hoplake.sources.page_client import GetPage, PageClient, Reply
-from hoplake.sources.scratch import materialize
 
 ENDPOINT = columns(run_date=DateType(), attempt=LongType(), url=StringType())
 

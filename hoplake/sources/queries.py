@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoplake.functions.keys import most_frequent
+from hoplake.location import Location
 from hoplake.operators.counts import gold_counts
 from hoplake.plans.bronze import read_snapshots, sound_dates
 from hoplake.plans.gold import publish_counts
@@ -14,7 +15,6 @@ from hoplake.plans.silver import import_silver
 from hoplake.schema import RECORD, RECORD_FIELDS, combined, text_columns
 from hoplake.sources.inputs import BRONZE_LINES, SILVER_LEGACY, SILVER_STORE
 from hoplake.sources.lake import Lake
-from hoplake.sources.location import Location
 from hoplake.sources.tables import Table, gather_by
 
 

@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType
 
 from hoplake.errors import MalformedSnapshot, MissingSnapshot
+from hoplake.frames import local_frame
 from hoplake.functions import json_text
 from hoplake.functions.keys import date_parts
+from hoplake.location import Location
 from hoplake.operators.records import parse_lines
 from hoplake.schema import RECORD, RECORD_FIELDS, columns, combined, text_columns
 from hoplake.session import preferring
-from hoplake.sources.frames import local_frame
-from hoplake.sources.location import Location
 
 _DATE = columns(snapshot_date=DateType())
 _DATE_FOLDERS = columns(year=IntegerType(), month=IntegerType(), day=IntegerType())

@@ -15,7 +15,7 @@ from collections.abc import Iterator, Set
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from hoplake.sources.location import Location, WorkFolder
+from hoplake.location import Location, WorkFolder
 
 
 @contextmanager

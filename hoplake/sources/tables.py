@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from hoplake.errors import LayoutMismatch
+from hoplake.frames import local_frame
 from hoplake.functions.keys import folder_key
+from hoplake.location import Location
 from hoplake.schema import columns, combined
 from hoplake.session import SPLIT_HOT_KEYS, preferring
 from hoplake.sources import swaps
-from hoplake.sources.frames import local_frame
-from hoplake.sources.location import Location
 
 log = logging.getLogger(__name__)
 

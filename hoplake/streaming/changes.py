@@ -10,8 +10,8 @@ from hoplake.operators.changes import surviving_records, winning_changes
 from hoplake.operators.counts import gold_counts
 from hoplake.operators.records import complete
 from hoplake.schema import CHANGE, GOLD, GOLD_KEYS, RECORD, columns, combined, subset
+from hoplake.scratch import materialize
 from hoplake.sources.lake import Lake
-from hoplake.sources.scratch import materialize
 from hoplake.sources.tables import SplitTable, Table
 from hoplake.streaming.runner import start_stream
 from hoplake.streaming.sinks import BatchLog, upsert

@@ -18,8 +18,8 @@ from hoplake.schema import (
     combined,
     text_columns,
 )
+from hoplake.scratch import materialize
 from hoplake.sources.lake import Lake
-from hoplake.sources.scratch import materialize
 from hoplake.sources.tables import SplitTable
 from hoplake.streaming.runner import start_stream
 from hoplake.streaming.sinks import BatchLog, upsert

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from hoplake.location import Location
+from hoplake.scratch import scratch_scope
 from hoplake.session import preferring
 from hoplake.sources.lake import Lake
-from hoplake.sources.location import Location
-from hoplake.sources.scratch import scratch_scope
 
 # State has one entry per listing or group, which is more than an executor's heap should hold.
 _STATE_ON_DISK = {

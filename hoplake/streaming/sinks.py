@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from hoplake.operators.staging import join_nulls_equal
+from hoplake.location import Location
+from hoplake.operators.joins import join_nulls_equal
 from hoplake.schema import columns, combined
-from hoplake.sources.location import Location
 from hoplake.sources.tables import SplitTable
 
 

@@ -10,17 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
+from hoplake.frames import local_frame
 from hoplake.functions.keys import fingerprint
 from hoplake.operators.components import connected_components
+from hoplake.operators.joins import hot_keys
 from hoplake.operators.listings import daily_listings
 from hoplake.operators.nearest import nearest_neighbours
 from hoplake.operators.ranking import lower_medians, with_running_totals
 from hoplake.operators.similar_texts import similar_texts
-from hoplake.operators.staging import hot_keys
 from hoplake.reports.duplicates import near_duplicates
 from hoplake.reports.maps import hotspot_regions
 from hoplake.schema import DATED_RECORD, FINGERPRINT, RECORD, columns, text_columns
-from hoplake.sources.frames import local_frame
 from hoplake.sources.inputs import SNAPSHOTS
 from hoplake.sql_parts import DAILY_LISTINGS
 from tests.comparison import assert_matches_sql

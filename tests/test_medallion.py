@@ -81,3 +81,10 @@ def test_finished_layers_run_again_on_request_or_if_their_entry_is_torn(lake, jo
     entry.parent.mkdir()
     entry.write_text('{"status": "fin')
     assert RunLedger(lake).status(DAY_2, "silver") is Status.PENDING
+
+
+def test_a_date_finished_in_one_layout_is_still_loaded_into_another(lake):
+    export_snapshots(frame(lake.spark, [dated(DAY_1, state="North")], DATED_RECORD), lake)
+    for split_by in ("country", "state"):
+        Medallion(lake, split_by=split_by).run([DAY_1])
+        assert lake.silver_by(split_by).read().count() == 1

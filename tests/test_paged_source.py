@@ -3,9 +3,9 @@
 import pytest
 
 from hoplake.errors import FetchFailed
+from hoplake.frames import local_frame
 from hoplake.plans.bronze import run_bronze
 from hoplake.sources import page_client
-from hoplake.sources.frames import local_frame
 from hoplake.sources.page_client import PageClient
 from hoplake.sources.paged import ENDPOINT, find_end
 from tests.fake_endpoint import URL, FakeServer, FlakyServer, GrowingServer, endpoint

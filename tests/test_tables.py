@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from hoplake import scratch
 from hoplake.errors import LayoutMismatch
+from hoplake.location import Location
 from hoplake.schema import DATED_RECORD, RECORD, text_columns
-from hoplake.sources import scratch, tables
+from hoplake.sources import tables
 from hoplake.sources.lake import Lake
-from hoplake.sources.location import Location
 from tests.rows import DAY_1, DAY_2, bag, data_files, dated, frame, record, write_parquet
 
 COUNTRIES = ["", " ", "007", "a/b", "..", "a=b%", "Côte", "x", "X", "*", "\0\n", "long" * 500]
