@@ -5,10 +5,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoplake.frames import with_costly_columns
 from hoplake.functions import geo
 from hoplake.functions.cleaning import is_plausible_phone
 from hoplake.functions.keys import fold, null_if_empty, words_of
-from hoplake.operators.listings import one_record_per
 from hoplake.operators.points import with_coordinates
 from hoplake.scratch import materialize
 
@@ -59,7 +59,7 @@ def _fit(training: DataFrame) -> Column:
 def _with_profiles(pairs: DataFrame, silver: DataFrame) -> DataFrame:
     """Add ``left`` and ``right``: the comparable values of one record per listing."""
     wanted = materialize(pairs.select(F.explode(F.array("left_id", "right_id"))).distinct())
-    records = one_record_per(silver.join(wanted.toDF("id"), "id", "left_semi"), "id")
+    records = with_coordinates(silver.join(wanted.toDF("id"), "id", "left_semi"))
     site = F.regexp_extract(F.lower("website_url"), r"//(?:www\.)?([^/]+)", 1)
     profile = F.struct(
         F.array_remove(words_of("name"), "the").alias("words"),
@@ -68,7 +68,8 @@ def _with_profiles(pairs: DataFrame, silver: DataFrame) -> DataFrame:
         *(null_if_empty(fold(x)).alias(x) for x in ("address_1", "postal_code", "city")),
         *(F.when(F.col("is_point"), F.col(x)).alias(x) for x in ("latitude", "longitude")),
     )
-    profiles = materialize(with_coordinates(records).select("id", profile.alias("profile")))
+    candidates = with_costly_columns(records, profile=profile)
+    profiles = materialize(candidates.groupBy("id").agg(F.max("profile")))
     return pairs.join(profiles.toDF("left_id", "left"), "left_id").join(
         profiles.toDF("right_id", "right"), "right_id"
     )

@@ -31,12 +31,12 @@ def join_summary(
     return join_nulls_equal(rows, materialize(summary), keys, how)
 
 
-def hot_keys(rows: DataFrame, key: str, crowd: int) -> DataFrame:
-    """The values of ``key`` with about ``crowd`` rows or more, to choose a plan for them.
+def has_hot_key(rows: DataFrame, key: str, crowd: int) -> bool:
+    """Whether some value of ``key`` has about ``crowd`` rows or more, to choose a plan by.
 
-    Like the bounds of a range partitioning they are estimated, at almost no shuffle. A key with
-    several times that many rows is as good as never missed, and no result depends on the choice.
+    Like the bounds of a range partitioning this is estimated, at almost no shuffle. A key with
+    several times that many rows is as good as never missed, and no result depends on the answer.
     """
     share = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / crowd)
     sightings = rows.select(key).sample(share, seed=0).groupBy(key).count()
-    return sightings.where(F.col("count") >= share * crowd).select(key)
+    return not sightings.where(F.col("count") >= share * crowd).isEmpty()

@@ -9,11 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoplake.operators.joins import hot_keys
+from hoplake.operators.joins import has_hot_key
 from hoplake.operators.ranking import top_per_group
 from hoplake.operators.records import clean, complete, identified
 from hoplake.schema import LISTING_FIELDS
-from hoplake.scratch import materialize
 
 
 def one_record_per(rows: DataFrame, *keys: str, prefer: Sequence[Column] = ()) -> DataFrame:
@@ -26,19 +25,16 @@ def latest_listings(snapshots: DataFrame) -> DataFrame:
     return one_record_per(identified(snapshots), "id", prefer=[F.desc("snapshot_date")])
 
 
-def daily_listings(snapshots: DataFrame, crowd: int = 20_000) -> DataFrame:
+def daily_listings(snapshots: DataFrame, crowd: int = 10_000) -> DataFrame:
     """One cleaned record per snapshot date and listing.
 
-    The rows are shuffled once, by id, so a window over a listing's dates costs no further shuffle.
-    An id with more than about ``crowd`` rows is first reduced to one per date, which each task
-    starts on before any row moves. ``crowd`` affects the speed, not the result.
+    The rows are shuffled by id, so a window over a listing's dates costs no further shuffle. If
+    some id has more than about ``crowd`` rows, that would overload its task; then each task first
+    keeps just one row per id and date. ``crowd`` affects the speed, not the result.
     """
     rows = clean(complete(identified(snapshots)))
-    crowded = hot_keys(identified(snapshots), "id", crowd)
-    if not crowded.isEmpty():
-        crowded = materialize(crowded)
-        reduced = one_record_per(rows.join(crowded, "id", "left_semi"), "id", "snapshot_date")
-        rows = rows.join(crowded, "id", "left_anti").unionByName(reduced)
+    if has_hot_key(identified(snapshots), "id", crowd):
+        return one_record_per(rows, "id", "snapshot_date")
 
     in_order = Window.partitionBy("id").orderBy("snapshot_date", *_smallest_first())
     is_repeat = F.lag("snapshot_date").over(in_order).eqNullSafe(F.col("snapshot_date"))

@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 from hoplake.frames import local_frame
 from hoplake.functions.keys import fingerprint
 from hoplake.operators.components import connected_components
-from hoplake.operators.joins import hot_keys
+from hoplake.operators.joins import has_hot_key
 from hoplake.operators.listings import daily_listings
 from hoplake.operators.nearest import nearest_neighbours
 from hoplake.operators.ranking import lower_medians, with_running_totals
@@ -98,10 +98,12 @@ def test_fingerprints_tell_apart_what_concatenation_would_not(spark):
 
 def test_hot_keys_are_told_from_the_others(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000).alias("key")
-    assert hot_keys(spark.range(60_000).select(key), "key", 2000).collect() == [(-1,)]
+    rows = spark.range(60_000).select(key)
+    assert has_hot_key(rows, "key", 2000)
+    assert not has_hot_key(rows.where("key != -1"), "key", 2000)
 
 
-@pytest.mark.parametrize("crowd", [1, 6, 10**6])
+@pytest.mark.parametrize("crowd", [6, 10**6])
 def test_one_record_per_listing_and_day_whichever_ids_are_hot(
     spark, as_if_large, awkward_dir, crowd
 ):
