@@ -30,9 +30,12 @@ _NEXT_NUMBER = rf'\G((?:[^"\d-]+|"(?>{_STRING_CONTENT})")*+)({_NUMBER})(?=\s*[,\
 _BETWEEN_OBJECTS = r"\}\s*+,\s*+\{"
 
 # A value whose digits the parser may change, as it stands in the text and as it comes out.
-_FRAGILE_AS_WRITTEN = r":\s*+(?:[\[{]|-0|-?\d++[.eE])"
+_FRAGILE_AS_WRITTEN = r'":\s*+(?:[\[{]|-0|-?\d++[.eE])'
 _FRAGILE_AS_PARSED = r'^(?:[\[{"]|0\z|-?\d++\.)'
 
+# Up to this many, checking each parsed value is cheaper than searching the text once.
+_FEW_FIELDS = 4
+
 _KIND_BY_FIRST_CHARACTER = {
     " ": "string",
     "t": "boolean",
@@ -56,12 +59,14 @@ def parse_object(text: Column, fields: Sequence[str]) -> Column:
     with_exact_numbers = _let(
         _one_object(_quote_numbers(text), fields), lambda record: _unquote_fields(record, fields)
     )
+    plain = _one_object(text, fields)
+    if len(fields) > _FEW_FIELDS:
+        return F.when(_may_get_rewritten(text), with_exact_numbers).otherwise(plain)
 
     def checked(record: Column) -> Column:
-        is_in_doubt = _may_be_rewritten(record, fields) & text.rlike(_FRAGILE_AS_WRITTEN)
-        return F.when(is_in_doubt, with_exact_numbers).otherwise(record)
+        return F.when(_may_be_rewritten(record, fields), with_exact_numbers).otherwise(record)
 
-    return _let(_one_object(text, fields), checked)
+    return _let(plain, checked)
 
 
 def count_objects(text: Column) -> Column:
@@ -159,7 +164,7 @@ def without_spacing_in(text: Column, fields: Sequence[str]) -> Column:
 
     The text of such a field then no longer depends on how the source chose to space it.
     """
-    may_nest = reduce(or_, map(text.contains, ("[", ":{", " {", "\t{", "\n{", "\r{")))
+    may_nest = text.contains("[") | text.contains(":{") | _follows_white_space(text, "{")
     nests = may_nest & text.rlike(rf'"(?:{"|".join(fields)})"\s*+:\s*+[\[{{]')
     rewritten = _rewritten_elements(F.concat(F.lit("["), text, F.lit("]")))[0]
     return F.when(nests, rewritten).otherwise(text)
@@ -204,6 +209,14 @@ def _rewritten_elements(array: Column) -> Column:
     return F.transform(F.from_json(_quote_numbers(array), "array<string>"), _unquote_numbers)
 
 
+def _follows_white_space(text: Column, sign: str) -> Column:
+    return reduce(or_, (text.contains(space + sign) for space in " \t\r\n"))
+
+
+def _may_get_rewritten(text: Column) -> Column:
+    return text.rlike(_FRAGILE_AS_WRITTEN) | _follows_white_space(text, ":")
+
+
 def _may_be_rewritten(record: Column, fields: Sequence[str]) -> Column:
     return reduce(or_, (record[name].rlike(_FRAGILE_AS_PARSED) for name in fields))
 

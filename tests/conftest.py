@@ -41,19 +41,26 @@ def lake(spark, tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Plan small rows as if they were many: nothing is broadcast or merged into one task."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for key, value in settings.items():
+def set_option(spark):
+    """Sets SQL options for the length of one test."""
+    keys = []
+
+    def set_one(key, value):
+        keys.append(key)
         spark.conf.set(key, value)
-    yield
-    for key in settings:
+
+    yield set_one
+    for key in keys:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def as_if_large(set_option):
+    """Plan small rows as if they were many: nothing is broadcast or merged into one task."""
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

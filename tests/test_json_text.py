@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hoplake.functions import json_text
-from hoplake.schema import text_columns
+from hoplake.schema import RECORD_FIELDS, text_columns
 from tests.rows import frame
 
 NOT_OBJECTS = [
@@ -52,6 +52,10 @@ def id_and_name(text):
     return json_text.parse_object(text, ["id", "name"])
 
 
+def id_and_name_among_all(text):
+    return json_text.parse_object(text, RECORD_FIELDS).dropFields(*RECORD_FIELDS[2:])
+
+
 def member_kinds(text):
     return json_text.shape_members(json_text.object_shape(text))
 
@@ -76,13 +80,16 @@ def test_anything_but_one_object_is_rejected(spark):
         ('{"ID":"a","nested":{"id":"b"}}', (None, None)),
         ('{"id":"a","id":"b","name":"c","name":null}', ("b", None)),
         ('{"id":1.50,"name":-0}', ("1.50", "-0")),
+        ('{"id"\t:\n1.50}', ("1.50", None)),
+        ('{"id":-0}', ("-0", None)),
         ('{"id":1E+400,"name":0.00001234567890123456789}', ("1E+400", "0.00001234567890123456789")),
         ('{"id":true,"name":{"a":[1.10,"2"]}}', ("true", '{"a":[1.10,"2"]}')),
         ('{"id":"\\":1.50,","name":"\\u00e9\\\\"}', ('":1.50,', "é\\")),
     ],
 )
-def test_fields_bind_by_exact_key_and_keep_their_text(spark, text, expected):
-    assert evaluate(spark, id_and_name, [text]) == [expected]
+@pytest.mark.parametrize("decode", [id_and_name, id_and_name_among_all])
+def test_fields_bind_by_exact_key_and_keep_their_text(spark, decode, text, expected):
+    assert evaluate(spark, decode, [text]) == [expected]
 
 
 def test_validity_agrees_with_python_on_randomly_damaged_text(spark):
@@ -106,7 +113,7 @@ def test_validity_agrees_with_python_on_randomly_damaged_text(spark):
 
     is_object = [isinstance(value, dict) for value in values]
     assert evaluate(spark, json_text.is_object, texts) == is_object
-    for decode in (id_and_name, json_text.object_shape):
+    for decode in (id_and_name, id_and_name_among_all, json_text.object_shape):
         assert [found is not None for found in evaluate(spark, decode, texts)] == is_object
     assert evaluate(spark, json_text.count_objects, texts) == list(map(length_if_page, values))
     assert evaluate(spark, decoded_length, texts) == list(map(length_if_page, values))
