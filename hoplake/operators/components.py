@@ -36,17 +36,19 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) ->
         members = materialize(_by_node(edges, seed).mapInArrow(contract, membership))
         # A node seen in several chunks follows the one with its own edges and links the others.
         parent = F.min(F.struct("is_visitor", "root"))["root"].alias("parent")
-        parents = materialize(members.groupBy("node").agg(parent))
-        passes.append(parents)
-        links = members.join(parents, "node").where(F.col("root") != F.col("parent"))
-        edges = materialize(
-            links.select(
-                F.least("root", "parent").alias("node"),
-                F.greatest("root", "parent").alias("neighbour"),
-            ).distinct()
-        )
-        if edges.isEmpty():
+        is_link = (F.min("root") != F.max("root")).alias("is_link")
+        parents = materialize(members.groupBy("node").agg(parent, is_link))
+        passes.append(parents.drop("is_link"))
+        links = parents.where("is_link")
+        if links.isEmpty():
             break
+        edges = (
+            members.join(links, "node")
+            .where(F.col("root") != F.col("parent"))
+            .select(F.least("root", "parent"), F.greatest("root", "parent"))
+            .toDF("node", "neighbour")
+            .distinct()
+        )
 
     labels = passes.pop()
     for parents in reversed(passes):

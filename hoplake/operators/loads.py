@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.operators.counts import count_by, daily_counts
-from hoplake.operators.joins import join_summary
 from hoplake.operators.records import complete
+from hoplake.operators.timeline import Timeline
+from hoplake.scratch import materialize
 
 
 def last_load_dates(snapshots: DataFrame, split_by: str = "country") -> DataFrame:
@@ -20,8 +21,7 @@ def last_load_dates(snapshots: DataFrame, split_by: str = "country") -> DataFram
 
 def last_loads(snapshots: DataFrame, split_by: str = "country") -> DataFrame:
     """Of each split, the rows of its last load."""
-    dates = last_load_dates(snapshots, split_by)
-    return join_summary(snapshots, dates, dates.columns, "left_semi")
+    return rows_of_loads(snapshots, materialize(last_load_dates(snapshots, split_by)))
 
 
 def last_plausible_loads(snapshots: DataFrame, silver: DataFrame, min_percent: int) -> DataFrame:
@@ -44,4 +44,10 @@ def last_plausible_loads(snapshots: DataFrame, silver: DataFrame, min_percent: i
 
     final = F.aggregate("one_per_date", stored, after_load)["snapshot_date"].alias("snapshot_date")
     dates = countries.join(count_by(silver, "country"), "country", "left").select("country", final)
-    return join_summary(snapshots, dates, dates.columns, "left_semi")
+    return rows_of_loads(snapshots, materialize(dates.where(F.isnotnull("snapshot_date"))))
+
+
+def rows_of_loads(snapshots: DataFrame, loads: DataFrame) -> DataFrame:
+    """The rows of the given pairs of a split and a date. The scan skips all other dates."""
+    on_those_dates = F.col("snapshot_date").isin(*Timeline.of(loads).dates)
+    return snapshots.where(on_those_dates).join(loads, loads.columns, "left_semi")

@@ -17,8 +17,10 @@ from hoplake.operators.pages import (
     page_bodies,
     page_records,
 )
+from hoplake.operators.timeline import Timeline, between_dates
 from hoplake.schema import DATED_RECORD, FETCH_KEYS, RECORD_FIELDS
 from hoplake.scratch import scratch_scope
+from hoplake.session import fine_scans, preferring
 from hoplake.sources.lake import Lake
 from hoplake.sources.paged import PageSource
 
@@ -31,7 +33,7 @@ def run_bronze(source: PageSource, lake: Lake, run_date: date) -> None:
     A rerun replaces that day only. If no attempt is sound, ``FetchFailed`` is raised and an
     earlier snapshot of the day stays.
     """
-    with scratch_scope(lake.spark):
+    with scratch_scope(lake.spark), preferring(lake.spark, fine_scans(lake.spark)):
         fetches = store_responses(source.responses(lake.spark, run_date), lake)
     if not any(fetch.is_published for fetch in fetches):
         raise FetchFailed("; ".join(map(describe_failure, fetches)) or f"no pages for {run_date}")
@@ -71,14 +73,18 @@ def read_snapshots(lake: Lake, days: Collection[date] | None = None) -> DataFram
     return lake.bronze.records(days).select(*DATED_RECORD.names)
 
 
-def sound_dates(lines: DataFrame) -> list[date]:
-    """The snapshot dates on which every line is a JSON object, in order."""
-    return _dates_where(lines, F.bool_and(is_object(F.col("record_json"))))
-
-
 def damaged_dates(lines: DataFrame) -> list[date]:
     """The snapshot dates on which some line is no JSON object, in order."""
-    return _dates_where(lines, F.bool_or(~is_object(F.col("record_json"))))
+    return list(Timeline.of(lines.where(~is_object(F.col("record_json")))).dates)
+
+
+def latest_sound_date(lines: DataFrame) -> date | None:
+    """The last snapshot date without a damaged line, if any. Older dates are not parsed."""
+    with preferring(lines.sparkSession, fine_scans(lines.sparkSession)):
+        for day in reversed(Timeline.of(lines).dates):
+            if not damaged_dates(between_dates(lines, day, day)):
+                return day
+    return None
 
 
 def _pages_of(published: Sequence[Row], responses: DataFrame) -> DataFrame:
@@ -94,8 +100,3 @@ def _pages_of(published: Sequence[Row], responses: DataFrame) -> DataFrame:
     is_wanted = attempt.isin({fetch.attempt for fetch in published})
     attempts = responses.where(is_wanted & (attempt == of_its_date("attempt")))
     return attempts.withColumn("end_page", of_its_date("end_page")).where(before_end(F.col("page")))
-
-
-def _dates_where(lines: DataFrame, verdict: Column) -> list[date]:
-    days = lines.groupBy("snapshot_date").agg(verdict.alias("verdict")).where("verdict")
-    return sorted(row.snapshot_date for row in days.collect())

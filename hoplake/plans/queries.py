@@ -50,9 +50,9 @@ def bronze_history_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 def silver_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored silver after the latest undamaged raw snapshot has replaced its countries."""
     lake, lines = _lake_with_silver(spark, sf_dir), BRONZE_LINES.read(spark, sf_dir)
-    if days := bronze.sound_dates(lines):
-        lake.bronze.write(lines.where(F.col("snapshot_date") == days[-1]), validated=True)
-        silver.run_silver(lake, days[-1])
+    if run_date := bronze.latest_sound_date(lines):
+        lake.bronze.write(lines.where(F.col("snapshot_date") == run_date), validated=True)
+        silver.run_silver(lake, run_date)
     return lake.silver.read().select(*RECORD_FIELDS)
 
 

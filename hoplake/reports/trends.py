@@ -8,7 +8,7 @@ from hoplake.operators.changes import winning_changes
 from hoplake.operators.counts import count_by, daily_counts
 from hoplake.operators.joins import join_summary
 from hoplake.operators.listings import daily_listings
-from hoplake.operators.loads import last_load_dates
+from hoplake.operators.loads import last_load_dates, rows_of_loads
 from hoplake.operators.records import complete, identified, require
 from hoplake.operators.timeline import Timeline
 from hoplake.schema import GOLD_KEYS, LISTING_FIELDS, RECORD_FIELDS
@@ -66,7 +66,7 @@ def stale_countries(snapshots: DataFrame, silver: DataFrame) -> DataFrame:
     """
     latest, loaded_on = Timeline.of(snapshots).latest(), F.col("snapshot_date")
     last_dates = materialize(last_load_dates(snapshots))
-    stale = snapshots.join(last_dates.where(loaded_on < latest), last_dates.columns, "left_semi")
+    stale = rows_of_loads(snapshots, last_dates.where(loaded_on < latest))
     never_loaded = count_by(silver, "country").join(last_dates, "country", "left_anti")
     return (
         daily_counts(stale, "country")

@@ -29,6 +29,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def fine_scans(spark: SparkSession) -> dict[str, str]:
+    """Settings for a job that reads only some dates of its input and then shuffles them.
+
+    Spark cuts an input of modest size into one piece per core. A date's rows tend to lie together,
+    so all but one of those pieces would be skipped and a single core would do the work.
+    """
+    return {"spark.sql.files.minPartitionNum": str(4 * spark.sparkContext.defaultParallelism)}
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, except those the user has already set."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hoplake.functions.keys import most_frequent
 from hoplake.location import Location
 from hoplake.operators.counts import gold_counts
-from hoplake.plans.bronze import read_snapshots, sound_dates
+from hoplake.plans.bronze import latest_sound_date, read_snapshots
 from hoplake.plans.gold import publish_counts
 from hoplake.plans.silver import import_silver
 from hoplake.schema import RECORD, RECORD_FIELDS, combined, text_columns
@@ -29,7 +29,8 @@ def json_snapshot_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read one day of bronze, the latest undamaged one, as records."""
     lake, lines = Lake.temporary(spark), BRONZE_LINES.read(spark, sf_dir)
     lake.bronze.write(lines)
-    return read_snapshots(lake, sound_dates(lines)[-1:])
+    day = latest_sound_date(lines)
+    return read_snapshots(lake, [day] if day else [])
 
 
 def repartition_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from hoplake.frames import local_frame
 from hoplake.functions.keys import folder_key
 from hoplake.location import Location
 from hoplake.schema import columns, combined
-from hoplake.session import SPLIT_HOT_KEYS, preferring
+from hoplake.session import SPLIT_HOT_KEYS, fine_scans, preferring
 from hoplake.sources import swaps
 
 log = logging.getLogger(__name__)
@@ -188,7 +188,9 @@ class SplitTable(Table):
     def _save(
         self, placed: DataFrame, target: Location, mode: str = "errorifexists", **options: Any
     ) -> None:
-        settings = {**SPLIT_HOT_KEYS, **(_SPREAD_SMALL_WRITES if self._gather else {})}
+        settings = SPLIT_HOT_KEYS
+        if self._gather:
+            settings = settings | _SPREAD_SMALL_WRITES | fine_scans(self.spark)
         writer = placed.write.options(**options).partitionBy(self._folder_column, *self._then_by)
         with preferring(placed.sparkSession, settings):
             writer.parquet(target.uri, mode)
