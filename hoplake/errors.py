@@ -1,5 +1,11 @@
 """Failures that the lake's jobs report. Each leaves the stored tables as they were."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 
 class LakeError(Exception):
     """Base class of the errors below."""
@@ -19,3 +25,17 @@ class MalformedSnapshot(LakeError):
 
 class LayoutMismatch(LakeError):
     """A folder holds data that is not split the way its table is."""
+
+
+@contextmanager
+def task_failures_as(error: LakeError, *, mentioning: str) -> Iterator[None]:
+    """Raise ``error`` if a task of the block fails with the given words in its message.
+
+    Spark hands on what a task raised only as text, inside an exception of its own.
+    """
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as failure:
+        if mentioning in str(failure):
+            raise error from failure
+        raise

@@ -1,10 +1,10 @@
 """Fetches paged endpoints of unknown length, with the requests spread over the executors."""
 
-import json
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
-from functools import partial, reduce
+from functools import partial
 from itertools import islice
 from typing import Protocol
 
@@ -14,19 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, LongType, StringType
 
-from hoplake.errors import FetchFailed
+from hoplake.errors import FetchFailed, task_failures_as
 from hoplake.frames import local_frame, with_costly_columns
-from hoplake.functions.json_text import count_objects, parse_object
+from hoplake.functions.json_text import parse_object
 from hoplake.operators.pages import records_in_order
-from hoplake.schema import FETCH_KEYS, RECORD_FIELDS, RESPONSE, columns, combined
+from hoplake.schema import FETCH_KEYS, RECORD_FIELDS, RESPONSE, columns
 from hoplake.scratch import materialize
 from hoplake.sources.page_client import GetPage, PageClient, Reply
 
 ENDPOINT = columns(run_date=DateType(), attempt=LongType(), url=StringType())
 
-_SPAN = combined(ENDPOINT, columns(first_page=LongType(), last_page=LongType()))
-_FETCHED = combined(RESPONSE, columns(url=StringType(), last_page=LongType()))
 _PAGES_PER_BATCH = 64
+_FIRST_RECORD = re.compile(r"\s*\[\s*\{")
+_ENDLESS = "the endpoint has no end, as it serves records whatever the page number"
 
 
 class PageSource(Protocol):
@@ -50,8 +50,8 @@ class ResponseLog:
 class Pager:
     """Reads endpoints from page 1 to their first page without records.
 
-    ``connections`` is the number of requests in flight at once. An endpoint that still serves
-    records at ``endless_after`` pages is taken to ignore the page number, and raises.
+    ``connections`` is the number of requests in flight at once. An endpoint that serves records
+    on page ``endless_after`` is taken to ignore the page number, and raises ``FetchFailed``.
     """
 
     client: PageClient = PageClient()
@@ -70,38 +70,16 @@ class Pager:
     def fetch(self, endpoints: DataFrame) -> DataFrame:
         """The responses of every endpoint in ``endpoints``, which has the ``ENDPOINT`` schema.
 
-        A few probes find a page past the end; all pages up to it are then fetched in parallel and
-        stored, so that no later action asks again. If that page has filled in the meantime, the
-        search goes on from there. Pages above an empty or bad one may be included; the operators
-        on pages ignore them.
+        Each of ``connections`` tasks takes every n-th page until it meets one without records.
+        Together they cover all pages up to the lowest such page, without knowing where that is.
+        Higher pages may be included; the operators on pages ignore them. The responses are
+        stored, so that no later action asks again.
         """
-        fetched = []
-        unfinished = endpoints.withColumn("first_page", F.lit(1).cast("long"))
-        while True:
-            pages = materialize(self._fetch_spans(self._find_spans(unfinished)))
-            fetched.append(pages.select(*RESPONSE.names))
-            unfinished = pages.where(
-                (F.col("page") == F.col("last_page"))
-                & (F.col("http_status") == 200)
-                & (count_objects(F.col("body")) > 0)
-            ).select(*ENDPOINT.names, (F.col("page") + 1).alias("first_page"))
-            if unfinished.isEmpty():
-                return reduce(DataFrame.union, fetched)
-
-    def _find_spans(self, endpoints: DataFrame) -> DataFrame:
-        probe = partial(_probe, self.client, self.endless_after)
-        spread = endpoints.repartition(self.connections, *FETCH_KEYS)
-        spans = materialize(spread.mapInArrow(probe, _SPAN))
-        if endless := spans.where(F.isnull("last_page")).first():
-            raise FetchFailed(
-                f"the endpoint of {endless.run_date} has no end within {self.endless_after} pages"
-            )
-        return spans
-
-    def _fetch_spans(self, spans: DataFrame) -> DataFrame:
         lane = F.explode(F.sequence(F.lit(0), F.lit(self.connections - 1)))
-        lanes = spans.withColumn("lane", lane).repartitionById(self.connections, "lane")
-        return lanes.mapInArrow(partial(_download, self.client, self.connections), _FETCHED)
+        lanes = endpoints.withColumn("lane", lane).repartitionById(self.connections, "lane")
+        download = partial(_download, self.client, self.connections, self.endless_after)
+        with task_failures_as(FetchFailed(_ENDLESS), mentioning=_ENDLESS):
+            return materialize(lanes.mapInArrow(download, RESPONSE))
 
 
 @dataclass(frozen=True)
@@ -115,63 +93,30 @@ class Endpoint:
         return self.pager.fetch(local_frame(spark, [(run_date, 1, self.url)], ENDPOINT))
 
 
-def find_end(get: GetPage, url: str, first_page: int, highest_page: int) -> int | None:
-    """A page without records, found by doubling and then halving; ``None`` if there is none.
-
-    The listing ends on that page or, if it has holes, on a lower one.
-    """
-    filled, step = first_page - 1, 1
-    while _has_records(get(url, beyond := min(filled + step, highest_page))):
-        if beyond == highest_page:
-            return None
-        filled, step = beyond, step * 2
-    while beyond - filled > 1:
-        middle = (filled + beyond) // 2
-        if _has_records(get(url, middle)):
-            filled = middle
-        else:
-            beyond = middle
-    return beyond
-
-
-def _probe(
-    client: PageClient, highest_page: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    get = client.connect()
-    for span in _rows(batches):
-        last_page = find_end(get, span["url"], span["first_page"], highest_page)
-        yield pa.RecordBatch.from_pylist([{**span, "last_page": last_page}], to_arrow_schema(_SPAN))
+def read_pages(get: GetPage, url: str, pages: range) -> Iterator[dict]:
+    """The responses for ``pages``, in turn, up to and including the first without records."""
+    if _has_records(get(url, pages.stop)):
+        raise FetchFailed(_ENDLESS)
+    for page in pages:
+        reply = get(url, page)
+        now = datetime.now(UTC).replace(tzinfo=None)
+        yield {"page": page, "fetched_at": now, "http_status": reply.status, "body": reply.body}
+        if not _has_records(reply):
+            return
 
 
 def _download(
-    client: PageClient, lanes: int, batches: Iterator[pa.RecordBatch]
+    client: PageClient, lane_count: int, endless_after: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    responses = _responses(client.connect(), lanes, _rows(batches))
-    while some := list(islice(responses, _PAGES_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some, to_arrow_schema(_FETCHED))
-
-
-def _responses(get: GetPage, lanes: int, spans: Iterator[dict]) -> Iterator[dict]:
-    """A lane takes every n-th page, so all lanes move through the listing together."""
-    for span in spans:
-        for page in range(span["first_page"] + span["lane"], span["last_page"] + 1, lanes):
-            status, body, _ = get(span["url"], page)
-            now = datetime.now(UTC).replace(tzinfo=None)
-            yield {**span, "page": page, "fetched_at": now, "http_status": status, "body": body}
-            if status != 200:
-                break
+    get = client.connect()
+    for batch in batches:
+        for lane in batch.to_pylist():
+            pages = range(lane["lane"] + 1, endless_after, lane_count)
+            responses = (lane | response for response in read_pages(get, lane["url"], pages))
+            while some := list(islice(responses, _PAGES_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(some, to_arrow_schema(RESPONSE))
 
 
 def _has_records(reply: Reply) -> bool:
-    if reply.status != 200 or reply.body is None:
-        return False
-    try:
-        page = json.loads(reply.body)
-    except ValueError:
-        return False
-    return isinstance(page, list) and bool(page) and all(isinstance(item, dict) for item in page)
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        yield from batch.to_pylist()
+    """Whether to go on. If the page is damaged further in, its validation fails the fetch."""
+    return reply.status == 200 and _FIRST_RECORD.match(reply.body or "") is not None

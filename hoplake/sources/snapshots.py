@@ -15,18 +15,16 @@ folder or in a plain ``YYYY/MM/DD``. These are checked whenever they are read.
 """
 
 import re
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager
 from datetime import date
 from functools import reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType
 
-from hoplake.errors import MalformedSnapshot, MissingSnapshot
+from hoplake.errors import MalformedSnapshot, MissingSnapshot, task_failures_as
 from hoplake.frames import local_frame
 from hoplake.functions import json_text
 from hoplake.functions.keys import date_parts
@@ -160,15 +158,10 @@ class SnapshotStore:
         return reduce(DataFrame.union, parts) if parts else local_frame(self.spark, [], schema)
 
 
-@contextmanager
-def reporting_malformed(day: date) -> Iterator[None]:
+def reporting_malformed(day: date) -> AbstractContextManager[None]:
     """Raise ``MalformedSnapshot`` if the block fails on a line of a strict read."""
-    try:
-        yield
-    except (PySparkException, Py4JJavaError) as error:
-        if _PARSE_FAILURE in str(error):
-            raise MalformedSnapshot(f"a line of the snapshot of {day} is no JSON object") from error
-        raise
+    error = MalformedSnapshot(f"a line of the snapshot of {day} is no JSON object")
+    return task_failures_as(error, mentioning=_PARSE_FAILURE)
 
 
 def _exported_lines(folder: Location, sample: Location, day: date) -> DataFrame:

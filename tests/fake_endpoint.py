@@ -55,7 +55,7 @@ class FlakyServer(FakeServer):
 
 
 class GrowingServer(FakeServer):
-    """Gains two pages right after it has first served the page that closes the listing."""
+    """Gains two pages right after it has first served any records."""
 
     def __init__(self, pages, marker):
         super().__init__(pages)
@@ -64,7 +64,7 @@ class GrowingServer(FakeServer):
     def answer(self, page):
         if self.marker.exists() and len(self.pages) < page <= len(self.pages) + 2:
             return 1
-        if page == len(self.pages) + 1:
+        if page <= len(self.pages):
             self.marker.touch()
         return super().answer(page)
 

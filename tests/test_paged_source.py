@@ -7,7 +7,7 @@ from hoplake.frames import local_frame
 from hoplake.plans.bronze import run_bronze
 from hoplake.sources import page_client
 from hoplake.sources.page_client import PageClient
-from hoplake.sources.paged import ENDPOINT, find_end
+from hoplake.sources.paged import ENDPOINT, read_pages
 from tests.fake_endpoint import URL, FakeServer, FlakyServer, GrowingServer, endpoint
 from tests.rows import DAY_1, bag
 
@@ -45,10 +45,13 @@ def test_a_lasting_error_is_returned(pauses, status, requests):
 
 
 @pytest.mark.parametrize("length", [0, 1, 2, 7, 8, 1000])
-def test_the_end_is_found_with_few_requests(length):
+def test_the_end_is_found_with_two_extra_requests_per_connection(length):
     server = FakeServer([1] * length)
-    assert find_end(PageClient(handlers=[server]).connect(), URL, 1, 10**6) == length + 1
-    assert len(server.requests) <= 2 * length.bit_length() + 1
+    get = PageClient(handlers=[server]).connect()
+    lanes = [read_pages(get, URL, range(first, 10**6, 3)) for first in (1, 2, 3)]
+    pages = sorted(response["page"] for lane in lanes for response in lane)
+    assert pages == list(range(1, length + 4))
+    assert len(server.requests) == length + 2 * 3
 
 
 def test_records_come_in_served_order_and_a_short_page_is_not_the_end(spark):
@@ -68,7 +71,7 @@ def test_a_failed_fetch_gives_no_rows_and_is_reported(spark, caplog):
 
 
 def test_a_listing_that_grows_meanwhile_is_read_to_its_new_end(spark, tmp_path):
-    assert scan(spark, GrowingServer([2, 2], tmp_path / "grown")).count() == 6
+    assert scan(spark, GrowingServer([2, 2, 2], tmp_path / "grown")).count() == 8
 
 
 def test_an_endpoint_that_never_ends_raises(lake):
