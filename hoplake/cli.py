@@ -84,10 +84,12 @@ def build_parser() -> ArgumentParser:
     compact = command("compact", _compact)
     compact.add_argument("--rows-per-file", type=int, default=compaction.ROWS_PER_FILE)
 
-    report = command("report", _report)
+    as_of = command("as-of", _as_of, _store_option)
+    as_of.add_argument("date", type=date.fromisoformat)
+
+    report = command("report", _report, _store_option)
     report.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="%(choices)s")
     report.add_argument("--input", metavar="PATH", help="responses, changes or labelled pairs")
-    report.add_argument("--store", action="store_true", help="write it to gold/report_NAME")
 
     stream = command("stream", _stream)
     stream.add_argument("name", choices=sorted(STREAMS))
@@ -121,6 +123,10 @@ def _single_file_option(parser: ArgumentParser) -> None:
     parser.add_argument("--single-file", action="store_true", help="write gold as one file")
 
 
+def _store_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--store", action="store_true", help="write all rows to a table in gold")
+
+
 def _path_argument(parser: ArgumentParser) -> None:
     parser.add_argument("path", help="a Parquet file or folder")
 
@@ -154,6 +160,13 @@ def _sound_snapshots(lake: Lake, args: Namespace) -> Iterator[DataFrame]:
         raise LakeError(f"left out the malformed snapshots of {', '.join(map(str, damaged))}")
 
 
+def _present(lake: Lake, args: Namespace, name: str, rows: DataFrame) -> None:
+    if args.store:
+        print(lake.store("gold", name, rows))
+    else:
+        rows.show(truncate=40)
+
+
 def _run(lake: Lake, args: Namespace) -> None:
     """Run the unfinished layers of each date; without a source, from stored bronze."""
     job = Medallion(
@@ -252,13 +265,15 @@ def _compact(lake: Lake, args: Namespace) -> None:
     log.info("rewrote %d countries", len(compaction.compact_silver(lake, args.rows_per_file)))
 
 
+def _as_of(lake: Lake, args: Namespace) -> None:
+    """Show or store the directory as it was on a past date, from the version history."""
+    listings = history.listings_as_of(history.versions_table(lake).read_or_warn(), args.date)
+    _present(lake, args, f"listings_{args.date:%Y_%m_%d}", listings)
+
+
 def _report(lake: Lake, args: Namespace) -> None:
     """Show the first rows of a report, or store all of them."""
-    rows = REPORTS[args.name].run(lake, args.input)
-    if args.store:
-        print(lake.store("gold", f"report_{args.name}", rows))
-    else:
-        rows.show(truncate=40)
+    _present(lake, args, f"report_{args.name}", REPORTS[args.name].run(lake, args.input))
 
 
 def _stream(lake: Lake, args: Namespace) -> None:

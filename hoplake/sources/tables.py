@@ -20,7 +20,8 @@ from hoplake.sources import swaps
 
 log = logging.getLogger(__name__)
 
-FILE_FORMATS = ("parquet", "json")
+# The names of each format's files. A cluster may be set to compress the text that it writes.
+FILE_FORMATS = {"parquet": "*.parquet", "json": "*.json{,.bz2,.deflate,.gz,.lz4,.snappy,.zst}"}
 
 _PLACE_IN_FILE = columns(file_path=StringType(), row_index=LongType())
 
@@ -36,7 +37,7 @@ class Table:
 
     def __init__(self, folder: Location, schema: StructType, file_format: str = "parquet"):
         if file_format not in FILE_FORMATS:
-            raise ValueError(f"unknown file format {file_format!r}; use one of {FILE_FORMATS}")
+            raise ValueError(f"unknown format {file_format!r}; use {' or '.join(FILE_FORMATS)}")
         self.spark = folder.spark
         self.folder = folder
         self.schema = schema
@@ -85,7 +86,8 @@ class Table:
 
     def _load(self, folders: Sequence[Location], **options: Any) -> DataFrame:
         reader = self.spark.read.format(self.file_format).schema(self.schema)
-        reader = reader.options(pathGlobFilter=f"*.{self.file_format}", mode="FAILFAST", **options)
+        names = FILE_FORMATS[self.file_format]
+        reader = reader.options(pathGlobFilter=names, mode="FAILFAST", **options)
         cores = str(self.spark.sparkContext.defaultParallelism)
         with preferring(self.spark, {_LISTING_TASKS: cores}):
             return reader.load([folder.uri for folder in folders])

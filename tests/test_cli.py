@@ -83,7 +83,8 @@ def test_the_tables_that_are_kept_from_bronze(lake, hoplake, parquet):
 
     assert bag(quarantine.rejected_table(lake).read(), "line_id", "reason") == {(2, "no_name"): 1}
     assert bag(history.listings_table(lake).read(), "city", "dates_seen") == {("New", 2): 1}
-    assert set(bag(history.versions_table(lake).read(), "valid_to")) == {DAY_2, None}
+    assert hoplake("as-of", DAY_1, "--store") == 0
+    assert bag(lake.load("gold", "listings_2024_01_05", RECORD), "city") == {"Old": 1}
     assert set(bag(gold.country_counts_table(lake).read(), *GOLD.names)) == {
         ("X", None, "New", "micro", 1),
         ("Y", None, None, "micro", 1),

@@ -59,6 +59,13 @@ def test_a_stored_table_replaces_the_earlier_one_and_loads_unchanged(lake, file_
     assert bag(loaded, *RECORD.names) == bag(rows, *RECORD.names)
 
 
+def test_json_is_read_back_on_a_cluster_that_compresses_its_output(lake, set_option):
+    set_option("mapreduce.output.fileoutputformat.compress", "true")
+    location = lake.store("gold", "copy", records(lake, ("a", "X")), "json")
+    assert list(Path(location).glob("part-*.json.deflate"))
+    assert bag(lake.load("gold", "copy", RECORD, "json"), "id") == {"a": 1}
+
+
 @pytest.mark.parametrize(
     ("layer", "name", "file_format"),
     [
