@@ -64,7 +64,7 @@ def follow_snapshots(
         loads = materialize(_current_loads(batch, gold.read()))
         days = counted.values_in(loads)
         rows = batch.join(loads, loads.columns, "left_semi")
-        counted.add(counted.unseen(rows, ["raw_fingerprint"], days, batch_id), batch_id)
+        counted.add(counted.unseen(rows, ["raw_fingerprint"], days, batch_id).distinct(), batch_id)
 
         so_far = counted.read(days).join(loads, loads.columns, "left_semi")
         counts = count_by(so_far, *GOLD_KEYS, "snapshot_date")

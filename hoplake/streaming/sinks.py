@@ -28,15 +28,15 @@ class BatchLog(SplitTable):
     def unseen(
         self, rows: DataFrame, keys: Sequence[str], days: Collection, batch_id: int
     ) -> DataFrame:
-        """One row for each date and key that no earlier batch has logged; ``days`` are the dates.
+        """The rows whose date and key no earlier batch has logged; ``days`` are their dates.
 
         Without a watermark, the state of a streaming ``dropDuplicates`` would hold every key for
-        ever, and all copies of a row would go to one task. Here copies merge before the shuffle,
-        and only the keys of the batch's own dates are read.
+        ever, and all copies of a row would go to one task. Here only the keys of the batch's own
+        dates are read, and Spark can split a hot one. Repeats within the batch stay.
         """
         keys = [self.split_by, *keys]
-        logged = self.read(days).where(F.col("batch_id") < batch_id).select(*keys).distinct()
-        return rows.dropDuplicates(keys).join(logged, keys, "left_anti")
+        logged = self.read(days).where(F.col("batch_id") < batch_id)
+        return rows.join(logged.select(*keys), keys, "left_anti")
 
 
 def upsert(table: SplitTable, changed: DataFrame, rows: DataFrame, keys: Sequence[str]) -> None:
