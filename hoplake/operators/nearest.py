@@ -80,15 +80,19 @@ def _with_reach(sites: DataFrame, radius_km: float) -> DataFrame:
     ordered = sites.withColumn("curve", geo.z_order(*map(F.col, _SITE)))
     blocks = ordered.repartitionByRange("curve", *_SITE).withColumn("block", F.spark_partition_id())
     along = Window.partitionBy("block").orderBy("curve", *_SITE)
-    bounds = [
-        F.when(
-            F.lag("first_id", offset).over(along) != F.col("first_id"),
-            geo.straight_distance(F.lag("position", offset).over(along), F.col("position")),
-        )
-        for offset in (-2, -1, 1, 2)
-    ]
+    so_far = along.rowsBetween(Window.unboundedPreceding, 0)
+
+    def stranger(offset: int) -> Column:
+        is_other = F.lag("first_id", offset).over(along) != F.col("first_id")
+        return F.when(is_other, F.lag("position", offset).over(along))
+
+    strangers = {"previous": 1, "next": -1, "second_previous": 2, "second_next": -2}
+    bounded = blocks.withColumns({name: stranger(offset) for name, offset in strangers.items()})
+    # Within a run of sites that share an id, the site before the run serves them all.
+    bounded = bounded.withColumn("previous", F.last("previous", ignorenulls=True).over(so_far))
+    bounds = (geo.straight_distance(F.col(name), F.col("position")) for name in strangers)
     reach = F.least(F.lit(radius_km), *bounds) + _ROUNDING_MARGIN_KM
-    return blocks.select(*sites.columns, reach.alias("reach"))
+    return bounded.select(*sites.columns, reach.alias("reach"))
 
 
 def _search(sites: DataFrame, radius_km: float, crowd: int) -> DataFrame:

@@ -10,8 +10,8 @@ its source is known, that leads the line as one more member::
 Spark's JSON reader skips blank lines and overlooks text after a record. So a line is checked once,
 when it is stored, and one that is no JSON object is marked in a way that no reader can overlook.
 
-A day may instead hold the ``.json`` files of another tool, each one array or lines, in the same
-folder or in a plain ``YYYY/MM/DD``. These are checked whenever they are read.
+A day may instead hold the ``.json`` files of another tool, all arrays or all lines, in the
+same folder or in a plain ``YYYY/MM/DD``. These are checked whenever they are read.
 """
 
 import re
