@@ -40,6 +40,11 @@ class Location:
         storage, path = self._resolve()
         return storage.isFile(path)
 
+    def size(self) -> int:
+        """The length of a file in bytes."""
+        storage, path = self._resolve()
+        return storage.getFileStatus(path).getLen()
+
     def entries(self) -> Iterator[Location]:
         """The entries that Spark would read, unordered: those not starting with ``_`` or ``.``."""
         storage, path = self._resolve()

@@ -1,13 +1,21 @@
 """Joins that stay spread out when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoplake.location import Location
 from hoplake.scratch import materialize
 
+# Under Spark's default broadcast threshold.
+_SMALL_TABLE_BYTES = 8 * 2**20
+
+_HOT_KEY_ROWS = 10_000
 _SIGHTINGS_OF_A_HOT_KEY = 20
+_HOTTEST_KEYS = 1000
 
 
 def join_nulls_equal(
@@ -22,21 +30,47 @@ def join_nulls_equal(
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows, of which one key may hold most, to an aggregate per key. Null matches null.
+    """``join_stored`` with an aggregate per key, stored first so that its size is known."""
+    return join_stored(rows, materialize(summary), keys, how)
+
+
+def join_stored(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, of which one key may hold most, to a stored table with few rows per key.
 
-    The summary is stored first. Spark then broadcasts it only if its measured size is below the
-    broadcast threshold. Above that, both sides are plain shuffles, which adaptive execution needs
-    in order to split a hot key; it cannot when one side ends in an aggregation on that key.
+    Spark broadcasts a table whose files are small. With a larger one, the rows of a hot key are
+    dealt out to all tasks, each of which gets a copy of that key's partners. Adaptive execution
+    alone can miss such a key: it goes by compressed bytes, and copies of a row take almost none.
     """
-    return join_nulls_equal(rows, materialize(summary), keys, how)
+    hot = [] if _gets_broadcast(stored) else hot_key_hashes(rows, keys)
+    if not hot:
+        return join_nulls_equal(rows, stored, keys, how)
 
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Equal keys have equal hashes only if they have the same type on both sides.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    shares = F.when(key_hash.isin(hot), tasks).otherwise(1)
+    dealt = rows.withColumn("salt", F.spark_partition_id() % shares)
+    copied = stored.withColumn("salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return join_nulls_equal(dealt, copied, [*keys, "salt"], how).drop("salt")
 
-def has_hot_key(rows: DataFrame, key: str, crowd: int) -> bool:
-    """Whether some value of ``key`` has about ``crowd`` rows or more, to choose a plan by.
 
-    Like the bounds of a range partitioning this is estimated, at almost no shuffle. A key with
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str], crowd: int = _HOT_KEY_ROWS) -> list[int]:
+    """The ``xxhash64`` of the hottest keys with about ``crowd`` rows or more, to plan by.
+
+    Like the bounds of a range partitioning they are estimated, at almost no shuffle. A key with
     several times that many rows is as good as never missed, and no result depends on the answer.
     """
     share = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / crowd)
-    sightings = rows.select(key).sample(share, seed=0).groupBy(key).count()
-    return not sightings.where(F.col("count") >= share * crowd).isEmpty()
+    sightings = rows.select(*keys).sample(share, seed=0).groupBy(F.xxhash64(*keys)).count()
+    hot = sightings.where(F.col("count") >= share * crowd).orderBy(F.desc("count"))
+    return [key_hash for key_hash, _ in hot.take(_HOTTEST_KEYS)]
+
+
+def _gets_broadcast(stored: DataFrame) -> bool:
+    spark = stored.sparkSession
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    sizes = (Location(spark, unquote(file)).size() for file in stored.inputFiles())
+    return all(total <= _SMALL_TABLE_BYTES for total in accumulate(sizes))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoplake.operators.joins import has_hot_key
+from hoplake.operators.joins import hot_key_hashes
 from hoplake.operators.ranking import top_per_group
 from hoplake.operators.records import clean, complete, identified
 from hoplake.schema import LISTING_FIELDS
@@ -33,7 +33,7 @@ def daily_listings(snapshots: DataFrame, crowd: int = 10_000) -> DataFrame:
     keeps just one row per id and date. ``crowd`` affects the speed, not the result.
     """
     rows = clean(complete(identified(snapshots)))
-    if has_hot_key(identified(snapshots), "id", crowd):
+    if hot_key_hashes(identified(snapshots), ["id"], crowd):
         return one_record_per(rows, "id", "snapshot_date")
 
     in_order = Window.partitionBy("id").orderBy("snapshot_date", *_smallest_first())

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.operators.counts import count_by, daily_counts
+from hoplake.operators.joins import join_stored
 from hoplake.operators.records import complete
 from hoplake.operators.timeline import Timeline
 from hoplake.scratch import materialize
@@ -48,6 +49,6 @@ def last_plausible_loads(snapshots: DataFrame, silver: DataFrame, min_percent: i
 
 
 def rows_of_loads(snapshots: DataFrame, loads: DataFrame) -> DataFrame:
-    """The rows of the given pairs of a split and a date. The scan skips all other dates."""
+    """The rows of the stored pairs of a split and a date. The scan skips all other dates."""
     on_those_dates = F.col("snapshot_date").isin(*Timeline.of(loads).dates)
-    return snapshots.where(on_those_dates).join(loads, loads.columns, "left_semi")
+    return join_stored(snapshots.where(on_those_dates), loads, loads.columns, "left_semi")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoplake.operators.joins import join_stored
 from hoplake.scratch import materialize, scratch_scope
 from hoplake.sources.lake import Lake
 
@@ -28,7 +29,7 @@ def compact_silver(lake: Lake, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
             # Dealt out by their place in the old files, even identical rows spread evenly, and a
             # retried task deals them out the same way.
             share = F.pmod(F.xxhash64("file_path", "row_index"), F.col("shares"))
-            rows = silver.read_with_files(countries).join(untidy, "country")
+            rows = join_stored(silver.read_with_files(countries), untidy, ["country"])
             silver.repack_splits(rows.repartition("country", share), rows_per_file)
     return countries
 

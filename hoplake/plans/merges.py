@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.operators.changes import surviving_records, winning_changes
-from hoplake.operators.joins import join_summary
+from hoplake.operators.joins import join_stored, join_summary
 from hoplake.operators.records import conform, identified, silver_rows
 from hoplake.plans.silver import with_origin
 from hoplake.schema import RECORD_FIELDS
@@ -22,13 +22,11 @@ def apply_changes(lake: Lake, changes: DataFrame) -> DataFrame:
     silver = lake.silver
     winners = materialize(winning_changes(changes))
     changed_ids = winners.select("id")
-    removed = materialize(
-        silver.read().join(changed_ids, "id", "left_semi").select("id", "country").distinct()
-    )
+    removed = materialize(silver.read().select("id", "country").distinct().join(changed_ids, "id"))
     added = with_origin(surviving_records(winners).select(*RECORD_FIELDS), "change")
 
     touched = silver.values_in(removed.select("country").union(added.select("country")))
-    kept = silver.read(touched).join(changed_ids, "id", "left_anti")
+    kept = join_stored(silver.read(touched), changed_ids, ["id"], "left_anti")
     silver.replace_splits(kept.unionByName(added), touched)
 
     updated = removed.select("id", F.lit("updated").alias("action")).distinct()
@@ -42,5 +40,6 @@ def migrate_legacy(lake: Lake, legacy: DataFrame) -> None:
     """
     with scratch_scope(lake.spark):
         stored_ids = lake.silver.read().select("id").distinct()
-        missing = join_summary(identified(conform(legacy)), stored_ids, ["id"], "left_anti")
-        lake.silver.append(with_origin(silver_rows(missing), "legacy"))
+        candidates = silver_rows(identified(conform(legacy)))
+        missing = join_summary(candidates, stored_ids, ["id"], "left_anti")
+        lake.silver.append(with_origin(missing, "legacy"))

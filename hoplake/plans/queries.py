@@ -10,6 +10,7 @@ from hoplake.errors import FetchFailed, MalformedSnapshot
 from hoplake.frames import with_costly_columns
 from hoplake.functions.json_text import parse_object
 from hoplake.functions.keys import date_parts
+from hoplake.operators.joins import join_summary
 from hoplake.operators.timeline import Timeline
 from hoplake.plans import bronze, dashboard, gold, history, merges, quarantine, silver
 from hoplake.plans.medallion import LayerOutcome, Medallion, Status
@@ -95,7 +96,7 @@ def silver_upsert_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored silver with the change feed merged in; each row was kept, updated or inserted."""
     lake = _lake_with_silver(spark, sf_dir)
     actions = merges.apply_changes(lake, CHANGES.read(spark, sf_dir))
-    merged = lake.silver.read().join(actions, "id", "left").fillna({"action": "kept"})
+    merged = join_summary(lake.silver.read(), actions, ["id"], "left").fillna({"action": "kept"})
     return merged.select(*RECORD_FIELDS, "action")
 
 

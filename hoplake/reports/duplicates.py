@@ -60,9 +60,8 @@ def duplicate_clusters(silver: DataFrame) -> DataFrame:
     listings = identified(silver).select("id", "phone", *(fold(x).alias(x) for x in _ADDRESS))
     phone = F.when(is_plausible_phone(F.col("phone")), fingerprint(["phone"]))
     address = F.when((F.col("city") != "") & (F.col("address_1") != ""), fingerprint(_ADDRESS))
-    contacts = materialize(
-        listings.select("id", F.explode(F.array(phone, address)).alias("contact")).dropna()
-    )
+    contact = F.explode(F.array(phone, address)).alias("contact")
+    contacts = materialize(listings.select("id", contact).dropna().distinct())
     shared = (
         contacts.groupBy("contact")
         .agg(F.min("id").alias("neighbour"), F.max("id").alias("last_id"))

@@ -134,8 +134,8 @@ def snapshot_freshness(snapshots: DataFrame, changes: DataFrame) -> DataFrame:
     keys = ["snapshot_date", "id"]
     expected = _expected_states(changes, Timeline.of(snapshots))
     edited_ids = identified(changes).select("id").distinct()
-    edited = join_summary(snapshots, edited_ids, ["id"], "left_semi")
-    found = edited.select(*keys, fingerprint(RECORD_FIELDS).alias("content"))
+    listed = snapshots.select(*keys, fingerprint(RECORD_FIELDS).alias("content"))
+    found = join_summary(listed, edited_ids, ["id"])
     # Expected and found rows meet in two aggregations, which a hot listing cannot skew.
     is_found, is_delete = F.col("is_found"), F.col("is_delete")
     listings = (

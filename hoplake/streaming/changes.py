@@ -115,7 +115,7 @@ def monitor_changes(changes: DataFrame, lake: Lake, interval: str | None = None)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         days = deliveries.values_in(batch)
-        deliveries.add(deliveries.unseen(batch, ["change_id"], days, batch_id).distinct(), batch_id)
+        deliveries.add(deliveries.unseen(batch.distinct(), ["change_id"], days, batch_id), batch_id)
         hourly.overwrite_splits(_hourly_counts(deliveries.read(days)))
 
     dated = changes.withColumn("change_date", F.col("changed_at").cast("date"))

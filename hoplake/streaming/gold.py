@@ -7,6 +7,7 @@ from pyspark.sql.types import DateType
 
 from hoplake.functions.keys import fingerprint
 from hoplake.operators.counts import count_by, gold_counts
+from hoplake.operators.joins import join_stored
 from hoplake.operators.records import complete
 from hoplake.plans.gold import country_counts_table
 from hoplake.schema import (
@@ -63,10 +64,10 @@ def follow_snapshots(
         batch = materialize(batch)
         loads = materialize(_current_loads(batch, gold.read()))
         days = counted.values_in(loads)
-        rows = batch.join(loads, loads.columns, "left_semi")
-        counted.add(counted.unseen(rows, ["raw_fingerprint"], days, batch_id).distinct(), batch_id)
+        rows = join_stored(batch, loads, loads.columns, "left_semi").distinct()
+        counted.add(counted.unseen(rows, ["raw_fingerprint"], days, batch_id), batch_id)
 
-        so_far = counted.read(days).join(loads, loads.columns, "left_semi")
+        so_far = join_stored(counted.read(days), loads, loads.columns, "left_semi")
         counts = count_by(so_far, *GOLD_KEYS, "snapshot_date")
         gold.overwrite_splits(counts.withColumnRenamed("snapshot_date", "source_date"))
 

@@ -56,11 +56,11 @@ def land_pages(responses: DataFrame, lake: Lake, interval: str | None = None) ->
 
     def store(batch: DataFrame, batch_id: int) -> None:
         days = landing.values_in(batch)
-        answered = batch.where(F.col("http_status") == 200)
-        new = landing.unseen(answered, page, days, batch_id).dropDuplicates(PAGE_KEYS)
+        answered = batch.where(F.col("http_status") == 200).dropDuplicates(PAGE_KEYS)
+        new = landing.unseen(answered, page, days, batch_id)
         landing.add(page_records(inspect_pages(new).where(F.isnull("fault"))), batch_id)
         bad = inspect_pages(batch).where(F.isnotnull("fault"))
-        bad_pages.add(bad_pages.unseen(bad, page, days, batch_id).distinct(), batch_id)
+        bad_pages.add(bad_pages.unseen(bad.distinct(), page, days, batch_id), batch_id)
 
     return start_stream("land_pages", responses, lake, store, interval)
 
@@ -70,10 +70,10 @@ def load_lines(lines: DataFrame, lake: Lake, interval: str | None = None) -> Str
     silver, malformed = streamed_silver_table(lake), malformed_lines_table(lake)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        records = complete(valid_records(batch, "snapshot_date"))
+        records = complete(valid_records(batch, "snapshot_date")).distinct()
         records = records.withColumn("raw_fingerprint", fingerprint(RECORD_FIELDS))
         new = silver.unseen(records, ["raw_fingerprint"], silver.values_in(batch), batch_id)
-        silver.add(clean(new.distinct()), batch_id)
+        silver.add(clean(new), batch_id)
         malformed.add(batch.where(~is_object(F.col("record_json"))), batch_id)
 
     return start_stream("load_lines", lines, lake, store, interval)

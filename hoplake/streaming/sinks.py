@@ -32,11 +32,11 @@ class BatchLog(SplitTable):
 
         Without a watermark, the state of a streaming ``dropDuplicates`` would hold every key for
         ever, and all copies of a row would go to one task. Here only the keys of the batch's own
-        dates are read, and Spark can split a hot one. Repeats within the batch stay.
+        dates are read. Pass the rows without repeats, so that copies merge before any shuffle.
         """
         keys = [self.split_by, *keys]
         logged = self.read(days).where(F.col("batch_id") < batch_id)
-        return rows.join(logged.select(*keys), keys, "left_anti")
+        return rows.join(logged.select(*keys).distinct(), keys, "left_anti")
 
 
 def upsert(table: SplitTable, changed: DataFrame, rows: DataFrame, keys: Sequence[str]) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 from hoplake.frames import local_frame
 from hoplake.functions.keys import fingerprint
 from hoplake.operators.components import connected_components
-from hoplake.operators.joins import has_hot_key
+from hoplake.operators.joins import hot_key_hashes, join_nulls_equal, join_summary
 from hoplake.operators.listings import daily_listings
 from hoplake.operators.nearest import nearest_neighbours
 from hoplake.operators.ranking import lower_medians, with_running_totals
@@ -99,8 +99,24 @@ def test_fingerprints_tell_apart_what_concatenation_would_not(spark):
 def test_hot_keys_are_told_from_the_others(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000).alias("key")
     rows = spark.range(60_000).select(key)
-    assert has_hot_key(rows, "key", 2000)
-    assert not has_hot_key(rows.where("key != -1"), "key", 2000)
+    hot = rows.where(F.xxhash64("key").isin(hot_key_hashes(rows, ["key"], 2000)))
+    assert hot.distinct().collect() == [(-1,)]
+    assert hot_key_hashes(rows.where("key != -1"), ["key"], 2000) == []
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_copies_of_a_row_are_joined_in_several_tasks(spark, as_if_large, how):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, 0).when(number % 3 == 1, number % 500).cast("int").alias("key")
+    rows = spark.range(0, 150_000, 1, 8).select(key)
+    summary = spark.range(0, 500, 2).select(number.alias("key"), (number * 2).alias("value"))
+
+    joined = join_summary(rows, summary, ["key"], how)
+    plain = join_nulls_equal(rows, summary, ["key"], how)
+    found, expected = (side.groupBy(*side.columns).count().collect() for side in (joined, plain))
+    assert set(found) == set(expected)
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key", "task").count()
+    assert max(row["count"] for row in tasks.collect()) <= 25_000
 
 
 @pytest.mark.parametrize("crowd", [6, 10**6])
