@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from hoplake.operators.joins import join_stored
 from hoplake.schema import columns
 from hoplake.scratch import materialize
 
@@ -52,7 +53,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) ->
 
     labels = passes.pop()
     for parents in reversed(passes):
-        merged = parents.join(labels.toDF("parent", "ancestor"), "parent", "left")
+        merged = join_stored(parents, labels.toDF("parent", "ancestor"), ["parent"], "left")
         root = F.coalesce("ancestor", "parent").alias("parent")
         labels = materialize(merged.select("node", root))
     return labels.withColumnRenamed("parent", "component")
