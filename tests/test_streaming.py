@@ -96,3 +96,19 @@ def test_a_late_change_neither_overwrites_nor_revives(lake):
     assert bag(changes.current_records_table(lake).read(), "id", "city") == {("a", "New"): 1}
     with pytest.raises(LayoutMismatch):
         inbox.deliver(buckets=3)
+
+
+def test_with_an_interval_a_stream_keeps_publishing_as_files_arrive(lake, tmp_path):
+    inbox, schema = tmp_path / "inbox", SILVER_STORE.schema
+    inbox.mkdir()
+    query = gold.count_added_rows(parquet_stream(lake.spark, str(inbox), schema), lake, "1 second")
+    try:
+        for arrived in (1, 2):
+            write_parquet(tmp_path / "upload.parquet", [record()], schema)
+            (tmp_path / "upload.parquet").rename(inbox / f"{arrived}.parquet")
+            # The first wait may end on a look at the folder that began before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert bag(gold.running_counts_table(lake).read(), "brewery_count") == {arrived: 1}
+    finally:
+        query.stop()
