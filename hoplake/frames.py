@@ -1,4 +1,4 @@
-"""Two helpers for building DataFrames."""
+"""Helpers for building DataFrames."""
 
 from collections.abc import Iterable, Sequence
 
@@ -24,3 +24,16 @@ def with_costly_columns(rows: DataFrame, **expressions: Column) -> DataFrame:
     values = F.struct(*(value.alias(name) for name, value in expressions.items()))
     kept = [name for name in rows.columns if name not in expressions]
     return rows.select(*kept, F.inline(F.array(values)))
+
+
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has, in any letter case."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if the name holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")

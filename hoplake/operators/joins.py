@@ -4,25 +4,23 @@ from collections.abc import Sequence
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoplake.frames import column_named, unused_name
 from hoplake.location import Location
 from hoplake.scratch import materialize
-
-# Under Spark's default broadcast threshold.
-_SMALL_TABLE_BYTES = 8 * 2**20
+from hoplake.session import broadcast_threshold, shuffle_tasks
 
 _HOT_KEY_ROWS = 10_000
 _SIGHTINGS_OF_A_HOT_KEY = 20
-_HOTTEST_KEYS = 1000
 
 
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner or left join on ``keys`` in which null matches null."""
-    renamed = {key: f"right_{key}" for key in keys}
+    renamed = {key: unused_name(f"right_{key}", left, right) for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
@@ -39,38 +37,58 @@ def join_stored(
 ) -> DataFrame:
     """Join rows, of which one key may hold most, to a stored table with few rows per key.
 
-    Spark broadcasts a table whose files are small. With a larger one, the rows of a hot key are
-    dealt out to all tasks, each of which gets a copy of that key's partners. Adaptive execution
-    alone can miss such a key: it goes by compressed bytes, and copies of a row take almost none.
+    A table whose files are under the session's broadcast threshold is broadcast. With a larger
+    one, the rows of a hot key are dealt out to all tasks, each of which gets a copy of that key's
+    partners. Adaptive execution alone can miss such a key: it goes by compressed bytes, and copies
+    of a row take almost none.
     """
-    hot = [] if _gets_broadcast(stored) else hot_key_hashes(rows, keys)
+    if fits_broadcast(stored):
+        return join_nulls_equal(rows, F.broadcast(stored), keys, how)
+    hot = hot_key_hashes(rows, keys)
     if not hot:
         return join_nulls_equal(rows, stored, keys, how)
 
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Equal keys have equal hashes only if they have the same type on both sides.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    shares = F.when(key_hash.isin(hot), tasks).otherwise(1)
-    dealt = rows.withColumn("salt", F.spark_partition_id() % shares)
-    copied = stored.withColumn("salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return join_nulls_equal(dealt, copied, [*keys, "salt"], how).drop("salt")
+    shares = F.when(key_hash.isin(hot), shuffle_tasks(rows.sparkSession)).otherwise(1)
+    salt = unused_name("salt", rows, stored)
+    copied = stored.withColumn(salt, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return join_nulls_equal(deal_out(rows, salt, shares), copied, [*keys, salt], how).drop(salt)
+
+
+def deal_out(rows: DataFrame, name: str, shares: Column) -> DataFrame:
+    """Add a column that counts from 0 to ``shares`` - 1 over and over, even along equal rows.
+
+    Each task sorts its rows first. A retried task may get them in another order, and would
+    otherwise send some to other places than its first attempt did.
+    """
+    comparable = [_comparable(column_named(column), kind) for column, kind in rows.dtypes]
+    in_order = rows.sortWithinPartitions(F.xxhash64(*comparable), *comparable)
+    return in_order.withColumn(name, F.pmod(F.xxhash64(F.monotonically_increasing_id()), shares))
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str], crowd: int = _HOT_KEY_ROWS) -> list[int]:
-    """The ``xxhash64`` of the hottest keys with about ``crowd`` rows or more, to plan by.
+    """The ``xxhash64`` of every key with about ``crowd`` rows and half a task's share, or more.
 
-    Like the bounds of a range partitioning they are estimated, at almost no shuffle. A key with
-    several times that many rows is as good as never missed, and no result depends on the answer.
+    At most two keys per task can be that large. Like the bounds of a range partitioning they are
+    estimated, at almost no shuffle. A key with several times that many rows is as good as never
+    missed, and no result depends on the answer.
     """
     share = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / crowd)
-    sightings = rows.select(*keys).sample(share, seed=0).groupBy(F.xxhash64(*keys)).count()
-    hot = sightings.where(F.col("count") >= share * crowd).orderBy(F.desc("count"))
-    return [key_hash for key_hash, _ in hot.take(_HOTTEST_KEYS)]
+    half_tasks = 2 * shuffle_tasks(rows.sparkSession)
+    sighted = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(share, seed=0)
+    counts = dict(sighted.rollup("key_hash").count().orderBy(F.desc("count")).take(half_tasks + 1))
+    least = max(share * crowd, counts.pop(None, 0) / half_tasks)
+    return [key_hash for key_hash, count in counts.items() if count >= least]
 
 
-def _gets_broadcast(stored: DataFrame) -> bool:
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether the files of a stored table are within the session's broadcast threshold."""
     spark = stored.sparkSession
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
+    threshold = broadcast_threshold(spark)
     sizes = (Location(spark, unquote(file)).size() for file in stored.inputFiles())
-    return all(total <= _SMALL_TABLE_BYTES for total in accumulate(sizes))
+    return all(total <= threshold for total in accumulate(sizes, initial=0))
+
+
+def _comparable(value: Column, kind: str) -> Column:
+    return value.cast("string") if "map<" in kind or "variant" in kind else value

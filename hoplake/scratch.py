@@ -47,15 +47,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a session on one machine may go without."""
+    """The cluster's checkpoint folder. Only a session in a single process may go without."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hoplake-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 @cache

@@ -29,6 +29,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks over which a shuffle spreads its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The size in bytes up to which a table may be broadcast; negative if none may."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fine_scans(spark: SparkSession) -> dict[str, str]:
     """Settings for a job that reads only some dates of its input and then shuffles them.
 

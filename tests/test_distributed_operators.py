@@ -3,7 +3,7 @@
 import math
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, combinations, pairwise, product
 
 import pytest
@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 from hoplake.frames import local_frame
 from hoplake.functions.keys import fingerprint
 from hoplake.operators.components import connected_components
-from hoplake.operators.joins import hot_key_hashes, join_nulls_equal, join_summary
+from hoplake.operators.joins import deal_out, hot_key_hashes, join_nulls_equal, join_summary
 from hoplake.operators.listings import daily_listings
 from hoplake.operators.nearest import nearest_neighbours
 from hoplake.operators.ranking import lower_medians, with_running_totals
@@ -21,6 +21,7 @@ from hoplake.operators.similar_texts import similar_texts
 from hoplake.reports.duplicates import near_duplicates
 from hoplake.reports.maps import hotspot_regions
 from hoplake.schema import DATED_RECORD, FINGERPRINT, RECORD, columns, text_columns
+from hoplake.scratch import materialize
 from hoplake.sources.inputs import SNAPSHOTS
 from hoplake.sql_parts import DAILY_LISTINGS
 from tests.comparison import assert_matches_sql
@@ -108,7 +109,7 @@ def test_hot_keys_are_told_from_the_others(spark):
 def test_copies_of_a_row_are_joined_in_several_tasks(spark, as_if_large, how):
     number = F.col("id")
     key = F.when(number % 3 == 0, 0).when(number % 3 == 1, number % 500).cast("int").alias("key")
-    rows = spark.range(0, 150_000, 1, 8).select(key)
+    rows = spark.range(0, 150_000, 1, 1).select(key)
     summary = spark.range(0, 500, 2).select(number.alias("key"), (number * 2).alias("value"))
 
     joined = join_summary(rows, summary, ["key"], how)
@@ -119,6 +120,30 @@ def test_copies_of_a_row_are_joined_in_several_tasks(spark, as_if_large, how):
     assert max(row["count"] for row in tasks.collect()) <= 25_000
 
 
+def test_copies_in_one_file_spread_under_a_low_broadcast_threshold(spark, as_if_large, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "1k")
+    rows = materialize(spark.range(0, 300_000, 1, 1).select(F.lit(7).alias("key")))
+    joined = join_summary(rows, spark.range(5000).toDF("key"), ["key"])
+    tasks = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 300_000
+    assert max(tasks) < 120_000
+
+
+def test_rows_are_dealt_out_alike_in_whatever_order_they_come(spark):
+    rows = [(key, value) for key in (None, "a", "b") for value in (None, 1, 2)] * 20
+    dealt = [
+        Counter(deal_out(local_frame(spark, order, KEYED).coalesce(1), "share", F.lit(5)).collect())
+        for order in (rows, random.Random(1).sample(rows, len(rows)))
+    ]
+    assert dealt[0] == dealt[1]
+
+
+def test_every_hot_key_is_found_however_many_there_are(spark, set_option):
+    set_option("spark.sql.shuffle.partitions", "1000")
+    rows = spark.range(0, 24_000, 1, 1).select((F.col("id") % 1200).alias("key"))
+    assert len(hot_key_hashes(rows, ["key"], crowd=20)) == 1200
+
+
 @pytest.mark.parametrize("crowd", [6, 10**6])
 def test_one_record_per_listing_and_day_whichever_ids_are_hot(
     spark, as_if_large, awkward_dir, crowd

@@ -168,9 +168,11 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(sp
         assert scratch.shared_root(spark).removeprefix("file:") in file.uri
         assert stored.count() == 3
     assert not file.exists()
+    assert spark.sparkContext.getCheckpointDir() is None
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_checkpoint_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_root(SimpleNamespace(sparkContext=context, conf={}))
