@@ -9,7 +9,6 @@ per block and not per corpus, because joining the tokens back would shuffle ever
 import base64
 import heapq
 import json
-import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
@@ -22,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType
 
 from hoplake.frames import column_named
 from hoplake.llm.batches import as_strings
@@ -32,11 +31,10 @@ from hoplake.schema import columns
 # How GPT-2 and the vocabularies made like it split a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A cut between two pieces of a word is one integer: the rank of the token that removing it would
-# make, and below that its offset in the word. The smallest cut is thus the next to be removed.
-_OFFSET_BITS = 8
-_LONGEST_FOLDED = 2**_OFFSET_BITS - 1
-_NO_TOKEN = 2 ** (31 - _OFFSET_BITS) - 1
+# A fold takes time by the square of a word's bytes, so the rare longer word is merged by a heap.
+_PLACE_BITS = 8
+_LONGEST_FOLDED = 2**_PLACE_BITS
+_RANKS = range(2 ** (31 - _PLACE_BITS))
 
 _IDS = ArrayType(IntegerType())
 
@@ -51,8 +49,8 @@ class Vocabulary:
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        if not all(0 <= rank < _NO_TOKEN for rank in self.ranks.values()):
-            raise ValueError(f"ranks must lie between 0 and {_NO_TOKEN - 1}")
+        if len({rank for rank in self.ranks.values() if rank in _RANKS}) < len(self.ranks):
+            raise ValueError(f"each token needs a rank of its own, from 0 to {_RANKS[-1]}")
 
     @classmethod
     def read(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -66,7 +64,7 @@ def encode(
     vocabulary: Vocabulary,
     keep: Sequence[str] = ("doc_id",),
     text: str = "text",
-    block_words: int = 3_000_000,
+    block_words: int = 6_000_000,
 ) -> DataFrame:
     """The columns ``keep`` of each row, and the ``token_ids`` of its whole text.
 
@@ -76,27 +74,24 @@ def encode(
     kept = [column_named(name) for name in keep if name.lower() != "token_ids"]
     rows = docs.select(F.struct(*kept).alias("kept"), F.col(text).alias("text"))
     block = columns(
-        words=ArrayType(BinaryType()),
-        long_word_ids=ArrayType(_IDS),
+        words=ArrayType(_IDS),
+        is_merged=ArrayType(BooleanType()),
         documents=ArrayType(columns(kept=rows.schema["kept"].dataType, word_numbers=_IDS)),
     )
-    shared_ranks = docs.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks))
+    ranks = docs.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks))
     pattern = vocabulary.pattern
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, documents in _blocks(batches, pattern, block_words):
-            long_word_ids = [
-                _merge_by_heap(word, shared_ranks.value) if len(word) > _LONGEST_FOLDED else None
-                for word in words
-            ]
-            parts = pa.array(words, pa.binary()), pa.array(long_word_ids, pa.list_(pa.int32()))
-            lists = [pa.ListArray.from_arrays([0, len(part)], part) for part in (*parts, documents)]
+            parts = (*_byte_arrays(words, ranks.value), documents)
+            lists = [pa.ListArray.from_arrays([0, len(part)], part) for part in parts]
             yield pa.record_batch(lists, block.names)
 
-    def encode_words(ranks: Column) -> Column:
-        return F.zip_with(
-            "words", "long_word_ids", lambda word, ids: F.coalesce(ids, _fold_merges(word, ranks))
-        )
+    def merge_words(merges: Column) -> Column:
+        def merged(word: Column, is_merged: Column) -> Column:
+            return F.when(is_merged, word).otherwise(_fold_merges(word, merges))
+
+        return F.zip_with("words", "is_merged", merged)
 
     def spell_out(word_ids: Column) -> Column:
         def spell(document: Column) -> Column:
@@ -105,7 +100,7 @@ def encode(
 
         return F.transform("documents", spell)
 
-    encoded = let(let(_rank_map(vocabulary), encode_words), spell_out)
+    encoded = let(let(_rank_map(vocabulary), merge_words), spell_out)
     return rows.mapInArrow(pack, block).select(F.inline(encoded)).select("kept.*", "token_ids")
 
 
@@ -120,63 +115,62 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
-    """The ranks as a literal. Spark scans a map from its start, so this is many small maps."""
-    buckets = [{} for _ in range(len(vocabulary.ranks) // 2)]
-    for token, rank in vocabulary.ranks.items():
-        buckets[zlib.crc32(token) % len(buckets)][token.hex().upper()] = rank
-    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
-
-
-def _rank(piece: Column, ranks: Column) -> Column:
-    return ranks[F.crc32(piece) % F.size(ranks)][F.hex(piece)]
+    """A literal with the rank of the token that two others make, at ``[left ^ right][right]``.
 
+    Spark searches a map from its start, so this is many maps of a few entries each.
+    """
+    ranks = vocabulary.ranks
+    buckets = [([], []) for _ in range(2 ** max(ranks.values()).bit_length())]
+    for token, rank in ranks.items():
+        for cut in range(1, len(token)):
+            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+            if left is not None and right is not None:
+                keys, values = buckets[left ^ right]
+                keys.append(right)
+                values.append(rank)
 
-def _fold_merges(word: Column, ranks: Column) -> Column:
-    """The ids of a word: cut into bytes, it loses its smallest cut until none makes a token."""
+    def parse(listed: Column) -> Column:
+        pairs = F.from_json(listed, "array<array<array<int>>>")
+        return F.transform(pairs, lambda pair: F.map_from_arrays(pair[0], pair[1]))
 
-    def offset(cut: Column) -> Column:
-        return cut.bitwiseAND(_LONGEST_FOLDED)
+    # As text it reaches each task many times faster than as the objects that it is parsed into.
+    return let(F.lit(json.dumps(buckets, separators=",:")), parse)
 
-    def rank_between(before: Column, after: Column) -> Column:
-        piece = F.substring(word, offset(before) + 1, offset(after) - offset(before))
-        return let(piece, lambda piece: _rank(piece, ranks))
 
-    def ranked(cuts: Column, cut: Column, place: Column) -> Column:
-        rank = rank_between(F.get(cuts, place - 1), F.get(cuts, place + 1))
-        return F.shiftleft(F.coalesce(rank, F.lit(_NO_TOKEN)), _OFFSET_BITS).bitwiseOR(offset(cut))
+def _fold_merges(word: Column, merges: Column) -> Column:
+    """Join the neighbours that make the lowest rank, the leftmost first, until none make a token."""
 
-    def without(cuts: Column, removed: Column) -> Column:
-        def rerank_beside(rest: Column, gap: Column) -> Column:
-            return F.transform(
-                rest,
-                lambda cut, place: F.when(
-                    (place == gap) | (place + 1 == gap), ranked(rest, cut, place)
-                ).otherwise(cut),
-            )
+    def merge_once(ids: Column, _: Column) -> Column:
+        def rank_then_place(right: Column, place: Column) -> Column:
+            rank = merges[ids[place].bitwiseXOR(right)][right]
+            return F.shiftleft(rank, _PLACE_BITS).bitwiseOR(place)
 
-        gap = F.array_position(cuts, removed).cast("int") - 1
-        return F.zip_with(F.array(F.array_remove(cuts, removed)), F.array(gap), rerank_beside)[0]
+        def merged(best: Column) -> Column:
+            place, rank = best.bitwiseAND(_LONGEST_FOLDED - 1), F.shiftright(best, _PLACE_BITS)
+            before, after = F.slice(ids, 1, place), F.slice(ids, place + 3, _LONGEST_FOLDED)
+            joined = F.concat(before, F.array_repeat(rank, 1), after)
+            return F.when(best.isNull(), ids).otherwise(joined)
 
-    def merge_once(cuts: Column, _: Column) -> Column:
-        return let(
-            F.array_min(cuts),
-            lambda cut: F.when(cut < _NO_TOKEN << _OFFSET_BITS, without(cuts, cut)).otherwise(cuts),
-        )
+        followers = F.slice(ids, 2, _LONGEST_FOLDED)
+        return let(F.array_min(F.transform(followers, rank_then_place)), merged)
 
-    def ids_between(cuts: Column) -> Column:
-        ends = F.slice(cuts, 2, F.size(cuts))
-        return F.transform(ends, lambda end, place: rank_between(cuts[place], end))
+    return F.aggregate(F.slice(word, 2, _LONGEST_FOLDED), word, merge_once)
 
-    def merged(offsets: Column) -> Column:
-        cuts = F.transform(offsets, lambda cut, place: ranked(offsets, cut, place))
-        return F.aggregate(F.array_repeat(F.lit(0), F.length(word) - 2), cuts, merge_once, ids_between)
 
-    pieces = let(F.sequence(F.lit(0), F.length(word)), merged)
-    return let(_rank(word, ranks), lambda own: F.when(own.isNull(), pieces).otherwise(F.array(own)))
+def _byte_arrays(words: Sequence[bytes], ranks: Mapping[bytes, int]) -> tuple[pa.Array, pa.Array]:
+    """Each word as the ids of its bytes, or as its final ids if it is a token or overly long."""
+    of_byte = [ranks[bytes([byte])] for byte in range(256)]
+    ids, ends, is_merged = array("i"), [0], []
+    for word in words:
+        is_merged.append(word in ranks or len(word) > _LONGEST_FOLDED)
+        ids.extend(_merge_by_heap(word, ranks) if is_merged[-1] else map(of_byte.__getitem__, word))
+        ends.append(len(ids))
+    lists = pa.ListArray.from_arrays(ends, np.frombuffer(ids, np.int32))
+    return lists, pa.array(is_merged, pa.bool_())
 
 
 def _merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The same merges for the rare word so long that the fold's quadratic time would tell."""
+    """The result of ``_fold_merges`` in time that hardly grows faster than the word."""
     if word in ranks:
         return [ranks[word]]
     end_of = {start: start + 1 for start in range(len(word))}

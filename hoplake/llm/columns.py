@@ -23,7 +23,7 @@ def ascii_lower(text: Column) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, where a lambda would compute it per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def with_fields(rows: DataFrame, struct: Column, names: Iterable[str]) -> DataFrame:

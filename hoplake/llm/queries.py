@@ -51,10 +51,11 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the count and a digest of its token ids, and a digest of them decoded."""
     vocabulary = multilingual_vocabulary()
     ids = F.col("token_ids")
+    listed = F.substring_index(F.substr(F.to_json(ids), F.lit(2)), "]", 1)
     return bpe.encode(DOCUMENTS.read(spark, sf_dir), vocabulary).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
     )
 
