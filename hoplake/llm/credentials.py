@@ -123,8 +123,10 @@ def scan_secrets(
                 results[row.as_py()] = {"secrets": found, "redacted": _masked(content, found, mask)}
         return pa.array(results, _SCAN)
 
-    scanned = with_fields(docs, scan(text), _SCAN.names)
-    return scanned.withColumn("redacted", F.coalesce("redacted", text))
+    # Only the texts that changed travel back from Python.
+    found = scan(text)
+    completed = found.withField("redacted", F.coalesce(found["redacted"], text))
+    return with_fields(docs, completed, _SCAN.names)
 
 
 def find_parts(text: str) -> list[Part]:
