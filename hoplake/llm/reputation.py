@@ -41,6 +41,7 @@ _URL = r"://([^/?#]*)([^?#]*)"
 _LEVELS = ("everywhere", "suffix", "domain", "site")
 # A prior weighs at least as much as the uniform one, and never rules out that hosts differ.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2, 1000
+_COUNTS = ("bad", "pages")
 _RATING = ("labelled_pages", "bad_share", "bad_share_bound")
 
 
@@ -105,27 +106,33 @@ def rate_hosts(
     by_host = outcomes.groupBy(host_of(F.col("url")).alias("host")).agg(
         F.count_if("is_bad").alias("bad"), F.count("is_bad").alias("pages")
     )
-    counts, tallies = _with_levels(by_host.where("pages > 0"), long_suffixes), {}
-    for depth in range(len(_LEVELS), 0, -1):
-        sums = (F.sum(name).alias(name) for name in ("bad", "pages"))
-        tallies[_LEVELS[depth - 1]] = counts = materialize(counts.groupBy(*_LEVELS[:depth]).agg(*sums))
-    _, all_bad, all_pages = tallies.pop("everywhere").first() or (None, 0, 0)
-
-    rated = _with_levels(hosts.select("host").distinct(), long_suffixes)
-    for level, tally in tallies.items():
-        own = tally.select(level, F.col("bad").alias(f"{level}_bad"), F.col("pages").alias(f"{level}_pages"))
-        rated = join_stored(rated, own, [level], "left")
-    rated = rated.fillna(0).withColumns({"mean": F.lit((all_bad + 1) / (all_pages + 2)), "doubt": F.lit(0.0)})
-
-    # ``doubt`` is a variance as a part of mean * (1 - mean). A level learns only from the pages
-    # outside the next one down, so that no page is counted twice.
-    for parent, level, below in zip(_LEVELS, _LEVELS[1:], (*_LEVELS[2:], None)):
+    evidence = _with_levels(by_host.where("pages > 0"), long_suffixes)
+    rated, spreads = _with_levels(hosts.select("host").distinct(), long_suffixes), {}
+
+    # Upwards. Pages of one host are alike, so however many it has, they tell its domain no more
+    # than 1 / spread independent pages would. The same goes for the levels above.
+    for depth in range(len(_LEVELS) - 1, 0, -1):
+        parent, level = _LEVELS[depth - 1 : depth + 1]
+        sums = (F.sum(name).alias(name) for name in _COUNTS)
+        tally = materialize(evidence.groupBy(*_LEVELS[: depth + 1]).agg(*sums))
+        spreads[level] = _spread(tally, parent)
+        worth = {name: F.col(name) / (1 + (F.col("pages") - 1) * spreads[level]) for name in _COUNTS}
+        evidence = tally.withColumns(worth)
+        own = [F.col(name).alias(f"{level}_{name}") for name in _COUNTS]
+        passed_up = [worth[name].alias(f"{name}_from_{level}") for name in _COUNTS]
+        rated = join_stored(rated, tally.select(level, *own, *passed_up), [level], "left")
+    all_bad, all_pages = evidence.agg(*map(F.sum, _COUNTS)).fillna(0).first()
+
+    # Downwards. A level learns only from the pages outside the next one, so none counts twice.
+    # ``doubt`` is the variance of the share, as a part of mean * (1 - mean).
+    overall = {"mean": F.lit((all_bad + 1) / (all_pages + 2)), "doubt": F.lit(1 / (all_pages + 3))}
+    rated = rated.fillna(0).withColumns(overall)
+    for level, below in zip(_LEVELS[1:], (*_LEVELS[2:], None), strict=True):
         bad, pages = (
-            F.col(f"{level}_{name}") - (F.col(f"{below}_{name}") if below else 0)
-            for name in ("bad", "pages")
+            F.col(f"{level}_{name}") - (F.col(f"{name}_from_{below}") if below else 0)
+            for name in _COUNTS
         )
-        spread = _spread(tallies[level], parent)
-        strength = 1 / (spread + (1 - spread) * F.col("doubt")) - 1
+        strength = 1 / (spreads[level] + (1 - spreads[level]) * F.col("doubt")) - 1
         mean = (strength * F.col("mean") + bad) / (strength + pages)
         rated = rated.withColumns({"mean": mean, "doubt": 1 / (strength + pages + 1)})
 
@@ -163,7 +170,7 @@ def _if_it_fits(rule: UrlRule) -> Column:
 
 
 def _with_levels(hosts: DataFrame, long_suffixes: Sequence[str]) -> DataFrame:
-    """Add the ``_LEVELS`` of each host. A numeric address is its own domain, without a suffix."""
+    """Add the ``_LEVELS`` of each host. A numeric address is its own domain and suffix."""
     site = F.col("site")
     lengths = sorted({suffix.count(".") + 1 for suffix in long_suffixes}, reverse=True)
     suffix_labels = F.coalesce(
@@ -177,7 +184,7 @@ def _with_levels(hosts: DataFrame, long_suffixes: Sequence[str]) -> DataFrame:
     return hosts.withColumn("site", F.regexp_replace("host", r"^.*@|\.?(:\d*)?$", "")).withColumns(
         {
             "domain": F.when(is_address, site).otherwise(last_labels(suffix_labels + 1)),
-            "suffix": F.when(is_address, "").otherwise(last_labels(suffix_labels)),
+            "suffix": F.when(is_address, site).otherwise(last_labels(suffix_labels)),
             "everywhere": F.lit(True),
         }
     )
