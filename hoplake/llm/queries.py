@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hoplake.llm import bpe, credentials, language, mixing, neighbours, quality, simhash, toxicity
 from hoplake.llm.inputs import DOCUMENTS, EMBEDDINGS, LABELS, PAGES, multilingual_vocabulary
-from hoplake.llm.reputation import UrlRule, filter_urls, page_outcomes
+from hoplake.llm.reputation import RATING, UrlRule, filter_urls, page_outcomes
 from hoplake.scratch import materialize
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -108,9 +108,8 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = LABELS.read(spark, sf_dir).select("doc_id", is_bad)
     pages = PAGES.read(spark, sf_dir)
     outcomes = page_outcomes(pages, DOCUMENTS.read(spark, sf_dir), labels)
-    return filter_urls(pages, outcomes, URL_RULES).select(
-        "page_id", "host", "path", "rule", "verdict", "labelled_pages", "bad_share", "bad_share_bound"
-    )
+    judged = filter_urls(pages, outcomes, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", *RATING)
 
 
 def _is_in_fold(fold: int, fold_count: int) -> Column:

@@ -6,15 +6,17 @@ pages. How tightly each level clusters is estimated from the labels themselves.
 labels or none is judged by its neighbours, and one with many by its own pages.
 """
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.frames import unused_name
 from hoplake.llm.columns import ascii_lower, let
+from hoplake.llm.recurrent import sigmoid
 from hoplake.operators.joins import join_stored, join_summary
 from hoplake.scratch import materialize
 
@@ -36,13 +38,14 @@ LONG_SUFFIXES = (
     "gov.uk",
     "org.uk",
 )
+RATING = ("labelled_pages", "bad_share", "bad_share_bound")
 
 _URL = r"://([^/?#]*)([^?#]*)"
 _LEVELS = ("everywhere", "suffix", "domain", "site")
 # A prior weighs at least as much as the uniform one, and never rules out that hosts differ.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2, 1000
+_GRID = np.sinh(np.linspace(-7, 7, 513))
 _COUNTS = ("bad", "pages")
-_RATING = ("labelled_pages", "bad_share", "bad_share_bound")
 
 
 class UrlRule(NamedTuple):
@@ -80,7 +83,8 @@ def filter_urls(
     located = pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
     rating = unused_name("rating", located)
     ratings = rate_hosts(located, outcomes, confidence, long_suffixes)
-    rated = join_summary(located, ratings.select("host", F.struct(*_RATING).alias(rating)), ["host"])
+    ratings = ratings.select("host", F.struct(*RATING).alias(rating))
+    rated = join_summary(located, ratings, ["host"])
 
     fitting = F.coalesce(
         *map(_if_it_fits, sorted(rules, key=lambda rule: -len(rule.host + rule.path))),
@@ -88,7 +92,7 @@ def filter_urls(
     )
     earned = F.when(F.col(rating)["bad_share_bound"] > max_bad_share, "block").otherwise("allow")
     decided = {"rule": fitting["name"], "verdict": F.coalesce(fitting["verdict"], earned)}
-    return rated.withColumns(decided | {name: F.col(rating)[name] for name in _RATING}).drop(rating)
+    return rated.withColumns(decided | {name: F.col(rating)[name] for name in RATING}).drop(rating)
 
 
 def rate_hosts(
@@ -97,11 +101,11 @@ def rate_hosts(
     confidence: float = 0.95,
     long_suffixes: Sequence[str] = LONG_SUFFIXES,
 ) -> DataFrame:
-    """Rate each distinct ``host`` by the ``outcomes``, which have a ``url`` and whether it ``is_bad``.
+    """Rate each distinct ``host`` by ``outcomes`` that say whether a ``url`` ``is_bad``.
 
-    A host gets its number of ``labelled_pages``, the posterior mean ``bad_share``, and a
-    ``bad_share_bound`` that its true share exceeds with at least the given confidence. Outcomes
-    that are null don't count. A user, a port or a final dot doesn't make another host.
+    A host gets its number of ``labelled_pages``, the posterior mean ``bad_share``, and the
+    ``bad_share_bound`` that its true share exceeds with the given posterior ``confidence``. Null
+    outcomes don't count. A user, a port or a final dot doesn't make another host.
     """
     by_host = outcomes.groupBy(host_of(F.col("url")).alias("host")).agg(
         F.count_if("is_bad").alias("bad"), F.count("is_bad").alias("pages")
@@ -116,7 +120,8 @@ def rate_hosts(
         sums = (F.sum(name).alias(name) for name in _COUNTS)
         tally = materialize(evidence.groupBy(*_LEVELS[: depth + 1]).agg(*sums))
         spreads[level] = _spread(tally, parent)
-        worth = {name: F.col(name) / (1 + (F.col("pages") - 1) * spreads[level]) for name in _COUNTS}
+        redundancy = 1 + (F.col("pages") - 1) * spreads[level]
+        worth = {name: F.col(name) / redundancy for name in _COUNTS}
         evidence = tally.withColumns(worth)
         own = [F.col(name).alias(f"{level}_{name}") for name in _COUNTS]
         passed_up = [worth[name].alias(f"{name}_from_{level}") for name in _COUNTS]
@@ -136,8 +141,9 @@ def rate_hosts(
         mean = (strength * F.col("mean") + bad) / (strength + pages)
         rated = rated.withColumns({"mean": mean, "doubt": 1 / (strength + pages + 1)})
 
-    bound = _lower_bound(F.col("mean"), F.col("doubt"), 1 - confidence)
-    return rated.select("host", "site_pages", "mean", bound).toDF("host", *_RATING)
+    mean, strength = F.col("mean"), 1 / F.col("doubt") - 1
+    bound = _lower_bound(mean * strength, (1 - mean) * strength, 1 - confidence)
+    return rated.select("host", "site_pages", "mean", bound).toDF("host", *RATING)
 
 
 def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -162,6 +168,30 @@ def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
     return join_summary(headed, verdicts.dropna(), ["headline"]).select("url", "is_bad")
 
 
+def beta_quantiles(alpha: np.ndarray, beta: np.ndarray, probability: float) -> np.ndarray:
+    """The value that each beta distribution stays below with that probability, to about 0.001.
+
+    The density of the log-odds has one peak and is integrated on a grid that widens away from it.
+    """
+    alpha, beta = alpha[:, None], beta[:, None]
+    edges = np.log(alpha / beta) + np.sqrt(1 / alpha + 1 / beta) * _GRID
+    middles = (edges[:, 1:] + edges[:, :-1]) / 2
+    log_density = alpha * middles - (alpha + beta) * np.logaddexp(0, middles)
+    masses = np.exp(log_density - log_density.max(1, keepdims=True)) * np.diff(edges)
+    missing = probability * masses.sum(1, keepdims=True) - (masses.cumsum(1) - masses)
+    below = np.clip(missing, 0, masses + 1e-300) / (masses + 1e-300)
+    return sigmoid(edges[:, 0] + (below * np.diff(edges)).sum(1))
+
+
+def _lower_bound(alpha: Column, beta: Column, risk: float) -> Column:
+    @F.arrow_udf("double")
+    def quantiles(alphas: pa.Array, betas: pa.Array) -> pa.Array:
+        parts = np.array_split(np.column_stack([alphas, betas]), len(alphas) // 256 + 1)
+        return pa.array(np.concatenate([beta_quantiles(*part.T, risk) for part in parts]))
+
+    return quantiles(alpha, beta)
+
+
 def _if_it_fits(rule: UrlRule) -> Column:
     host, path = F.col("host"), F.col("path")
     fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
@@ -173,9 +203,8 @@ def _with_levels(hosts: DataFrame, long_suffixes: Sequence[str]) -> DataFrame:
     """Add the ``_LEVELS`` of each host. A numeric address is its own domain and suffix."""
     site = F.col("site")
     lengths = sorted({suffix.count(".") + 1 for suffix in long_suffixes}, reverse=True)
-    suffix_labels = F.coalesce(
-        *(F.when(F.substring_index(site, ".", -n).isin(*long_suffixes), n) for n in lengths), F.lit(1)
-    )
+    if_listed = (F.when(F.substring_index(site, ".", -n).isin(*long_suffixes), n) for n in lengths)
+    suffix_labels = F.coalesce(*if_listed, F.lit(1))
     is_address = site.rlike(r"^(\[.*\]|[\d.]+)$")
 
     def last_labels(count: Column) -> Column:
@@ -205,12 +234,3 @@ def _spread(tally: DataFrame, parent: str) -> float:
     excess, scale = families.agg(F.sum("excess"), F.sum("scale")).first()
     estimate = excess / scale if scale and scale > 1e-9 else 1.0
     return min(max(estimate, 1 / (_STRONGEST_PRIOR + 1)), 1 / (_WEAKEST_PRIOR + 1))
-
-
-def _lower_bound(mean: Column, doubt: Column, risk: float) -> Column:
-    """A value that a beta variable falls below with probability ``risk`` at most.
-
-    It is the tighter of Cantelli's bound and the sub-Gaussian one (Marchal and Arbel, 2017).
-    """
-    squared_margin = F.least(mean * (1 - mean) * (1 / risk - 1), F.lit(math.log(1 / risk) / 2))
-    return F.greatest(mean - F.sqrt(squared_margin * doubt), F.lit(0.0))

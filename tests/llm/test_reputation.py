@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from hoplake.llm import expected_sql, queries
-from hoplake.llm.reputation import UrlRule, filter_urls, page_outcomes, rate_hosts
+from hoplake.llm.reputation import UrlRule, beta_quantiles, filter_urls, page_outcomes, rate_hosts
 from tests.llm.corpus import assert_columns_match_sql, by_id, table, texts_table, with_clashes
 from tests.rows import bag, write_parquet
 
@@ -23,12 +23,14 @@ def test_the_query_matches_sql_and_rates_hosts_by_labelled_pages(spark, sample_d
 
 
 def test_odd_urls_repeats_and_clashing_columns_without_any_labels(spark, tmp_path):
-    urls = [None, "", "example.com/en/", "://", "http://example.com", "http://COM/", "x://É.NET/es/"]
+    urls = [None, "", "example.com/en/", "://", "http://example.com", "http://COM/"]
     urls += ["http://WWW.Example.com/en/a?b#c", "http://badexample.com/en/", "a://a.net/ES/"]
-    urls += ["a://a.net?/es/", "a://a.net:80/es/", "a?u=b://a.net/fr/\n://x", "a://net/fr/" + "x" * 10**6]
+    urls += ["a://a.net?/es/", "a://a.net:80/es/", "a?u=b://a.net/fr/\n://x", "x://É.NET/es/"]
+    urls += ["a://net/fr/" + "x" * 10**6]
     rows = [{"page_id": number, "url": url} for number, url in enumerate(urls * 2)]
     write_parquet(tmp_path / "pages.parquet", rows)
-    pages = with_clashes(spark.read.parquet(f"{tmp_path}/pages.parquet"), "host", "rating", "verdict")
+    pages = spark.read.parquet(f"{tmp_path}/pages.parquet")
+    pages = with_clashes(pages, "host", "rating", "verdict")
     found = filter_urls(pages, table(spark, [], OUTCOME), queries.URL_RULES).collect()
     assert_columns_match_sql(found, expected_sql.FITTING_URL_RULES, tmp_path)
     verdicts = {rule.host + rule.path: rule.verdict for rule in queries.URL_RULES} | {None: "allow"}
@@ -39,7 +41,8 @@ def test_hosts_borrow_from_their_domain_until_their_own_pages_tell(spark, as_if_
     labelled = [(f"h{n}.site{n % 8}.co.uk", n % 3, 20) for n in range(40)]
     labelled += [(f"h{n}.spam.co.uk", 19, 20) for n in range(8)]
     labelled += [("once.site1.co.uk", 1, 1), ("fine.spam.co.uk", 3, 300), ("10.0.0.1", 50, 50)]
-    outcomes = [row for host in labelled for row in outcomes_of(*host)] + [(None, True), ("a://b", None)]
+    outcomes = [row for host in labelled for row in outcomes_of(*host)]
+    outcomes += [(None, True), ("a://b", None)]
     expected = {
         "once.site1.co.uk": "allow",
         "fine.spam.co.uk": "allow",
@@ -52,7 +55,8 @@ def test_hosts_borrow_from_their_domain_until_their_own_pages_tell(spark, as_if_
     }
     pages = table(spark, [(f"http://{host}/",) for host in expected], "url string")
     rules = [UrlRule("allow", "h2.spam.co.uk"), UrlRule("block", "h2.spam.co.uk")]
-    found = filter_urls(pages, table(spark, outcomes, OUTCOME), rules, max_bad_share=0.15, confidence=0.9)
+    limits = {"max_bad_share": 0.15, "confidence": 0.9}
+    found = filter_urls(pages, table(spark, outcomes, OUTCOME), rules, **limits)
     assert dict(set(bag(found, "host", "verdict"))) == expected
 
 
@@ -75,14 +79,27 @@ def test_shrinking_beats_raw_shares_and_the_bound_holds_on_simulated_hosts(spark
     assert sum(row.bad_share_bound > 0.5 for row in rated.values()) > 20
 
 
+@pytest.mark.parametrize("probability", [0.01, 0.05, 0.5])
+def test_beta_quantiles_agree_with_closed_forms_and_with_simulation(probability):
+    sizes, ones = np.array([0.01, 0.3, 1, 7, 5000]), np.ones(5)
+    exact = [*probability ** (1 / sizes), *(1 - (1 - probability) ** (1 / sizes))]
+    found = beta_quantiles(np.append(sizes, ones), np.append(ones, sizes), probability)
+    assert found == pytest.approx(exact, abs=1e-3)
+    alpha, beta = np.array([[3, 9], [40, 2], [3e8, 7e8]], float).T
+    drawn = np.quantile(np.random.default_rng(0).beta(alpha, beta, (400_000, 3)), probability, 0)
+    assert beta_quantiles(alpha, beta, probability) == pytest.approx(drawn, abs=2e-3)
+
+
 def test_a_page_takes_the_label_of_the_documents_that_start_with_its_headline(spark):
     docs = texts_table(spark, ["Hops & malt\nmore", "Disputed", "Disputed", "", None, "Unlabelled"])
-    labels = table(spark, [*enumerate([True, True, False, True, True, None])], "doc_id long, is_bad boolean")
+    verdicts = enumerate([True, True, False, True, True, None])
+    labels = table(spark, verdicts, "doc_id long, is_bad boolean")
     headlines = ["<H1 id=a>Hops &amp; malt</H1>", "<h1>Disputed</h1>", "<h1>Unlabelled", "", None]
-    pages = table(spark, [(str(n), html) for n, html in enumerate(headlines)], "url string, html string")
+    pages = table(spark, zip("01234", headlines, strict=True), "url string, html string")
     assert page_outcomes(pages, docs, labels).collect() == [("0", True)]
 
 
 @pytest.mark.parametrize("outcomes", [[], outcomes_of("a.org", 1, 2)])
 def test_an_empty_table(spark, outcomes):
-    assert filter_urls(table(spark, [], "url string"), table(spark, outcomes, OUTCOME)).collect() == []
+    pages = table(spark, [], "url string")
+    assert filter_urls(pages, table(spark, outcomes, OUTCOME)).collect() == []
