@@ -1,6 +1,6 @@
 """Toxicity scores from a recurrent network that reads every overlapping window of a text.
 
-A word enters as its own hashed embedding beside the maximum over those of its character n-grams,
+A word enters as its own hashed embedding beside the mean of those of its character n-grams,
 so new spellings and inflections of an insult are recognised. A text is as toxic as its worst
 window. Labels are per document, so training corrects the network on just that window.
 """
@@ -31,7 +31,8 @@ from hoplake.llm.recurrent import Weights
 from hoplake.scratch import materialize, scratch_scope
 
 _PORTION_BYTES = 2**19
-_NGRAM_LENGTHS = (3, 4, 5)
+_NGRAM_LENGTHS = (3, 5, 7)
+_PUNCTUATION = r"[^\pL\pM\pN]+"
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class Network:
 
     window: int = 32
     stride: int = 24
-    bits: int = 18
+    bits: int = 19
     embedding: int = 4
     hidden: int = 8
 
@@ -51,7 +52,11 @@ class Network:
 
 @dataclass(frozen=True)
 class Training:
-    """How to fit. The sample has at most ``sample_docs`` texts and ``sample_bytes`` per label."""
+    """How to fit. The sample has at most ``sample_docs`` texts and ``sample_bytes`` per label.
+
+    ``word_dropout`` hides the embeddings of whole words, so that the network also learns to go by
+    spelling alone. ``noise`` on all inputs keeps it from relying on slight differences.
+    """
 
     sample_docs: int = 2500
     sample_bytes: int = 12 * 2**20
@@ -59,6 +64,8 @@ class Training:
     batch_docs: int = 16
     rate: float = 0.03
     embedding_rate: float = 0.1
+    word_dropout: float = 0.1
+    noise: float = 0.2
     seed: int = 0
 
 
@@ -83,6 +90,10 @@ class _Features(NamedTuple):
     ngrams: np.ndarray
     starts: np.ndarray
 
+    @property
+    def lengths(self) -> np.ndarray:
+        return np.diff(self.starts, append=self.ngrams.shape[1])
+
 
 def train_toxicity_model(
     docs: DataFrame,
@@ -128,7 +139,8 @@ def fit(
     random = np.random.default_rng(training.seed)
     dense = recurrent.initial_weights(2 * network.embedding, network.hidden, random)
     shape = 2**network.bits, network.embedding
-    weights = dense | {name: random.normal(0, 0.01, shape).astype("f4") for name in ("words", "ngrams")}
+    tables = {name: random.normal(0, 0.01, shape) for name in ("words", "ngrams")}
+    weights = dense | {name: table.astype(np.float32) for name, table in tables.items()}
     if not (harmless and toxic):
         weights["output"][:], weights["output_bias"][:] = 0, 4 if toxic else -4
         return weights
@@ -136,19 +148,25 @@ def fit(
     weights["words"][:, 0], weights["ngrams"][:, 0] = _log_odds(harmless, toxic, network)
     optimizer, half = recurrent.Adam(dense), training.batch_docs // 2
     for step in range(training.steps):
-        batch = [texts[i] for texts in (harmless, toxic) for i in random.integers(len(texts), size=half)]
+        batch = [
+            texts[place]
+            for texts in (harmless, toxic)
+            for place in random.integers(len(texts), size=half)
+        ]
         (worst,) = _windows(_worst_passages(weights, batch, network), network, np.inf)
         features = _features(worst.words, network)
         table = _embed(weights, features)
-        result, backward = recurrent.logits_with_backward(
-            weights, table[worst.numbers].mT, worst.numbers >= 0
-        )
-        gradients, d_inputs = backward((recurrent.sigmoid(result) - (worst.rows >= half)) / len(batch))
+        is_shown = np.ones_like(table)
+        is_shown[random.random(len(table)) < training.word_dropout, : network.embedding] = 0
+        inputs = (table * is_shown + random.normal(0, training.noise, table.shape))[worst.numbers]
+        result, backward = recurrent.logits_with_backward(weights, inputs.mT, worst.numbers >= 0)
+        errors = recurrent.sigmoid(result) - (worst.rows >= half)
+        gradients, d_inputs = backward(errors / len(batch))
         cooling = 1 - step / training.steps
         optimizer.step(gradients, training.rate * cooling)
         change = np.zeros_like(table)
         np.add.at(change, worst.numbers, -training.embedding_rate * cooling * d_inputs.mT)
-        _change_embeddings(weights, features, table[:-1], change[:-1])
+        _change_embeddings(weights, features, (change * is_shown)[:-1])
     return weights
 
 
@@ -156,7 +174,10 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> list[list
     """The texts of label 0 and of label 1 with the lowest draws, as far as they fit the bounds."""
     draw = F.xxhash64(F.lit(training.seed), "doc_id")
     known = labels.distinct().join(docs, "doc_id", "left_semi").withColumn("draw", draw)
-    drawn = [known.where(F.col("label") == one).orderBy("draw").limit(training.sample_docs) for one in (0, 1)]
+    drawn = [
+        known.where(F.col("label") == one).orderBy("draw").limit(training.sample_docs)
+        for one in (0, 1)
+    ]
     texts = materialize(
         docs.join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
         .where(F.col("text").rlike(r"\S"))
@@ -181,12 +202,13 @@ def _windows(
     pieces = (
         (row, piece) for row, text in enumerate(texts) for piece in _overlapping(text, network)
     )
-    for portion in portions(pieces, lambda piece: len(piece[1]) + 4 * network.window, portion_bytes):
+    padding = 4 * network.window
+    for portion in portions(pieces, lambda piece: len(piece[1]) + padding, portion_bytes):
         rows, contents = zip(*portion, strict=True)
-        lowered = pc.utf8_lower(pa.array([content.decode(errors="replace") for content in contents]))
-        split = pc.ascii_split_whitespace(lowered)
+        decoded = pa.array([content.decode(errors="replace") for content in contents])
+        split = pc.ascii_split_whitespace(pc.utf8_lower(decoded))
         tokens = split.flatten().dictionary_encode()
-        bare = pc.replace_substring_regex(tokens.dictionary, r"[^\pL\pM\pN]+", "").dictionary_encode()
+        bare = pc.replace_substring_regex(tokens.dictionary, _PUNCTUATION, "").dictionary_encode()
         numbers = np.append(bare.indices.take(tokens.indices), -1)
 
         ends = split.offsets.to_numpy()
@@ -220,25 +242,25 @@ def _features(words: Sequence[str], network: Network) -> _Features:
         if last + 1 in _NGRAM_LENGTHS:
             ngrams.append(hashes >> (32 - network.bits))
     whole = np.fromiter(map(zlib.crc32, map(str.encode, words)), np.uint32, len(words))
-    return _Features(whole >> (32 - network.bits), np.array(ngrams), np.flatnonzero(marked == ord("<")))
+    starts = np.flatnonzero(marked == ord("<"))
+    return _Features(whole >> (32 - network.bits), np.array(ngrams), starts)
 
 
 def _embed(weights: Weights, features: _Features) -> np.ndarray:
     """A row of inputs for each word, and a last one of zeros for padding."""
-    by_character = weights["ngrams"].take(features.ngrams, axis=0).max(0)
-    spelled = np.maximum.reduceat(by_character, features.starts)
+    by_character = weights["ngrams"].take(features.ngrams, axis=0).sum(0)
+    spelled = np.add.reduceat(by_character, features.starts)
+    spelled /= features.lengths[:, None]
     return np.pad(np.hstack([weights["words"][features.words], spelled]), [(0, 1), (0, 0)])
 
 
-def _change_embeddings(
-    weights: Weights, features: _Features, table: np.ndarray, change: np.ndarray
-) -> None:
-    """Pass each word's change on to its bucket, and to the n-grams that gave its maxima."""
+def _change_embeddings(weights: Weights, features: _Features, change: np.ndarray) -> None:
+    """Pass each word's change on to its own bucket and to those of its n-grams."""
     of_word, of_spelling = np.hsplit(change, 2)
     np.add.at(weights["words"], features.words, of_word)
-    owners = np.searchsorted(features.starts, np.arange(features.ngrams.shape[1]), "right") - 1
-    is_maximum = weights["ngrams"][features.ngrams] == np.hsplit(table, 2)[1][owners]
-    np.add.at(weights["ngrams"], features.ngrams, is_maximum * of_spelling[owners])
+    per_character = np.repeat(of_spelling / features.lengths[:, None], features.lengths, axis=0)
+    for buckets in features.ngrams:
+        np.add.at(weights["ngrams"], buckets, per_character)
 
 
 def _logits(weights: Weights, windows: _Windows, network: Network) -> np.ndarray:
@@ -252,7 +274,8 @@ def _worst_passages(weights: Weights, texts: Sequence[bytes], network: Network)
         found = _logits(weights, windows, network)
         for row in np.unique(windows.rows):
             best = np.argmax(np.where(windows.rows == row, found, -np.inf))
-            words = (windows.words[number] or "-" for number in windows.numbers[:, best] if number >= 0)
+            numbers = windows.numbers[:, best]
+            words = (windows.words[number] or "-" for number in numbers[numbers >= 0])
             worst[row] = max(worst[row], (found[best], " ".join(words).encode()))
     return [passage for _, passage in worst]
 
@@ -263,14 +286,15 @@ def _log_odds(harmless: Sequence[bytes], toxic: Sequence[bytes], network: Networ
     A ratio counts only as far as its likelihood outweighs the number of buckets tried. From
     random embeddings, the network would sooner learn its few toxic texts by their rare words.
     """
-    counts = np.zeros((2, 2, 2**network.bits))
+    counts = np.zeros((2, 2, 2**network.bits), np.float32)
     for of_label, texts in zip(counts, (harmless, toxic), strict=True):
         for windows in _windows(texts, network):
             features = _features(windows.words, network)
-            lengths = np.diff(features.starts, append=features.ngrams.shape[1])
+            lengths = features.lengths
             for numbers in np.hsplit(windows.numbers, np.flatnonzero(np.diff(windows.rows)) + 1):
                 used = numbers[numbers >= 0]
-                places = np.repeat(features.starts[used], lengths[used]) + places_in_runs(lengths[used])
+                starts = np.repeat(features.starts[used], lengths[used])
+                places = starts + places_in_runs(lengths[used])
                 of_label[0, features.words[used]] += 1
                 of_label[1, features.ngrams[:, places]] += 1
 

@@ -35,7 +35,8 @@ def model(spark):
 
 def test_gradients_agree_with_finite_differences():
     draw = np.random.default_rng(0)
-    weights = {name: draw.normal(size=x.shape) for name, x in recurrent.initial_weights(3, 2, draw).items()}
+    shaped = recurrent.initial_weights(3, 2, draw)
+    weights = {name: draw.normal(size=values.shape) for name, values in shaped.items()}
     inputs, is_real = draw.normal(size=(5, 3, 4)), np.arange(5)[:, None] < [5, 3, 1, 5]
     pull = draw.normal(size=4)
     gradients, d_inputs = recurrent.logits_with_backward(weights, inputs, is_real)[1](pull)
@@ -78,7 +79,7 @@ def test_with_one_label_or_none_every_text_gets_the_same(spark, labels, verdict)
 
 def test_the_sample_has_whole_distinct_texts_within_its_bounds(spark, monkeypatch):
     samples = []
-    monkeypatch.setattr(toxicity, "fit", lambda harmless, toxic, *_: samples.extend([harmless, toxic]))
+    monkeypatch.setattr(toxicity, "fit", lambda *arguments: samples.extend(arguments[:2]))
     texts = [f"{number:010}" for number in range(200)] + ["copy"] * 30 + ["x" * 500]
     labels = table(spark, [(number, int(number >= 200)) for number in range(231)], LABEL)
     training = Training(sample_docs=40, sample_bytes=305)
