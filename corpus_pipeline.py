@@ -74,5 +74,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _packed(docs: DataFrame, *inputs: str) -> DataFrame:
-    """An operator's inputs beside the whole ``document``, whose columns its results can't replace."""
+    """An operator's inputs beside the whole ``document``, which its results cannot overwrite."""
     return docs.select(F.struct("*").alias("document"), *inputs)

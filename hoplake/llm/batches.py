@@ -33,7 +33,9 @@ def cut_between_words(text: bytes, size: int) -> Iterator[bytes]:
         start = end
 
 
-def portions(items: Iterable[Item], weigh: Callable[[Item], int], size: int) -> Iterator[list[Item]]:
+def portions(
+    items: Iterable[Item], weigh: Callable[[Item], int], size: float
+) -> Iterator[list[Item]]:
     """All items in order, in lists that are closed as soon as they weigh ``size``."""
     portion, weight = [], 0
     for item in items:

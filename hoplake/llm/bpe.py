@@ -105,7 +105,7 @@ def encode(
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that the ids stand for. Null and unknown ids are skipped; a null list gives null."""
+    """The bytes that the ids stand for, skipping null and unknown ones; null for a null list."""
     pieces = [None] * (max(vocabulary.ranks.values()) + 1)
     for token, rank in vocabulary.ranks.items():
         pieces[rank] = base64.b64encode(token).decode()
@@ -138,7 +138,7 @@ def _rank_map(vocabulary: Vocabulary) -> Column:
 
 
 def _fold_merges(word: Column, merges: Column) -> Column:
-    """Join the neighbours that make the lowest rank, the leftmost first, until none make a token."""
+    """Join the neighbours that make the lowest rank, leftmost first, until none make a token."""
 
     def merge_once(ids: Column, _: Column) -> Column:
         def rank_then_place(right: Column, place: Column) -> Column:

@@ -58,7 +58,8 @@ DETECTORS = (
         "password",
         "secret",
         False,
-        rf"(?:\b|_)(?i:pass(?:word|wd|phrase)?|pwd|pin|secret|token|(?:access|secret)_?key){_IS}{_VALUE}",
+        r"(?:\b|_)(?i:pass(?:word|wd|phrase)?|pwd|pin|secret|token|(?:access|secret)_?key)"
+        rf"{_IS}{_VALUE}",
     ),
     Detector(
         "random",

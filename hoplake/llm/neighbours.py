@@ -10,26 +10,28 @@ a few queries are answered by brute force over all rows, and both are set to rea
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hoplake.llm.batches import places_in_runs
 from hoplake.operators.ranking import top_per_group
 from hoplake.scratch import materialize
 
-_MATCH = "query_id long, vec_id long, score double"
+_MATCH = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_CELL = ("pivot", "shard", "party")
 _MATRIX_CELLS = 2**20
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """``entries`` has each ``vec_id`` with its ``vector`` and the ``order`` of its nearest pivots."""
+    """``entries`` has each ``vec_id`` with its ``vector`` and its nearest pivots in ``order``."""
 
     pivots: np.ndarray
     entries: DataFrame
@@ -71,7 +73,8 @@ def build_index(
     pivots = _directions(_matrix(sample["vector"], width or 1))
     order_length = min(order_length, len(pivots))
     entries = stored.select("vec_id", "vector", _order(stored, pivots, order_length).alias("order"))
-    return PermutationIndex(pivots, materialize(entries), order_length, files_per_vector, neighbours)
+    entries = materialize(entries)
+    return PermutationIndex(pivots, entries, order_length, files_per_vector, neighbours)
 
 
 def tune(
@@ -86,7 +89,8 @@ def tune(
 
     The files may lose half of what is allowed, and the radius the other half.
     """
-    distinct = _usable(queries, vec_id, vector).groupBy("vector").agg(F.min("vec_id").alias("vec_id"))
+    usable = _usable(queries, vec_id, vector)
+    distinct = usable.groupBy("vector").agg(F.min("vec_id").alias("vec_id"))
     sample = distinct.orderBy(F.xxhash64("vec_id", "vector")).limit(sample_size).toArrow()
     ids, asked = sample["vec_id"].to_numpy(), _matrix(sample["vector"], index.pivots.shape[1])
     truth = _brute_force(index, ids, asked).toArrow()
@@ -97,9 +101,10 @@ def tune(
     orders = _matrix(truth["order"], index.order_length, np.int32)
     places = np.argsort(full_orders)[truth["query"].to_numpy()[:, None], orders]
     files = places[:, : index.files_per_vector].min(1) + 1
-    footrules = np.abs(np.minimum(places, index.order_length) - np.arange(index.order_length)).sum(1)
-    enough = [int(np.quantile(need, (1 + recall) / 2, method="higher")) for need in (files, footrules)]
-    return SearchEffort(*enough, float(np.mean((files <= enough[0]) & (footrules <= enough[1]))))
+    shifts = np.minimum(places, index.order_length) - np.arange(index.order_length)
+    needs = np.column_stack([files, np.abs(shifts).sum(1)])
+    enough = np.quantile(needs, (1 + recall) / 2, axis=0, method="higher")
+    return SearchEffort(*map(int, enough), float((needs <= enough).all(1).mean()))
 
 
 def search(
@@ -127,47 +132,62 @@ def search(
     return found.join(short, "query_id", "left_anti").unionByName(again)
 
 
-def _visit(index: PermutationIndex, asked: DataFrame, effort: SearchEffort, block_rows: int) -> DataFrame:
-    length, count, (pivot_count, width) = index.order_length, index.neighbours, index.pivots.shape
-    ordered = materialize(asked.withColumn("order", _order(asked, index.pivots, max(length, effort.files))))
-    visits = _in_files(ordered, effort.files).withColumn("order", F.slice("order", 1, length))
+def _visit(
+    index: PermutationIndex, asked: DataFrame, effort: SearchEffort, block_rows: int
+) -> DataFrame:
+    """Each ``shard`` of a file meets each ``party`` of its visitors, so no file is a hot key."""
+    order = _order(asked, index.pivots, max(index.order_length, effort.files))
+    visits = _in_files(materialize(asked.withColumn("order", order)), effort.files)
+    visits = visits.withColumn("order", F.slice("order", 1, index.order_length))
     postings = _in_files(index.entries, index.files_per_vector)
 
     def blocks_per_file(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("pivot").agg(F.ceil(F.count("*") / block_rows).alias(f"{name}s"))
+        return rows.groupBy("pivot").agg(F.ceil(F.count("*") / block_rows).alias(f"{name}_count"))
 
     # One row per pivot, so at most ``max_pivots``.
     grid = blocks_per_file(postings, "shard").join(blocks_per_file(visits, "party"), "pivot")
     grid = F.broadcast(materialize(grid))
 
-    def in_cells(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+    def in_cells(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
         return (
             rows.join(grid, "pivot")
-            .withColumn(own, F.pmod(F.xxhash64(key, "vector"), F.col(f"{own}s")))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .select("pivot", "shard", "party", key, "vector", "order")
+            .withColumn(own, F.pmod(F.xxhash64(key, "vector"), F.col(f"{own}_count")))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_count") - 1)))
+            .select(*_CELL, key, "vector", "order")
+            .groupBy(*_CELL)
         )
 
-    def compare(posted: pa.Table, visitors: pa.Table) -> pa.Table:
+    rerank = _reranker(*index.pivots.shape, index.order_length, effort.radius, index.neighbours)
+    matches = (
+        in_cells(postings, "vec_id", "shard", "party")
+        .cogroup(in_cells(visits, "query_id", "party", "shard"))
+        .applyInArrow(rerank, from_arrow_schema(_MATCH))
+        .groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"))
+    )
+    ranked = top_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], index.neighbours)
+    return ranked.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
+
+
+def _reranker(
+    pivot_count: int, width: int, order_length: int, radius: int, count: int
+) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Gives each visitor its best ``count`` of the posted vectors within the footrule radius."""
+
+    def rerank(posted: pa.Table, visitors: pa.Table) -> pa.Table:
         ids, stored = posted["vec_id"].to_numpy(), _matrix(posted["vector"], width)
-        orders, matches = _matrix(posted["order"], length, np.int32), []
-        for party in visitors.to_batches(max(_MATRIX_CELLS // max(len(ids), pivot_count), 1)):
-            footrules = _footrules(_matrix(party["order"], length, np.int32), orders, pivot_count)
-            query_ids, wanted = party["query_id"].to_numpy(), _matrix(party["vector"], width)
-            who, rows = np.nonzero((footrules <= effort.radius) & (query_ids[:, None] != ids))
+        orders, matches = _matrix(posted["order"], order_length, np.int32), []
+        for some in visitors.to_batches(max(_MATRIX_CELLS // max(len(ids), pivot_count), 1)):
+            query_ids, wanted = some["query_id"].to_numpy(), _matrix(some["vector"], width)
+            query_orders = _matrix(some["order"], order_length, np.int32)
+            is_candidate = _footrules(query_orders, orders, pivot_count) <= radius
+            who, rows = np.nonzero(is_candidate & (query_ids[:, None] != ids))
             scores = _inner_products(wanted, who, stored, rows)
-            best = _best_per_query(who, scores, ids[rows], count)
-            matches.append(
-                pa.table({"query_id": query_ids[who[best]], "vec_id": ids[rows[best]], "score": scores[best]})
-            )
-        return pa.concat_tables(matches or [_no_matches()])
-
-    cell = ("pivot", "shard", "party")
-    files = in_cells(postings, "vec_id", "shard", "party").groupBy(*cell)
-    met = files.cogroup(in_cells(visits, "query_id", "party", "shard").groupBy(*cell))
-    matches = met.applyInArrow(compare, _MATCH).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    ranked = top_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], count)
-    return ranked.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
+            found = pa.record_batch([query_ids[who], ids[rows], scores], _MATCH)
+            matches.append(found.take(_best_per_query(who, scores, ids[rows], count)))
+        return pa.Table.from_batches(matches, _MATCH)
+
+    return rerank
 
 
 def _brute_force(index: PermutationIndex, query_ids: np.ndarray, asked: np.ndarray) -> DataFrame:
@@ -232,7 +252,9 @@ def _footrules(query_orders: np.ndarray, orders: np.ndarray, pivot_count: int) -
     return total.T
 
 
-def _inner_products(left: np.ndarray, who: np.ndarray, right: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def _inner_products(
+    left: np.ndarray, who: np.ndarray, right: np.ndarray, rows: np.ndarray
+) -> np.ndarray:
     """Summed pair by pair, so that equal vectors tie exactly in whatever block they meet."""
     parts = np.array_split(np.arange(len(who)), len(who) * left.shape[1] // _MATRIX_CELLS + 1)
     return np.concatenate([(left[who[part]] * right[rows[part]]).sum(1) for part in parts])
@@ -254,7 +276,3 @@ def _matrix(lists: pa.Array | pa.ChunkedArray, width: int, kind: type = np.float
 def _directions(vectors: np.ndarray) -> np.ndarray:
     lengths = np.hypot.reduce(vectors, axis=1, keepdims=True, initial=0)
     return vectors / np.where(lengths > 0, lengths, 1)
-
-
-def _no_matches() -> pa.Table:
-    return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()

@@ -62,7 +62,8 @@ def measure_quality(
             F.regexp_count(content, F.lit(r"\p{Lu}")),
             F.regexp_count(content, F.lit("!")),
         )
-        return F.struct(*(n.cast("long").alias(name) for n, name in zip(counts, COUNTS, strict=True)))
+        named = zip(counts, COUNTS, strict=True)
+        return F.struct(*(count.cast("long").alias(name) for count, name in named))
 
     counted = F.zip_with(F.array(words_of(content)), F.array(lines), count_all)[0]
     is_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
@@ -104,8 +105,10 @@ def calibrate_cutoffs(
         histogram.select("*", F.posexplode(steps).alias("step", "factor"))
         .groupBy("stratum", "factor")
         .agg(
-            *(F.sum(kind).alias(kind) for kind in ("good", "bad")),
-            *(F.sum(is_rejected * F.col(kind)).alias(f"{kind}_rejected") for kind in ("good", "bad")),
+            F.sum("good").alias("good"),
+            F.sum("bad").alias("bad"),
+            F.sum(is_rejected * F.col("good")).alias("good_rejected"),
+            F.sum(is_rejected * F.col("bad")).alias("bad_rejected"),
         )
     )
     p_value = binomial_cdf(F.col("good_rejected"), F.col("good"), max_false_rejection)
@@ -135,7 +138,8 @@ def apply_cutoffs(
     key, factor = unused_name("stratum", measured), unused_name("factor", measured)
     factors = cutoffs.select(F.col("stratum").alias(key), F.col("factor").alias(factor))
     worst = _worst_rule(rules)
-    reason = F.when(F.col("base_failed"), "base").when(worst["severity"] > F.col(factor), worst["rule"])
+    is_beyond = worst["severity"] > F.col(factor)
+    reason = F.when(F.col("base_failed"), "base").when(is_beyond, worst["rule"])
     return (
         join_summary(measured.withColumn(key, stratum), factors, [key], "left")
         .withColumns({"kept": reason.isNull(), "reason": reason})
@@ -159,14 +163,11 @@ def binomial_cdf(successes: Column, trials: Column, rate: float) -> Column:
 
 def _worst_rule(rules: Mapping[str, tuple[str, str, float]]) -> Column:
     """The ``rule`` whose signal is the largest multiple of its limit, and that ``severity``."""
-    return F.array_max(
-        F.array(
-            *(
-                F.struct((F.try_divide(part, whole) / limit).alias("severity"), F.lit(name).alias("rule"))
-                for name, (part, whole, limit) in rules.items()
-            )
-        )
-    )
+    severities = [
+        F.struct((F.try_divide(part, whole) / limit).alias("severity"), F.lit(name).alias("rule"))
+        for name, (part, whole, limit) in rules.items()
+    ]
+    return F.array_max(F.array(*severities))
 
 
 def _repeated_words(words: Column) -> Column:
@@ -181,9 +182,8 @@ def _repeated_words(words: Column) -> Column:
             before, after = F.get(ordered, rank - 1), F.get(ordered, rank + 1)
             return let(window, lambda window: before.startswith(window) | after.startswith(window))
 
-        starts = F.transform(
-            F.filter(ordered, is_repeated), lambda entry: F.substring_index(entry, " ", -1).cast("int")
-        )
+        repeated = F.filter(ordered, is_repeated)
+        starts = F.transform(repeated, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
         places = F.transform(starts, lambda start: F.sequence(start, start + 2))
         return F.size(F.array_distinct(F.flatten(places)))
 

@@ -20,7 +20,7 @@ _ATTRIBUTION = r"(?i)(?:\b(?:wrote|writes|said|a écrit|escribió)|\bschrieb\b.{
 
 
 def format_conversations(messages: DataFrame, part_size: int = 200) -> DataFrame:
-    """Conversations without their quotations, from rows of ``conv_id``, ``turn``, ``role``, ``text``.
+    """Conversations without quotations, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A row is one ``part`` of a conversation, from 0, with up to ``part_size`` ``messages``, the
     ``reply_count`` among them, and a ``transcript`` of those that have words of their own. A
@@ -96,7 +96,7 @@ def link_quotations(identified: DataFrame) -> DataFrame:
 
 
 def own_text(text: Column) -> Column:
-    """A message without its quoted lines, their attributions and the blank lines that they leave."""
+    """A message without its quoted lines, their attributions and the gaps that they leave."""
     own = F.filter(_lines(text), lambda line: (line["level"] == 0) & ~line["is_attribution"])
     tidy = F.regexp_replace(F.array_join(own["body"], "\n"), r"\n{3,}", "\n\n")
     return F.btrim(tidy, F.lit("\n"))
@@ -108,7 +108,8 @@ def _lines(text: Column) -> Column:
     def parse(line: Column) -> Column:
         marks = F.regexp_extract(line, _QUOTE_MARKS, 0)
         level = F.regexp_count(marks, F.lit(">"))
-        return F.struct(level.alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("body"))
+        body = F.regexp_replace(line, _QUOTE_MARKS, "")
+        return F.struct(level.alias("level"), body.alias("body"))
 
     def mark_attributions(lines: Column) -> Column:
         def mark(line: Column, place: Column) -> Column:
@@ -119,7 +120,8 @@ def _lines(text: Column) -> Column:
 
         return F.transform(lines, mark)
 
-    return let(F.transform(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), parse), mark_attributions)
+    lines = F.split(F.coalesce(text, F.lit("")), r"\r?\n")
+    return let(F.transform(lines, parse), mark_attributions)
 
 
 def _passages(text: Column) -> Column:
@@ -158,7 +160,7 @@ def _passages(text: Column) -> Column:
         )
 
     def distinct(ordered: Column) -> Column:
-        return F.filter(ordered, lambda passage, place: ~passage.eqNullSafe(F.get(ordered, place - 1)))
+        return F.filter(ordered, lambda one, place: ~one.eqNullSafe(F.get(ordered, place - 1)))
 
     passages = let(F.transform(_lines(text), normalised), with_paragraphs)
     return let(F.sort_array(F.transform(passages, hashed)), distinct)
@@ -170,9 +172,8 @@ def _threads(links: DataFrame) -> DataFrame:
     Each pass lets a message take over its ancestor's ancestor, so the passes grow with the
     logarithm of the longest chain. Originals come earlier than replies, which rules out cycles.
     """
-    reach = links.select(
-        "message", "original", F.col("original").alias("ancestor"), F.lit(1).cast("long").alias("depth")
-    )
+    first_step = {"ancestor": F.col("original"), "depth": F.lit(1).cast("long")}
+    reach = links.select("message", "original").withColumns(first_step)
     while True:
         above = reach.select("message", "ancestor", "depth").toDF("ancestor", "further", "climb")
         jumped = materialize(

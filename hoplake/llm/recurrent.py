@@ -90,7 +90,9 @@ def _read(weights: Weights, inputs: np.ndarray, tape: list | None) -> np.ndarray
     return states
 
 
-def _read_backward(weights: Weights, tape: list, d_states: np.ndarray) -> tuple[Weights, np.ndarray]:
+def _read_backward(
+    weights: Weights, tape: list, d_states: np.ndarray
+) -> tuple[Weights, np.ndarray]:
     hidden = weights["recurrent"].shape[-1]
     gradients = {name: np.zeros_like(weights[name]) for name in ("input", "recurrent", "gate_bias")}
     d_inputs = np.zeros((len(tape), *tape[0][0].shape[1:]), d_states.dtype)

@@ -12,15 +12,18 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType
 
 from hoplake.frames import unused_name
 from hoplake.llm.batches import as_bytes, cut_between_words
 from hoplake.llm.covering import Anchors
 from hoplake.operators.components import connected_components
 from hoplake.operators.joins import join_stored, join_summary
+from hoplake.schema import columns
 from hoplake.scratch import materialize
 
 _SEED = 42
+_REPLICA = columns(anchor=LongType(), neighbour=LongType(), is_away=BooleanType())
 _PIECE_BYTES = 2**20
 _FINGERPRINTS_AT_A_TIME = 2048
 
@@ -64,12 +67,12 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = 2) -> DataFr
                 values = batch["fingerprint"].slice(start, _FINGERPRINTS_AT_A_TIME).to_numpy()
                 places, around = anchors.around(values)
                 homes = anchors.homes(values)[places]
-                replicas = {"anchor": around, "neighbour": values[places], "is_away": around != homes}
-                yield pa.record_batch(replicas).filter(around <= homes)
+                replicas = [around, values[places], around != homes]
+                yield pa.record_batch(replicas, _REPLICA.names).filter(around <= homes)
 
     values = fingerprints.select("fingerprint")
-    residents = values.select(home("fingerprint").alias("anchor"), F.col("fingerprint").alias("node"))
-    visitors = values.mapInArrow(replicate, "anchor long, neighbour long, is_away boolean")
+    residents = values.select(home("fingerprint"), "fingerprint").toDF("anchor", "node")
+    visitors = values.mapInArrow(replicate, _REPLICA)
     node, neighbour = F.col("node"), F.col("neighbour")
     return (
         residents.join(visitors.hint("merge"), "anchor")
@@ -148,7 +151,8 @@ def _shingle_hashes(text: bytes, length: int) -> Iterator[np.ndarray]:
         words = carried + piece.lower().split()
         shingle_count = max(len(words) - length + 1, 0)
         shingles = map(b" ".join, zip(*(words[start:] for start in range(length))))
-        yield np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64, shingle_count)
+        hashes = map(xxhash.xxh64_intdigest, shingles, repeat(_SEED))
+        yield np.fromiter(hashes, np.uint64, shingle_count)
         carried, is_short = words[shingle_count:], is_short and not shingle_count
     if is_short and carried:
         yield np.array([xxhash.xxh64_intdigest(b" ".join(carried), _SEED)], np.uint64)

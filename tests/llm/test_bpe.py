@@ -53,16 +53,18 @@ def test_the_query_gives_the_digests_of_the_library(spark, sample_dir):
     expected = library_encoder(multilingual_vocabulary())
     for document in stored_rows(sample_dir, "documents"):
         ids = expected(document["text"])
-        digests = [hashlib.sha256(x.encode()).hexdigest() for x in (",".join(map(str, ids)), document["text"])]
+        listed = ",".join(map(str, ids))
+        digests = [hashlib.sha256(x.encode()).hexdigest() for x in (listed, document["text"])]
         assert found[document["doc_id"]][1:] == (len(ids), *digests)
 
 
 def test_repeated_rows_clashing_columns_and_an_empty_table_without_a_shuffle(spark):
     vocabulary = Vocabulary(BYTES | {b"ab": 256})
     rows = [(None, "abc"), (None, "abc")]
-    docs = with_clashes(table(spark, rows, "doc_id long, text string"), "token_ids", "kept", "words")
+    docs = with_clashes(table(spark, rows, "doc_id long, text string"), "token_ids", "kept")
     encoded = encode(docs, vocabulary, keep=docs.columns)
-    assert [(x.token_ids, x.kept, x.notes) for x in encoded.collect()] == [([256, 99], "mine", {"k": 1})] * 2
+    found = [(row.token_ids, row.kept, row.notes) for row in encoded.collect()]
+    assert found == [([256, 99], "mine", {"k": 1})] * 2
     assert "Exchange" not in steps_of(encoded)
     assert encode(docs.limit(0), vocabulary).collect() == []
 

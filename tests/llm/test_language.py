@@ -85,7 +85,7 @@ def test_unknown_scripts_and_letterless_texts_go_and_labels_are_set(spark, model
     docs = with_clashes(table(spark, rows, LABELLED), "prediction", "score")
     kept = keep_identified(docs, model)
     assert kept.columns == docs.columns
-    assert [(row.lang, row.prediction) for row in kept.collect()] == [("de", "mine"), ("en", "mine")]
+    assert [(x.lang, x.prediction) for x in kept.collect()] == [("de", "mine"), ("en", "mine")]
 
 
 def test_a_tie_goes_to_the_first_language(spark):

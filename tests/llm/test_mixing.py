@@ -46,7 +46,7 @@ def assert_mixed_by_cycle(rows, sources):
 @pytest.mark.parametrize("share", [0.3, 2.5, 9])
 def test_targets_are_those_of_resharing_again_and_again(spark, as_if_large, share):
     draw = random.Random(1)
-    rows = [(f"s{n}", draw.choice([0, 5, 5, 80, 4000]), float(draw.randrange(4))) for n in range(60)]
+    rows = [(f"s{n}", draw.choice([0, 5, 5, 80, 4000]), draw.randrange(4) / 2) for n in range(60)]
     sizes, weights = ({row[0]: row[place] for row in rows} for place in (1, 2))
     budget = share * sum(sizes.values())
     sources = table(spark, rows, "source string, source_size long, weight double")
@@ -59,10 +59,8 @@ def test_a_hot_source_and_odd_ones_are_mixed_alike_in_any_layout(spark, as_if_la
     names = ["hot"] * 9 + ["", "Z", "\uffee", "😀", None]
     rows = [(n, draw.choice(names), "w " * draw.choice([0, 3, 3, 40])) for n in range(3000)]
     rows += [(-1, "tiny", "two words"), (-2, "mute", None), (None, "Z", "w\n" * 200_000)]
-    plans = [
-        plan_mix(table(spark, order, SOURCED).repartition(parts), cyclic_weights([1, 2, 3])).collect()
-        for order, parts in ((rows, 1), (rows[::-1], 5))
-    ]
+    layouts = table(spark, rows, SOURCED), table(spark, rows[::-1], SOURCED).repartition(5)
+    plans = [plan_mix(docs, cyclic_weights([1, 2, 3])).collect() for docs in layouts]
     assert Counter(plans[0]) == Counter(plans[1])
     assert_mixed_by_cycle(plans[0], [row.source for row in plans[0]])
 

@@ -45,7 +45,8 @@ def test_the_query_reaches_its_recall(spark, large_sample_dir):
 
 def test_clusters_of_unequal_norms_and_a_third_of_copies_need_few_files(spark, as_if_large):
     draw = np.random.default_rng(0)
-    points = draw.normal(size=(30, 16))[draw.integers(30, size=6000)] + draw.normal(0, 0.2, (6000, 16))
+    centres = draw.normal(size=(30, 16))[draw.integers(30, size=6000)]
+    points = draw.normal(centres, 0.2)
     points *= draw.uniform(0.9, 1.1, (6000, 1)) / np.linalg.norm(points, axis=1, keepdims=True)
     points[::3] = points[0]
     vectors = dict(enumerate(points.astype(np.float32).tolist()))

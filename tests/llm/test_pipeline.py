@@ -13,12 +13,12 @@ from tests.llm.corpus import DOCUMENT, ODD_TEXTS, prose, table, with_clashes
 
 
 def document(doc_id, text, lang="en", source="b"):
-    return doc_id, text, lang, source, text and len(text)
+    return doc_id, text, lang, source, len(text or "")
 
 
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
-    languages = ["en", "de", "fr"]
-    clean = [document(n, prose(n, 80, languages[n % 3]), languages[n % 3], "abc"[n % 3]) for n in range(60)]
+    kinds = enumerate([("en", "a"), ("de", "b"), ("fr", "c")] * 20)
+    clean = [document(n, prose(n, 80, lang), lang, source) for n, (lang, source) in kinds]
     long_text = prose("long", 50_000)
     rows = [*clean, clean[0], document(100, long_text), document(101, f"{long_text} the")]
     rows += [document(102, f"{prose('leak', 40)} password=madeUp123 {prose('on', 9)}", source="c")]
@@ -51,7 +51,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
 
 
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS])
-def test_a_run_on_an_empty_table_and_on_rows_that_are_null_but_for_odd_texts(spark, tmp_path, texts):
+def test_a_run_on_no_rows_and_on_rows_that_are_null_but_for_odd_texts(spark, tmp_path, texts):
     rows = [(None, text, None, None, None) for text in texts]
     table(spark, rows, DOCUMENT).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
     encoded = corpus_pipeline.run(spark, str(tmp_path)).collect()

@@ -49,7 +49,8 @@ def test_the_counts_of_odd_repetitive_and_long_texts_match_sql(spark, tmp_path):
 def test_the_query_matches_sql_and_keeps_nothing_that_fails_the_base(spark, sample_dir):
     rows = queries.quality_verdicts(spark, sample_dir).collect()
     assert_columns_match_sql(rows, expected_sql.QUALITY_COUNTS, sample_dir)
-    assert {(row.base_failed, row.kept) for row in rows} == {(True, False), (False, False), (False, True)}
+    verdicts = {(row.base_failed, row.kept) for row in rows}
+    assert verdicts == {(True, False), (False, False), (False, True)}
 
 
 def test_the_binomial_tail_is_exact(spark):
@@ -87,7 +88,8 @@ def test_each_stratum_gets_its_own_cutoff_or_none(spark):
 def test_cutoffs_hold_on_documents_that_they_were_not_calibrated_on(spark, large_sample_dir):
     docs, labels = (source.read(spark, large_sample_dir) for source in (DOCUMENTS, LABELS))
     labelled = materialize(measure_quality(docs.join(labels, "doc_id").repartition(8)).drop("text"))
-    cutoffs = calibrate_cutoffs(labelled.where("doc_id % 2 = 0"), F.col("quality") == 1, F.col("lang"))
+    holdout = labelled.where("doc_id % 2 = 0")
+    cutoffs = calibrate_cutoffs(holdout, F.col("quality") == 1, F.col("lang"))
     unseen = labelled.where("doc_id % 2 = 1 AND NOT base_failed")
     counts = bag(apply_cutoffs(unseen, cutoffs, F.col("lang")), "quality", "kept")
     assert counts[1, False] < 0.01 * counts[1, True]
@@ -97,5 +99,6 @@ def test_cutoffs_hold_on_documents_that_they_were_not_calibrated_on(spark, large
 def test_an_empty_table_and_no_labels(spark):
     docs = measure_quality(with_clashes(texts_table(spark, [prose(0, 60), None] * 2), "n_words"))
     cutoffs = calibrate_cutoffs(docs.limit(0), F.lit(True), F.lit("all"))
-    assert bag(apply_cutoffs(docs, cutoffs, F.lit("all")), "n_words", "kept") == {(60, True): 2, (0, False): 2}
+    judged = apply_cutoffs(docs, cutoffs, F.lit("all"))
+    assert bag(judged, "n_words", "kept") == {(60, True): 2, (0, False): 2}
     assert apply_cutoffs(docs.limit(0), cutoffs, F.lit("all")).collect() == []

@@ -5,7 +5,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from hoplake.llm.quotations import format_conversations, identify_messages, link_quotations, own_text
+from hoplake.llm.quotations import (
+    format_conversations,
+    identify_messages,
+    link_quotations,
+    own_text,
+)
 from tests.llm.corpus import prose, table, texts_table, with_clashes
 
 MESSAGE = "conv_id long, turn long, role string, text string"
@@ -63,8 +68,8 @@ def test_random_threads_and_a_long_chain_are_restored(spark, as_if_large):
             own = f"Turn {turn} says {draw.random()}\nand goes on to {draw.random()}"
             earlier = [] if parent is None else sent[parent].split("\n")[-6:]
             sent.append("\n".join(["Kim wrote:", *map(quoted, earlier), own]) if earlier else own)
-            thread, depth = (turn, 0) if parent is None else (placed[parent][0], placed[parent][1] + 1)
-            placed.append((thread, depth, turn, parent, own))
+            thread, depth_above = (turn, -1) if parent is None else placed[parent][:2]
+            placed.append((thread, depth_above + 1, turn, parent, own))
             rows.append((conversation, turn, "user", sent[-1]))
         expected[conversation] = sorted(placed)
     draw.shuffle(rows)
@@ -73,7 +78,8 @@ def test_random_threads_and_a_long_chain_are_restored(spark, as_if_large):
     for part in sorted(format_conversations(table(spark, rows, MESSAGE), part_size=64).collect()):
         assert len(part.messages) <= 64
         assert part.reply_count == sum(x.reply_to is not None for x in part.messages)
-        found[part.conv_id] += [(x.thread, x.depth, x.turn, x.reply_to, x.text) for x in part.messages]
+        for x in part.messages:
+            found[part.conv_id].append((x.thread, x.depth, x.turn, x.reply_to, x.text))
     assert found == expected
 
 

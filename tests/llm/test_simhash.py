@@ -64,7 +64,7 @@ def test_every_close_pair_is_found_once(spark, as_if_large, distance):
         draw.choice(centres) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randrange(4)))
         for _ in range(500)
     }
-    close = [pair for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= distance]
+    close = [(a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= distance]
     rows = table(spark, [(int(value),) for value in signed(list(values))], "fingerprint long")
     found = close_fingerprints(rows, distance).collect()
     assert sorted(map(sorted, found)) == sorted(sorted(signed(pair)) for pair in close)
@@ -77,7 +77,8 @@ def test_the_query_agrees_with_comparing_all_pairs(spark, sample_dir):
     labels, before = np.array([row["doc_id"] for row in documents]), None
     while not np.array_equal(labels, before):
         labels, before = np.where(is_linked, labels, labels.max()).min(1), labels
-    expected = [(x["doc_id"], f"{value:016x}", label) for x, value, label in zip(documents, prints, labels)]
+    ids, digits = [row["doc_id"] for row in documents], [f"{value:016x}" for value in prints]
+    expected = list(zip(ids, digits, labels, strict=True))
     assert sorted(queries.simhash_components(spark, sample_dir).collect()) == expected
 
 
