@@ -41,9 +41,15 @@ class Location:
         return storage.isFile(path)
 
     def size(self) -> int:
-        """The length of a file in bytes."""
+        """The length in bytes of a file, or of all files under a folder."""
         storage, path = self._resolve()
-        return storage.getFileStatus(path).getLen()
+        return storage.getContentSummary(path).getLength()
+
+    def count(self, pattern: str) -> int:
+        """How many entries have a name that fits a glob pattern, without fetching the names."""
+        storage, path = self._resolve()
+        fits = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return len(storage.listStatus(path, fits)) if storage.exists(path) else 0
 
     def entries(self) -> Iterator[Location]:
         """The entries that Spark would read, unordered: those not starting with ``_`` or ``.``."""
@@ -73,11 +79,11 @@ class Location:
         finally:
             stream.close()
 
-    def read_bytes(self, limit: int | None = None) -> bytes:
+    def read_bytes(self) -> bytes:
         storage, path = self._resolve()
         stream = storage.open(path)
         try:
-            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

@@ -1,16 +1,16 @@
 """The bronze layer: one folder of raw JSON per day.
 
-A day that the lake wrote is JSON Lines under ``year=YYYY/month=MM/day=DD``. A line is a record as
-it was served, unknown keys included, so any JSON reader can load it. Where the record's place in
-its source is known, that leads the line as one more member::
+A day that the lake wrote is JSON Lines under ``year=YYYY/month=MM/day=DD``. Each line is an
+envelope: the ``record`` as it was served, unknown keys included, beside its place in the source as
+far as that is known. No key of a record can therefore clash with one of the lake::
 
-    {"_source_position":{"page":3,"pos":17},"id":"a","name":"Kettle"}
-    malformed {"line_id":18} {"id":"b","na
+    {"page":3,"pos":17,"record":{"id":"a","name":"Kettle"}}
+    malformed {"line_id":18,"record":{"id":"b","na}
 
 Spark's JSON reader skips blank lines and overlooks text after a record. So a line is checked once,
 when it is stored, and one that is no JSON object is marked in a way that no reader can overlook.
 
-A day may instead hold the ``.json`` files of another tool, all arrays or all lines, in the
+A day may instead hold the ``.json`` files of another tool, each one array or lines, in the
 same folder or in a plain ``YYYY/MM/DD``. These are checked whenever they are read.
 """
 
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType
 
-from hoplake.errors import MalformedSnapshot, MissingSnapshot, task_failures_as
+from hoplake.errors import LayoutMismatch, MalformedSnapshot, MissingSnapshot, task_failures_as
 from hoplake.frames import local_frame
 from hoplake.functions import json_text
 from hoplake.functions.keys import date_parts
@@ -32,22 +32,22 @@ from hoplake.location import Location
 from hoplake.operators.records import parse_lines
 from hoplake.schema import RECORD, RECORD_FIELDS, columns, combined, text_columns
 from hoplake.session import preferring
+from hoplake.sources import swaps
 
 _DATE = columns(snapshot_date=DateType())
 _DATE_FOLDERS = columns(year=IntegerType(), month=IntegerType(), day=IntegerType())
 _POSITION = columns(page=LongType(), pos=IntegerType(), line_id=LongType())
 _LINE = combined(_DATE, _POSITION, columns(record_json=StringType()))
 _PLACED_RECORD = combined(_DATE, _POSITION, RECORD)
+_ENVELOPE = combined(_POSITION, columns(record=RECORD))
 
-_POSITION_KEY = "_source_position"
-_POSITION_LEAD = f'{{"{_POSITION_KEY}":'
+_RECORD_KEY = '"record":'
 _MALFORMED_LEAD = "malformed "
 
 # The condition under which Spark's JSON reader reports a bad line.
 _PARSE_FAILURE = "MALFORMED_RECORD_IN_PARSING"
 
-_ARRAY_OPENING = re.compile(rb"(\xef\xbb\xbf)?\s*\[")
-_SNIFFED_BYTES = 4096
+_OWN_FILES, _EXPORTED_FILES = "part-*.txt*", "*.json"
 
 # With a file open per day, a task need not sort its lines by day first.
 _UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
@@ -116,31 +116,37 @@ class SnapshotStore:
             for lines in exports
         ]
         if own_days:
-            schema = combined(columns(**{_POSITION_KEY: _POSITION}), RECORD)
             mode = "FAILFAST" if strict else "DROPMALFORMED"
-            rows = self._scan(own_days, "json", schema, mode=mode, **json_text.STRICT_JSON)
-            parts.append(rows.select("snapshot_date", f"{_POSITION_KEY}.*", *RECORD_FIELDS))
+            rows = self._scan(own_days, "json", _ENVELOPE, mode=mode, **json_text.STRICT_JSON)
+            parts.append(rows.select("snapshot_date", *_POSITION.names, "record.*"))
         return self._union(parts, _PLACED_RECORD)
 
+    def retire(self, day: date) -> None:
+        """Take a day out of bronze in one step. Its files join the layer's earlier versions."""
+        for folder in reversed(self._folders_of(day)):
+            if folder.exists():
+                swaps.archive(folder, self.folder, day.isoformat())
+
+    def _folders_of(self, day: date) -> list[Location]:
+        """Where a day may lie. What the lake wrote comes before an export."""
+        return [self.day_folder(day), self.folder / day.isoformat().replace("-", "/")]
+
     def _locate(self, days: Collection[date] | None) -> tuple[list[date], list[DataFrame]]:
         """The days that the lake wrote, and the lines of each day that another tool exported."""
         own_days, exports = [], []
         for day in self.dates() if days is None else days:
-            folder, file = self._some_file(day)
-            if file.name.endswith(".json"):
-                exports.append(_exported_lines(folder, file, day))
-            else:
+            own = self.day_folder(day)
+            exported = (folder for folder in self._folders_of(day) if folder.count(_EXPORTED_FILES))
+            if own.count(_OWN_FILES):
+                if own.count(_EXPORTED_FILES):
+                    raise LayoutMismatch(f"{own} holds an export beside the lake's own snapshot")
                 own_days.append(day)
+            elif folder := next(exported, None):
+                exports.append(_exported_lines(folder, day))
+            else:
+                raise MissingSnapshot(f"no snapshot for {day} under {self.folder}")
         return own_days, exports
 
-    def _some_file(self, day: date) -> tuple[Location, Location]:
-        own = self.day_folder(day)
-        for folder in (own, self.folder / day.isoformat().replace("-", "/")):
-            for file in folder.entries():
-                if file.name.endswith(".json") or (folder == own and file.name.startswith("part-")):
-                    return folder, file
-        raise MissingSnapshot(f"no snapshot for {day} under {self.folder}")
-
     def _scan(
         self, days: Sequence[date], file_format: str, schema: StructType, **options: str
     ) -> DataFrame:
@@ -149,7 +155,7 @@ class SnapshotStore:
             file_format,
             combined(schema, _DATE_FOLDERS),
             basePath=self.folder.uri,
-            pathGlobFilter="part-*",
+            pathGlobFilter=_OWN_FILES,
             **options,
         )
         return rows.withColumn("snapshot_date", F.make_date(*_DATE_FOLDERS.names))
@@ -164,17 +170,35 @@ def reporting_malformed(day: date) -> AbstractContextManager[None]:
     return task_failures_as(error, mentioning=_PARSE_FAILURE)
 
 
-def _exported_lines(folder: Location, sample: Location, day: date) -> DataFrame:
-    """An array file that is no valid array of objects comes back whole, as one malformed line."""
-    holds_arrays = _ARRAY_OPENING.match(sample.read_bytes(_SNIFFED_BYTES)) is not None
-    texts = folder.spark.read.text(folder.uri, wholetext=holds_arrays, pathGlobFilter="*.json")
-    line = F.col("value")
-    if holds_arrays:
-        text = F.ltrim(line, F.lit("\N{BYTE ORDER MARK}"))
-        is_sound = json_text.count_objects(text).isNotNull()
-        line = F.explode(F.when(is_sound, json_text.split_objects(text)).otherwise(F.array(text)))
+def _exported_lines(folder: Location, day: date) -> DataFrame:
+    """A file that is one valid array of objects gives its elements, and any other its lines."""
+    value, file = F.col("value"), F.col("_metadata.file_path")
+    lines = folder.spark.read.text(folder.uri, pathGlobFilter=_EXPORTED_FILES)
+    if bracketed := _bracketed_files(lines):
+        wholes = folder.spark.read.text(folder.uri, wholetext=True, pathGlobFilter=_EXPORTED_FILES)
+        text = F.ltrim(value, F.lit("\N{BYTE ORDER MARK}"))
+        as_lines = F.split(F.regexp_replace(text, r"(\r\n?|\n)\z", ""), r"\r\n?|\n")
+        is_array = json_text.count_objects(text).isNotNull()
+        parts = F.when(is_array, json_text.split_objects(text)).otherwise(as_lines)
+        elements = wholes.where(file.isin(bracketed)).select(F.explode(parts))
+        lines = lines.where(~file.isin(bracketed)).union(elements)
     unplaced = [F.lit(None).cast(field.dataType) for field in _POSITION]
-    return texts.select(F.lit(day), *unplaced, line).toDF(*_LINE.names)
+    return lines.select(F.lit(day), *unplaced, value).toDF(*_LINE.names)
+
+
+def _bracketed_files(lines: DataFrame) -> list[str]:
+    """The files that start with ``[`` and end with ``]``. Only these are read in one piece."""
+    content = F.btrim("value", F.lit(" \t\N{BYTE ORDER MARK}"))
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    ends = lines.where(content != "").select(
+        "_metadata.file_path",
+        place.alias("place"),
+        content.startswith("[").alias("opens"),
+        content.endswith("]").alias("closes"),
+    )
+    is_bracketed = (F.min_by("opens", "place") & F.max_by("closes", "place")).alias("is_bracketed")
+    files = ends.groupBy("file_path").agg(is_bracketed).where("is_bracketed")
+    return [file.file_path for file in files.collect()]
 
 
 def _as_stored(lines: DataFrame, validated: bool) -> DataFrame:
@@ -187,29 +211,20 @@ def _as_stored(lines: DataFrame, validated: bool) -> DataFrame:
         .withColumn("text", json_text.on_one_line(text))
     )
     known = [name for name in _POSITION.names if name in lines.columns]
-    numbers = (F.concat(F.lit(f'"{name}":'), F.col(name).cast("string")) for name in known)
-    position = F.concat(F.lit("{"), F.concat_ws(",", *numbers), F.lit("}"))
-    marked = F.concat(F.lit(_MALFORMED_LEAD), position, F.lit(" "), text)
-    line = F.when(is_valid, _led_by(position, text) if known else text).otherwise(marked)
+    numbers = (F.concat(F.lit(f'"{x}":'), F.col(x).cast("string"), F.lit(",")) for x in known)
+    opening = F.when(is_valid, "{").otherwise(_MALFORMED_LEAD + "{")
+    line = F.concat_ws("", opening, *numbers, F.lit(_RECORD_KEY), text, F.lit("}"))
     return checked.select("snapshot_date", line.alias("value"))
 
 
-def _led_by(position: Column, record: Column) -> Column:
-    separator = F.when(record.contains(":"), ",").otherwise(" ")
-    after_brace = F.substr(record, F.instr(record, "{") + 1)
-    return F.concat(F.lit(_POSITION_LEAD), position, separator, after_brace)
-
-
 def _served_line(line: Column) -> list[Column]:
-    """Undo ``_as_stored``. Either lead ends one character after its first closing brace."""
-    is_placed, is_malformed = line.startswith(_POSITION_LEAD), line.startswith(_MALFORMED_LEAD)
-    lead = F.when(is_placed | is_malformed, F.substring_index(line, "}", 1))
+    """Undo ``_as_stored``. All up to the first ``_RECORD_KEY`` is the lake's own text."""
+    lead = F.substring_index(line, _RECORD_KEY, 1)
     position = [
         F.regexp_substr(lead, F.lit(rf'(?<="{field.name}":)-?\d+'))
         .cast(field.dataType)
         .alias(field.name)
         for field in _POSITION
     ]
-    rest = F.substr(line, F.instr(line, "}") + 2)
-    text = F.when(is_placed, F.concat(F.lit("{"), rest)).when(is_malformed, rest).otherwise(line)
-    return [*position, text.alias("record_json")]
+    start = F.length(lead) + len(_RECORD_KEY) + 1
+    return [*position, F.substr(line, start, F.length(line) - start).alias("record_json")]

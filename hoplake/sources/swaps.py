@@ -73,6 +73,19 @@ def recover(folder: Location) -> None:
         splits.move_to(_new_archive(folder))
 
 
+def archive(part: Location, folder: Location, name: str) -> None:
+    """Move a part of a folder out to its earlier versions."""
+    part.move_to(_new_archive(folder) / name)
+
+
+@contextmanager
+def adding(folder: Location, name: str) -> Iterator[Location]:
+    """Yield an unused path to write to, and make it a new subfolder if the block succeeds."""
+    with _staging(folder) as staged:
+        yield staged
+        staged.move_to(folder / name)
+
+
 @contextmanager
 def _staging(folder: Location) -> Iterator[Location]:
     work = WorkFolder.create(folder.parent / "_staging", folder.name)

@@ -50,10 +50,14 @@ class Table:
     def read(self) -> DataFrame:
         """All rows of all files of the table's format, at any depth; other files are ignored.
 
-        A column that a file lacks is null in its rows. A table never written is empty.
+        A column that a file lacks is null in its rows, unless a ``column=value`` folder gives it.
+        A table never written is empty.
         """
         folder = swaps.standing(self.folder)
-        return self._load([folder], recursiveFileLookup=True) if folder.exists() else self.empty()
+        if not folder.exists():
+            return self.empty()
+        rows = self._load([folder], recursiveFileLookup=not _has_value_folders(folder))
+        return rows.select(*self.schema.names)
 
     def read_or_warn(self) -> DataFrame:
         """``read``, with a warning if there are no rows, which often means a wrong path."""
@@ -137,6 +141,11 @@ class SplitTable(Table):
         """The split values among the rows: one per folder that writing them would touch."""
         return [value for (value,) in rows.select(self.split_by).distinct().collect()]
 
+    def subfolder_values(self, value: Any) -> list[str]:
+        """The values of the first ``then_by`` column in one split, as its folders spell them."""
+        (name,) = self._folder_names([value])
+        return [entry.name.partition("=")[2] for entry in (self.folder / name).entries()]
+
     def overwrite_splits(self, rows: DataFrame) -> None:
         """Replace the splits that the rows fall in, and keep no copy of what was there.
 
@@ -163,7 +172,10 @@ class SplitTable(Table):
 
     def _scan(self, values: Collection | None, metadata: StructType) -> DataFrame:
         root, stranded = swaps.standing(self.folder), swaps.stranded_splits(self.folder)
-        in_place = [root]
+        in_place, hidden = [root], [f"_metadata.{name}" for name in metadata.names]
+        if self._is_text and _has_value_folders(root):
+            rows = self._load([root]).select(*self.schema.names, *hidden)
+            return rows if values is None else rows.where(F.col(self.split_by).isin(*values))
         if values is not None:
             names = self._folder_names(values)
             in_place = [root / name for name in sorted(names)]
@@ -171,7 +183,6 @@ class SplitTable(Table):
 
         def scan(base: Location, folders: list[Location]) -> DataFrame:
             options = {"recursiveFileLookup": True} if self._is_text else {"basePath": base.uri}
-            hidden = (f"_metadata.{name}" for name in metadata.names)
             return self._load(folders, **options).select(*self.schema.names, *hidden)
 
         scans = [scan(split.parent, [split]) for split in stranded]
@@ -221,3 +232,11 @@ class SplitTable(Table):
 def gather_by(rows: DataFrame, key: str) -> DataFrame:
     """Bring each key's rows into one task, or into several if they are too many for one."""
     return rows.hint("rebalance", key)
+
+
+def _has_value_folders(folder: Location) -> bool:
+    """Whether another tool has moved a column out of the files, into ``column=value`` folders."""
+    value_folders = folder.count("[^_.]*=*") - folder.count("[^_.]*_key=*")
+    if 0 < value_folders < folder.count("{[^_.]*=*,[^_.]*.parquet}"):
+        raise LayoutMismatch(f"{folder} has column=value folders beside data that is not split so")
+    return value_folders > 0

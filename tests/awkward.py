@@ -49,10 +49,14 @@ _POSITIONS = [
     (None, None),
 ]
 _DAMAGED_LINES = ["", " ", "null", "[]", '[{"id":"a"}]', "{'id':'a'}", '{"id":"a', '{"id":"a"} x']
+_DAMAGED_LINES += ['malformed {"line_id":1,"record":{}}', '{},"line_id":1']
 _UNUSUAL_LINES = [
     "{}",
     ' { "name" : "Kettle",\n"brewery_type":true, "country":7, "id":12.25 } ',
     '{"Phone":"1","tags":["a",{"id":"inner"}],"address_2":{"floor":[1,null]},"":0}',
+    '{"_source_position":"x","record":{"id":"inner"},"line_id":"x","id":"a"}',
+    '{"_source_position":null,"record":null,"line_id":null}',
+    '{"_source_position":{"line_id":1},"page":1,"pos":1,"line_id":1,"record":"x"}',
 ]
 _BAD_PAGES = [
     (None, None),
