@@ -19,6 +19,7 @@ from hoplake.streaming import changes, gold, ingest
 
 # What a report can read from the lake.
 LAKE_INPUTS: dict[str, Callable[[Lake], DataFrame]] = {
+    "responses": lambda lake: lake.responses.read_or_warn(),
     "lines": lambda lake: lake.bronze.read(),
     "snapshots": read_snapshots,
     "silver": lambda lake: lake.silver.read().select(*schema.RECORD_FIELDS),
@@ -26,7 +27,7 @@ LAKE_INPUTS: dict[str, Callable[[Lake], DataFrame]] = {
     "sketches": lambda lake: id_sketches_table(lake).read(),
 }
 
-# What the lake doesn't keep, and a report therefore reads from a Parquet path.
+# What a report can read from a Parquet path. Without one, responses come from the lake's own log.
 OUTSIDE_INPUTS: dict[str, StructType] = {
     "responses": schema.RESPONSE,
     "changes": schema.CHANGE,
@@ -42,11 +43,11 @@ class Report(NamedTuple):
 
     def run(self, lake: Lake, outside_path: str | None = None) -> DataFrame:
         def read(name: str) -> DataFrame:
-            if name in LAKE_INPUTS:
-                return LAKE_INPUTS[name](lake)
-            if outside_path is None:
+            if name in OUTSIDE_INPUTS and outside_path is not None:
+                return lake.spark.read.schema(OUTSIDE_INPUTS[name]).parquet(outside_path)
+            if name not in LAKE_INPUTS:
                 raise LakeError(f"this report needs the path of a Parquet table of {name}")
-            return lake.spark.read.schema(OUTSIDE_INPUTS[name]).parquet(outside_path)
+            return LAKE_INPUTS[name](lake)
 
         return self.compute(*map(read, self.inputs))
 
@@ -112,6 +113,7 @@ REPORTS = {
         "responses",
         fetch_outcomes=pages.fetch_outcomes,
         page_record_counts=pages.page_record_counts,
+        page_outcomes=pages.page_outcomes,
         page_overlap=pages.page_overlap,
         fetch_pacing=monitoring.fetch_pacing,
     ),

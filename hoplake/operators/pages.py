@@ -34,9 +34,27 @@ def inspect_pages(responses: DataFrame) -> DataFrame:
     return with_costly_columns(responses, record_count=record_count).withColumn("fault", fault)
 
 
+def without_repeats(responses: DataFrame, broadcast_pages: int = 2_000_000) -> DataFrame:
+    """Each page once. Only the pages that were logged twice go through a shuffle.
+
+    Which these are is found from the key columns alone. Up to ``broadcast_pages`` of their keys
+    are sent to every task. With more repeats than that, all pages are shuffled after all.
+    """
+    keys = list(PAGE_KEYS)
+    repeated = responses.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
+    listed = repeated.limit(broadcast_pages + 1).toArrow()
+    if not len(listed):
+        return responses
+    if len(listed) > broadcast_pages:
+        return responses.dropDuplicates(keys)
+    repeated = F.broadcast(responses.sparkSession.createDataFrame(listed, repeated.schema))
+    copies = responses.join(repeated, keys, "left_semi").dropDuplicates(keys)
+    return responses.join(repeated, keys, "left_anti").unionByName(copies)
+
+
 def page_bodies(responses: DataFrame) -> DataFrame:
-    """Each page once, with its ``body``."""
-    return responses.select(*PAGE_KEYS, "body").dropDuplicates(PAGE_KEYS)
+    """Each page that came with status 200 once, with its ``body``."""
+    return without_repeats(responses.where(F.col("http_status") == 200).select(*PAGE_KEYS, "body"))
 
 
 def page_records(pages: DataFrame) -> DataFrame:
@@ -109,6 +127,26 @@ def fetch_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
+def page_outcomes(responses: DataFrame) -> DataFrame:
+    """Each fetch page by page, through the one that ended or failed it, for an audit.
+
+    The ``outcome`` is ``records``, ``end`` or ``failed``, and ``body_length`` is in code points.
+    """
+    length = F.coalesce(F.length("body"), F.lit(0)).cast("long").alias("body_length")
+    described = inspect_pages(responses).select(
+        *PAGE_KEYS, "http_status", length, "record_count", "fault"
+    )
+    pages = materialize(described.distinct())
+    last_page = F.coalesce("bad_page", "end_page", "page")
+    outcome = F.when(F.col("record_count") > 0, "records").when(F.isnull("fault"), "end")
+    return (
+        join_summary(pages, judge_fetches(pages), FETCH_KEYS)
+        .where(F.col("page") <= last_page)
+        .withColumn("outcome", outcome.otherwise("failed"))
+        .select(*PAGE_KEYS, "http_status", "body_length", "outcome", "record_count", "is_published")
+    )
+
+
 def page_record_counts(responses: DataFrame) -> DataFrame:
     """The size of each page and the records so far, up to a fetch's first bad or empty page."""
     pages = _page_progress(_page_summaries(responses)).where(F.col("stops_so_far") == 0)
@@ -132,7 +170,7 @@ def records_in_order(responses: DataFrame) -> DataFrame:
         .where(F.col("stops_so_far") == 0)
         .select(*PAGE_KEYS, "record_count", first_seq)
     )
-    pages = page_bodies(responses).join(offsets, list(PAGE_KEYS))
+    pages = page_bodies(responses).join(materialize(offsets), list(PAGE_KEYS))
     seq = (F.col("first_seq") + F.col("pos")).alias("seq")
     return page_records(pages).select(*FETCH_KEYS, seq, "record_json")
 
@@ -140,7 +178,7 @@ def records_in_order(responses: DataFrame) -> DataFrame:
 def decode_pages(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The ``pos`` and the given fields of each record of every good page, in any fetch."""
     records = parse_objects(F.col("body"), fields).alias("records")
-    pages = responses.where(F.col("http_status") == 200).select(*PAGE_KEYS, records).distinct()
+    pages = page_bodies(responses).select(*PAGE_KEYS, records)
     # An inner explode would make the optimizer parse each body again to filter out empty ones.
     exploded = pages.select(*PAGE_KEYS, F.posexplode_outer("records").alias("pos", "record"))
     return exploded.where(F.isnotnull("pos")).select(*PAGE_KEYS, "pos", "record.*")

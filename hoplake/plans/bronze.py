@@ -34,7 +34,7 @@ def run_bronze(source: PageSource, lake: Lake, run_date: date) -> None:
     earlier snapshot of the day stays.
     """
     with scratch_scope(lake.spark), preferring(lake.spark, fine_scans(lake.spark)):
-        fetches = store_responses(source.responses(lake.spark, run_date), lake)
+        fetches = store_responses(source.responses(lake, run_date), lake)
     if not any(fetch.is_published for fetch in fetches):
         raise FetchFailed("; ".join(map(describe_failure, fetches)) or f"no pages for {run_date}")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hoplake.location import Location
-from hoplake.schema import GOLD, SILVER
+from hoplake.schema import GOLD, RESPONSE, SILVER
 from hoplake.scratch import scratch_folder
 from hoplake.sources.snapshots import SnapshotStore
 from hoplake.sources.tables import SplitTable, Table
@@ -42,6 +42,12 @@ class Lake:
         """The raw daily snapshots."""
         return SnapshotStore(self.folder("bronze", "breweries"))
 
+    @property
+    def responses(self) -> SplitTable:
+        """Every response to a live fetch, sound or failed, in a folder per date and attempt."""
+        folder = self.folder("bronze", "responses")
+        return SplitTable(folder, RESPONSE, "run_date", then_by=["attempt"], gather=False)
+
     @property
     def silver(self) -> SplitTable:
         """The cleaned records, split by country."""

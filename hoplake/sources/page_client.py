@@ -1,7 +1,11 @@
 """Asks an HTTP endpoint for one numbered page. Runs inside tasks."""
 
+import logging
+import math
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
+from email.message import Message
 from functools import partial
 from http.client import HTTPException
 from time import sleep
@@ -12,8 +16,9 @@ from urllib.request import BaseHandler, OpenerDirector, Request, build_opener
 
 from hoplake.schema import PAGE_SIZE
 
+log = logging.getLogger(__name__)
+
 _PASSING_STATUSES = frozenset({None, 408, 429, 500, 502, 503, 504})
-_LONGEST_WAIT_SECONDS = 300
 
 
 class Reply(NamedTuple):
@@ -32,14 +37,15 @@ class PageClient:
     """How to talk to a paged endpoint.
 
     Timeouts, throttling and server errors are tried again ``retries`` times, with a doubling pause
-    or the one that the server asks for. ``handlers`` are ``urllib`` handlers, for a proxy or for
-    authentication.
+    or the one that the server asks for, however long. Only ``longest_pause_seconds`` cuts it short,
+    which is logged. ``handlers`` are ``urllib`` handlers, for a proxy or for authentication.
     """
 
     page_size: int = PAGE_SIZE
     timeout_seconds: float = 30.0
     retries: int = 3
     pause_seconds: float = 1.0
+    longest_pause_seconds: float = math.inf
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     handlers: Sequence[BaseHandler] = ()
 
@@ -55,7 +61,9 @@ class PageClient:
             if reply.status not in _PASSING_STATUSES:
                 break
             pause = max(self.pause_seconds * 2**retry, reply.retry_after)
-            sleep(min(pause, _LONGEST_WAIT_SECONDS))
+            if pause > self.longest_pause_seconds:
+                log.warning("asking for page %d again before its %g s are over", page, pause)
+            sleep(min(pause, self.longest_pause_seconds))
             reply = self._send(opener, address)
         return reply
 
@@ -63,18 +71,19 @@ class PageClient:
         request = Request(address, headers={"Accept": "application/json", **self.headers})
         try:
             with opener.open(request, timeout=self.timeout_seconds) as response:
-                charset = response.headers.get_content_charset("utf-8")
-                return Reply(response.status, _decode(response.read(), charset))
+                return Reply(response.status, _decode(response.read(), response.headers))
         except HTTPError as error:
-            with error:
-                wait = error.headers.get("Retry-After", "")
-                return Reply(error.code, None, int(wait) if wait.isdecimal() else 0)
+            wait, body = error.headers.get("Retry-After", ""), None
+            with error, suppress(OSError, HTTPException):
+                body = _decode(error.read(), error.headers)
+            return Reply(error.code, body, int(wait) if wait.isdecimal() else 0)
         except (OSError, HTTPException):
             return Reply(None, None)
 
 
-def _decode(content: bytes, charset: str) -> str | None:
+def _decode(content: bytes, headers: Message) -> str | None:
     """Undecodable bytes give no body, which fails the page; guessing would damage records."""
+    charset = headers.get_content_charset("utf-8")
     try:
         return content.decode(charset).removeprefix("\N{BYTE ORDER MARK}")
     except (UnicodeDecodeError, LookupError):

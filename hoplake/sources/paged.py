@@ -1,15 +1,16 @@
 """Fetches paged endpoints of unknown length, with the requests spread over the executors."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
-from functools import partial
-from itertools import islice
+from functools import partial, reduce
+from itertools import count, islice
+from operator import or_
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, LongType, StringType
@@ -20,19 +21,20 @@ from hoplake.functions.json_text import parse_object
 from hoplake.operators.pages import records_in_order
 from hoplake.schema import FETCH_KEYS, RECORD_FIELDS, RESPONSE, columns
 from hoplake.scratch import materialize
+from hoplake.sources.lake import Lake
 from hoplake.sources.page_client import GetPage, PageClient, Reply
 
 ENDPOINT = columns(run_date=DateType(), attempt=LongType(), url=StringType())
 
 _PAGES_PER_BATCH = 64
 _FIRST_RECORD = re.compile(r"\s*\[\s*\{")
-_ENDLESS = "the endpoint has no end, as it serves records whatever the page number"
+_ENDLESS = "the endpoint has no end, as it serves the same records whatever the page number"
 
 
 class PageSource(Protocol):
     """Where the bronze job gets its pages."""
 
-    def responses(self, spark: SparkSession, run_date: date) -> DataFrame:
+    def responses(self, lake: Lake, run_date: date) -> DataFrame:
         """The responses of all attempts for a run date, in the ``RESPONSE`` schema."""
 
 
@@ -42,7 +44,7 @@ class ResponseLog:
 
     log: DataFrame
 
-    def responses(self, spark: SparkSession, run_date: date) -> DataFrame:
+    def responses(self, lake: Lake, run_date: date) -> DataFrame:
         return self.log.where(F.col("run_date") == run_date)
 
 
@@ -50,13 +52,14 @@ class ResponseLog:
 class Pager:
     """Reads endpoints from page 1 to their first page without records.
 
-    ``connections`` is the number of requests in flight at once. An endpoint that serves records
-    on page ``endless_after`` is taken to ignore the page number, and raises ``FetchFailed``.
+    ``connections`` is the number of requests in flight at once. An endpoint that gives one of them
+    the very same body for ``endless_after`` pages in a row is taken to ignore the page number,
+    and raises ``FetchFailed``. With ``None``, none is.
     """
 
     client: PageClient = PageClient()
     connections: int = 8
-    endless_after: int = 2**32
+    endless_after: int | None = 1000
 
     def scan(self, endpoints: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
         """The endpoints as one table: each record's fetch, its place ``seq`` and its fields.
@@ -75,45 +78,73 @@ class Pager:
         Higher pages may be included; the operators on pages ignore them. The responses are
         stored, so that no later action asks again.
         """
+        with task_failures_as(FetchFailed(_ENDLESS), mentioning=_ENDLESS):
+            return materialize(self._requests(endpoints))
+
+    def fetch_into(self, lake: Lake, dated_urls: Iterable[tuple[date, str]]) -> DataFrame:
+        """``fetch``, with the responses kept in the lake's log, whatever they say.
+
+        Each address becomes the next attempt of its run date. Returns just the new responses.
+        """
+        endpoints, first, taken = [], {}, {}
+        for run_date, url in dated_urls:
+            if run_date not in taken:
+                logged = map(int, lake.responses.subfolder_values(run_date))
+                taken[run_date] = max(logged, default=0)
+                first[run_date] = taken[run_date] + 1
+            taken[run_date] += 1
+            endpoints.append((run_date, taken[run_date], url))
+        requests = self._requests(local_frame(lake.spark, endpoints, ENDPOINT))
+        with task_failures_as(FetchFailed(_ENDLESS), mentioning=_ENDLESS):
+            lake.responses.overwrite_splits(requests)
+        is_new = [(F.col("run_date") == day) & (F.col("attempt") >= n) for day, n in first.items()]
+        return lake.responses.read(first).where(reduce(or_, is_new, F.lit(False)))
+
+    def _requests(self, endpoints: DataFrame) -> DataFrame:
         lane = F.explode(F.sequence(F.lit(0), F.lit(self.connections - 1)))
         lanes = endpoints.withColumn("lane", lane).repartitionById(self.connections, "lane")
         download = partial(_download, self.client, self.connections, self.endless_after)
-        with task_failures_as(FetchFailed(_ENDLESS), mentioning=_ENDLESS):
-            return materialize(lanes.mapInArrow(download, RESPONSE))
+        return lanes.sortWithinPartitions(*FETCH_KEYS).mapInArrow(download, RESPONSE)
 
 
 @dataclass(frozen=True)
 class Endpoint:
-    """A live endpoint that takes ``page`` and ``per_page`` parameters."""
+    """A live endpoint that takes ``page`` and ``per_page``. The lake keeps all that it answers."""
 
     url: str
     pager: Pager = Pager()
 
-    def responses(self, spark: SparkSession, run_date: date) -> DataFrame:
-        return self.pager.fetch(local_frame(spark, [(run_date, 1, self.url)], ENDPOINT))
+    def responses(self, lake: Lake, run_date: date) -> DataFrame:
+        return self.pager.fetch_into(lake, [(run_date, self.url)])
 
 
-def read_pages(get: GetPage, url: str, pages: range) -> Iterator[dict]:
+def read_pages(
+    get: GetPage, url: str, pages: Iterable[int], endless_after: int | None = None
+) -> Iterator[dict]:
     """The responses for ``pages``, in turn, up to and including the first without records."""
-    if _has_records(get(url, pages.stop)):
-        raise FetchFailed(_ENDLESS)
+    last_body, times_served = None, 0
     for page in pages:
         reply = get(url, page)
         now = datetime.now(UTC).replace(tzinfo=None)
         yield {"page": page, "fetched_at": now, "http_status": reply.status, "body": reply.body}
         if not _has_records(reply):
             return
+        last_body, times_served = reply.body, times_served + 1 if reply.body == last_body else 1
+        if times_served == endless_after:
+            raise FetchFailed(_ENDLESS)
 
 
 def _download(
-    client: PageClient, lane_count: int, endless_after: int, batches: Iterator[pa.RecordBatch]
+    client: PageClient,
+    lane_count: int,
+    endless_after: int | None,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     get = client.connect()
     for batch in batches:
         for lane in batch.to_pylist():
-            pages = range(lane["lane"] + 1, endless_after, lane_count)
-            responses = (lane | response for response in read_pages(get, lane["url"], pages))
-            while some := list(islice(responses, _PAGES_PER_BATCH)):
+            pages = read_pages(get, lane["url"], count(lane["lane"] + 1, lane_count), endless_after)
+            while some := [lane | response for response in islice(pages, _PAGES_PER_BATCH)]:
                 yield pa.RecordBatch.from_pylist(some, to_arrow_schema(RESPONSE))
 
 

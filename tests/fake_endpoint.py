@@ -54,6 +54,22 @@ class FlakyServer(FakeServer):
         return super().answer(len(self.requests))
 
 
+class WrappingServer(FakeServer):
+    """Reads page numbers as 32-bit integers, and takes page 0 for the first."""
+
+    def answer(self, page):
+        return super().answer(page % 2**32 or 1)
+
+
+class GuardedServer(FakeServer):
+    """Refuses a request that lacks its team's header or would wait over five seconds."""
+
+    def answer(self, page):
+        request = self.requests[-1]
+        is_welcome = request.get_header("X-team") == "maps" and request.timeout <= 5
+        return super().answer(page) if is_welcome else (403, "who?")
+
+
 class GrowingServer(FakeServer):
     """Gains two pages right after it has first served any records."""
 

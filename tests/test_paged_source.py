@@ -4,11 +4,19 @@ import pytest
 
 from hoplake.errors import FetchFailed
 from hoplake.frames import local_frame
+from hoplake.operators.pages import page_outcomes
 from hoplake.plans.bronze import run_bronze
 from hoplake.sources import page_client
 from hoplake.sources.page_client import PageClient
 from hoplake.sources.paged import ENDPOINT, read_pages
-from tests.fake_endpoint import URL, FakeServer, FlakyServer, GrowingServer, endpoint
+from tests.fake_endpoint import (
+    URL,
+    FakeServer,
+    FlakyServer,
+    GrowingServer,
+    WrappingServer,
+    endpoint,
+)
 from tests.rows import DAY_1, bag
 
 
@@ -37,6 +45,13 @@ def test_passing_errors_are_retried_with_growing_pauses(pauses):
     assert pauses == [1, 7, 4]
 
 
+def test_the_pause_that_a_server_asks_for_is_cut_only_on_request_and_then_logged(pauses, caplog):
+    server = FlakyServer([(429, ""), "[]"])
+    PageClient(longest_pause_seconds=5, handlers=[server]).connect()(URL, 1)
+    assert pauses == [5]
+    assert "before its 7 s are over" in caplog.text
+
+
 @pytest.mark.parametrize(("status", "requests"), [(404, 1), (503, 4)])
 def test_a_lasting_error_is_returned(pauses, status, requests):
     server = FakeServer([(status, "[]")])
@@ -45,13 +60,13 @@ def test_a_lasting_error_is_returned(pauses, status, requests):
 
 
 @pytest.mark.parametrize("length", [0, 1, 2, 7, 8, 1000])
-def test_the_end_is_found_with_two_extra_requests_per_connection(length):
+def test_the_end_is_found_with_one_extra_request_per_connection(length):
     server = FakeServer([1] * length)
     get = PageClient(handlers=[server]).connect()
     lanes = [read_pages(get, URL, range(first, 10**6, 3)) for first in (1, 2, 3)]
     pages = sorted(response["page"] for lane in lanes for response in lane)
     assert pages == list(range(1, length + 4))
-    assert len(server.requests) == length + 2 * 3
+    assert len(server.requests) == length + 3
 
 
 def test_records_come_in_served_order_and_a_short_page_is_not_the_end(spark):
@@ -76,7 +91,29 @@ def test_a_listing_that_grows_meanwhile_is_read_to_its_new_end(spark, tmp_path):
 
 def test_an_endpoint_that_never_ends_raises(lake):
     with pytest.raises(FetchFailed, match="no end"):
-        run_bronze(endpoint(FakeServer([], beyond=1), endless_after=100), lake, DAY_1)
+        run_bronze(endpoint(FakeServer([2], beyond="[{}]"), endless_after=100), lake, DAY_1)
+
+
+def test_what_lies_far_beyond_the_end_is_never_asked_for(spark):
+    assert scan(spark, WrappingServer([2, 2, 2])).count() == 6
+
+
+def test_a_run_of_equal_pages_that_ends_is_read_whole(spark):
+    assert scan(spark, FakeServer(["[{}]"] * 500)).count() == 500
+
+
+def test_every_attempt_stays_in_the_log_with_its_bodies_as_served(lake):
+    with pytest.raises(FetchFailed, match="attempt 1"):
+        run_bronze(endpoint(FakeServer([" [{}] ", (503, "später")])), lake, DAY_1)
+    run_bronze(endpoint(FakeServer([0])), lake, DAY_1)
+    logged = lake.responses.read()
+    bodies = bag(logged.where("body != '[]'"), "attempt", "body")
+    assert set(bodies) == {(1, " [{}] "), (1, "später")}
+    assert sorted(row[1:] for row in page_outcomes(logged).collect()) == [
+        (1, 1, 200, 6, "records", 1, False),
+        (1, 2, 503, 6, "failed", None, False),
+        (2, 1, 200, 2, "end", 0, True),
+    ]
 
 
 # Made-up damage: an error status, no response, cut-off JSON, an error object, undecodable bytes.

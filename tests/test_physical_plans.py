@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 
 from hoplake.operators import counts, listings, records
 from hoplake.operators.joins import join_summary
+from hoplake.operators.pages import without_repeats
+from hoplake.operators.queries import sort_by_count
+from hoplake.plans.bronze import store_responses
 from hoplake.plans.history import listing_versions
 from hoplake.reports import distribution, trends
-from hoplake.schema import GOLD_KEYS, RECORD
+from hoplake.schema import GOLD_KEYS, RECORD, RESPONSE
+from hoplake.scratch import materialize
 from hoplake.sources.inputs import API_PAGES, BRONZE_LINES, SILVER_STORE, SNAPSHOTS
 from hoplake.sources.paged import ResponseLog
-from tests.rows import DAY_1
+from hoplake.sources.queries import repartition_by_key
+from hoplake.sources.snapshots import SnapshotStore
+from tests.rows import DAY_1, bag, frame, record, response
 
 
 def plan_of(rows):
@@ -49,11 +55,43 @@ def test_gold_reads_only_its_keys_and_counts_before_the_shuffle(spark, sample_di
     assert "TakeOrderedAndProject" in steps_of(counts.top_groups(gold))
 
 
-def test_a_run_date_is_picked_by_the_scan(spark, sample_dir):
-    responses = ResponseLog(API_PAGES.read(spark, sample_dir)).responses(spark, DAY_1)
+def test_a_run_date_is_picked_by_the_scan(lake, sample_dir):
+    responses = ResponseLog(API_PAGES.read(lake.spark, sample_dir)).responses(lake, DAY_1)
     assert f"EqualTo(run_date,{DAY_1})" in plan_of(responses)
 
 
+@pytest.mark.parametrize("repeats", [0, 2])
+def test_the_bronze_write_shuffles_only_pages_that_were_logged_twice(lake, monkeypatch, repeats):
+    written = []
+    monkeypatch.setattr(SnapshotStore, "write", lambda _, lines, **__: written.append(lines))
+    pages = [response(page, [record()]) for page in [*range(1, 50), *[7] * repeats]]
+    store_responses(materialize(frame(lake.spark, pages, RESPONSE)), lake)
+    steps = [step for step in steps_of(written[0]) if step in ("Exchange", "BroadcastHashJoin")]
+    joins = re.findall(r"Join type: (\w+)", plan_of(written[0]))
+    assert steps == ["BroadcastHashJoin", "BroadcastHashJoin", "Exchange"] * bool(repeats)
+    assert joins == ["LeftAnti", "LeftSemi"] * bool(repeats)
+    assert bag(written[0], "page") == dict.fromkeys(range(1, 50), 1)
+
+
+def test_too_many_repeated_pages_are_not_broadcast(spark):
+    pages = frame(spark, [response(page, []) for page in (1, 1, 2, 2, 3)], RESPONSE)
+    once = without_repeats(pages, broadcast_pages=1)
+    assert "BroadcastExchange" not in steps_of(once)
+    assert bag(once, "page") == {1: 1, 2: 1, 3: 1}
+
+
+def test_the_sorted_counts_come_largest_first(spark, sample_dir):
+    sizes = [row.brewery_count for row in sort_by_count(spark, sample_dir).collect()]
+    assert sizes == sorted(sizes, reverse=True)
+
+
+def test_repartitioning_puts_each_country_into_one_of_several_tasks(spark, sample_dir, as_if_large):
+    places = bag(repartition_by_key(spark, sample_dir), "country", F.spark_partition_id())
+    countries, tasks = zip(*places, strict=True)
+    assert len(countries) == len(set(countries))
+    assert len(set(tasks)) > 1
+
+
 def test_silver_parses_in_the_scan_and_merges_copies_before_its_shuffle(lake, awkward_dir):
     lake.bronze.write(BRONZE_LINES.read(lake.spark, awkward_dir))
     silver = records.silver_rows(lake.bronze.records().select(*RECORD.names))
@@ -87,8 +125,9 @@ def test_the_first_rows_of_a_group_are_picked_before_the_shuffle_too(spark, samp
 def test_a_join_to_a_large_summary_splits_the_hot_key(mostly_one_country, as_if_large, tiny_tasks):
     rows = mostly_one_country
     joined = join_summary(rows, rows.groupBy("country").count(), ["country"])
-    assert len(joined.collect()) == 20_000
-    assert "skew=true" in plan_of(joined)
+    tasks = bag(joined, F.spark_partition_id())
+    assert tasks.total() == 20_000
+    assert max(tasks.values()) < 8_000
 
 
 def test_a_hot_country_is_written_by_several_tasks_and_others_by_one(
