@@ -1,30 +1,31 @@
 """Streams over the feed of edits, in which changes come late, out of order and more than once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import DateType, LongType, StringType, TimestampNTZType
 
-from hoplake.errors import LayoutMismatch
 from hoplake.operators.changes import surviving_records, winning_changes
-from hoplake.operators.counts import gold_counts
+from hoplake.operators.joins import join_stored
 from hoplake.operators.records import complete
-from hoplake.schema import CHANGE, GOLD, GOLD_KEYS, RECORD, columns, combined, subset
+from hoplake.schema import CHANGE, GOLD, GOLD_KEYS, RECORD, RECORD_FIELDS, columns, combined, subset
 from hoplake.scratch import materialize
 from hoplake.sources.lake import Lake
-from hoplake.sources.tables import SplitTable, Table
 from hoplake.streaming.runner import start_stream
-from hoplake.streaming.sinks import BatchLog, upsert
+from hoplake.streaming.sinks import BatchLog, FoldedTable, Step, summing
 
 LATE_AFTER_HOURS = 24
 
 # The placements that silver had before the first batch, which is number 0.
 _OPENING_BATCH = -1
 
-_CURRENT_RECORD = combined(
-    RECORD, subset(CHANGE, ["change_id", "changed_at"]), columns(bucket=IntegerType())
-)
-_PLACEMENT = combined(columns(id=StringType()), GOLD, columns(batch_id=LongType()))
+# Up to this many ids are named in the filter of a scan, which then skips all other data pages.
+_IDS_LOOKED_UP = 512
+
+_WINNER = combined(RECORD, subset(CHANGE, ["change_id", "changed_at", "is_delete"]))
+_PLACEMENT = combined(columns(id=StringType()), GOLD)
 _DELIVERY = combined(
     subset(CHANGE, ["change_id", "changed_at", "received_at", "is_delete", "country"]),
     columns(change_date=DateType()),
@@ -35,42 +36,40 @@ _HOURLY_COUNTS = columns(
     change_count=LongType(),
     delete_count=LongType(),
     late_count=LongType(),
-    change_date=DateType(),
 )
 
 
-def current_records_table(lake: Lake) -> SplitTable:
-    """One cleaned record per living listing, with the change that made it, in buckets by id."""
-    return lake.split_table("silver", "current_records", _CURRENT_RECORD, "bucket")
+def current_records_table(lake: Lake) -> FoldedTable:
+    """One cleaned record per living listing, with the change that made it."""
+
+    def living(winners: DataFrame) -> DataFrame:
+        return surviving_records(winners).select(*RECORD_FIELDS, "change_id", "changed_at")
 
+    return FoldedTable(lake.folder("silver", "current_records"), _WINNER, winning_changes, living)
 
-def live_counts_table(lake: Lake) -> Table:
+
+def live_counts_table(lake: Lake) -> FoldedTable:
     """The gold counts with all changes so far applied."""
-    return lake.table("gold", "live_counts", GOLD)
+    folder = lake.folder("gold", "live_counts")
+    return FoldedTable(folder, GOLD, summing(GOLD_KEYS, "brewery_count"))
 
 
-def hourly_changes_table(lake: Lake) -> SplitTable:
+def hourly_changes_table(lake: Lake) -> FoldedTable:
     """Changes, deletes and late arrivals per hour and country."""
-    return lake.split_table("gold", "hourly_changes", _HOURLY_COUNTS, "change_date")
+    fold = summing(_HOURLY_COUNTS.names[:2], *_HOURLY_COUNTS.names[2:])
+    return FoldedTable(lake.folder("gold", "hourly_changes"), _HOURLY_COUNTS, fold)
 
 
 def keep_current_records(
-    changes: DataFrame, lake: Lake, interval: str | None = None, buckets: int | None = None
+    changes: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
     """Apply inserts, updates and deletes to the table of current records.
 
-    The stream's state holds each listing's winning change, deletes included, so an older change
-    that comes late neither overwrites nor revives anything. A batch rewrites the buckets that it
-    touches. Their number is fixed on the first start, by default to that of the shuffle partitions.
+    A batch writes only its own winning changes. Deletes are kept among them, so an older change
+    that comes late neither overwrites nor revives anything.
     """
     table = current_records_table(lake)
-    bucket = F.pmod(F.hash("id"), _bucket_count(table, buckets))
-
-    def store(winners: DataFrame, _batch_id: int) -> None:
-        winners = materialize(winners).withColumn("bucket", bucket)
-        upsert(table, winners, surviving_records(winners), ["id"])
-
-    return start_stream("keep_current_records", winning_changes(changes), lake, store, interval)
+    return start_stream("keep_current_records", changes, lake, table.add, interval)
 
 
 def keep_live_counts(
@@ -78,33 +77,40 @@ def keep_live_counts(
 ) -> StreamingQuery:
     """Adjust the gold counts as listings open, move, change type or disappear.
 
-    On the first start the counts are those of ``silver``, by default the lake's. A journal books
-    each listing into and out of its groups; a batch appends its entries and adds them to the
-    counts. These note their last batch, so one that is replayed is not added twice.
+    On the first start the counts are those of ``silver``, by default the lake's. Two tables sorted
+    by id remember where each listing stood then and which change has won since. A batch looks up
+    its own ids there, and writes only the differences that it makes.
     """
-    counts = live_counts_table(lake)
-    journal = lake.split_table("gold", "live_placements", _PLACEMENT, "batch_id")
-    if not counts.notes():
-        opening = lake.silver.read() if silver is None else silver
-        _book(journal, _placements(opening), _OPENING_BATCH)
-        counts.replace(gold_counts(opening), notes={"batch_id": _OPENING_BATCH})
-
-    def store(winners: DataFrame, batch_id: int) -> None:
-        # Even a batch that is already counted has to be computed, or the state would miss it.
-        winners = materialize(winners)
-        if counts.notes()["batch_id"] >= batch_id:
-            return
-        earlier = journal.read().where(F.col("batch_id") < batch_id)
-        leaving = earlier.join(winners, "id", "left_semi").select(
-            "id", *GOLD_KEYS, (-F.col("brewery_count")).alias("brewery_count")
-        )
-        arriving = _placements(complete(winners.where(~F.col("is_delete"))))
-        _book(journal, arriving.union(leaving), batch_id)
-        adjusted = counts.read().union(journal.read([batch_id]).select(*GOLD.names))
-        counts.replace(_net(adjusted, *GOLD_KEYS), notes={"batch_id": batch_id})
-
-    winners = winning_changes(changes, carried=["is_delete", "name", *GOLD_KEYS])
-    return start_stream("keep_live_counts", winners, lake, store, interval)
+    counts, carried = live_counts_table(lake), ["is_delete", "name", *GOLD_KEYS]
+    opening = FoldedTable(
+        lake.folder("gold", "opening_placements"),
+        _PLACEMENT,
+        lambda rows: summing(["id", *GOLD_KEYS], "brewery_count")(rows).orderBy("id", *GOLD_KEYS),
+    )
+    winners = FoldedTable(
+        lake.folder("gold", "counted_winners"),
+        subset(CHANGE, ["id", "changed_at", "change_id", *carried]),
+        lambda rows: winning_changes(rows, carried).orderBy("id"),
+    )
+    if not counts.holds(_OPENING_BATCH):
+        opening.add(_placements(lake.silver.read() if silver is None else silver), _OPENING_BATCH)
+        counts.add(opening.read_unfolded(), _OPENING_BATCH)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return _placements(complete(winning_changes(rows, carried).where(~F.col("is_delete"))))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(winning_changes(batch, carried))
+        look_up = _lookup(arrived)
+        earlier = materialize(look_up(winners.read_unfolded()))
+        at_first = look_up(opening.read_unfolded()).join(earlier, "id", "left_anti")
+        negated = -F.col("brewery_count")
+        leaving = placed(earlier).union(at_first).withColumn("brewery_count", negated)
+        # In this order, a batch that is replayed either is counted already or sees the same past.
+        counts.add(placed(earlier.union(arrived)).union(leaving), batch_id)
+        winners.add(arrived, batch_id)
+
+    return start_stream("keep_live_counts", changes, lake, store, interval)
 
 
 def monitor_changes(changes: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
@@ -115,35 +121,32 @@ def monitor_changes(changes: DataFrame, lake: Lake, interval: str | None = None)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         days = deliveries.values_in(batch)
-        deliveries.add(deliveries.unseen(batch.distinct(), ["change_id"], days, batch_id), batch_id)
-        hourly.overwrite_splits(_hourly_counts(deliveries.read(days)))
+        new = materialize(deliveries.unseen(batch.distinct(), ["change_id"], days, batch_id))
+        deliveries.add(new, batch_id)
+        hourly.add(_hourly_counts(new), batch_id)
 
     dated = changes.withColumn("change_date", F.col("changed_at").cast("date"))
     return start_stream("monitor_changes", dated.select(*_DELIVERY.names), lake, store, interval)
 
 
-def _bucket_count(table: SplitTable, wanted: int | None) -> int:
-    if not table.notes():
-        count = wanted or int(table.spark.conf.get("spark.sql.shuffle.partitions"))
-        table.replace(table.empty(), notes={"buckets": count})
-    stored = table.notes()["buckets"]
-    if wanted not in (None, stored):
-        raise LayoutMismatch(f"{table.folder} has {stored} buckets, not {wanted}")
-    return stored
-
-
 def _placements(records: DataFrame) -> DataFrame:
     return records.select("id", *GOLD_KEYS, F.lit(1).alias("brewery_count"))
 
 
-def _book(journal: SplitTable, entries: DataFrame, batch_id: int) -> None:
-    netted = _net(entries, "id", *GOLD_KEYS)
-    journal.overwrite_splits(netted.withColumn("batch_id", F.lit(batch_id)))
+def _lookup(stored: DataFrame) -> Step:
+    """Picks the rows that have one of the stored ids from a table that is sorted by id."""
+    ids = [row.id for row in stored.select("id").take(_IDS_LOOKED_UP + 1)]
+    if len(ids) > _IDS_LOOKED_UP:
+        return lambda rows: join_stored(rows, stored.select("id"), ["id"], "left_semi")
+    is_wanted = _has_one_of(ids)
+    return lambda rows: rows.where(is_wanted)
 
 
-def _net(entries: DataFrame, *keys: str) -> DataFrame:
-    totals = entries.groupBy(*keys).agg(F.sum("brewery_count").alias("brewery_count"))
-    return totals.where(F.col("brewery_count") != 0)
+def _has_one_of(ids: Sequence[str]) -> Column:
+    """A balanced tree of comparisons. Of an ``isin``, Parquet would use only the outer bounds."""
+    if len(ids) < 2:
+        return F.col("id") == ids[0] if ids else F.lit(False)
+    return _has_one_of(ids[::2]) | _has_one_of(ids[1::2])
 
 
 def _hourly_counts(deliveries: DataFrame) -> DataFrame:
@@ -155,7 +158,7 @@ def _hourly_counts(deliveries: DataFrame) -> DataFrame:
     # Built from the date, as date_trunc would pass through the session's time zone.
     window_start = F.col("change_date").cast("timestamp_ntz") + hours(F.hour(changed_at))
     is_late = F.col("received_at") > changed_at + hours(F.lit(LATE_AFTER_HOURS))
-    return deliveries.groupBy("change_date", window_start.alias("window_start"), "country").agg(
+    return deliveries.groupBy(window_start.alias("window_start"), "country").agg(
         F.count("*").alias("change_count"),
         F.count_if("is_delete").alias("delete_count"),
         F.count_if(is_late).alias("late_count"),

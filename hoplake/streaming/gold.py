@@ -6,10 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType
 
 from hoplake.functions.keys import fingerprint
-from hoplake.operators.counts import count_by, gold_counts
-from hoplake.operators.joins import join_stored
+from hoplake.operators.loads import last_loads
 from hoplake.operators.records import complete
-from hoplake.plans.gold import country_counts_table
 from hoplake.schema import (
     FINGERPRINT,
     GOLD,
@@ -19,65 +17,59 @@ from hoplake.schema import (
     combined,
     text_columns,
 )
-from hoplake.scratch import materialize
 from hoplake.sources.lake import Lake
-from hoplake.sources.tables import SplitTable
 from hoplake.streaming.runner import start_stream
-from hoplake.streaming.sinks import BatchLog, upsert
+from hoplake.streaming.sinks import BatchLog, FoldedTable, summing
 
 _COUNTED_ROW = combined(
     columns(snapshot_date=DateType(), raw_fingerprint=FINGERPRINT), text_columns(*GOLD_KEYS)
 )
 
 
-def running_counts_table(lake: Lake) -> SplitTable:
+def running_counts_table(lake: Lake) -> FoldedTable:
     """The gold counts of all rows that ``count_added_rows`` has seen."""
-    return lake.split_table("gold", "running_counts", GOLD, "country")
+    folder = lake.folder("gold", "running_counts")
+    return FoldedTable(folder, GOLD, summing(GOLD_KEYS, "brewery_count"))
+
+
+def latest_counts_table(lake: Lake) -> FoldedTable:
+    """The gold counts of each country's latest snapshot, with that ``source_date``."""
+    schema = combined(GOLD, columns(source_date=DateType()))
+    return FoldedTable(lake.folder("gold", "latest_counts"), schema, _sums_of_latest_dates)
 
 
 def count_added_rows(silver: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Keep the gold counts of a stream of added silver rows, publishing the changed groups.
+    """Keep the gold counts of a stream of added silver rows. A batch writes only its own counts.
 
     Every row that arrives counts, so this is for a folder that is appended to, not rewritten.
     """
-    table = running_counts_table(lake)
-
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        changed = materialize(changed)
-        upsert(table, changed, changed, GOLD_KEYS)
-
-    return start_stream("count_added_rows", gold_counts(silver), lake, store, interval)
+    ones = silver.select(*GOLD_KEYS, F.lit(1).alias("brewery_count"))
+    return start_stream("count_added_rows", ones, lake, running_counts_table(lake).add, interval)
 
 
 def follow_snapshots(
     snapshots: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep gold by country on each country's latest snapshot, which may span many batches.
+    """Keep gold on each country's latest snapshot, which may span many batches.
 
     A newer date replaces a country's counts, more rows of the same date add to them, and late rows
-    of an older date change nothing.
+    of an older date change nothing. A batch writes only the counts of the rows that are new.
     """
-    gold = country_counts_table(lake)
+    gold = latest_counts_table(lake)
     counted = BatchLog(lake.folder("gold", "counted_rows"), _COUNTED_ROW, "snapshot_date")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        loads = materialize(_current_loads(batch, gold.read()))
-        days = counted.values_in(loads)
-        rows = join_stored(batch, loads, loads.columns, "left_semi").distinct()
+        rows = last_loads(batch).withColumn("raw_fingerprint", fingerprint(RECORD_FIELDS))
+        days, rows = counted.values_in(rows), rows.select(*_COUNTED_ROW.names).distinct()
         counted.add(counted.unseen(rows, ["raw_fingerprint"], days, batch_id), batch_id)
+        new = counted.read(days).where(F.col("batch_id") == batch_id)
+        ones = {"source_date": F.col("snapshot_date"), "brewery_count": F.lit(1)}
+        gold.add(new.withColumns(ones), batch_id)
 
-        so_far = join_stored(counted.read(days), loads, loads.columns, "left_semi")
-        counts = count_by(so_far, *GOLD_KEYS, "snapshot_date")
-        gold.overwrite_splits(counts.withColumnRenamed("snapshot_date", "source_date"))
-
-    rows = complete(snapshots).withColumn("raw_fingerprint", fingerprint(RECORD_FIELDS))
-    return start_stream("follow_snapshots", rows.select(*_COUNTED_ROW.names), lake, store, interval)
+    return start_stream("follow_snapshots", complete(snapshots), lake, store, interval)
 
 
-def _current_loads(batch: DataFrame, gold: DataFrame) -> DataFrame:
-    """Each country's latest date in the batch, unless gold already holds a later one."""
-    arrived = batch.groupBy("country").agg(F.max("snapshot_date").alias("snapshot_date"))
-    published = gold.groupBy("country").agg(F.max("source_date").alias("source_date"))
-    is_current = F.isnull("source_date") | (F.col("source_date") <= F.col("snapshot_date"))
-    return arrived.join(published, "country", "left").where(is_current).drop("source_date")
+def _sums_of_latest_dates(counts: DataFrame) -> DataFrame:
+    sums = summing([*GOLD_KEYS, "source_date"], "brewery_count")(counts)
+    latest = counts.groupBy("country").agg(F.max("source_date").alias("source_date"))
+    return sums.join(latest, latest.columns, "left_semi")

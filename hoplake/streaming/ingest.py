@@ -7,7 +7,7 @@ from pyspark.sql.types import IntegerType, StringType
 
 from hoplake.functions.json_text import is_object
 from hoplake.functions.keys import fingerprint
-from hoplake.operators.pages import inspect_pages, page_records
+from hoplake.operators.pages import inspect_pages, page_records, without_repeats
 from hoplake.operators.records import clean, complete, valid_records
 from hoplake.schema import (
     DATED_RECORD,
@@ -56,7 +56,7 @@ def land_pages(responses: DataFrame, lake: Lake, interval: str | None = None) ->
 
     def store(batch: DataFrame, batch_id: int) -> None:
         days = landing.values_in(batch)
-        answered = batch.where(F.col("http_status") == 200).dropDuplicates(PAGE_KEYS)
+        answered = without_repeats(batch.where(F.col("http_status") == 200))
         new = landing.unseen(answered, page, days, batch_id)
         landing.add(page_records(inspect_pages(new).where(F.isnull("fault"))), batch_id)
         bad = inspect_pages(batch).where(F.isnotnull("fault"))

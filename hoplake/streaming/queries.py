@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoplake.functions.json_text import parse_object
-from hoplake.plans.gold import country_counts_table
 from hoplake.schema import DATED_RECORD, GOLD_KEYS, PAGE_KEYS
 from hoplake.sources.inputs import (
     API_PAGES,
@@ -48,14 +47,14 @@ def stream_latest_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gold counts of each country's latest snapshot, kept current from a stream of rows."""
     lake = Lake.temporary(spark)
     gold.follow_snapshots(_stream(SNAPSHOTS, spark, sf_dir), lake).awaitTermination()
-    return country_counts_table(lake).read().select(*GOLD_KEYS, "source_date", "brewery_count")
+    return gold.latest_counts_table(lake).read().select(*GOLD_KEYS, "source_date", "brewery_count")
 
 
 def stream_current_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One current, cleaned record per listing, kept from the change feed."""
     lake = Lake.temporary(spark)
     changes.keep_current_records(_stream(CHANGES, spark, sf_dir), lake).awaitTermination()
-    return changes.current_records_table(lake).read().drop("bucket")
+    return changes.current_records_table(lake).read()
 
 
 def stream_live_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -69,7 +68,7 @@ def stream_change_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Edits, deletes and late arrivals of the change feed per hour and country."""
     lake = Lake.temporary(spark)
     changes.monitor_changes(_stream(CHANGES, spark, sf_dir), lake).awaitTermination()
-    return changes.hourly_changes_table(lake).read().drop("change_date")
+    return changes.hourly_changes_table(lake).read()
 
 
 def _stream(table: InputTable, spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,17 +8,8 @@ from pyspark.sql.types import StructType
 
 from hoplake.location import Location
 from hoplake.scratch import scratch_scope
-from hoplake.session import preferring
 from hoplake.sources.lake import Lake
 
-# State has one entry per listing or group, which is more than an executor's heap should hold.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def parquet_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
@@ -41,13 +32,11 @@ def start_stream(
     store: Callable[[DataFrame, int], None],
     interval: str | None,
 ) -> StreamingQuery:
-    """Hand each batch of new or updated rows to ``store``, which must be safe to repeat.
+    """Hand each batch of new rows to ``store``, which must be safe to repeat.
 
     With an ``interval`` such as ``"1 minute"`` the query keeps running. Without one it stops when
-    it has caught up. Its checkpoint is ``_streams/<name>`` in the lake.
-
-    The ``store`` of a stateful query should ``materialize`` its batch. Otherwise each use updates
-    the state again, in a session that has adaptive execution, and so skew handling, switched off.
+    it has caught up. Its checkpoint is ``_streams/<name>`` in the lake. What a stream has to
+    remember lies in its tables, where any reader sees it and no watermark has to drop it.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -55,11 +44,6 @@ def start_stream(
             store(batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", (lake.root / "_streams" / name).uri)
-        .trigger(**trigger)
-        .foreachBatch(on_batch)
-    )
-    with preferring(rows.sparkSession, _STATE_ON_DISK):
-        return writer.start()
+    checkpoint = lake.root / "_streams" / name
+    writer = rows.writeStream.option("checkpointLocation", checkpoint.uri).trigger(**trigger)
+    return writer.foreachBatch(on_batch).start()

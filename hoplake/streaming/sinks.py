@@ -1,16 +1,21 @@
 """Tables that streams write to. Writing the same batch twice leaves them as writing it once."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from hoplake.frames import local_frame
 from hoplake.location import Location
-from hoplake.operators.joins import join_nulls_equal
+from hoplake.operators.joins import join_summary
 from hoplake.schema import columns, combined
+from hoplake.sources import swaps
 from hoplake.sources.tables import SplitTable
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class BatchLog(SplitTable):
     """A table that only grows: split by a date, with a folder per batch inside each date."""
@@ -32,18 +37,102 @@ class BatchLog(SplitTable):
 
         Without a watermark, the state of a streaming ``dropDuplicates`` would hold every key for
         ever, and all copies of a row would go to one task. Here only the keys of the batch's own
-        dates are read. Pass the rows without repeats, so that copies merge before any shuffle.
+        dates are scanned, and only those that the batch has go on. Pass the rows without repeats.
         """
         keys = [self.split_by, *keys]
-        logged = self.read(days).where(F.col("batch_id") < batch_id)
-        return rows.join(logged.select(*keys).distinct(), keys, "left_anti")
+        logged = self.read(days).where(F.col("batch_id") < batch_id).select(*keys)
+        if logged.isEmpty():
+            return rows
+        repeats = join_summary(logged, rows.select(*keys), keys, "left_semi")
+        return join_summary(rows, repeats, keys, "left_anti")
+
+
+class _Segment(NamedTuple):
+    """The folder of the batches from ``first`` to ``last``."""
 
+    first: int
+    last: int
 
-def upsert(table: SplitTable, changed: DataFrame, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Remove the stored rows whose keys are among ``changed`` and add ``rows``.
+    def __str__(self) -> str:
+        return f"batches_{self.first}_{self.last}"
 
-    Only the splits that ``changed`` falls in are read and rewritten.
+
+class FoldedTable:
+    """A table to which a batch adds only its own rows, which are folded with the rest on reading.
+
+    ``fold`` merges the rows of a key, by a sum or a maximum, say, and must not care in which groups
+    it meets them. ``finish`` turns folded rows into the table's. Once ``fan_in`` segments of like
+    size have gathered they are folded into one, so a row is written a logarithmic number of times
+    and a large segment never for the sake of small ones.
     """
-    touched = table.values_in(changed)
-    kept = join_nulls_equal(table.read(touched), changed.select(*keys), keys, "left_anti")
-    table.replace_splits(kept.union(rows.select(*kept.columns)), touched)
+
+    def __init__(
+        self,
+        folder: Location,
+        schema: StructType,
+        fold: Step,
+        finish: Step = lambda rows: rows,
+        fan_in: int = 16,
+    ):
+        self.folder, self.schema = folder, schema
+        self._fold, self._finish, self._fan_in = fold, finish, fan_in
+
+    def read(self) -> DataFrame:
+        """The table as of the last batch that was added."""
+        return self._finish(self._fold(self.read_unfolded()))
+
+    def read_unfolded(self) -> DataFrame:
+        """The stored rows, with a key once for each segment that has it."""
+        return self._load(self._segments())
+
+    def holds(self, batch_id: int) -> bool:
+        return any(segment.last >= batch_id for segment in self._stored())
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch in one step, unless an earlier try of it has."""
+        if not self.holds(batch_id):
+            self._compact()
+            self._write(rows, _Segment(batch_id, batch_id))
+
+    def _compact(self) -> None:
+        segments = self._segments()
+        if len(segments) >= self._fan_in:
+            sizes = [(self.folder / str(segment)).size() for segment in segments]
+            for start in range(len(segments) - self._fan_in + 1):
+                if 2 * max(sizes[start:]) <= sum(sizes[start:]):
+                    merged = _Segment(segments[start].first, segments[-1].last)
+                    self._write(self._load(segments[start:]), merged)
+                    break
+        for segment in set(self._stored()) - set(self._segments()):
+            swaps.archive(self.folder / str(segment), self.folder, str(segment))
+
+    def _stored(self) -> list[_Segment]:
+        return [_Segment(*map(int, entry.name.split("_")[1:])) for entry in self.folder.entries()]
+
+    def _segments(self) -> list[_Segment]:
+        """The stored segments in order, without those that a merged one has taken over."""
+        segments = []
+        for segment in sorted(self._stored(), key=lambda segment: (segment.first, -segment.last)):
+            if not segments or segment.first > segments[-1].last:
+                segments.append(segment)
+        return segments
+
+    def _load(self, segments: Sequence[_Segment]) -> DataFrame:
+        spark, paths = self.folder.spark, [(self.folder / str(x)).uri for x in segments]
+        if not paths:
+            return local_frame(spark, [], self.schema)
+        return spark.read.schema(self.schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, segment: _Segment) -> None:
+        with swaps.adding(self.folder, str(segment)) as staged:
+            self._fold(rows).to(self.schema).write.parquet(staged.uri)
+
+
+def summing(keys: Sequence[str], *counts: str) -> Step:
+    """A fold that adds up the counts of a key, and drops it if the first comes to 0."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+        return totals.where(F.col(counts[0]) != 0)
+
+    return fold

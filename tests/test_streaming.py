@@ -2,17 +2,20 @@
 
 import random
 from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from hoplake.errors import LayoutMismatch
-from hoplake.plans.gold import country_counts_table
 from hoplake.plans.silver import import_silver
+from hoplake.schema import columns
 from hoplake.sources.inputs import API_PAGES, BRONZE_LINES, CHANGES, SILVER_STORE, SNAPSHOTS
 from hoplake.streaming import changes, expected_sql, gold, ingest, runner
 from hoplake.streaming.runner import parquet_stream
+from hoplake.streaming.sinks import FoldedTable, summing
 from tests.comparison import assert_matches_sql, connect
 from tests.rows import DAY_1, bag, change, line, record, response, write_parquet
 
@@ -20,7 +23,7 @@ JOBS = {
     "STREAM_PAGE_INGEST": (API_PAGES, ingest.land_pages, ingest.landing_table),
     "STREAM_SILVER": (BRONZE_LINES, ingest.load_lines, ingest.streamed_silver_table),
     "STREAM_GOLD_COUNTS": (SILVER_STORE, gold.count_added_rows, gold.running_counts_table),
-    "STREAM_LATEST_GOLD": (SNAPSHOTS, gold.follow_snapshots, country_counts_table),
+    "STREAM_LATEST_GOLD": (SNAPSHOTS, gold.follow_snapshots, gold.latest_counts_table),
     "STREAM_CURRENT_RECORDS": (
         CHANGES,
         changes.keep_current_records,
@@ -38,12 +41,12 @@ class Inbox:
         self.lake, self.source, self.job, self.files = lake, source, job, 0
         self.folder = f"{lake.root}-inbox"
 
-    def deliver(self, *batches, **options):
+    def deliver(self, *batches):
         for rows in batches:
             self.files += 1
             write_parquet(f"{self.folder}/{self.files}.parquet", rows, self.source.schema)
         stream = parquet_stream(self.lake.spark, self.folder, self.source.schema, files_per_batch=1)
-        self.job(stream, self.lake, **options).awaitTermination()
+        self.job(stream, self.lake).awaitTermination()
 
 
 @contextmanager
@@ -90,12 +93,46 @@ def test_malformed_lines_are_set_aside_as_they_came(lake):
 
 def test_a_late_change_neither_overwrites_nor_revives(lake):
     inbox = Inbox(lake, CHANGES, changes.keep_current_records)
-    inbox.deliver([change(1, "a", hour=5, city="New"), change(2, "b", hour=1)], buckets=2)
+    inbox.deliver([change(1, "a", hour=5, city="New"), change(2, "b", hour=1)])
     inbox.deliver([change(3, "b", hour=5, is_delete=True)])
     inbox.deliver([change(4, "a", hour=2, city="Old"), change(5, "b", hour=2)])
     assert bag(changes.current_records_table(lake).read(), "id", "city") == {("a", "New"): 1}
-    with pytest.raises(LayoutMismatch):
-        inbox.deliver(buckets=3)
+
+
+@pytest.mark.parametrize("name", list(JOBS)[2:])
+def test_a_small_batch_after_a_large_one_writes_little_and_copies_nothing(lake, name):
+    def batch(first, count):
+        return [
+            change(number, f"id-{number % 20_000}", number % 24, city=f"city {number}")
+            | {"snapshot_date": DAY_1, "country": f"country {number % 101}"}
+            for number in range(first, first + count)
+        ]
+
+    def rows_by_file():
+        files = Path(lake.root.uri).rglob("*.parquet")
+        return {file: pq.read_metadata(file).num_rows for file in files}
+
+    inbox = Inbox(lake, *JOBS[name][:2])
+    inbox.deliver(batch(0, 20_000))
+    before = rows_by_file()
+    inbox.deliver(batch(20_000, 50), batch(20_050, 50))
+    after = rows_by_file()
+    assert before.keys() <= after.keys()
+    assert 0 < sum(after.values()) - sum(before.values()) <= 3 * 100
+
+
+def test_small_segments_are_folded_together_and_a_large_one_is_left_alone(lake):
+    def counts(size):
+        return lake.spark.range(0, size, 1, 1).withColumn("n", F.lit(1).cast("long"))
+
+    schema = columns(id=LongType(), n=LongType())
+    table = FoldedTable(lake.folder("gold", "sums"), schema, summing(["id"], "n"), fan_in=3)
+    for batch_id, size in enumerate([50_000, *[1] * 8]):
+        table.add(counts(size), batch_id)
+        table.add(counts(size), batch_id)
+    segments = [segment.name for segment in table.folder.children()]
+    assert "batches_0_0" in segments and len(segments) <= 4
+    assert bag(table.read(), "n") == {9: 1, 1: 49_999}
 
 
 def test_with_an_interval_a_stream_keeps_publishing_as_files_arrive(lake, tmp_path):
