@@ -5,6 +5,8 @@ on a map of very unequal cities often ends far from the best result. Here severa
 on a coarse grid of the points, and the best is then improved by passes over all of them.
 """
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,18 +16,22 @@ from hoplake.functions import geo
 from hoplake.operators.points import points
 from hoplake.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # The grid spans the points' bounding box, so at most 129 x 129 cells are collected.
 _GRID_STEPS = 128
-_STARTS = 12
-_MAX_PASSES = 20
+_STARTS, _PASSES_PER_START = 12, 20
 _SETTLED = 0.005
 
 
-def cluster_centers(silver: DataFrame, cluster_count: int = 20, seed: int = 0) -> DataFrame:
+def cluster_centers(
+    silver: DataFrame, cluster_count: int = 20, seed: int = 0, max_passes: int = 100
+) -> DataFrame:
     """One row per centre, numbered from west to east, with its ``point_count`` and ``cost``.
 
     The cost is the sum of the squared straight-line distances of its points, on a sphere of radius
-    1. There are fewer centres than asked for only if there are fewer distinct positions.
+    1. There are fewer centres than asked for only if there are fewer distinct positions. If
+    the cost has not settled after ``max_passes`` over the points, that is logged.
     """
     latitude = F.col("latitude")
     longitude = geo.canonical_longitude(latitude, F.col("longitude")).alias("longitude")
@@ -37,7 +43,8 @@ def cluster_centers(silver: DataFrame, cluster_count: int = 20, seed: int = 0) -
         .select("latitude", "longitude", "weight", "position.*")
     )
     start = _best_start(_grid_summary(sites), cluster_count, np.random.default_rng(seed))
-    centres = sorted(map(_to_degrees, _improve(sites, start, cluster_count)), key=lambda c: c[::-1])
+    improved = _improve(sites, start, cluster_count, max_passes)
+    centres = sorted(map(_to_degrees, improved), key=lambda centre: centre[::-1])
 
     def of_centre(values: list[float]) -> Column:
         return F.lit(values).cast("array<double>")[F.col("centre")]
@@ -82,7 +89,9 @@ def _assign(sites: DataFrame, centres: list[np.ndarray]) -> DataFrame:
     )
 
 
-def _improve(sites: DataFrame, centres: list[np.ndarray], wanted: int) -> list[np.ndarray]:
+def _improve(
+    sites: DataFrame, centres: list[np.ndarray], wanted: int, max_passes: int
+) -> list[np.ndarray]:
     """Move each centre to the mean of its points until the cost settles.
 
     Centres without points are dropped. While there are too few, outlying points become new ones.
@@ -97,7 +106,10 @@ def _improve(sites: DataFrame, centres: list[np.ndarray], wanted: int) -> list[n
             centres += outliers[: wanted - len(centres)]
             continue
         cost, passes = sum(cluster.cost for cluster in clusters), passes + 1
-        if cost >= previous_cost * (1 - _SETTLED) or passes >= _MAX_PASSES:
+        if cost >= previous_cost * (1 - _SETTLED):
+            break
+        if passes >= max_passes:
+            log.warning("the cluster centres had not settled after %d passes", passes)
             break
         previous_cost = cost
         centres = list(_directions(np.array([c.vector_sum for c in clusters]), np.array(centres)))
@@ -147,7 +159,7 @@ def _spread_out(sums: np.ndarray, wanted: int, random: np.random.Generator) -> n
 
 
 def _fit_grid(sums: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_MAX_PASSES):
+    for _ in range(_PASSES_PER_START):
         totals = np.zeros_like(centres)
         np.add.at(totals, (sums @ centres.T).argmax(axis=1), sums)
         centres = _directions(totals, centres)

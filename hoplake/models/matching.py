@@ -9,6 +9,7 @@ from hoplake.frames import with_costly_columns
 from hoplake.functions import geo
 from hoplake.functions.cleaning import is_plausible_phone
 from hoplake.functions.keys import fold, null_if_empty, words_of
+from hoplake.operators.joins import join_stored
 from hoplake.operators.points import with_coordinates
 from hoplake.scratch import materialize
 
@@ -70,9 +71,9 @@ def _with_profiles(pairs: DataFrame, silver: DataFrame) -> DataFrame:
     )
     candidates = with_costly_columns(records, profile=profile)
     profiles = materialize(candidates.groupBy("id").agg(F.max("profile")))
-    return pairs.join(profiles.toDF("left_id", "left"), "left_id").join(
-        profiles.toDF("right_id", "right"), "right_id"
-    )
+    for side in ("left", "right"):
+        pairs = join_stored(pairs, profiles.toDF(f"{side}_id", side), [f"{side}_id"])
+    return pairs
 
 
 def _similarities(left: Column, right: Column) -> list[Column]:

@@ -68,18 +68,16 @@ def deal_out(rows: DataFrame, name: str, shares: Column) -> DataFrame:
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str], crowd: int = _HOT_KEY_ROWS) -> list[int]:
-    """The ``xxhash64`` of every key with about ``crowd`` rows and half a task's share, or more.
+    """The ``xxhash64`` of the keys with about ``crowd`` rows or more that could overload a task.
 
-    At most two keys per task can be that large. Like the bounds of a range partitioning they are
-    estimated, at almost no shuffle. A key with several times that many rows is as good as never
-    missed, and no result depends on the answer.
+    Those are among the largest two per task: any other has under half a task's share of the rows.
+    Like the bounds of a range partitioning they are estimated, at almost no shuffle. A key with
+    several times that many rows is as good as never missed, and no result depends on the answer.
     """
     share = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / crowd)
-    half_tasks = 2 * shuffle_tasks(rows.sparkSession)
-    sighted = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(share, seed=0)
-    counts = dict(sighted.rollup("key_hash").count().orderBy(F.desc("count")).take(half_tasks + 1))
-    least = max(share * crowd, counts.pop(None, 0) / half_tasks)
-    return [key_hash for key_hash, count in counts.items() if count >= least]
+    sightings = rows.select(*keys).sample(share, seed=0).groupBy(F.xxhash64(*keys)).count()
+    hot = sightings.where(F.col("count") >= share * crowd).orderBy(F.desc("count"))
+    return [key_hash for key_hash, _ in hot.take(2 * shuffle_tasks(rows.sparkSession))]
 
 
 def fits_broadcast(stored: DataFrame) -> bool:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hoplake.functions.cleaning import has_web_scheme
 from hoplake.functions.keys import fold, most_frequent, null_if_empty
 from hoplake.operators.counts import count_by, gold_counts, subtotals
-from hoplake.operators.joins import join_nulls_equal
+from hoplake.operators.joins import join_nulls_equal, join_summary
 from hoplake.operators.points import with_coordinates
 from hoplake.operators.ranking import top_per_group
 from hoplake.operators.records import identified
@@ -88,7 +88,8 @@ def location_rollup(silver: DataFrame) -> DataFrame:
         node(depth).alias("parent"), F.col("brewery_count").alias("parent_count")
     )
     share = F.col("brewery_count") / F.col("parent_count")
-    with_parents = totals.withColumn("parent", node(depth - 1)).join(parents, "parent", "left")
+    children = totals.withColumn("parent", node(depth - 1))
+    with_parents = join_summary(children, parents, ["parent"], "left")
     return with_parents.select(*totals.columns, share.alias("parent_share"))
 
 

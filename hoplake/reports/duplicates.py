@@ -1,6 +1,6 @@
 """Listings that describe one site under several ids, which exact deduplication cannot see."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.functions import geo
@@ -10,12 +10,14 @@ from hoplake.operators.components import connected_components
 from hoplake.operators.joins import join_summary
 from hoplake.operators.listings import one_record_per
 from hoplake.operators.points import points, with_cube_keys, with_cubes_in_reach
+from hoplake.operators.reach import groups_in_reach
 from hoplake.operators.records import identified
 from hoplake.operators.similar_texts import similar_texts
 from hoplake.schema import CITY_KEYS, RECORD_FIELDS
 from hoplake.scratch import materialize
 
 _LISTING = ("id", "text", "latitude", "longitude")
+_BEARER = ("text", "id", "group")
 _ADDRESS = (*CITY_KEYS, "address_1")
 
 
@@ -25,8 +27,8 @@ def near_duplicates(
     """Pairs of ids with nearly the same name at nearly the same spot, and their fewest edits.
 
     Space is cut into small cubes. Where a cube holds at most ``crowd`` listings, each visitor is
-    compared with those. In fuller cubes the distinct names are matched first, and only listings
-    with matching names ever meet. ``crowd`` affects the speed, not the result.
+    compared with those, in several tasks if there are many. In fuller cubes the distinct names are
+    matched first, and only ids with matching names ever meet. ``crowd`` affects only the speed.
     """
     latitude, longitude = F.col("latitude"), F.col("longitude")
     listings = materialize(
@@ -90,49 +92,45 @@ def duplicate_clusters(silver: DataFrame) -> DataFrame:
 def distinct_sites(silver: DataFrame) -> DataFrame:
     """The directory without its duplicates: of each cluster, the record with the most values.
 
-    The ``listing_count`` says how many ids it stands for. Rows without an id are left out.
+    The ``listing_count`` says how many ids it stands for. Each distinct row without an id is a
+    site of its own, with no ``cluster_id``.
     """
     values = F.array(*(null_if_empty(F.trim(name)) for name in RECORD_FIELDS))
     fullest_first = [F.size(F.array_compact(values)).desc(), F.col("id")]
     clustered = join_summary(identified(silver), duplicate_clusters(silver), ["id"])
-    return one_record_per(clustered, "cluster_id", prefer=fullest_first).select(
+    sites = one_record_per(clustered, "cluster_id", prefer=fullest_first).select(
         "cluster_id", F.col("cluster_size").alias("listing_count"), *RECORD_FIELDS
     )
+    nameless = silver.where(null_if_empty(F.col("id")).isNull())
+    return sites.union(nameless.select(F.lit(None), F.lit(1), *RECORD_FIELDS).distinct())
 
 
 def _side(listings: DataFrame, name: str) -> DataFrame:
     return listings.select("cube", *(F.col(x).alias(f"{name}_{x}") for x in _LISTING))
 
 
-def _is_close_pair(radius_km: float) -> Column:
-    ends = ["left_latitude", "left_longitude", "right_latitude", "right_longitude"]
-    is_close = geo.great_circle_km(*map(F.col, ends)) <= radius_km
-    return (F.col("left_id") < F.col("right_id")) & is_close
-
-
 def _match_directly(
     residents: DataFrame, visitors: DataFrame, radius_km: float, max_edits: int
 ) -> DataFrame:
+    ends = ["left_latitude", "left_longitude", "right_latitude", "right_longitude"]
+    is_close = geo.great_circle_km(*map(F.col, ends)) <= radius_km
     edits = F.levenshtein("left_text", "right_text", max_edits)
-    pairs = _side(residents, "left").join(_side(visitors, "right"), "cube")
-    matches = pairs.where(_is_close_pair(radius_km) & (edits >= 0))
+    pairs = join_summary(_side(visitors, "right"), _side(residents, "left"), ["cube"])
+    matches = pairs.where((F.col("left_id") < F.col("right_id")) & is_close & (edits >= 0))
     return matches.select("left_id", "right_id", edits.alias("edits"))
 
 
 def _match_by_name(
     residents: DataFrame, visitors: DataFrame, radius_km: float, max_edits: int, crowd: int
 ) -> DataFrame:
-    """From names to ids and only then to positions, so an id's copies never meet each other."""
-    left, right = _side(residents, "left"), _side(visitors, "right")
-    names = similar_texts(residents, visitors, "cube", max_edits, crowd)
-    ids = names
-    for side, name in ((left, "left"), (right, "right")):
-        bearers = side.select("cube", f"{name}_text", f"{name}_id").distinct()
-        ids = join_summary(ids, bearers, ["cube", f"{name}_text"])
-    return (
-        ids.where(F.col("left_id") < F.col("right_id"))
-        .join(left, ["cube", "left_text", "left_id"])
-        .join(right, ["cube", "right_text", "right_id"])
-        .where(_is_close_pair(radius_km))
-        .select("left_id", "right_id", "edits")
-    )
+    """From names to ids, and only then to whether any two of their positions are close."""
+    ids, members = similar_texts(residents, visitors, "cube", max_edits, crowd), []
+    for listings, name in ((residents, "left"), (visitors, "right")):
+        grouped = listings.withColumn("side", F.lit(name))
+        grouped = grouped.withColumn("group", fingerprint(["side", "cube", "text", "id"]))
+        members.append(grouped.select("group", "latitude", "longitude"))
+        bearers = grouped.select("cube", *(F.col(x).alias(f"{name}_{x}") for x in _BEARER))
+        ids = join_summary(ids, bearers.distinct(), ["cube", f"{name}_text"])
+    pairs = ids.where(F.col("left_id") < F.col("right_id"))
+    wanted = ["left_id", "right_id", "edits"]
+    return groups_in_reach(pairs, members[0].union(members[1]), radius_km, wanted)

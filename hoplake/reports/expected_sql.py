@@ -251,6 +251,8 @@ SELECT cluster_id, cluster_size AS listing_count, {FIELDS}
 FROM silver_store JOIN ({DUPLICATE_CLUSTERS}) USING (id)
 QUALIFY row_number() OVER (
     PARTITION BY cluster_id ORDER BY {_VALUE_COUNT} DESC, {FIELDS_NULLS_LAST}) = 1
+UNION ALL
+SELECT DISTINCT NULL, 1, {FIELDS} FROM silver_store WHERE coalesce(id, '') = ''
 """
 
 FETCH_PACING = """
@@ -305,9 +307,12 @@ cohorts AS (
     SELECT id, min(snapshot_date) AS first_seen,
            count(*) OVER (PARTITION BY min(snapshot_date)) AS cohort_size
     FROM listed GROUP BY id)
-SELECT first_seen, snapshot_date, count(DISTINCT id) AS listed_count,
-       count(DISTINCT id) / max(cohort_size) AS listed_share
-FROM listed JOIN cohorts USING (id) GROUP BY ALL
+SELECT first_seen, days.snapshot_date, count(DISTINCT listed.id) AS listed_count,
+       count(DISTINCT listed.id) / max(cohort_size) AS listed_share
+FROM cohorts
+JOIN (SELECT DISTINCT snapshot_date FROM brewery_snapshots) days ON days.snapshot_date >= first_seen
+LEFT JOIN listed ON listed.id = cohorts.id AND listed.snapshot_date = days.snapshot_date
+GROUP BY ALL
 """
 
 FETCH_OUTCOMES = f"""

@@ -115,12 +115,23 @@ def type_transitions(snapshots: DataFrame) -> DataFrame:
 
 
 def listing_retention(snapshots: DataFrame) -> DataFrame:
-    """Of the listings ``first_seen`` on each date, how many that and each later snapshot has."""
+    """Of the listings ``first_seen`` on each date, how many that and each later snapshot has.
+
+    A snapshot that has lost them all gets a row with 0.
+    """
     sightings = complete(identified(snapshots)).select("id", "snapshot_date").distinct()
+    counts = F.map_from_entries(F.collect_list(F.struct("snapshot_date", "count"))).alias("counts")
+    dates = F.lit(list(Timeline.of(snapshots).dates)).cast("array<date>")
+    listed_count = F.coalesce(F.col("counts")[F.col("snapshot_date")], F.lit(0))
     cohorts = (
         sightings.withColumn("first_seen", F.min("snapshot_date").over(Window.partitionBy("id")))
         .groupBy("first_seen", "snapshot_date")
-        .agg(F.count("*").alias("listed_count"))
+        .count()
+        .groupBy("first_seen")
+        .agg(counts)
+        .withColumn("snapshot_date", F.explode(dates))
+        .where(F.col("snapshot_date") >= F.col("first_seen"))
+        .select("first_seen", "snapshot_date", listed_count.alias("listed_count"))
     )
     cohort_size = F.max("listed_count").over(Window.partitionBy("first_seen"))
     return cohorts.withColumn("listed_share", F.col("listed_count") / cohort_size)

@@ -224,6 +224,21 @@ def test_near_duplicates_on_crowded_and_sparse_spots(spark, crowd):
     assert sorted(found) == sorted((*pair, edits) for pair, edits in expected.items())
 
 
+@pytest.mark.parametrize(
+    ("degrees_apart", "is_close"), [(0, True), (0.00179, True), (0.00181, False)]
+)
+def test_two_ids_with_50_000_positions_each(spark, degrees_apart, is_close):
+    """Two parallel rows of positions, the one a little under or over 200 m north of the other."""
+    number = F.col("id")
+    rows = spark.range(100_000).select(
+        (number % 2).cast("string").alias("id"),
+        F.lit("Kettle").alias("name"),
+        (48 + number % 2 * degrees_apart).cast("string").alias("latitude"),
+        (11 + number * 4e-8).cast("string").alias("longitude"),
+    )
+    assert near_duplicates(rows).collect() == [("0", "1", 0)] * is_close
+
+
 def test_a_hotspot_may_circle_the_globe(spark, as_if_large):
     columns_but_one = [x for x in range(-1440, 1440) if x != 0]
     rows = [point("a", (x % 2 + 0.5) / 8, (x + 0.5) / 8) for x in columns_but_one] * 2
