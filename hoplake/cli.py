@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame
 from hoplake.catalog import REPORTS, STREAMS
 from hoplake.errors import LakeError
 from hoplake.plans import bronze, compaction, dashboard, gold, history, merges, quarantine, silver
+from hoplake.plans.load_log import load_with_log
 from hoplake.plans.medallion import Medallion, RunLedger, Status
+from hoplake.plans.retention import KEEP_DAYS, expire_snapshots
 from hoplake.plans.sketches import record_id_sketches
+from hoplake.plans.star import load_star
 from hoplake.schema import CHANGE, RECORD, RECORD_FIELDS, RESPONSE
 from hoplake.scratch import materialize
 from hoplake.session import build_session
 from hoplake.sources.lake import LAYERS, Lake
+from hoplake.sources.page_client import PageClient
 from hoplake.sources.paged import Endpoint, Pager, PageSource, ResponseLog
 from hoplake.streaming.runner import parquet_stream
 
@@ -76,8 +80,13 @@ def build_parser() -> ArgumentParser:
     guarded.add_argument("--min-percent", type=int, default=silver.PLAUSIBLE_PERCENT)
     command("refresh-counts", _refresh_counts, _range_options)
     command("quarantine", _quarantine, _range_options)
-    command("history", _history, _range_options)
-    command("versions", _versions)
+    command("logged-backfill", _logged_backfill, _range_options)
+    command("star", _star, _range_options)
+    past = command("history", _history, _range_options)
+    past.add_argument("--start-over", action="store_true", help="forget the days merged so far")
+    command("versions", _versions).set_defaults(first=date.min, last=date.max)
+    expire = command("expire", _expire, _store_option)
+    expire.add_argument("--keep-days", type=int, default=KEEP_DAYS)
     command("import-silver", _import_silver, _path_argument)
     command("migrate", _migrate, _path_argument)
     command("merge-changes", _merge_changes, _path_argument)
@@ -104,6 +113,9 @@ def _source_options(parser: ArgumentParser) -> None:
     source.add_argument("--endpoint", metavar="URL", help="a live paged endpoint")
     source.add_argument("--responses", metavar="PATH", help="a Parquet log of its responses")
     parser.add_argument("--connections", type=int, default=Pager.connections)
+    parser.add_argument("--header", type=_header, action="append", default=[], metavar="NAME:VALUE")
+    parser.add_argument("--timeout", type=float, default=PageClient.timeout_seconds, help="seconds")
+    parser.add_argument("--page-retries", type=int, default=PageClient.retries)
 
 
 def _date_option(parser: ArgumentParser) -> None:
@@ -138,9 +150,19 @@ def _place(text: str) -> tuple[str, str]:
     return address, uri
 
 
+def _header(text: str) -> tuple[str, str]:
+    name, colon, value = text.partition(":")
+    if not colon or not name.strip():
+        raise ArgumentTypeError("expected NAME:VALUE")
+    return name.strip(), value.strip()
+
+
 def _source(lake: Lake, args: Namespace) -> PageSource | None:
     if args.endpoint:
-        return Endpoint(args.endpoint, Pager(connections=args.connections))
+        client = PageClient(
+            timeout_seconds=args.timeout, retries=args.page_retries, headers=dict(args.header)
+        )
+        return Endpoint(args.endpoint, Pager(client, args.connections))
     if args.responses:
         return ResponseLog(lake.spark.read.schema(RESPONSE).parquet(args.responses))
     return None
@@ -232,17 +254,37 @@ def _quarantine(lake: Lake, args: Namespace) -> None:
     quarantine.quarantine_bronze(lake, _days(lake, args))
 
 
+def _logged_backfill(lake: Lake, args: Namespace) -> None:
+    """Catch silver up one day at a time, and log what each load did to each country."""
+    with _sound_snapshots(lake, args) as snapshots:
+        for day, countries in load_with_log(lake, snapshots).items():
+            log.info("%s replaced %s", day, countries)
+
+
+def _star(lake: Lake, args: Namespace) -> None:
+    """Load bronze snapshots into the dashboard's dimensions and facts."""
+    with _sound_snapshots(lake, args) as snapshots:
+        load_star(lake, snapshots)
+
+
 def _history(lake: Lake, args: Namespace) -> None:
-    """Add bronze snapshots to the tables of listings, daily counts and id sketches."""
-    snapshots = materialize(bronze.read_snapshots(lake, _days(lake, args)))
-    history.merge_snapshots(lake, snapshots)
-    gold.record_daily_counts(lake, snapshots)
-    record_id_sketches(lake, snapshots)
+    """Add the sound bronze snapshots to the tables of listings, daily counts and id sketches."""
+    with _sound_snapshots(lake, args) as snapshots:
+        snapshots = materialize(snapshots)
+        history.merge_snapshots(lake, snapshots, args.start_over)
+        gold.record_daily_counts(lake, snapshots)
+        record_id_sketches(lake, snapshots)
 
 
 def _versions(lake: Lake, args: Namespace) -> None:
-    """Rebuild the version history of every listing from all of bronze."""
-    history.build_versions(lake, bronze.read_snapshots(lake))
+    """Rebuild the version history of every listing from all sound bronze snapshots."""
+    with _sound_snapshots(lake, args) as snapshots:
+        history.build_versions(lake, snapshots)
+
+
+def _expire(lake: Lake, args: Namespace) -> None:
+    """Retire the old bronze snapshots that are not needed to rebuild silver."""
+    _present(lake, args, "report_bronze_retention", expire_snapshots(lake, args.keep_days))
 
 
 def _import_silver(lake: Lake, args: Namespace) -> None:

@@ -25,11 +25,11 @@ def last_loads(snapshots: DataFrame, split_by: str = "country") -> DataFrame:
     return rows_of_loads(snapshots, materialize(last_load_dates(snapshots, split_by)))
 
 
-def last_plausible_loads(snapshots: DataFrame, silver: DataFrame, min_percent: int) -> DataFrame:
-    """Of each country, the rows of its last load that wasn't held back for being too small.
+def judge_loads(snapshots: DataFrame, silver: DataFrame, min_percent: int) -> DataFrame:
+    """Per country, the ``snapshot_date`` of its last load that passes, and the dates ``held_back``.
 
     A load is held back if it has under ``min_percent`` of the rows that it would replace: at first
-    those in ``silver``, then those of the last load that passed.
+    those in ``silver``, then those of the last load that passed. If none passes, the date is null.
     """
     size = F.col("brewery_count")
     loads = F.sort_array(F.collect_list(F.struct("snapshot_date", size))).alias("one_per_date")
@@ -37,15 +37,20 @@ def last_plausible_loads(snapshots: DataFrame, silver: DataFrame, min_percent: i
     stored = F.struct(
         F.lit(None).cast("date").alias("snapshot_date"),
         F.coalesce(size, F.lit(0)).alias("brewery_count"),
+        F.array().cast("array<date>").alias("held_back"),
     )
 
-    def after_load(held: Column, load: Column) -> Column:
-        passes = load["brewery_count"] * 100 >= held["brewery_count"] * min_percent
-        return F.when(passes, load).otherwise(held)
+    def after_load(state: Column, load: Column) -> Column:
+        passes = load["brewery_count"] * 100 >= state["brewery_count"] * min_percent
+        one_more = F.array_append(state["held_back"], load["snapshot_date"])
+        loaded = load.withField("held_back", state["held_back"])
+        return F.when(passes, loaded).otherwise(state.withField("held_back", one_more))
 
-    final = F.aggregate("one_per_date", stored, after_load)["snapshot_date"].alias("snapshot_date")
-    dates = countries.join(count_by(silver, "country"), "country", "left").select("country", final)
-    return rows_of_loads(snapshots, materialize(dates.where(F.isnotnull("snapshot_date"))))
+    return (
+        countries.join(count_by(silver, "country"), "country", "left")
+        .withColumn("final", F.aggregate("one_per_date", stored, after_load))
+        .select("country", "final.snapshot_date", "final.held_back")
+    )
 
 
 def rows_of_loads(snapshots: DataFrame, loads: DataFrame) -> DataFrame:

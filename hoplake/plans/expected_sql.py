@@ -184,3 +184,59 @@ SELECT country, source_date, count(*) AS silver_rows,
        count(DISTINCT (state, city, brewery_type)) AS gold_groups, count(*) AS gold_total
 FROM silver GROUP BY ALL
 """
+
+BRONZE_RETENTION = f"""
+WITH sources AS (
+    SELECT max(snapshot_date) AS source_date
+    FROM brewery_snapshots WHERE {COMPLETE} GROUP BY country),
+days AS (
+    SELECT snapshot_date, (max(snapshot_date) OVER () - snapshot_date)::INTEGER AS age_days,
+           count(*) AS row_count
+    FROM brewery_snapshots GROUP BY snapshot_date),
+judged AS (
+    SELECT snapshot_date, age_days, count(source_date) AS source_countries, row_count
+    FROM days LEFT JOIN sources ON source_date = snapshot_date GROUP BY ALL)
+SELECT snapshot_date, age_days, source_countries,
+       CASE WHEN age_days <= 7 THEN 'recent' WHEN source_countries > 0 THEN 'needed'
+            ELSE 'expired' END AS verdict,
+       row_count AS rows_before,
+       CASE WHEN verdict = 'expired' THEN 0 ELSE row_count END AS rows_after
+FROM judged
+"""
+
+SILVER_LOAD_LOG = f"""
+WITH {ACCEPTED}, {DATES},
+versions AS (
+    SELECT since, country, to_json([{FIELDS}]) AS record, count(*) AS copies
+    FROM (SELECT snapshot_date AS since, {FIELDS} FROM (SELECT {CLEANED} FROM accepted)
+          UNION ALL SELECT DATE '0001-01-01', {FIELDS} FROM silver_store)
+    GROUP BY ALL),
+loads AS (
+    SELECT snapshot_date, country, max(since) AS new_since,
+           max(since) FILTER (since < snapshot_date) AS old_since
+    FROM dates JOIN versions ON since <= snapshot_date GROUP BY ALL),
+compared AS (
+    SELECT snapshot_date, loads.country, new_since, record,
+           sum(CASE WHEN since = old_since THEN copies ELSE 0 END) AS old_copies,
+           sum(CASE WHEN since = new_since THEN copies ELSE 0 END) AS new_copies
+    FROM loads JOIN versions ON versions.country = loads.country GROUP BY ALL)
+SELECT snapshot_date, country,
+       CASE WHEN new_since < snapshot_date THEN 'kept' WHEN sum(old_copies) > 0 THEN 'replaced'
+            ELSE 'created' END AS action,
+       sum(old_copies)::BIGINT AS rows_before, sum(new_copies)::BIGINT AS rows_after,
+       sum(least(old_copies, new_copies))::BIGINT AS rows_unchanged
+FROM compared GROUP BY snapshot_date, country, new_since
+"""
+
+DASHBOARD_STAR_SCHEMA = f"""
+WITH {ACCEPTED},
+facts AS (
+    SELECT *, min(snapshot_date) OVER (PARTITION BY country, state, city) AS location_since,
+           min(snapshot_date) OVER (PARTITION BY brewery_type) AS type_since
+    FROM accepted)
+SELECT snapshot_date, id,
+       dense_rank() OVER (ORDER BY location_since, country, state NULLS LAST, city NULLS LAST)
+           AS location_key,
+       dense_rank() OVER (ORDER BY type_since, brewery_type) AS type_key, {GROUP}
+FROM facts
+"""

@@ -29,14 +29,16 @@ def versions_table(lake: Lake) -> Table:
     return lake.table("silver", "listing_versions", combined(RECORD, _VALIDITY))
 
 
-def merge_snapshots(lake: Lake, snapshots: DataFrame) -> None:
+def merge_snapshots(lake: Lake, snapshots: DataFrame, start_over: bool = False) -> None:
     """Merge dated snapshots into the table of listings, in any order and grouping.
 
     The table notes which dates it holds in the same step that replaces it. Those dates are
-    skipped, so merging one twice changes nothing and old snapshots are not read again.
+    skipped, so merging one twice changes nothing and old snapshots are not read again. If a merged
+    day has been replaced since, ``start_over`` builds the table from the given snapshots alone.
     """
     table = listings_table(lake)
-    merged = {date.fromisoformat(day) for day in table.notes().get("merged_dates", [])}
+    stored, notes = (table.empty(), {}) if start_over else (table.read(), table.notes())
+    merged = {date.fromisoformat(day) for day in notes.get("merged_dates", [])}
     new_dates = set(Timeline.of(snapshots).dates) - merged
     if not new_dates:
         return
@@ -44,7 +46,7 @@ def merge_snapshots(lake: Lake, snapshots: DataFrame) -> None:
     new = clean(complete(identified(snapshots.where(F.col("snapshot_date").isin(new_dates)))))
     dates = sorted(merged | new_dates)
     table.replace(
-        _merged(table.read(), new).withColumn("is_listed", F.col("last_seen") == dates[-1]),
+        _merged(stored, new).withColumn("is_listed", F.col("last_seen") == dates[-1]),
         notes={"merged_dates": [day.isoformat() for day in dates]},
     )
 

@@ -12,8 +12,10 @@ from hoplake.functions.json_text import parse_object
 from hoplake.functions.keys import date_parts
 from hoplake.operators.joins import join_summary
 from hoplake.operators.timeline import Timeline
-from hoplake.plans import bronze, dashboard, gold, history, merges, quarantine, silver
+from hoplake.plans import bronze, dashboard, gold, history, merges, quarantine, silver, star
+from hoplake.plans.load_log import load_log_table, load_with_log
 from hoplake.plans.medallion import LayerOutcome, Medallion, Status
+from hoplake.plans.retention import expire_snapshots
 from hoplake.schema import RECORD_FIELDS
 from hoplake.sources.inputs import (
     API_PAGES,
@@ -48,6 +50,13 @@ def bronze_history_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lake.bronze.records().select("line_id", "snapshot_date", *RECORD_FIELDS)
 
 
+def bronze_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What became of each day of bronze when those over a week old and not needed were retired."""
+    lake = Lake.temporary(spark)
+    bronze.export_snapshots(SNAPSHOTS.read(spark, sf_dir), lake)
+    return expire_snapshots(lake)
+
+
 def silver_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored silver after the latest undamaged raw snapshot has replaced its countries."""
     lake, lines = _lake_with_silver(spark, sf_dir), BRONZE_LINES.read(spark, sf_dir)
@@ -85,6 +94,13 @@ def silver_guarded_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lake.silver.read().drop("origin")
 
 
+def silver_load_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored log of loading every snapshot in turn: per country, its rows and their changes."""
+    lake = _lake_with_silver(spark, sf_dir)
+    load_with_log(lake, SNAPSHOTS.read(spark, sf_dir))
+    return load_log_table(lake).read()
+
+
 def silver_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw lines that a lenient load set aside, each with its reason."""
     lake = Lake.temporary(spark)
@@ -152,6 +168,15 @@ def dashboard_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dashboard.read_dashboard(lake)[0]
 
 
+def dashboard_star_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored facts with their members: the backlog is loaded at once, then the newest day."""
+    lake, snapshots = Lake.temporary(spark), SNAPSHOTS.read(spark, sf_dir)
+    is_newest = F.col("snapshot_date") == Timeline.of(snapshots).latest()
+    star.load_star(lake, snapshots.where(~is_newest))
+    star.load_star(lake, snapshots.where(is_newest))
+    return star.read_star(lake)
+
+
 def medallion_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gold after bronze, silver and gold have run for every date of the response log."""
     lake, responses = Lake.temporary(spark), API_PAGES.read(spark, sf_dir)

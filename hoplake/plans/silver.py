@@ -4,15 +4,16 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hoplake.operators.loads import last_loads, last_plausible_loads
+from hoplake.operators.loads import judge_loads, last_load_dates, rows_of_loads
 from hoplake.operators.records import conform, rejection_reason, silver_rows
 from hoplake.operators.timeline import Timeline, between_dates
 from hoplake.schema import DATED_RECORD
-from hoplake.scratch import scratch_scope
+from hoplake.scratch import materialize, scratch_scope
 from hoplake.session import preferring
 from hoplake.sources.lake import Lake
 from hoplake.sources.snapshots import reporting_malformed
@@ -29,6 +30,13 @@ _KEEP_EMPTY_STAGES = {
 }
 
 
+class Backfill(NamedTuple):
+    """By country: the date that it was ``replaced`` from, and the dates that were ``held_back``."""
+
+    replaced: dict[str, date]
+    held_back: dict[str, list[date]]
+
+
 def run_silver(
     lake: Lake,
     run_date: date,
@@ -36,12 +44,13 @@ def run_silver(
     *,
     full_refresh: bool = False,
     keep_newer: bool = False,
-) -> None:
+) -> list[str]:
     """Load the bronze snapshot of ``run_date`` into silver, in one pass from scan to write.
 
     The countries among its rows are replaced and all others stay; with ``full_refresh`` they go.
     With ``keep_newer``, a country that a later snapshot has loaded is left alone. A missing or
-    malformed snapshot raises and leaves silver untouched.
+    malformed snapshot raises and leaves silver untouched. Returns the countries that now hold the
+    rows of this date.
     """
     if full_refresh and keep_newer:
         raise ValueError("a full refresh keeps nothing, so it cannot keep newer rows")
@@ -52,7 +61,10 @@ def run_silver(
         if keep_newer:
             newer = table.values_in(table.read().where(F.col("source_date") > run_date))
             records = records.where(~F.col(split_by).isin(newer))
-        write(_as_loaded(records, split_by))
+        write(as_loaded(records, split_by))
+    replaced = sorted(table.values_in(table.read().where(F.col("source_date") == run_date)))
+    log.info("%s replaced %s", run_date, replaced)
+    return replaced
 
 
 def backfill_silver(
@@ -61,33 +73,38 @@ def backfill_silver(
     first_date: date | None = None,
     last_date: date | None = None,
     split_by: str = "country",
-) -> None:
+) -> Backfill:
     """Load a range of dated snapshots, with the result of running ``run_silver`` for each in turn.
 
     Only the rows that would survive are deduplicated and written, so each country is written once
     however long the backlog is.
     """
+    snapshots = between_dates(snapshots, first_date, last_date)
     with scratch_scope(lake.spark):
-        surviving = last_loads(between_dates(snapshots, first_date, last_date), split_by)
-        lake.silver_by(split_by).overwrite_splits(_as_loaded(surviving, split_by))
+        loads = materialize(last_load_dates(snapshots, split_by))
+        return Backfill(_apply_loads(lake, snapshots, loads, split_by), {})
 
 
 def backfill_guarded(
     lake: Lake, snapshots: DataFrame, min_percent: int = PLAUSIBLE_PERCENT
-) -> None:
+) -> Backfill:
     """``backfill_silver``, except that a fetch that was cut short cannot overwrite good data.
 
     A country keeps its rows on each date that would shrink it to under ``min_percent`` of them.
     """
     with scratch_scope(lake.spark):
-        surviving = last_plausible_loads(snapshots, lake.silver.read(), min_percent)
-        lake.silver.overwrite_splits(_as_loaded(surviving, "country"))
+        judged = materialize(judge_loads(snapshots, lake.silver.read(), min_percent))
+        replaced = _apply_loads(lake, snapshots, judged.drop("held_back").dropna(), "country")
+        held_back = dict(judged.where(F.size("held_back") > 0).drop("snapshot_date").collect())
+    for country, days in sorted(held_back.items()):
+        log.warning("held back %r of %s", country, ", ".join(map(str, days)))
+    return Backfill(replaced, held_back)
 
 
 def rebuild_silver(lake: Lake, snapshots: DataFrame) -> None:
     """Replace all of silver by the latest snapshot, so that countries it lacks disappear."""
     latest = snapshots.where(F.col("snapshot_date") == Timeline.of(snapshots).latest())
-    lake.silver.replace(_as_loaded(latest, "country"))
+    lake.silver.replace(as_loaded(latest, "country"))
 
 
 def import_silver(lake: Lake, cleaned: DataFrame) -> None:
@@ -100,11 +117,23 @@ def with_origin(records: DataFrame, origin: str) -> DataFrame:
     return records.withColumns({"origin": F.lit(origin), "source_date": F.lit(None).cast("date")})
 
 
-def _as_loaded(snapshots: DataFrame, split_by: str) -> DataFrame:
+def as_loaded(snapshots: DataFrame, split_by: str = "country") -> DataFrame:
+    """The rows that loads of dated snapshots put into silver, with their lineage."""
     lineage = {"origin": F.lit("snapshot"), "source_date": F.col("snapshot_date")}
     return silver_rows(snapshots, split_by).withColumns(lineage)
 
 
+def _apply_loads(
+    lake: Lake, snapshots: DataFrame, loads: DataFrame, split_by: str
+) -> dict[str, date]:
+    """Write the stored pairs of a split and a date, of which there is one per folder."""
+    rows = as_loaded(rows_of_loads(snapshots, loads), split_by)
+    lake.silver_by(split_by).overwrite_splits(rows)
+    replaced = dict(sorted(loads.collect()))
+    log.info("replaced %s", list(replaced))
+    return replaced
+
+
 @contextmanager
 def _logging_dropped(records: DataFrame, run_date: date, split_by: str) -> Iterator[DataFrame]:
     """Yield the records, and log how many were incomplete once the block has written them.

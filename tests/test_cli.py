@@ -1,17 +1,21 @@
 """The commands, run as a scheduler would call them."""
 
 import logging
+from functools import partial
 
 import pytest
 
 from hoplake import cli
 from hoplake.catalog import REPORTS
-from hoplake.plans import gold, history, quarantine
+from hoplake.errors import FetchFailed
+from hoplake.plans import gold, history, quarantine, star
 from hoplake.plans.dashboard import read_dashboard
 from hoplake.schema import CHANGE, GOLD, RAW_LINE, RECORD, RESPONSE
 from hoplake.sources.inputs import API_PAGES, BRONZE_LINES, CHANGES, MATCH_LABELS, SILVER_STORE
 from hoplake.sources.lake import Lake
+from hoplake.sources.page_client import PageClient
 from hoplake.streaming.changes import current_records_table
+from tests.fake_endpoint import URL, GuardedServer
 from tests.rows import DAY_1, DAY_2, bag, change, frame, line, record, response, write_parquet
 
 
@@ -66,7 +70,7 @@ def test_the_layers_one_by_one_with_gold_elsewhere(lake, hoplake, parquet, tmp_p
     assert set(bag(read_dashboard(lake)[0], "brewery_count")) == {2}
 
 
-@pytest.mark.parametrize("command", ["backfill", "guarded-backfill"])
+@pytest.mark.parametrize("command", ["backfill", "guarded-backfill", "logged-backfill"])
 def test_a_backfill_loads_the_sound_days_and_then_fails_for_a_damaged_one(lake, hoplake, command):
     # The last line is cut off on purpose.
     land(lake, (DAY_1, record("a")), (DAY_2, record("b")), (DAY_2, '{"id":'))
@@ -75,6 +79,47 @@ def test_a_backfill_loads_the_sound_days_and_then_fails_for_a_damaged_one(lake,
     assert hoplake(command, "--to", DAY_1) == 0
 
 
+def test_live_fetches_use_the_given_settings_and_are_reported_from_the_lake(lake, monkeypatch):
+    def fetch(*options):
+        args = parser.parse_args(["--lake", "unused", "bronze", "--endpoint", URL, *options])
+        args.handler(lake, args)
+
+    parser = cli.build_parser()
+    monkeypatch.setattr(cli, "PageClient", partial(PageClient, handlers=[GuardedServer([2])]))
+    with pytest.raises(FetchFailed):
+        fetch("--page-retries", "0")
+    fetch("--header", "X-team: maps", "--timeout", "5")
+    outcomes = bag(REPORTS["fetch_outcomes"].run(lake), "attempt", "outcome", "record_count")
+    assert set(outcomes) == {(1, "failed", 0), (2, "ok", 2)}
+
+
+def test_history_leaves_a_damaged_day_out_and_takes_it_once_it_is_repaired(lake, hoplake):
+    def listed():
+        return set(bag(history.listings_table(lake).read(), "id", "dates_seen", "is_listed"))
+
+    # The last line is cut off on purpose.
+    land(lake, (DAY_1, record("a")), (DAY_1, record("b")), (DAY_2, record("a")), (DAY_2, '{"id":'))
+    assert (hoplake("history"), hoplake("versions")) == (1, 1)
+    assert listed() == {("a", 1, True), ("b", 1, True)}
+    assert bag(history.versions_table(lake).read(), "valid_to") == {None: 2}
+
+    land(lake, (DAY_2, record("a")), (DAY_2, record("b")))
+    assert hoplake("history") == 0
+    assert listed() == {("a", 2, True), ("b", 2, True)}
+
+    land(lake, (DAY_2, record("a")))
+    assert hoplake("history", "--start-over") == 0
+    assert listed() == {("a", 2, True), ("b", 1, False)}
+
+
+def test_the_star_is_loaded_and_old_days_expire(lake, hoplake):
+    land(lake, (DAY_1, record("a")), (DAY_2, record("b")))
+    assert hoplake("star") == 0
+    assert bag(star.read_star(lake), "id", "location_key") == {("a", 1): 1, ("b", 1): 1}
+    assert hoplake("expire", "--keep-days", 0) == 0
+    assert lake.bronze.dates() == [DAY_2]
+
+
 def test_the_tables_that_are_kept_from_bronze(lake, hoplake, parquet):
     land(lake, (DAY_1, record(city="Old")), (DAY_2, record(city="New")), (DAY_2, record(name=None)))
     assert hoplake("import-silver", parquet("store", [record(country="Y")], RECORD)) == 0
@@ -112,7 +157,7 @@ def test_a_report_is_shown_or_stored(lake, hoplake, parquet, capsys):
     assert "micro" in capsys.readouterr().out
     assert hoplake("report", "distribution_by_type", "--store") == 0
     assert lake.spark.read.parquet(capsys.readouterr().out.strip()).collect() == [("micro", 1)]
-    assert hoplake("report", "fetch_outcomes") == 1
+    assert hoplake("report", "change_feed_lag") == 1
 
 
 def test_an_unknown_layer_is_a_usage_error(hoplake):

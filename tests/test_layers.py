@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from hoplake.errors import FetchFailed, MalformedSnapshot, MissingSnapshot
+from hoplake.errors import FetchFailed, LayoutMismatch, MalformedSnapshot, MissingSnapshot
 from hoplake.plans.bronze import export_snapshots, read_snapshots, run_bronze
 from hoplake.plans.dashboard import read_dashboard, refresh_dashboard
 from hoplake.plans.gold import run_gold
@@ -37,17 +37,17 @@ def export(lake, *rows):
     export_snapshots(frame(lake.spark, list(rows), DATED_RECORD), lake)
 
 
-def drop_file(lake, day, text):
+def drop_file(lake, day, text, name="export.json"):
     folder = Path(lake.bronze.day_folder(day).uri)
-    folder.mkdir(parents=True)
-    (folder / "export.json").write_text(text)
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_text(text)
 
 
 class TestBronze:
     def test_a_day_is_plain_json_lines_with_unknown_keys_kept(self, lake):
         fetch(lake, DAY_1, '[{"id":"a","rating":4.50,"gone":null}, {}]', [])
         folder = Path(f"{lake.root}/bronze/breweries/year=2024/month=01/day=05")
-        assert bag(lake.spark.read.schema(RECORD).json(str(folder)), "id") == {"a": 1, None: 1}
+        assert bag(lake.spark.read.json(str(folder)), "record.id") == {"a": 1, None: 1}
         assert bag(lake.bronze.read(), "page", "pos", "record_json") == {
             (1, 0, '{"id":"a","rating":4.50,"gone":null}'): 1,
             (1, 1, "{}"): 1,
@@ -102,6 +102,25 @@ class TestBronze:
         stored = bag(read_snapshots(lake), "snapshot_date", "id")
         assert stored == {(DAY_1, "exported"): 1, (DAY_2, "fetched"): 1}
 
+    def test_each_exported_file_is_read_by_its_own_whole_content(self, lake):
+        lines, array = "\n".join([json.dumps(record())] * 100), json.dumps([record()] * 100)
+        texts = [f"[]\n{lines}", f"[]\n{lines}\r\n[]\n", f"[\n{lines}", " " * 5000 + array, array]
+        for number, text in enumerate([*texts, "[]", lines]):
+            drop_file(lake, DAY_1, text.replace('"a"', f'"{number}"'), f"[{number}] 100%.json")
+        assert bag(lake.bronze.records(), "id") == dict.fromkeys("012346", 100)
+
+    def test_an_export_beside_the_lakes_own_files_is_refused(self, lake):
+        fetch(lake, DAY_1, [record()])
+        drop_file(lake, DAY_1, "[]")
+        with pytest.raises(LayoutMismatch):
+            lake.bronze.read()
+
+    def test_stored_lines_can_be_stored_again_as_raw_lines(self, lake):
+        fetch(lake, DAY_1, [record()])
+        (stored,) = bag(lake.spark.read.text(lake.bronze.day_folder(DAY_1).uri), "value")
+        lake.bronze.write(frame(lake.spark, [line(7, DAY_1, stored)], RAW_LINE))
+        assert bag(lake.bronze.read(), "page", "line_id", "record_json") == {(None, 7, stored): 1}
+
 
 class TestSilver:
     def test_the_rules_on_edge_rows(self, lake):
@@ -131,9 +150,9 @@ class TestSilver:
     @pytest.mark.parametrize(("full_refresh", "ids"), [(False, {"b", "c"}), (True, {"c"})])
     def test_absent_countries_stay_unless_the_refresh_is_full(self, lake, full_refresh, ids):
         export(lake, dated(DAY_1, "a"), dated(DAY_1, "b", country="Y"), dated(DAY_2, "c"))
-        run_silver(lake, DAY_1)
+        assert run_silver(lake, DAY_1) == ["X", "Y"]
         for _ in range(2):
-            run_silver(lake, DAY_2, full_refresh=full_refresh)
+            assert run_silver(lake, DAY_2, full_refresh=full_refresh) == ["X"]
             assert bag(lake.silver.read(), "id") == dict.fromkeys(ids, 1)
 
     def test_split_by_state_a_row_needs_a_state_but_no_country(self, lake):
@@ -207,6 +226,18 @@ class TestGold:
         run_gold(filled)
         assert bag(filled.gold.read(), "country") == {"X": 20, "Y": 1}
 
+    @pytest.mark.parametrize("folders", [["country"], ["state", "country"]])
+    def test_silver_that_another_tool_split_into_folders_keeps_its_countries(self, lake, folders):
+        rows = [record(country=name, state="North") for name in ("007", "a/b", "a/b")]
+        frame(lake.spark, rows, RECORD).write.partitionBy(folders).parquet(lake.silver.folder.uri)
+        run_gold(lake)
+        counts = bag(lake.gold.read(), "country", "state", "brewery_count")
+        assert set(counts) == {("007", "North", 1), ("a/b", "North", 2)}
+        assert lake.silver.read(["007"]).count() == 1
+        write_parquet(f"{lake.silver.folder}/Y.parquet", [record(country="Y")], RECORD)
+        with pytest.raises(LayoutMismatch):
+            run_gold(lake)
+
     def test_a_failed_run_leaves_the_earlier_gold(self, filled):
         run_gold(filled)
         Path(f"{filled.silver.folder}/torn.parquet").write_text("made-up damage")
