@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -168,7 +169,12 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(sp
         assert scratch.shared_root(spark).removeprefix("file:") in file.uri
         assert stored.count() == 3
     assert not file.exists()
-    assert spark.sparkContext.getCheckpointDir() is None
+
+
+def test_a_local_session_without_a_checkpoint_folder_is_not_given_one():
+    context = Mock(master="local[2]", getCheckpointDir=lambda: None)
+    assert scratch.shared_root(SimpleNamespace(sparkContext=context, conf={})).startswith("file:")
+    context.setCheckpointDir.assert_not_called()
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
