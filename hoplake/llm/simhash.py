@@ -49,11 +49,14 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
     return fingerprint(text)
 
 
-def close_fingerprints(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
+def close_fingerprints(
+    fingerprints: DataFrame, max_distance: int = 2, crowd: int = 1024
+) -> DataFrame:
     """Each pair ``(node, neighbour)`` of distinct fingerprints at most that many bits apart, once.
 
     A pair could meet at the home of either. It does so at the lower one, which halves the
-    replicas, to about 83 per fingerprint at a distance of 2.
+    replicas, to about 83 per fingerprint at a distance of 2. An anchor that is home to more than
+    ``crowd`` fingerprints is split into shards of that size, which doesn't affect the result.
     """
     anchors = Anchors(max_distance)
 
@@ -73,9 +76,17 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = 2) -> DataFr
     values = fingerprints.select("fingerprint")
     residents = values.select(home("fingerprint"), "fingerprint").toDF("anchor", "node")
     visitors = values.mapInArrow(replicate, _REPLICA)
-    node, neighbour = F.col("node"), F.col("neighbour")
+    shard_count = F.ceil(F.count("*") / crowd).alias("shard_count")
+    crowded = materialize(residents.groupBy("anchor").agg(shard_count).where("shard_count > 1"))
+    node, neighbour, meeting = F.col("node"), F.col("neighbour"), ["anchor"]
+    if not crowded.isEmpty():
+        shards, meeting = F.coalesce("shard_count", F.lit(1)), ["anchor", "shard"]
+        residents = join_stored(residents, crowded, ["anchor"], "left")
+        residents = residents.withColumn("shard", F.pmod(F.xxhash64(node), shards))
+        visitors = join_stored(visitors, crowded, ["anchor"], "left")
+        visitors = visitors.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     return (
-        residents.join(visitors.hint("merge"), "anchor")
+        residents.join(visitors.hint("merge"), meeting)
         .where(F.bit_count(node.bitwiseXOR(neighbour)) <= max_distance)
         .where(F.col("is_away") | (node < neighbour))
         .select(node, neighbour)

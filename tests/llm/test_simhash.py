@@ -56,8 +56,8 @@ def test_a_word_goes_to_exactly_the_homes_of_its_neighbours():
         assert sorted(around[places == place]) == sorted(set(anchors.homes(word ^ flips)))
 
 
-@pytest.mark.parametrize("distance", [0, 2, 3])
-def test_every_close_pair_is_found_once(spark, as_if_large, distance):
+@pytest.mark.parametrize(("distance", "crowd"), [(0, 1024), (2, 1024), (2, 5), (3, 1024)])
+def test_every_close_pair_is_found_once(spark, as_if_large, distance, crowd):
     draw = random.Random(distance)
     centres = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(6))]
     values = {
@@ -66,7 +66,7 @@ def test_every_close_pair_is_found_once(spark, as_if_large, distance):
     }
     close = [(a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= distance]
     rows = table(spark, [(int(value),) for value in signed(list(values))], "fingerprint long")
-    found = close_fingerprints(rows, distance).collect()
+    found = close_fingerprints(rows, distance, crowd).collect()
     assert sorted(map(sorted, found)) == sorted(sorted(signed(pair)) for pair in close)
 
 
