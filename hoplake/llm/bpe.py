@@ -173,26 +173,27 @@ def _merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The result of ``_fold_merges`` in time that hardly grows faster than the word."""
     if word in ranks:
         return [ranks[word]]
-    end_of = {start: start + 1 for start in range(len(word))}
-    start_of = {start + 1: start for start in range(len(word))}
-    heap = []
+    size, heap = len(word), []
+    # The neighbours of each cut between two pieces. A cut that is gone has none after it.
+    before, after = array("i", range(-1, size)), array("i", range(1, size + 2))
+
+    def rank_across(cut: int) -> int | None:
+        return ranks.get(word[before[cut] : after[cut]]) if 0 < cut < size and after[cut] else None
 
     def offer(cut: int) -> None:
-        if cut in start_of and cut in end_of:
-            start, end = start_of[cut], end_of[cut]
-            if word[start:end] in ranks:
-                heapq.heappush(heap, (ranks[word[start:end]], cut, start, end))
+        if (rank := rank_across(cut)) is not None:
+            heapq.heappush(heap, rank * size + cut)
 
-    for cut in range(1, len(word)):
+    for cut in range(size):
         offer(cut)
     while heap:
-        _, cut, start, end = heapq.heappop(heap)
-        if start_of.get(cut) == start and end_of.get(cut) == end:
-            del start_of[cut], end_of[cut]
-            end_of[start], start_of[end] = end, start
+        rank, cut = divmod(heapq.heappop(heap), size)
+        if rank == rank_across(cut):
+            start, end = before[cut], after[cut]
+            after[start], before[end], after[cut] = end, start, 0
             offer(start)
             offer(end)
-    return [ranks[word[start:end]] for start, end in end_of.items()]
+    return [ranks[word[start : after[start]]] for start in range(size) if after[start]]
 
 
 def _blocks(
