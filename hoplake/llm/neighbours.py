@@ -234,8 +234,13 @@ def _order(rows: DataFrame, pivots: np.ndarray, length: int) -> Column:
 
 
 def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.ndarray:
-    parts = np.array_split(_directions(vectors), len(vectors) * len(pivots) // _MATRIX_CELLS + 1)
-    return np.vstack([np.argsort(-part @ pivots.T)[:, :length].astype(np.int32) for part in parts])
+    orders = []
+    for part in np.array_split(vectors, len(vectors) * len(pivots) // _MATRIX_CELLS + 1):
+        distances = -_directions(part) @ pivots.T
+        nearest = np.argpartition(distances, length - 1)[:, :length]
+        in_order = np.argsort(np.take_along_axis(distances, nearest, 1))
+        orders.append(np.take_along_axis(nearest, in_order, 1).astype(np.int32))
+    return np.vstack(orders)
 
 
 def _footrules(query_orders: np.ndarray, orders: np.ndarray, pivot_count: int) -> np.ndarray:
