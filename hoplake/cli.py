@@ -16,7 +16,7 @@ from hoplake.plans.medallion import Medallion, RunLedger, Status
 from hoplake.plans.retention import KEEP_DAYS, expire_snapshots
 from hoplake.plans.sketches import record_id_sketches
 from hoplake.plans.star import load_star
-from hoplake.schema import CHANGE, RECORD, RECORD_FIELDS, RESPONSE
+from hoplake.schema import CHANGE, RECORD, RESPONSE
 from hoplake.scratch import materialize
 from hoplake.session import build_session
 from hoplake.sources.lake import LAYERS, Lake
@@ -26,6 +26,9 @@ from hoplake.streaming.runner import parquet_stream
 
 log = logging.getLogger(__name__)
 
+# A split is a folder, so only fields whose values don't grow with the rows are offered.
+SPLIT_FIELDS = ("country", "state", "state_province", "brewery_type")
+
 Handler = Callable[[Lake, Namespace], None]
 
 
@@ -128,7 +131,7 @@ def _range_options(parser: ArgumentParser) -> None:
 
 
 def _split_option(parser: ArgumentParser) -> None:
-    parser.add_argument("--split-by", choices=RECORD_FIELDS, default="country", metavar="FIELD")
+    parser.add_argument("--split-by", choices=SPLIT_FIELDS, default="country")
 
 
 def _single_file_option(parser: ArgumentParser) -> None:
