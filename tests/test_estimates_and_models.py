@@ -225,3 +225,9 @@ def test_there_are_twenty_centres_even_if_nearly_all_points_share_one_grid_cell(
     places = [(10 + number / 997, 20 + number**2 / 9973) for number in range(30)] + [(-70, -150)]
     silver = frame(spark, [point("a", *place) for place in places], RECORD)
     assert_sound_clusters(sorted(clusters.cluster_centers(silver).collect()), places)
+
+
+def test_centres_that_had_too_few_passes_to_settle_are_logged(spark, caplog):
+    silver = frame(spark, [point("a", 10, degrees) for degrees in range(5)], RECORD)
+    assert clusters.cluster_centers(silver, 2, max_passes=1).count() == 2
+    assert "had not settled after 1 passes" in caplog.text

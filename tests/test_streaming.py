@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from hoplake.plans.silver import import_silver
-from hoplake.schema import columns
+from hoplake.schema import RECORD, columns
 from hoplake.sources.inputs import API_PAGES, BRONZE_LINES, CHANGES, SILVER_STORE, SNAPSHOTS
 from hoplake.streaming import changes, expected_sql, gold, ingest, runner
 from hoplake.streaming.runner import parquet_stream
 from hoplake.streaming.sinks import FoldedTable, summing
 from tests.comparison import assert_matches_sql, connect
-from tests.rows import DAY_1, bag, change, line, record, response, write_parquet
+from tests.rows import DAY_1, bag, change, frame, line, record, response, write_parquet
 
 JOBS = {
     "STREAM_PAGE_INGEST": (API_PAGES, ingest.land_pages, ingest.landing_table),
@@ -121,6 +121,13 @@ def test_a_small_batch_after_a_large_one_writes_little_and_copies_nothing(lake,
     assert 0 < sum(after.values()) - sum(before.values()) <= 3 * 100
 
 
+def test_live_counts_look_up_the_most_ids_that_a_filter_may_name(lake):
+    import_silver(lake, frame(lake.spark, [record(f"id-{n}") for n in range(600)], RECORD))
+    deletes = [change(number, f"id-{number}", is_delete=True) for number in range(512)]
+    Inbox(lake, CHANGES, changes.keep_live_counts).deliver(deletes)
+    assert bag(changes.live_counts_table(lake).read(), "brewery_count") == {88: 1}
+
+
 def test_small_segments_are_folded_together_and_a_large_one_is_left_alone(lake):
     def counts(size):
         return lake.spark.range(0, size, 1, 1).withColumn("n", F.lit(1).cast("long"))
