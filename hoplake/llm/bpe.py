@@ -13,6 +13,7 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -87,9 +88,9 @@ def encode(
             lists = [pa.ListArray.from_arrays([0, len(part)], part) for part in parts]
             yield pa.record_batch(lists, block.names)
 
-    def merge_words(merges: Column) -> Column:
+    def merge_words(merges: Column, counting: Column) -> Column:
         def merged(word: Column, is_merged: Column) -> Column:
-            return F.when(is_merged, word).otherwise(_fold_merges(word, merges))
+            return F.when(is_merged, word).otherwise(_fold_merges(word, merges, counting))
 
         return F.zip_with("words", "is_merged", merged)
 
@@ -100,7 +101,10 @@ def encode(
 
         return F.transform("documents", spell)
 
-    encoded = let(let(_rank_map(vocabulary), merge_words), spell_out)
+    numbers = F.sequence(F.lit(1), F.lit(_LONGEST_FOLDED))
+    counting = F.transform(numbers, lambda _, size: F.slice(numbers, 1, size))
+    word_ids = F.zip_with(F.array(_rank_map(vocabulary)), F.array(counting), merge_words)[0]
+    encoded = let(word_ids, spell_out)
     return rows.mapInArrow(pack, block).select(F.inline(encoded)).select("kept.*", "token_ids")
 
 
@@ -117,7 +121,8 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 def _rank_map(vocabulary: Vocabulary) -> Column:
     """A literal with the rank of the token that two others make, at ``[left ^ right][right]``.
 
-    Spark searches a map from its start, so this is many maps of a few entries each.
+    Spark searches a map from its start, so this is many maps of a few entries each. Ranks are
+    shifted to leave room for a place in the word, so that one minimum finds both.
     """
     ranks = vocabulary.ranks
     buckets = [([], []) for _ in range(2 ** max(ranks.values()).bit_length())]
@@ -127,7 +132,7 @@ def _rank_map(vocabulary: Vocabulary) -> Column:
             if left is not None and right is not None:
                 keys, values = buckets[left ^ right]
                 keys.append(right)
-                values.append(rank)
+                values.append(rank << _PLACE_BITS)
 
     def parse(listed: Column) -> Column:
         pairs = F.from_json(listed, "array<array<array<int>>>")
@@ -137,24 +142,31 @@ def _rank_map(vocabulary: Vocabulary) -> Column:
     return let(F.lit(json.dumps(buckets, separators=",:")), parse)
 
 
-def _fold_merges(word: Column, merges: Column) -> Column:
-    """Join the neighbours that make the lowest rank, leftmost first, until none make a token."""
+def _fold_merges(word: Column, merges: Column, counting: Column) -> Column:
+    """Join the neighbours that make the lowest rank, leftmost first, until none make a token.
 
-    def merge_once(ids: Column, _: Column) -> Column:
-        def rank_then_place(right: Column, place: Column) -> Column:
-            rank = merges[ids[place].bitwiseXOR(right)][right]
-            return F.shiftleft(rank, _PLACE_BITS).bitwiseOR(place)
+    Each step has one pair less. ``counting[n]`` runs from 1 to n, so a lambda over it gets the
+    places of both halves of each pair. That is far cheaper than slicing and concatenating.
+    """
+
+    def merge_once(ids: Column, pair_count: Column) -> Column:
+        def rank_then_place(right: Column, left: Column) -> Column:
+            return merges[ids[left].bitwiseXOR(ids[right])][ids[right]].bitwiseOR(left)
+
+        def merged(best: Column, place: Column) -> Column:
+            def piece(right: Column, left: Column) -> Column:
+                kept = F.when(left < place, ids[left]).when(left > place, ids[right])
+                return kept.otherwise(F.shiftright(best, _PLACE_BITS))
+
+            return F.transform(counting[pair_count], piece)
 
-        def merged(best: Column) -> Column:
-            place, rank = best.bitwiseAND(_LONGEST_FOLDED - 1), F.shiftright(best, _PLACE_BITS)
-            before, after = F.slice(ids, 1, place), F.slice(ids, place + 3, _LONGEST_FOLDED)
-            joined = F.concat(before, F.array_repeat(rank, 1), after)
-            return F.when(best.isNull(), ids).otherwise(joined)
+        def apply(best: Column) -> Column:
+            place = best.bitwiseAND(_LONGEST_FOLDED - 1)
+            return F.when(best.isNull(), ids).otherwise(let(place, partial(merged, best)))
 
-        followers = F.slice(ids, 2, _LONGEST_FOLDED)
-        return let(F.array_min(F.transform(followers, rank_then_place)), merged)
+        return let(F.array_min(F.transform(counting[pair_count], rank_then_place)), apply)
 
-    return F.aggregate(F.slice(word, 2, _LONGEST_FOLDED), word, merge_once)
+    return F.aggregate(F.reverse(counting[F.size(word) - 1]), word, merge_once)
 
 
 def _byte_arrays(words: Sequence[bytes], ranks: Mapping[bytes, int]) -> tuple[pa.Array, pa.Array]:
