@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoplake.llm import bpe, credentials, language, mixing, simhash
+from hoplake.llm.batches import prefer_small_batches
 from hoplake.llm.inputs import DOCUMENTS, multilingual_vocabulary
 from hoplake.llm.queries import SOURCE_WEIGHTS
 from hoplake.scratch import materialize
@@ -15,16 +16,19 @@ from hoplake.scratch import materialize
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the documents that state a language, set ``lang``, and drop the doubtful ones."""
+    prefer_small_batches(spark)
     return language.keep_identified(docs, language.train_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
+    prefer_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its credentials masked and its ``n_chars`` counted again if so."""
+    prefer_small_batches(spark)
     scanned = credentials.scan_secrets(_packed(docs, "text"))
     masked = F.col("document").withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:
@@ -43,6 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, their number, and whether decoding them restores its text."""
+    prefer_small_batches(spark)
     vocabulary = multilingual_vocabulary()
     text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
     kept = ["doc_id", "lang", "source"]

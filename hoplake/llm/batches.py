@@ -6,13 +6,25 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SPACE = re.compile(rb"\s")
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the session has a limit of its own.
+
+    A batch is held several times over outside the heap, which at Spark's default size is much of a
+    small executor. The setting has to outlast the call, as it is read when a result is computed.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def as_bytes(texts: pa.Array) -> Iterator[bytes]:
     """Each text in UTF-8, a null one as empty."""
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))

@@ -11,7 +11,7 @@ import heapq
 import json
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
@@ -37,6 +37,7 @@ _PLACE_BITS = 8
 _LONGEST_FOLDED = 2**_PLACE_BITS
 _RANKS = range(2 ** (31 - _PLACE_BITS))
 
+_ROWS_AT_A_TIME = 32
 _IDS = ArrayType(IntegerType())
 
 
@@ -74,7 +75,7 @@ def encode(
     """
     kept = [column_named(name) for name in keep if name.lower() != "token_ids"]
     rows = docs.select(F.struct(*kept).alias("kept"), F.col(text).alias("text"))
-    block = columns(
+    packed = columns(
         words=ArrayType(_IDS),
         is_merged=ArrayType(BooleanType()),
         documents=ArrayType(columns(kept=rows.schema["kept"].dataType, word_numbers=_IDS)),
@@ -83,10 +84,16 @@ def encode(
     pattern = vocabulary.pattern
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, documents in _blocks(batches, pattern, block_words):
-            parts = (*_byte_arrays(words, ranks.value), documents)
-            lists = [pa.ListArray.from_arrays([0, len(part)], part) for part in parts]
-            yield pa.record_batch(lists, block.names)
+        split, block = partial(regex.compile(pattern).findall, concurrent=False), _Block()
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_A_TIME):
+                some = batch.slice(start, _ROWS_AT_A_TIME)
+                block.add(some["kept"], map(split, as_strings(some["text"])))
+                if len(block) >= block_words:
+                    yield block.as_row(ranks.value)
+                    block = _Block()
+        if block:
+            yield block.as_row(ranks.value)
 
     def merge_words(merges: Column, counting: Column) -> Column:
         def merged(word: Column, is_merged: Column) -> Column:
@@ -105,7 +112,7 @@ def encode(
     counting = F.transform(numbers, lambda _, size: F.slice(numbers, 1, size))
     word_ids = F.zip_with(F.array(_rank_map(vocabulary)), F.array(counting), merge_words)[0]
     encoded = let(word_ids, spell_out)
-    return rows.mapInArrow(pack, block).select(F.inline(encoded)).select("kept.*", "token_ids")
+    return rows.mapInArrow(pack, packed).select(F.inline(encoded)).select("kept.*", "token_ids")
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -169,18 +176,6 @@ def _fold_merges(word: Column, merges: Column, counting: Column) -> Column:
     return F.aggregate(F.reverse(counting[F.size(word) - 1]), word, merge_once)
 
 
-def _byte_arrays(words: Sequence[bytes], ranks: Mapping[bytes, int]) -> tuple[pa.Array, pa.Array]:
-    """Each word as the ids of its bytes, or as its final ids if it is a token or overly long."""
-    of_byte = [ranks[bytes([byte])] for byte in range(256)]
-    ids, ends, is_merged = array("i"), [0], []
-    for word in words:
-        is_merged.append(word in ranks or len(word) > _LONGEST_FOLDED)
-        ids.extend(_merge_by_heap(word, ranks) if is_merged[-1] else map(of_byte.__getitem__, word))
-        ends.append(len(ids))
-    lists = pa.ListArray.from_arrays(ends, np.frombuffer(ids, np.int32))
-    return lists, pa.array(is_merged, pa.bool_())
-
-
 def _merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The result of ``_fold_merges`` in time that hardly grows faster than the word."""
     if word in ranks:
@@ -208,22 +203,42 @@ def _merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start : after[start]]] for start in range(size) if after[start]]
 
 
-def _blocks(
-    batches: Iterator[pa.RecordBatch], pattern: str, block_words: int
-) -> Iterator[tuple[list[bytes], pa.StructArray]]:
-    """The distinct words and the documents of each run of about ``block_words`` words."""
-    splitter = regex.compile(pattern)
-    for batch in batches:
-        texts, done = as_strings(batch["text"]), 0
-        while done < len(batch):
-            number_of, numbers, ends = defaultdict(count().__next__), array("i"), [0]
-            for content in texts:
-                numbers.extend(map(number_of.__getitem__, splitter.findall(content)))
-                ends.append(len(numbers))
-                if len(numbers) >= block_words:
-                    break
-            lists = pa.ListArray.from_arrays(ends, np.frombuffer(numbers, np.int32))
-            fields = [batch["kept"].slice(done, len(lists)), lists]
-            documents = pa.StructArray.from_arrays(fields, ["kept", "word_numbers"])
-            yield [word.encode() for word in number_of], documents
-            done += len(lists)
+class _Block:
+    """Documents as the numbers of their words, gathered until they make one row."""
+
+    def __init__(self) -> None:
+        self._number_of = defaultdict(count().__next__)
+        self._numbers, self._ends, self._kept = array("i"), [0], []
+
+    def __len__(self) -> int:
+        return len(self._numbers) + len(self._ends) - 1
+
+    def add(self, kept: pa.Array, words_of_each: Iterable[list[str]]) -> None:
+        # A copy, as the array itself would keep the texts of its batch in memory.
+        self._kept.append(pa.concat_arrays([kept]))
+        for words in words_of_each:
+            self._numbers.fromlist([*map(self._number_of.__getitem__, words)])
+            self._ends.append(len(self._numbers))
+
+    def as_row(self, ranks: Mapping[bytes, int]) -> pa.RecordBatch:
+        """Each word is the ids of its bytes, or its final ids if it is a token or overly long."""
+        id_of = [ranks[bytes([byte])] for byte in range(256)]
+        ids, ends, is_merged = array("i"), array("i", [0]), []
+        for word in map(str.encode, self._number_of):
+            is_merged.append(word in ranks or len(word) > _LONGEST_FOLDED)
+            ids.fromlist(_merge_by_heap(word, ranks) if is_merged[-1] else [id_of[x] for x in word])
+            ends.append(len(ids))
+        self._number_of.clear()
+
+        fields = [pa.concat_arrays(self._kept), _lists(self._ends, self._numbers)]
+        parts = {
+            "words": _lists(ends, ids),
+            "is_merged": pa.array(is_merged, pa.bool_()),
+            "documents": pa.StructArray.from_arrays(fields, ["kept", "word_numbers"]),
+        }
+        lists = [pa.ListArray.from_arrays([0, len(part)], part) for part in parts.values()]
+        return pa.record_batch(lists, list(parts))
+
+
+def _lists(ends: Sequence[int], values: Sequence[int]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.asarray(ends, np.int32), np.asarray(values, np.int32))

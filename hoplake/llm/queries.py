@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoplake.llm import bpe, credentials, language, mixing, neighbours, quality, simhash, toxicity
+from hoplake.llm.batches import prefer_small_batches
 from hoplake.llm.inputs import DOCUMENTS, EMBEDDINGS, LABELS, PAGES, multilingual_vocabulary
 from hoplake.llm.reputation import RATING, UrlRule, filter_urls, page_outcomes
 from hoplake.scratch import materialize
@@ -49,6 +50,7 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the count and a digest of its token ids, and a digest of them decoded."""
+    prefer_small_batches(spark)
     vocabulary = multilingual_vocabulary()
     ids = F.col("token_ids")
     listed = F.substring_index(F.substr(F.to_json(ids), F.lit(2)), "]", 1)
