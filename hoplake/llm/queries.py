@@ -111,7 +111,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = LABELS.read(spark, sf_dir).select("doc_id", is_bad)
     pages = PAGES.read(spark, sf_dir)
     outcomes = page_outcomes(pages, DOCUMENTS.read(spark, sf_dir), labels)
-    judged = filter_urls(pages, outcomes, URL_RULES)
+    judged = filter_urls(pages.select("page_id", "url"), outcomes, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", *RATING)
 
 
