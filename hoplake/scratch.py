@@ -15,14 +15,15 @@ from hoplake.session import SPLIT_HOT_KEYS, preferring
 _open_scope: ContextVar[WorkFolder | None] = ContextVar("scratch_scope", default=None)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """Compute the rows once, store them as Parquet and return the stored table.
 
     This cuts the lineage in a way that outlives any executor. It also gives the optimizer the
     true size of the rows, where it would otherwise guess. The table lasts until the enclosing
-    ``scratch_scope`` ends or, without one, until the application does.
+    ``scratch_scope`` ends or, without one, until the application does. In a ``folder`` of the
+    caller's, it lasts as long as that.
     """
-    folder = scratch_folder(rows.sparkSession, "table")
+    folder = folder or scratch_folder(rows.sparkSession, "table")
     with preferring(rows.sparkSession, SPLIT_HOT_KEYS):
         rows.write.parquet(folder.uri)
     return folder.spark.read.schema(rows.schema).parquet(folder.uri)
