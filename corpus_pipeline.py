@@ -11,7 +11,8 @@ from hoplake.llm import bpe, credentials, language, mixing, simhash
 from hoplake.llm.batches import prefer_small_batches
 from hoplake.llm.inputs import DOCUMENTS, multilingual_vocabulary
 from hoplake.llm.queries import SOURCE_WEIGHTS
-from hoplake.scratch import materialize
+from hoplake.location import WorkFolder
+from hoplake.scratch import materialize, scratch_folder, scratch_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,10 +72,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, storing each result as Parquet for the next."""
-    docs = DOCUMENTS.read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to the table ``documents``, storing each result as Parquet for the next.
+
+    A result is removed once the next is stored, so the shared folder holds two at most.
+    """
+    docs, results, earlier = DOCUMENTS.read(spark, sf_dir), scratch_folder(spark, "stages"), None
+    for name, stage in STAGES:
+        folder = WorkFolder.create(results, name)
+        with scratch_scope(spark):
+            docs = materialize(stage(spark, docs, sf_dir), folder / "rows")
+        if earlier is not None:
+            earlier.remove()
+        earlier = folder
     return docs
 
 
