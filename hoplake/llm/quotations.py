@@ -9,7 +9,7 @@ conversation, so one of them may be as large as it likes.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.llm.columns import let
+from hoplake.llm.columns import let, with_fields
 from hoplake.operators.joins import join_stored, join_summary
 from hoplake.operators.ranking import top_per_group, with_running_totals
 from hoplake.scratch import materialize
@@ -31,9 +31,9 @@ def format_conversations(messages: DataFrame, part_size: int = 200) -> DataFrame
     Repeated rows count once. Null turns come last, equal turns are ordered by a hash of their
     content, and rows without a ``conv_id`` form one conversation. A null role reads ``unknown``.
     """
-    distinct = materialize(identify_messages(messages).distinct())
-    links = materialize(link_quotations(distinct))
-    threaded = distinct.select("message").join(_threads(links), "message", "left")
+    parsed = materialize(parse_messages(messages))
+    links = materialize(link_quotations(parsed))
+    threaded = parsed.select("message").distinct().join(_threads(links), "message", "left")
     placed = threaded.select(
         "message",
         "message.conv_id",
@@ -48,13 +48,14 @@ def format_conversations(messages: DataFrame, part_size: int = 200) -> DataFrame
         "position",
         "message.turn",
         "role",
-        own_text(F.col("text")).alias("text"),
+        "text",
         "reply_to",
         F.col("thread.turn").alias("thread"),
         "depth",
     )
     part = F.floor((F.col("position") - 1) / part_size).alias("part")
-    entries = distinct.join(numbered, "message").select("conv_id", part, entry.alias("entry"))
+    texts = parsed.drop("passages").dropDuplicates(["message"])
+    entries = texts.join(numbered, "message").select("conv_id", part, entry.alias("entry"))
     parts = entries.groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_list("entry")).alias("messages"),
         F.count_if(F.col("entry.depth") > 0).alias("reply_count"),
@@ -62,27 +63,33 @@ def format_conversations(messages: DataFrame, part_size: int = 200) -> DataFrame
     return parts.withColumn("transcript", _transcript(F.col("messages")))
 
 
-def identify_messages(messages: DataFrame) -> DataFrame:
-    """The ``role`` and ``text`` of each row under a key ``message`` that sorts in turn order."""
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Each row's ``role``, own ``text`` and ``passages``, under a key ``message`` in turn order.
+
+    From here on a quotation is only a hash, so no quoted text is ever stored or shuffled.
+    """
     key = F.struct(
         "conv_id",
         F.col("turn").isNull().alias("lacks_turn"),
         "turn",
         F.xxhash64(F.isnull("role"), "role", "text").alias("content_hash"),
     )
-    return messages.select(key.alias("message"), "role", "text")
 
+    def parts_of(lines: Column) -> Column:
+        return F.struct(_own_text(lines).alias("text"), _passages(lines).alias("passages"))
+
+    keyed = messages.select(key.alias("message"), "role", "text")
+    return with_fields(keyed, let(_lines(F.col("text")), parts_of), ["text", "passages"])
 
-def link_quotations(identified: DataFrame) -> DataFrame:
+
+def link_quotations(parsed: DataFrame) -> DataFrame:
     """The ``original`` that each quoting ``message`` answers, and the ``level`` of that quotation.
 
     A passage's original is the first message of the conversation that wrote it itself, if that
     came earlier. Of several originals, a message answers the one quoted at the outermost level,
     then the one quoted at the greatest length, and then the latest.
     """
-    passages = materialize(
-        identified.select("message", "message.conv_id", F.inline(_passages(F.col("text"))))
-    )
+    passages = parsed.select("message", "message.conv_id", F.inline("passages"))
     keys = ["conv_id", "passage_hash"]
     originals = passages.where("level = 0").groupBy(*keys).agg(F.min("message").alias("original"))
     quoted = (
@@ -95,9 +102,9 @@ def link_quotations(identified: DataFrame) -> DataFrame:
     return top_per_group(quoted, ["message"], preferred, 1).select("message", "original", "level")
 
 
-def own_text(text: Column) -> Column:
+def _own_text(lines: Column) -> Column:
     """A message without its quoted lines, their attributions and the gaps that they leave."""
-    own = F.filter(_lines(text), lambda line: (line["level"] == 0) & ~line["is_attribution"])
+    own = F.filter(lines, lambda line: (line["level"] == 0) & ~line["is_attribution"])
     tidy = F.regexp_replace(F.array_join(own["body"], "\n"), r"\n{3,}", "\n\n")
     return F.btrim(tidy, F.lit("\n"))
 
@@ -124,7 +131,7 @@ def _lines(text: Column) -> Column:
     return let(F.transform(lines, parse), mark_attributions)
 
 
-def _passages(text: Column) -> Column:
+def _passages(lines: Column) -> Column:
     """The distinct lines and paragraphs of a message: their ``level``, hash and ``length``.
 
     Only letters and digits count, in lower case. A line finds a message that is quoted in part,
@@ -162,7 +169,7 @@ def _passages(text: Column) -> Column:
     def distinct(ordered: Column) -> Column:
         return F.filter(ordered, lambda one, place: ~one.eqNullSafe(F.get(ordered, place - 1)))
 
-    passages = let(F.transform(_lines(text), normalised), with_paragraphs)
+    passages = let(F.transform(lines, normalised), with_paragraphs)
     return let(F.sort_array(F.transform(passages, hashed)), distinct)
 
 

@@ -3,15 +3,9 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
-from hoplake.llm.quotations import (
-    format_conversations,
-    identify_messages,
-    link_quotations,
-    own_text,
-)
-from tests.llm.corpus import prose, table, texts_table, with_clashes
+from hoplake.llm.quotations import format_conversations, link_quotations, parse_messages
+from tests.llm.corpus import prose, table, with_clashes
 
 MESSAGE = "conv_id long, turn long, role string, text string"
 
@@ -28,8 +22,8 @@ def test_quotations_and_their_attributions_are_removed(spark):
         "Above\r\n\r\n > > inner\r\n\r\nbelow": "Above\n\nbelow",
         "As Kim wrote:\n  2 > 1": "As Kim wrote:\n  2 > 1",
     }
-    found = texts_table(spark, cases).select(own_text(F.col("text"))).collect()
-    assert [text for (text,) in found] == list(cases.values())
+    found = parse_messages(table(spark, [(1, 1, "user", text) for text in cases], MESSAGE))
+    assert [row.text for row in found.collect()] == list(cases.values())
 
 
 def test_which_message_a_quotation_answers(spark):
@@ -47,7 +41,7 @@ def test_which_message_a_quotation_answers(spark):
     ]
     rows = [(1, turn, "user", text) for turn, text in enumerate(texts)]
     rows.append((2, 50, "user", "> Which hops are left?\nAnother conversation."))
-    links = link_quotations(identify_messages(table(spark, rows, MESSAGE))).collect()
+    links = link_quotations(parse_messages(table(spark, rows, MESSAGE))).collect()
     assert {link.message.turn: (link.original.turn, link.level) for link in links} == {
         2: (0, 1),
         3: (0, 1),
