@@ -14,6 +14,9 @@ from hoplake.llm.queries import SOURCE_WEIGHTS
 from hoplake.location import WorkFolder
 from hoplake.scratch import materialize, scratch_folder, scratch_scope
 
+# Smaller than the encoder's own, as these tasks also buffer the ids that they write.
+_BLOCK_WORDS = 2_000_000
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the documents that state a language, set ``lang``, and drop the doubtful ones."""
@@ -52,7 +55,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     vocabulary = multilingual_vocabulary()
     text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
     kept = ["doc_id", "lang", "source"]
-    encoded = bpe.encode(docs.withColumn("text_hash", text_hash), vocabulary, [*kept, "text_hash"])
+    hashed = docs.withColumn("text_hash", text_hash)
+    encoded = bpe.encode(hashed, vocabulary, [*kept, "text_hash"], block_words=_BLOCK_WORDS)
     ids = F.col("token_ids")
     return encoded.select(
         *kept,

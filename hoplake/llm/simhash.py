@@ -60,9 +60,9 @@ def close_fingerprints(
     """
     anchors = Anchors(max_distance)
 
-    @F.arrow_udf("long")
-    def home(values: pa.Array) -> pa.Array:
-        return pa.array(anchors.homes(values.to_numpy()))
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for values in (batch["fingerprint"].to_numpy() for batch in batches):
+            yield pa.record_batch({"anchor": anchors.homes(values), "node": values})
 
     def replicate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,7 +74,7 @@ def close_fingerprints(
                 yield pa.record_batch(replicas, _REPLICA.names).filter(around <= homes)
 
     values = fingerprints.select("fingerprint")
-    residents = values.select(home("fingerprint"), "fingerprint").toDF("anchor", "node")
+    residents = values.mapInArrow(settle, "anchor long, node long")
     visitors = values.mapInArrow(replicate, _REPLICA)
     shard_count = F.ceil(F.count("*") / crowd).alias("shard_count")
     crowded = materialize(residents.groupBy("anchor").agg(shard_count).where("shard_count > 1"))
