@@ -142,9 +142,10 @@ def drop_near_duplicates(
     """Exactly one row of each of the ``near_duplicate_groups``, even if that row is repeated."""
     key = unused_name("identity", docs)
     groups = near_duplicate_groups(docs, shingle_words, max_distance, doc_id, text)
-    firsts = groups.where("is_first").select(F.struct("doc_id", "text_hash").alias(key)).distinct()
-    keyed = docs.withColumn(key, _identity(doc_id, text).dropFields("lacks_id"))
-    return keyed.join(firsts, key, "left_semi").dropDuplicates([key]).drop(key)
+    # A struct as the key would be cast for the join, and the texts shuffled a second time.
+    firsts = groups.where("is_first").select(F.concat_ws(":", "text_hash", "doc_id").alias(key))
+    keyed = docs.withColumn(key, F.concat_ws(":", F.xxhash64(text), doc_id))
+    return keyed.dropDuplicates([key]).join(firsts.distinct(), key, "left_semi").drop(key)
 
 
 def _identity(doc_id: str, text: str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hoplake.llm import queries
 from hoplake.llm.covering import BLOCKS, Anchors
+from hoplake.llm.inputs import DOCUMENTS
 from hoplake.llm.simhash import (
     close_fingerprints,
     drop_near_duplicates,
@@ -18,6 +19,7 @@ from hoplake.llm.simhash import (
     simhash,
 )
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, stored_rows, table, texts_table, with_clashes
+from tests.test_physical_plans import plan_of
 
 
 def plain_simhash(text):
@@ -97,5 +99,11 @@ def test_one_row_stays_of_copies_near_copies_repeats_and_null_ids(spark, as_if_l
     )
 
 
+def test_texts_go_through_one_shuffle(spark, sample_dir, as_if_large):
+    plan = plan_of(drop_near_duplicates(DOCUMENTS.read(spark, sample_dir)))
+    shuffled = re.findall(r"\) Exchange\nInput \[(\d+)\]", plan)
+    assert sum(int(column_count) > 4 for column_count in shuffled) == 1
+
+
 def test_an_empty_table(spark):
     assert by_id(near_duplicate_groups(texts_table(spark, []))) == {}
