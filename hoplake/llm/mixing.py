@@ -21,9 +21,12 @@ from hoplake.scratch import materialize
 # Adds a ``weight`` to rows that have a ``source`` and its ``source_size``.
 Weighting = Callable[[DataFrame], DataFrame]
 
-# Decimal sums are exact, so no boundary is crossed twice or missed however the rows are split.
-_EXACT = "decimal(18, 12)"
-_PLAN = ("size", "source_size", "target", "copies")
+# Expected copies are counted in whole parts of a copy. Their sums are then exact, so no boundary
+# is crossed twice or missed however the rows are split.
+_PART_BITS = 40
+_PARTS_PER_COPY = 2**_PART_BITS
+_WIDE_INTEGER = "decimal(38, 0)"
+_REPORTED = ("size", "source_size", "target")
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weighting:
@@ -85,10 +88,10 @@ def plan_mix(
     """Add each row's ``size`` in words, its ``source_size`` and ``target``, and its ``copies``.
 
     The sources share ``share`` times the words of the corpus. Null is a source like any other. A
-    source without words or weight gets no copies. Rows that agree in id, source and text share one
-    draw. The result depends on the rows and the ``seed`` only, not on their order or files.
+    source without words or weight gets no copies. Each repeat of a row has a stretch of its own.
+    The result depends on the rows and the ``seed`` only, not on their order or files.
     """
-    key, plan = unused_name("identity", docs), unused_name("plan", docs)
+    key, plan, place = (unused_name(name, docs) for name in ("identity", "plan", "place"))
     identity = F.struct(
         F.col(source).alias("source"),
         F.col(doc_id).alias("doc_id"),
@@ -99,19 +102,27 @@ def plan_mix(
         sized.groupBy("identity").agg(
             F.col("identity.source"),
             F.max("size").cast("long").alias("size"),
-            F.sum("size").alias("words"),
+            F.count("*").alias("row_count"),
         )
     )
-    sizes = materialize(units.groupBy("source").agg(F.sum("words").alias("source_size")))
-    budget = share * (sizes.agg(F.sum("source_size")).first()[0] or 0)
-    targets = source_targets(materialize(weighting(sizes)), budget, max_copies)
-    drawn = _draw_copies(join_summary(units, targets, ["source"]), seed)
-    plans = materialize(drawn.select(F.col("identity").alias(key), F.struct(*_PLAN).alias(plan)))
-    return (
-        join_stored(docs.withColumn(key, identity), plans, [key])
-        .withColumns({name: F.col(plan)[name] for name in _PLAN})
-        .drop(key, plan)
-    )
+    words = F.sum(F.col("size") * F.col("row_count")).alias("source_size")
+    sizes = materialize(units.groupBy("source").agg(words))
+    all_words, has_repeats = units.agg(words, F.max("row_count") > 1).first()
+    targets = source_targets(materialize(weighting(sizes)), share * (all_words or 0), max_copies)
+    laid_out = _lay_end_to_end(join_summary(units, targets, ["source"]), seed)
+    stretch = F.struct(*_REPORTED, "row_count", "start", "expected").alias(plan)
+    plans = materialize(laid_out.select(F.col("identity").alias(key), stretch))
+
+    keyed, own = docs.withColumn(key, identity), F.col(plan)
+    planned = join_stored(keyed, plans, [key]).withColumn(place, F.lit(0))
+    if has_repeats:
+        is_repeated = own["row_count"] > 1
+        repeats = join_stored(keyed, materialize(plans.where(is_repeated)), [key])
+        planned = planned.where(~is_repeated).union(_with_places(repeats, key, place))
+    start = _past_boundary(own["start"] + own["expected"] * F.col(place).cast(_WIDE_INTEGER))
+    copies = F.shiftright(start + own["expected"], _PART_BITS).cast("int")
+    reported = {name: own[name] for name in _REPORTED} | {"copies": copies}
+    return planned.withColumns(reported).drop(key, plan, place)
 
 
 def emit_copies(planned: DataFrame) -> DataFrame:
@@ -120,13 +131,26 @@ def emit_copies(planned: DataFrame) -> DataFrame:
     return planned.where(F.col("copies") > 0).withColumn("copy_no", F.explode(numbers))
 
 
-def _draw_copies(units: DataFrame, seed: int) -> DataFrame:
-    expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(_EXACT)
-    order = ["words", F.xxhash64(F.lit(seed), "identity"), "identity"]
-    summed = with_running_totals(units, ["source"], order, {"expected_so_far": expected})
-    end = F.col("expected_so_far") + _uniform(F.xxhash64(F.lit(seed), "source"))
-    return summed.withColumn("copies", (F.floor(end) - F.floor(end - expected)).cast("int"))
+def _lay_end_to_end(units: DataFrame, seed: int) -> DataFrame:
+    """Add the parts ``expected`` of each of a unit's equal rows, and the first one's ``start``."""
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0))
+    rated = units.withColumn("expected", F.rint(rate * _PARTS_PER_COPY).cast("long"))
+    length = F.col("expected") * F.col("row_count").cast(_WIDE_INTEGER)
+    order = ["size", F.xxhash64(F.lit(seed), "identity"), "identity"]
+    summed = with_running_totals(rated, ["source"], order, {"end": length})
+    offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(_PARTS_PER_COPY))
+    return summed.withColumn("start", _past_boundary(F.col("end") - length + offset))
+
+
+def _with_places(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Number each key's rows from 0 by their content, in blocks even where all are equal."""
+    packed = rows.select(F.struct("*").alias("row"), F.col(key).alias("key"))
+    content = F.xxhash64(F.col("row").cast("string"))
+    order = {"content": content, "serial": F.monotonically_increasing_id()}
+    stored = materialize(packed.withColumns(order))
+    counted = with_running_totals(stored, ["key"], list(order), {"so_far": F.lit(1)})
+    return counted.select("row.*", (F.col("so_far") - 1).alias(name))
 
 
-def _uniform(hashed: Column) -> Column:
-    return (F.pmod(hashed, F.lit(2**30)) / 2**30).cast(_EXACT)
+def _past_boundary(parts: Column) -> Column:
+    return (parts % _PARTS_PER_COPY).cast("long")

@@ -65,6 +65,17 @@ def test_a_hot_source_and_odd_ones_are_mixed_alike_in_any_layout(spark, as_if_la
     assert_mixed_by_cycle(plans[0], [row.source for row in plans[0]])
 
 
+def test_a_row_that_is_a_third_of_the_corpus_keeps_its_source_on_target(spark, as_if_large):
+    rows = [(n, "ab"[n % 2], "w " * (1 + n % 7), 0) for n in range(4000)]
+    rows += [(None, "a", "over and over", n % 3) for n in range(2000)] + rows[:50]
+    schema = f"{SOURCED}, place long"
+    layouts = table(spark, rows, schema), table(spark, rows[::-1], schema).repartition(5)
+    plans = [plan_mix(docs, cyclic_weights([1, 2, 3])).collect() for docs in layouts]
+    assert Counter(plans[0]) == Counter(plans[1])
+    assert Counter(row[:4] for row in plans[0]) == Counter(rows)
+    assert_mixed_by_cycle(plans[0], [row.source for row in plans[0]])
+
+
 def test_the_offset_makes_the_copies_right_on_average(spark):
     rows = [(n, f"source {n}", "word") for n in range(2000)]
     plan = plan_mix(table(spark, rows, SOURCED), named_weights({}, default=1), share=1.25)
@@ -81,7 +92,7 @@ def test_the_query_meets_its_targets(spark, sample_dir):
     assert all(row.taken == row.copies * row.size for row in rows)
 
 
-def test_repeated_rows_share_a_draw_and_clashing_columns_pass(spark):
+def test_repeated_rows_each_count_and_clashing_columns_pass(spark):
     rows = [(1, "a", "x y"), (1, "a", "x y"), (2, "b", "x y z w"), (3, None, "x y z w")]
     docs = with_clashes(table(spark, rows, SOURCED), "identity", "plan", "size", "weight", "block")
     mixed = emit_copies(plan_mix(docs, named_weights({"a": 2, None: 1}))).collect()
