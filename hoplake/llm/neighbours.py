@@ -22,11 +22,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hoplake.llm.batches import places_in_runs
 from hoplake.operators.ranking import top_per_group
-from hoplake.scratch import materialize
+from hoplake.scratch import materialize, scratch_folder, scratch_scope
 
 _MATCH = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _CELL = ("pivot", "shard", "party")
 _MATRIX_CELLS = 2**20
+_BLOCK_BYTES = 32 * 2**20
+# An order is most of what a posting weighs, so a pivot goes by two bytes.
+_MOST_PIVOTS = 2**15
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,11 @@ class PermutationIndex:
     files_per_vector: int
     neighbours: int
 
+    @property
+    def row_bytes(self) -> int:
+        """What a vector and its order take in the memory of a task."""
+        return 8 * self.pivots.shape[1] + 4 * self.order_length
+
 
 class SearchEffort(NamedTuple):
     """The files that a query visits, its footrule radius, and the recall measured with them."""
@@ -64,16 +72,19 @@ def build_index(
     component. Shorter vectors are padded with zeros, and repeated rows count once. Ties go to the
     smaller id, so the first ``neighbours`` + 1 ids of a vector answer for all its copies.
     """
-    usable = _usable(vectors, vec_id, vector)
-    stored = materialize(top_per_group(usable, ["vector"], ["vec_id"], neighbours + 1))
-    distinct = stored.where("rank_no = 1")
-    count, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
-    pivot_count = min(math.ceil(2 * math.sqrt(count)), max_pivots)
-    sample = distinct.orderBy(F.xxhash64("vector")).limit(pivot_count).toArrow()
-    pivots = _directions(_matrix(sample["vector"], width or 1))
-    order_length = min(order_length, len(pivots))
-    entries = stored.select("vec_id", "vector", _order(stored, pivots, order_length).alias("order"))
-    entries = materialize(entries)
+    if max_pivots > _MOST_PIVOTS:
+        raise ValueError(f"an index has at most {_MOST_PIVOTS} pivots")
+    usable, folder = _usable(vectors, vec_id, vector), scratch_folder(vectors.sparkSession, "index")
+    with scratch_scope(vectors.sparkSession):
+        stored = materialize(top_per_group(usable, ["vector"], ["vec_id"], neighbours + 1))
+        distinct = stored.where("rank_no = 1")
+        count, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
+        pivot_count = min(math.ceil(2 * math.sqrt(count)), max_pivots)
+        sample = distinct.orderBy(F.xxhash64("vector")).limit(pivot_count).toArrow()
+        pivots = _directions(_matrix(sample["vector"], width or 1))
+        order_length = min(order_length, len(pivots))
+        order = _order(stored, pivots, order_length).alias("order")
+        entries = materialize(stored.select("vec_id", "vector", order), folder)
     return PermutationIndex(pivots, entries, order_length, files_per_vector, neighbours)
 
 
@@ -111,7 +122,7 @@ def search(
     index: PermutationIndex,
     queries: DataFrame,
     effort: SearchEffort,
-    block_rows: int = 4096,
+    block_rows: int | None = None,
     vec_id: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
@@ -119,8 +130,10 @@ def search(
 
     A query never finds its own id. One that the given effort leaves short of neighbours searches
     again without limits, so it gets them all, or every other row if there are fewer. Files and
-    their visitors meet in blocks of about ``block_rows``, which doesn't affect the result.
+    their visitors meet in blocks of about ``block_rows``, which doesn't affect the result. Each is
+    sent once per block of the other, so by default a block has as many rows as fit in 32 MB.
     """
+    block_rows = block_rows or math.ceil(_BLOCK_BYTES / index.row_bytes)
     asked = materialize(_usable(queries, vec_id, vector).withColumnRenamed("vec_id", "query_id"))
     found = materialize(_visit(index, asked, effort, block_rows))
     satisfied = found.where(F.col("rank") == index.neighbours).select("query_id")
@@ -206,7 +219,8 @@ def _brute_force(index: PermutationIndex, query_ids: np.ndarray, asked: np.ndarr
             found = found.append_column("query", pa.array(who[best]))
             yield found.append_column("score", pa.array(scores[who, rows][best]))
 
-    near = index.entries.mapInArrow(scan, "vec_id long, order array<int>, query long, score double")
+    schema = "vec_id long, order array<short>, query long, score double"
+    near = index.entries.mapInArrow(scan, schema)
     return top_per_group(near, ["query"], [F.desc("score"), "vec_id"], count)
 
 
@@ -224,7 +238,7 @@ def _in_files(rows: DataFrame, files: int) -> DataFrame:
 def _order(rows: DataFrame, pivots: np.ndarray, length: int) -> Column:
     shared = rows.sparkSession.sparkContext.broadcast(pivots)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<short>")
     def nearest_pivots(vectors: pa.Array) -> pa.Array:
         orders = _nearest_pivots(_matrix(vectors, shared.value.shape[1]), shared.value, length)
         ends = np.arange(len(vectors) + 1, dtype=np.int32) * orders.shape[1]
@@ -239,7 +253,7 @@ def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.
         distances = -_directions(part) @ pivots.T
         nearest = np.argpartition(distances, length - 1)[:, :length]
         in_order = np.argsort(np.take_along_axis(distances, nearest, 1))
-        orders.append(np.take_along_axis(nearest, in_order, 1).astype(np.int32))
+        orders.append(np.take_along_axis(nearest, in_order, 1).astype(np.int16))
     return np.vstack(orders)
 
 

@@ -69,6 +69,11 @@ def test_unusable_vectors_ties_repeats_and_an_effort_that_finds_too_few(spark):
     assert by_query(search(index, rows, SearchEffort(1, 0, 0.0)), vectors) == expected
 
 
+def test_more_pivots_than_two_bytes_can_number_are_refused(spark):
+    with pytest.raises(ValueError, match="at most 32768 pivots"):
+        build_index(table(spark, [], EMBEDDING), max_pivots=40_000)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_no_rows_or_no_other_row(spark, rows):
     vectors = table(spark, rows, EMBEDDING)
