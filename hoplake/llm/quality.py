@@ -86,8 +86,8 @@ def calibrate_cutoffs(
     documents that pass the base, in all strata at once. Of the factors that are proven so, a
     stratum takes the one with the fewest errors on its holdout, and the middle one of a tie. The
     row also has its ``good`` and ``bad`` documents, those of them ``*_rejected``, and the test's
-    ``p_value``. Rows with a null label are left out. A stratum with too few labels for any proof
-    gets no row.
+    ``p_value``. Each row is one trial, so drop repeated rows first; those with a null label are
+    left out. A stratum with too few labels for any proof gets no row.
     """
     steps = F.lit(sorted(map(float, factors)))
     severity = _worst_rule(rules)["severity"]

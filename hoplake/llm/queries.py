@@ -83,7 +83,7 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     measured = quality.measure_quality(DOCUMENTS.read(spark, sf_dir))
     measured = materialize(measured.select("doc_id", "lang", *quality.COUNTS, "base_failed"))
     labels = LABELS.read(spark, sf_dir).select("doc_id", "quality").distinct()
-    holdout = measured.join(labels, "doc_id")
+    holdout = measured.distinct().join(labels, "doc_id")
     cutoffs = quality.calibrate_cutoffs(holdout, F.col("quality") == 1, F.col("lang"))
     judged = quality.apply_cutoffs(measured, cutoffs, F.col("lang"))
     return judged.select("doc_id", *quality.COUNTS[:5], "base_failed", "kept", "reason")

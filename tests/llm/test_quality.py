@@ -102,3 +102,12 @@ def test_an_empty_table_and_no_labels(spark):
     judged = apply_cutoffs(docs, cutoffs, F.lit("all"))
     assert bag(judged, "n_words", "kept") == {(60, True): 2, (0, False): 2}
     assert apply_cutoffs(docs.limit(0), cutoffs, F.lit("all")).collect() == []
+
+
+def test_repeats_of_one_labelled_row_prove_no_cutoff(spark, tmp_path):
+    rows = [(1, prose(1, 80), "en")] * 300 + [(2, f"{prose(2, 80)} {'#' * 60}", "en")]
+    docs = table(spark, rows, "doc_id long, text string, lang string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, [(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    verdicts = queries.quality_verdicts(spark, str(tmp_path)).collect()
+    assert [row.kept for row in verdicts] == [True] * len(rows)
