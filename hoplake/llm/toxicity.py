@@ -173,7 +173,8 @@ def fit(
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> list[list[bytes]]:
     """The texts of label 0 and of label 1 with the lowest draws, as far as they fit the bounds."""
     draw = F.xxhash64(F.lit(training.seed), "doc_id")
-    known = labels.distinct().join(docs, "doc_id", "left_semi").withColumn("draw", draw)
+    ids = docs.select("doc_id").distinct()
+    known = labels.distinct().join(ids, "doc_id").withColumn("draw", draw)
     drawn = [
         known.where(F.col("label") == one).orderBy("draw").limit(training.sample_docs)
         for one in (0, 1)
