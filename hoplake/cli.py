@@ -212,7 +212,7 @@ def _bronze(lake: Lake, args: Namespace) -> None:
 
 def _silver(lake: Lake, args: Namespace) -> None:
     """Clean the snapshot of a date and replace its countries in silver."""
-    silver.run_silver(lake, args.date, args.split_by, full_refresh=args.full_refresh)
+    silver.load_snapshot(lake, args.date, args.split_by, full_refresh=args.full_refresh)
 
 
 def _gold(lake: Lake, args: Namespace) -> None:

@@ -12,7 +12,7 @@ from functools import partial
 from hoplake.location import Location
 from hoplake.plans.bronze import run_bronze
 from hoplake.plans.gold import run_gold
-from hoplake.plans.silver import run_silver
+from hoplake.plans.silver import load_snapshot
 from hoplake.sources.lake import Lake
 from hoplake.sources.paged import PageSource
 
@@ -115,7 +115,7 @@ class Medallion:
         """A date that is made up for after a later one must not put older data over newer."""
         lake = self.lake
         jobs = {
-            "silver": partial(run_silver, lake, run_date, self.split_by, keep_newer=is_late),
+            "silver": partial(load_snapshot, lake, run_date, self.split_by, keep_newer=is_late),
             "gold": partial(run_gold, lake, self.single_gold_file, self.split_by),
         }
         if self.source is None:

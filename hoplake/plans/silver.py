@@ -45,26 +45,36 @@ def run_silver(
     full_refresh: bool = False,
     keep_newer: bool = False,
 ) -> list[str]:
+    """``load_snapshot``, and then read back which countries hold the rows of this date."""
+    load_snapshot(lake, run_date, split_by, full_refresh=full_refresh, keep_newer=keep_newer)
+    table = lake.silver_by(split_by)
+    return sorted(table.values_in(table.read().where(F.col("source_date") == run_date)))
+
+
+def load_snapshot(
+    lake: Lake,
+    run_date: date,
+    split_by: str = "country",
+    *,
+    full_refresh: bool = False,
+    keep_newer: bool = False,
+) -> None:
     """Load the bronze snapshot of ``run_date`` into silver, in one pass from scan to write.
 
-    The countries among its rows are replaced and all others stay; with ``full_refresh`` they go.
-    With ``keep_newer``, a country that a later snapshot has loaded is left alone. A missing or
-    malformed snapshot raises and leaves silver untouched. Returns the countries that now hold the
-    rows of this date.
+    The countries among its rows are replaced and logged. All others stay; with ``full_refresh``
+    they go. With ``keep_newer``, a country that a later snapshot has loaded is left alone. A
+    missing or malformed snapshot raises and leaves silver untouched.
     """
     if full_refresh and keep_newer:
         raise ValueError("a full refresh keeps nothing, so it cannot keep newer rows")
     table = lake.silver_by(split_by)
     write = table.replace if full_refresh else table.overwrite_splits
     raw = lake.bronze.records([run_date], strict=True).select(*DATED_RECORD.names)
-    with reporting_malformed(run_date), _logging_dropped(raw, run_date, split_by) as records:
-        if keep_newer:
-            newer = table.values_in(table.read().where(F.col("source_date") > run_date))
-            records = records.where(~F.col(split_by).isin(newer))
+    if keep_newer:
+        newer = table.values_in(table.read().where(F.col("source_date") > run_date))
+        raw = raw.where(F.isnull(split_by) | ~F.col(split_by).isin(newer))
+    with reporting_malformed(run_date), _logging_load(raw, run_date, split_by) as records:
         write(as_loaded(records, split_by))
-    replaced = sorted(table.values_in(table.read().where(F.col("source_date") == run_date)))
-    log.info("%s replaced %s", run_date, replaced)
-    return replaced
 
 
 def backfill_silver(
@@ -135,17 +145,19 @@ def _apply_loads(
 
 
 @contextmanager
-def _logging_dropped(records: DataFrame, run_date: date, split_by: str) -> Iterator[DataFrame]:
-    """Yield the records, and log how many were incomplete once the block has written them.
+def _logging_load(records: DataFrame, run_date: date, split_by: str) -> Iterator[DataFrame]:
+    """Yield the records. Once they are written, log their splits and how many were incomplete.
 
-    They are observed only if the line would be shown: in Spark 4.1, a session that has used an
+    They are observed only if the lines would be shown: in Spark 4.1, a session that has used an
     ``Observation`` can no longer apply the MLlib models that it trains.
     """
     if not log.isEnabledFor(logging.INFO):
         yield records
         return
-    tally = Observation()
+    tally, reason = Observation(), rejection_reason(split_by)
+    splits = F.collect_set(F.when(reason.isNull(), F.col(split_by)))
     with preferring(records.sparkSession, _KEEP_EMPTY_STAGES):
-        yield records.observe(tally, F.count(rejection_reason(split_by)), F.count("*"))
-    dropped, read = tally.get.values()
+        yield records.observe(tally, F.count(reason), F.count("*"), splits)
+    dropped, read, replaced = tally.get.values()
     log.info("%s: %d of %d records lacked a name, type or %s", run_date, dropped, read, split_by)
+    log.info("%s replaced %s", run_date, sorted(replaced))

@@ -1,5 +1,6 @@
 """The plans keep the properties on which their cost on large tables depends."""
 
+import logging
 import re
 from contextlib import redirect_stdout
 from io import StringIO
@@ -13,13 +14,16 @@ from hoplake.operators.pages import without_repeats
 from hoplake.operators.queries import sort_by_count
 from hoplake.plans.bronze import store_responses
 from hoplake.plans.history import listing_versions
+from hoplake.plans.silver import load_snapshot
 from hoplake.reports import distribution, trends
 from hoplake.schema import GOLD_KEYS, RECORD, RESPONSE
 from hoplake.scratch import materialize
 from hoplake.sources.inputs import API_PAGES, BRONZE_LINES, SILVER_STORE, SNAPSHOTS
+from hoplake.sources.lake import Lake
 from hoplake.sources.paged import ResponseLog
 from hoplake.sources.queries import repartition_by_key
 from hoplake.sources.snapshots import SnapshotStore
+from hoplake.sources.tables import SplitTable
 from tests.rows import DAY_1, bag, frame, record, response
 
 
@@ -100,6 +104,15 @@ def test_silver_parses_in_the_scan_and_merges_copies_before_its_shuffle(lake, aw
     assert "from_json" not in plan_of(silver)
 
 
+def test_a_load_names_its_countries_without_reading_silver(lake, monkeypatch, caplog):
+    served = [record(country="Y"), record(country="X"), record(country="Z", name=None)]
+    store_responses(frame(lake.spark, [response(1, served)], RESPONSE), lake)
+    monkeypatch.setattr(SplitTable, "read", lambda *_: pytest.fail("silver was read"))
+    with caplog.at_level(logging.INFO, "hoplake.plans.silver"):
+        load_snapshot(Lake(lake.spark.newSession(), lake.root.uri), DAY_1)
+    assert f"{DAY_1} replaced ['X', 'Y']" in caplog.messages
+
+
 def test_filters_on_parsed_lines_do_not_parse_them_again(spark, sample_dir):
     lines = BRONZE_LINES.read(spark, sample_dir)
     filtered = records.complete(records.valid_records(lines))
