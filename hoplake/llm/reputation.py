@@ -7,6 +7,7 @@ labels or none is judged by its neighbours, and one with many by its own pages.
 """
 
 from collections.abc import Sequence
+from html import unescape
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.frames import unused_name
+from hoplake.llm.batches import as_strings
 from hoplake.llm.columns import ascii_lower, let
 from hoplake.llm.recurrent import sigmoid
 from hoplake.operators.joins import join_stored, join_summary
@@ -41,6 +43,11 @@ LONG_SUFFIXES = (
 RATING = ("labelled_pages", "bad_share", "bad_share_bound")
 
 _URL = r"://([^/?#]*)([^?#]*)"
+_UNSEEN = r"(?is)<!--.*?-->|<(script|style|title)[\s>].*?</\1\s*>"
+_ARTICLE = r"(?is)<article(?:\s[^<>]*)?>(.*(?=</article\s*>)|.*)"
+_SURROUNDINGS = r"(?is)<(nav|aside|footer)[\s>].*?</\1\s*>"
+_HEADLINE = r"(?is)\A(.*?)<h1[\s>].*?</h1\s*>"
+_TAG = r"<[a-zA-Z/!?][^<>]*>"
 _LEVELS = ("everywhere", "suffix", "domain", "site")
 # A prior weighs at least as much as the uniform one, and never rules out that hosts differ.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2, 1000
@@ -150,22 +157,27 @@ def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
     """The ``url`` and ``is_bad`` of pages, from labels that say whether a ``doc_id`` ``is_bad``.
 
     Labels are given to extracted text, which no longer knows its address. A page takes the verdict
-    of the documents whose first line is its headline, if they all agree. Only letters and digits
-    are compared.
+    of the documents whose whole text is that of its article, with the headline or else without.
+    Markup and white space are not compared. If copies of a text are labelled differently, the
+    majority decides, and a tie is no verdict.
     """
-
-    def key(line: Column) -> Column:
-        bare = F.regexp_replace(line, r"&#?\w+;|[^\p{L}\p{N}]", "")
-        return let(bare, lambda bare: F.when(bare != "", F.xxhash64(bare))).alias("headline")
-
-    verdicts = (
-        docs.select("doc_id", key(F.substring_index("text", "\n", 1)))
+    lead = 2 * F.count_if("is_bad") - F.count("is_bad")
+    verdicts = materialize(
+        docs.select("doc_id", _text_key(F.col("text")).alias("text_key"))
         .join(labels.select("doc_id", "is_bad").distinct(), "doc_id")
-        .groupBy("headline")
-        .agg(F.when(F.min("is_bad") == F.max("is_bad"), F.min("is_bad")).alias("is_bad"))
+        .groupBy("text_key")
+        .agg(F.when(lead != 0, lead > 0).alias("is_bad"))
+        .dropna()
     )
-    headed = pages.select("url", key(F.regexp_extract("html", r"(?i)<h1[^<>]*>([^<]*)", 1)))
-    return join_summary(headed, verdicts.dropna(), ["headline"]).select("url", "is_bad")
+    article = F.col("article")
+    readings = {"headed": article, "headless": F.regexp_replace(article, _HEADLINE, "$1")}
+    keys = (_text_key(_plain_text(markup)).alias(name) for name, markup in readings.items())
+    articles = pages.select("url", _article(F.col("html")).alias("article"))
+    judged = materialize(articles.select("url", *keys))
+    for name in readings:
+        judged = join_stored(judged, verdicts.toDF(name, f"{name}_is_bad"), [name], "left")
+    is_bad = F.coalesce(*(f"{name}_is_bad" for name in readings))
+    return judged.select("url", is_bad.alias("is_bad")).dropna(subset="is_bad")
 
 
 def beta_quantiles(alpha: np.ndarray, beta: np.ndarray, probability: float) -> np.ndarray:
@@ -183,6 +195,30 @@ def beta_quantiles(alpha: np.ndarray, beta: np.ndarray, probability: float) -> n
     return sigmoid(edges[:, 0] + (below * np.diff(edges)).sum(1))
 
 
+def _article(html: Column) -> Column:
+    """The markup in a page's ``<article>``, or without one, all but its menus and footers."""
+
+    def of(shown: Column) -> Column:
+        article = F.nullif(F.regexp_extract(shown, _ARTICLE, 1), F.lit(""))
+        return F.coalesce(article, F.regexp_replace(shown, _SURROUNDINGS, ""))
+
+    return let(F.regexp_replace(html, _UNSEEN, ""), of)
+
+
+def _plain_text(markup: Column) -> Column:
+    @F.arrow_udf("string")
+    def unescaped(texts: pa.Array) -> pa.Array:
+        return pa.array(map(unescape, as_strings(texts)), pa.string())
+
+    return unescaped(F.regexp_replace(markup, _TAG, ""))
+
+
+def _text_key(text: Column) -> Column:
+    """A hash of all that is not white space, or null if there is nothing else."""
+    bare = F.regexp_replace(text, r"[\h\v]+", "")
+    return let(bare, lambda bare: F.when(bare != "", F.xxhash64(bare)))
+
+
 def _lower_bound(alpha: Column, beta: Column, risk: float) -> Column:
     @F.arrow_udf("double")
     def quantiles(alphas: pa.Array, betas: pa.Array) -> pa.Array:

@@ -1,11 +1,21 @@
 """URL rules and host reputation. All hosts and their outcomes are made up for the tests."""
 
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from hoplake.llm import expected_sql, queries
 from hoplake.llm.reputation import UrlRule, beta_quantiles, filter_urls, page_outcomes, rate_hosts
-from tests.llm.corpus import assert_columns_match_sql, by_id, table, texts_table, with_clashes
+from tests.llm.corpus import (
+    assert_columns_match_sql,
+    by_id,
+    stored_rows,
+    table,
+    texts_table,
+    with_clashes,
+)
 from tests.rows import bag, write_parquet
 
 OUTCOME = "url string, is_bad boolean"
@@ -15,6 +25,14 @@ def outcomes_of(host, bad, pages):
     return [(f"https://{host}/{page}", bool(page < bad)) for page in range(pages)]
 
 
+def outcomes_by_page(spark, labelled, markups):
+    texts, verdicts = zip(*labelled, strict=True)
+    labels = table(spark, enumerate(verdicts), "doc_id long, is_bad boolean")
+    pages = table(spark, [(str(n), x) for n, x in enumerate(markups)], "url string, html string")
+    found = page_outcomes(pages, texts_table(spark, texts), labels).collect()
+    return sorted((int(url), is_bad) for url, is_bad in found)
+
+
 def test_the_query_matches_sql_and_rates_hosts_by_labelled_pages(spark, sample_dir):
     rows = queries.url_verdicts(spark, sample_dir).collect()
     assert_columns_match_sql(rows, expected_sql.FITTING_URL_RULES, sample_dir)
@@ -90,13 +108,43 @@ def test_beta_quantiles_agree_with_closed_forms_and_with_simulation(probability)
     assert beta_quantiles(alpha, beta, probability) == pytest.approx(drawn, abs=2e-3)
 
 
-def test_a_page_takes_the_label_of_the_documents_that_start_with_its_headline(spark):
-    docs = texts_table(spark, ["Hops & malt\nmore", "Disputed", "Disputed", "", None, "Unlabelled"])
-    verdicts = enumerate([True, True, False, True, True, None])
-    labels = table(spark, verdicts, "doc_id long, is_bad boolean")
-    headlines = ["<H1 id=a>Hops &amp; malt</H1>", "<h1>Disputed</h1>", "<h1>Unlabelled", "", None]
-    pages = table(spark, zip("01234", headlines, strict=True), "url string, html string")
-    assert page_outcomes(pages, docs, labels).collect() == [("0", True)]
+def test_a_page_takes_the_label_of_the_documents_that_have_its_text(spark):
+    texts = ["Hops & malt\nmore", "Disputed", "Disputed", "", None, "Unlabelled"]
+    labelled = zip(texts, [True, True, False, True, True, None], strict=True)
+    headline = "<H1 id=a>Hops &amp; malt</H1>"
+    markups = [f"{headline}<p>more", "<h1>Disputed</h1>", "<h1>Unlabelled", "", None, headline]
+    assert outcomes_by_page(spark, labelled, markups) == [(0, True)]
+
+
+def test_pages_with_long_or_shared_first_lines_get_their_own_labels(spark, as_if_large):
+    def page(text):
+        headline, body = text.split("\n")[0][:60], text.replace("\n", "<br><p>")
+        return f"<div>Advert</div><article><h1>{headline}</h1><p><b>{body}</article>Imprint"
+
+    labelled = [("A long opening. " * 9, True), ("Welcome\nHops", False), ("Welcome\nSpam", True)]
+    markups = [*(page(text) for text, _ in labelled), page("Welcome\nHops and more")]
+    assert outcomes_by_page(spark, labelled, markups) == [(0, True), (1, False), (2, True)]
+
+
+def test_entities_hidden_markup_symbols_and_outvoted_labels_lose_no_page(spark):
+    labelled = [("Café <b> &amp;", False), ("$$$ !!!", True), ("Top Body", True), ("Body", False)]
+    labelled += [("Copied", True), ("Copied", True), ("Copied", False)]
+    markups = [
+        "<!-- <article> --><article>Caf&eacute;&nbsp;&lt;b&#62;<script>a</script> &amp;amp;",
+        "<title>Junk</title><nav>Home</nav><p>$$$ !!!</p><footer>Imprint</footer>",
+        "<h1>Top</h1>Body",
+        "<h1>Other</h1><h1>Top</h1>Body",
+        "Copied",
+    ]
+    assert outcomes_by_page(spark, labelled, markups) == list(enumerate([False, *[True] * 4]))
+
+
+def test_every_page_of_a_labelled_document_counts_for_its_host(spark, sample_dir):
+    labelled = {row["doc_id"] for row in stored_rows(sample_dir, "labels")}
+    rows = queries.url_verdicts(spark, sample_dir).collect()
+    # The sample's paths hold the number of the page's document. A labelled copy can add to these.
+    least = Counter(x.host for x in rows if int(re.search(r"\d+", x.path)[0]) in labelled)
+    assert least and all(row.labelled_pages >= least[row.host] for row in rows)
 
 
 @pytest.mark.parametrize("outcomes", [[], outcomes_of("a.org", 1, 2)])
