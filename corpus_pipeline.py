@@ -19,9 +19,9 @@ _BLOCK_WORDS = 2_000_000
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the documents that state a language, set ``lang``, and drop the doubtful ones."""
+    """Set ``lang`` by what the other labelled documents teach, and drop the doubtful ones."""
     prefer_small_batches(spark)
-    return language.keep_identified(docs, language.train_language_model(docs))
+    return language.keep_cross_identified(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from hoplake.frames import unused_name
 from hoplake.llm.batches import as_strings, code_points, extend_hashes, portions
 from hoplake.llm.columns import with_fields
+from hoplake.operators.joins import join_summary
 
 UNDETERMINED = "und"
 
@@ -93,6 +95,14 @@ class LanguageModel:
     is_seen: np.ndarray
 
 
+class _Tally(NamedTuple):
+    """Each language's number of texts, and its n-grams' ``counts`` in a row per bucket."""
+
+    languages: tuple[str, ...]
+    sizes: np.ndarray
+    counts: np.ndarray
+
+
 def train_language_model(
     docs: DataFrame,
     hasher: NgramHasher = NgramHasher(),
@@ -107,6 +117,72 @@ def train_language_model(
     the languages with little text. More than ``max_languages`` labels raise a ``ValueError``,
     which bounds the model at five bytes for each of them and each bucket.
     """
+    return _fit(hasher, _tally(docs, hasher, max_languages, text, label), smoothing)
+
+
+def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """Add the likeliest language ``lang_pred`` of each whole text, and its probability ``score``.
+
+    ``familiarity`` is the share of the text's n-grams that the language was seen with, and is low
+    for a language that the model doesn't know. A tie goes to the first language by name. A text
+    without a letter, or any text if the model has no languages, is ``und`` with both at 0.
+    """
+    return with_fields(docs, _prediction(docs, model, text), _PREDICTION.names)
+
+
+def keep_identified(
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.65,
+    min_familiarity: float = 0.3,
+    text: str = "text",
+    label: str = "lang",
+) -> DataFrame:
+    """The rows whose language the model is sure of, with ``label`` set to that language.
+
+    A model without languages has no grounds to doubt a text. Then only those without a letter go.
+    """
+    if not model.languages:
+        return docs.where(_has_letter(F.col(text)))
+    return _keep_sure(docs, _prediction(docs, model, text), min_score, min_familiarity, label)
+
+
+def keep_cross_identified(
+    docs: DataFrame,
+    min_score: float = 0.65,
+    min_familiarity: float = 0.3,
+    hasher: NgramHasher = NgramHasher(),
+    smoothing: float = 1e-7,
+    max_languages: int = 256,
+    text: str = "text",
+    label: str = "lang",
+) -> DataFrame:
+    """``keep_identified``, where each text is judged by what all the other texts of ``docs`` teach.
+
+    A text and its exact copies are subtracted from the counts, so it cannot vouch for itself. Only
+    the sole text of a language stays in, as nothing else tells what that language looks like.
+
+    An n-gram is familiar if its probability exceeds ``smoothing``. Having been seen is not enough,
+    since the stray n-grams of a large corpus reach most buckets.
+    """
+    tally = _tally(docs, hasher, max_languages, text, label)
+    if not tally.languages:
+        return docs.where(_has_letter(F.col(text)))
+    key, repeats = unused_name("text_hash", docs), unused_name("repeats", docs)
+    is_labelled = [F.col(label).cast("string").eqNullSafe(name) for name in tally.languages]
+    keyed = docs.withColumn(key, F.xxhash64(text))
+    repeated = keyed.groupBy(key).agg(
+        F.when(F.count("*") > 1, F.array(*map(F.count_if, is_labelled))).alias(repeats)
+    )
+    counted = join_summary(keyed, repeated.dropna(), [key], "left")
+    copies = F.coalesce(repeats, F.array(*is_labelled).cast("array<long>"))
+    prediction = _left_out_prediction(docs, hasher, tally, smoothing, text, copies)
+    return _keep_sure(counted, prediction, min_score, min_familiarity, label).drop(key, repeats)
+
+
+def _tally(
+    docs: DataFrame, hasher: NgramHasher, max_languages: int, text: str, label: str
+) -> _Tally:
     labelled = docs.select(F.col(label).cast("string"), text).toDF("label", "text")
     labelled = labelled.where(F.col("label").isNotNull() & _has_letter(F.col("text")))
     sizes = dict(labelled.groupBy("label").count().take(max_languages + 1))
@@ -130,39 +206,23 @@ def train_language_model(
     found = cells.agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((bucket_count, len(languages)))
     counts.flat[found["cell"].to_numpy()] = found["n"].to_numpy()
-    log_likelihoods = np.log(counts / np.maximum(counts.sum(0), 1) + smoothing).astype(np.float32)
-    log_priors = np.log([sizes[name] / sum(sizes.values()) for name in languages])
-    return LanguageModel(hasher, languages, log_priors, log_likelihoods, counts > 0)
-
+    return _Tally(languages, np.array([sizes[name] for name in languages]), counts)
 
-def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add the likeliest language ``lang_pred`` of each whole text, and its probability ``score``.
 
-    ``familiarity`` is the share of the text's n-grams that the language was seen with, and is low
-    for a language that the model doesn't know. A tie goes to the first language by name. A text
-    without a letter, or any text if the model has no languages, is ``und`` with both at 0.
-    """
-    return with_fields(docs, _prediction(docs, model, text), _PREDICTION.names)
+def _fit(hasher: NgramHasher, tally: _Tally, smoothing: float) -> LanguageModel:
+    languages, sizes, counts = tally
+    log_likelihoods = np.log(counts / np.maximum(counts.sum(0), 1) + smoothing).astype(np.float32)
+    log_priors = np.log(sizes / sizes.sum())
+    return LanguageModel(hasher, languages, log_priors, log_likelihoods, counts > 0)
 
 
-def keep_identified(
-    docs: DataFrame,
-    model: LanguageModel,
-    min_score: float = 0.65,
-    min_familiarity: float = 0.3,
-    text: str = "text",
-    label: str = "lang",
+def _keep_sure(
+    docs: DataFrame, prediction: Column, min_score: float, min_familiarity: float, label: str
 ) -> DataFrame:
-    """The rows whose language the model is sure of, with ``label`` set to that language.
-
-    A model without languages has no grounds to doubt a text. Then only those without a letter go.
-    """
-    if not model.languages:
-        return docs.where(_has_letter(F.col(text)))
     holder = unused_name("prediction", docs)
     found = F.col(holder)
     return (
-        with_fields(docs, F.struct(_prediction(docs, model, text).alias(holder)), [holder])
+        with_fields(docs, F.struct(prediction.alias(holder)), [holder])
         .where(found["lang_pred"] != UNDETERMINED)
         .where((found["score"] >= min_score) & (found["familiarity"] >= min_familiarity))
         .withColumn(label, found["lang_pred"])
@@ -178,20 +238,76 @@ def _prediction(docs: DataFrame, model: LanguageModel, text: str) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         if not languages:
             return pa.array([(UNDETERMINED, 0.0, 0.0)] * len(texts), _PREDICTION)
-        evidence, familiar, ngram_counts = _multiply(hasher, texts, *matrices.value)
-        # Each character stands in n-grams of every length, which would count its evidence over.
-        joint = evidence / hasher.longest + log_priors
-        best = joint.argmax(1)
-        score = 1 / np.exp(joint - joint.max(1, keepdims=True)).sum(1)
-        familiarity = familiar[np.arange(len(texts)), best] / np.maximum(ngram_counts, 1)
-        has_letter = np.array([any(map(str.isalpha, one)) for one in as_strings(texts)], bool)
-        names = np.where(has_letter, np.array(languages, object)[best], UNDETERMINED)
-        fields = [pa.array(names, pa.string()), score * has_letter, familiarity * has_letter]
-        return pa.StructArray.from_arrays(fields, _PREDICTION.names)
+        sums = _multiply(hasher, texts, *matrices.value)
+        return _likeliest(hasher, languages, texts, log_priors, *sums)
 
     return predict(text)
 
 
+def _left_out_prediction(
+    docs: DataFrame, hasher: NgramHasher, tally: _Tally, smoothing: float, text: str, copies: Column
+) -> Column:
+    """Each text's prediction by the tally without the ``copies`` that each language has of it."""
+    languages, sizes, totals = tally.languages, tally.sizes, tally.counts.sum(0)
+    all_counts = docs.sparkSession.sparkContext.broadcast(tally.counts)
+
+    @F.arrow_udf(from_arrow_type(_PREDICTION))
+    def predict(texts: pa.Array, copies: pa.Array) -> pa.Array:
+        copies = copies.flatten().to_numpy().reshape(len(texts), len(languages))
+        left_out = np.where(copies < sizes, copies, 0.0)
+        evidence, familiar = np.zeros((2, *copies.shape))
+        ngram_counts = np.zeros(len(texts))
+        for row, buckets, counts in _whole_counts(hasher, texts):
+            ngram_counts[row] = counts.sum()
+            others = all_counts.value.take(buckets, axis=0) - np.outer(counts, left_out[row])
+            shares = others / np.maximum(totals - ngram_counts[row] * left_out[row], 1)
+            evidence[row] = counts @ np.log(shares + smoothing)
+            familiar[row] = counts @ (shares > smoothing)
+        log_priors = np.log(sizes - left_out)
+        return _likeliest(hasher, languages, texts, log_priors, evidence, familiar, ngram_counts)
+
+    return predict(text, copies)
+
+
+def _likeliest(
+    hasher: NgramHasher,
+    languages: tuple[str, ...],
+    texts: pa.Array,
+    log_priors: np.ndarray,
+    evidence: np.ndarray,
+    familiar: np.ndarray,
+    ngram_counts: np.ndarray,
+) -> pa.Array:
+    # Each character stands in n-grams of every length, which would count its evidence over.
+    joint = evidence / hasher.longest + log_priors
+    best = joint.argmax(1)
+    score = 1 / np.exp(joint - joint.max(1, keepdims=True)).sum(1)
+    familiarity = familiar[np.arange(len(texts)), best] / np.maximum(ngram_counts, 1)
+    has_letter = np.array([any(map(str.isalpha, one)) for one in as_strings(texts)], bool)
+    names = np.where(has_letter, np.array(languages, object)[best], UNDETERMINED)
+    fields = [pa.array(names, pa.string()), score * has_letter, familiarity * has_letter]
+    return pa.StructArray.from_arrays(fields, _PREDICTION.names)
+
+
+def _whole_counts(
+    hasher: NgramHasher, texts: pa.Array
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The row, distinct buckets and counts of each text that has n-grams, however it was cut."""
+
+    def runs() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for rows, buckets, counts in hasher.count(as_strings(texts)):
+            starts = np.flatnonzero(np.diff(rows, prepend=-1))
+            for row, start, end in zip(rows[starts], starts, [*starts[1:], len(rows)]):
+                yield row, buckets[start:end], counts[start:end].astype(float)
+
+    for row, group in groupby(runs(), lambda run: run[0]):
+        buckets, counts = map(np.concatenate, zip(*(run[1:] for run in group), strict=True))
+        if (buckets[1:] <= buckets[:-1]).any():
+            buckets, places = np.unique(buckets, return_inverse=True)
+            counts = np.bincount(places, counts)
+        yield row, buckets, counts
+
+
 def _multiply(hasher: NgramHasher, texts: pa.Array, *matrices: np.ndarray) -> list[np.ndarray]:
     """The products of the texts' sparse counts with each matrix, and then each text's total."""
     products = [np.zeros((len(texts), matrix.shape[1])) for matrix in matrices]

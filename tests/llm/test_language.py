@@ -11,6 +11,7 @@ from hoplake.llm.batches import extend_hashes
 from hoplake.llm.language import (
     NgramHasher,
     identify_language,
+    keep_cross_identified,
     keep_identified,
     train_language_model,
 )
@@ -88,6 +89,24 @@ def test_unknown_scripts_and_letterless_texts_go_and_labels_are_set(spark, model
     assert [(x.lang, x.prediction) for x in kept.collect()] == [("de", "mine"), ("en", "mine")]
 
 
+def test_leaving_a_text_out_gives_the_score_of_training_without_it(spark, model, as_if_large):
+    (alone,) = identify_language(texts_table(spark, ["e e e"]), model).collect()
+    docs = table(spark, [*TRAINING, ("e e e", "en"), ("e e e", "de")], LABELLED)
+    for margin, expected in [(-1e-5, [alone.lang_pred] * 2), (1e-5, [])]:
+        kept = keep_cross_identified(docs, alone.score + margin, hasher=NgramHasher(portion=4))
+        assert [row.lang for row in kept.where("text = 'e e e'").collect()] == expected
+
+
+def test_stray_ngrams_are_not_familiar_and_a_language_keeps_its_sole_text(spark):
+    # The wrong labels are made up for the test. The smoothing is scaled to so small a corpus.
+    sound = [*TRAINING, ("γεια σου κόσμε", "el")]
+    rows = [*sound, ("привет мир", "en"), ("мир привет", "en")]
+    docs = with_clashes(table(spark, rows, LABELLED), "text_hash", "repeats")
+    kept = keep_cross_identified(docs, smoothing=1e-4)
+    assert kept.columns == docs.columns
+    assert sorted(row[:2] for row in kept.collect()) == sorted(sound)
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = table(spark, [("same", "b"), ("same", "a")], LABELLED)
     rows = identify_language(docs, train_language_model(docs)).collect()

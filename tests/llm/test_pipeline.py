@@ -50,6 +50,16 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     assert Counter(text for (text,) in decoded.collect()) == Counter(row.text for row in mixed)
 
 
+def test_no_text_vouches_for_its_own_language_however_long_or_often_repeated(spark):
+    clean = [document(n, prose(n, 80, lang), lang) for n, lang in enumerate(["en", "de"] * 10)]
+    # The gibberish and the wrong labels are made up for the test.
+    strange = ["привет мир", "qzxj vkqw jjxz", "שלום עולם " * 30_000, *["γεια σου κόσμε"] * 3]
+    rows = [*clean, *(document(100 + n, text) for n, text in enumerate(strange))]
+    rows += [document(200, strange[-1], None), document(201, strange[-1], "de")]
+    kept = corpus_pipeline.identify_languages(spark, table(spark, rows, DOCUMENT), "unused")
+    assert sorted(kept.collect()) == clean
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS])
 def test_a_run_on_no_rows_and_on_rows_that_are_null_but_for_odd_texts(spark, tmp_path, texts):
     rows = [(None, text, None, None, None) for text in texts]
