@@ -17,6 +17,9 @@ from hoplake.scratch import materialize
 _QUOTE_MARKS = r"^[ \t>]*>"
 # The line that mail programs and forums put before a quotation, like "On Monday, Kim wrote:".
 _ATTRIBUTION = r"(?i)(?:\b(?:wrote|writes|said|a écrit|escribió)|\bschrieb\b.{0,80})\h?:\s*$"
+_SENTENCE_END = r"[.!?…।؟][\p{Pe}\p{Pi}\p{Pf}\x22']*(?:[\h\v]|$)|[。！？]"
+# The ways to cut a message into passages, as bits. Each of them covers the whole message once.
+_CUTS = _LINE, _PARAGRAPH, _LINE_SENTENCE, _PARAGRAPH_SENTENCE = 1, 2, 4, 8
 
 
 def format_conversations(messages: DataFrame, part_size: int = 200) -> DataFrame:
@@ -86,17 +89,30 @@ def link_quotations(parsed: DataFrame) -> DataFrame:
     """The ``original`` that each quoting ``message`` answers, and the ``level`` of that quotation.
 
     A passage's original is the first message of the conversation that wrote it itself, if that
-    came earlier. Of several originals, a message answers the one quoted at the outermost level,
-    then the one quoted at the greatest length, and then the latest.
+    came earlier. For a whole line or paragraph, a message that has it whole goes before one that
+    has it as a sentence among others. Of several originals, a message answers the one quoted at the
+    outermost level, then the one quoted at the greatest length, and then the latest.
     """
+
+    def if_cut(cuts: int, name: str) -> Column:
+        return F.when(F.col("cuts").bitwiseAND(cuts) != 0, F.col(name))
+
     passages = parsed.select("message", "message.conv_id", F.inline("passages"))
-    keys = ["conv_id", "passage_hash"]
-    originals = passages.where("level = 0").groupBy(*keys).agg(F.min("message").alias("original"))
+    keys, whole = ["conv_id", "passage_hash"], _LINE | _PARAGRAPH
+    originals = (
+        passages.where("level = 0")
+        .groupBy(*keys)
+        .agg(F.min("message").alias("first"), F.min(if_cut(whole, "message")).alias("first_whole"))
+        .withColumn("first_whole", F.nullif("first_whole", "first"))
+    )
+    first_whole = if_cut(whole, "first_whole")
+    original = F.when(first_whole < F.col("message"), first_whole).otherwise(F.col("first"))
     quoted = (
         join_summary(passages.where("level > 0"), originals, keys)
+        .withColumn("original", original)
         .where(F.col("original") < F.col("message"))
         .groupBy("message", "original", "level")
-        .agg(F.sum("length").alias("length"))
+        .agg(F.greatest(*(F.sum(if_cut(cut, "length")) for cut in _CUTS)).alias("length"))
     )
     preferred = ["level", F.desc("length"), F.desc("original")]
     return top_per_group(quoted, ["message"], preferred, 1).select("message", "original", "level")
@@ -132,18 +148,20 @@ def _lines(text: Column) -> Column:
 
 
 def _passages(lines: Column) -> Column:
-    """The distinct lines and paragraphs of a message: their ``level``, hash and ``length``.
+    """A message's distinct lines, paragraphs and sentences: ``level``, hash, ``length``, ``cuts``.
 
-    Only letters and digits count, in lower case. A line finds a message that is quoted in part,
-    and a paragraph finds one whose lines were wrapped anew.
+    Only letters and digits count, in lower case. A line or a sentence finds a message that is
+    quoted in part, and a paragraph or its sentences find one whose lines were wrapped anew.
     """
 
     def normalised(line: Column) -> Column:
-        content = F.regexp_replace(F.lower(line["body"]), r"[^\p{L}\p{N}]+", "")
+        # No line holds a line feed, which is thus free to mark where sentences end.
+        marked = F.regexp_replace(F.lower(line["body"]), _SENTENCE_END, "\n")
+        content = F.ltrim(F.regexp_replace(marked, r"[^\p{L}\p{N}\n]+", ""), F.lit("\n"))
         content = F.when(line["is_attribution"], "").otherwise(content)
         return F.struct(line["level"].alias("level"), content.alias("content"))
 
-    def with_paragraphs(lines: Column) -> Column:
+    def cut_every_way(lines: Column) -> Column:
         def edges(step: int) -> Column:
             def is_edge(place: Column) -> Column:
                 line, beside = lines[place], F.get(lines, place + step)
@@ -157,20 +175,46 @@ def _passages(lines: Column) -> Column:
             return lines[first].withField("content", F.array_join(contents, ""))
 
         filled = F.filter(lines, lambda line: line["content"] != "")
-        return F.concat(filled, F.zip_with(edges(-1), edges(1), paragraph))
+        paragraphs = F.zip_with(edges(-1), edges(1), paragraph)
+        return F.concat(
+            with_sentences(filled, _LINE, _LINE_SENTENCE),
+            with_sentences(paragraphs, _PARAGRAPH, _PARAGRAPH_SENTENCE),
+        )
+
+    def with_sentences(wholes: Column, whole_cut: int, sentence_cut: int) -> Column:
+        def of(whole: Column) -> Column:
+            level, content = whole["level"], whole["content"]
+            sentences = F.array_remove(F.split(content, "\n"), "")
+            parts = F.transform(sentences, lambda sentence: hashed(level, sentence, sentence_cut))
+            return F.array_append(parts, hashed(level, F.replace(content, F.lit("\n")), whole_cut))
 
-    def hashed(passage: Column) -> Column:
+        return F.flatten(F.transform(wholes, of))
+
+    def hashed(level: Column, content: Column, cut: int) -> Column:
         return F.struct(
-            passage["level"].alias("level"),
-            F.xxhash64(passage["content"]).alias("passage_hash"),
-            F.length(passage["content"]).alias("length"),
+            level.alias("level"),
+            F.xxhash64(content).alias("passage_hash"),
+            F.length(content).alias("length"),
+            F.lit(cut).alias("cuts"),
         )
 
     def distinct(ordered: Column) -> Column:
         return F.filter(ordered, lambda one, place: ~one.eqNullSafe(F.get(ordered, place - 1)))
 
-    passages = let(F.transform(lines, normalised), with_paragraphs)
-    return let(F.sort_array(F.transform(passages, hashed)), distinct)
+    def merge_cuts(ordered: Column) -> Column:
+        def merged(one: Column, place: Column) -> Column:
+            def cut_at(step: int) -> Column:
+                other = F.get(ordered, place + step)
+                is_same = other.dropFields("cuts") == one.dropFields("cuts")
+                return F.when(is_same, other["cuts"]).otherwise(0)
+
+            cuts = sum(map(cut_at, range(1, len(_CUTS))), one["cuts"])
+            return F.when(cut_at(-1) == 0, one.withField("cuts", cuts))
+
+        return F.filter(F.transform(ordered, merged), lambda one: one.isNotNull())
+
+    passages = let(F.transform(lines, normalised), cut_every_way)
+    return let(let(F.sort_array(passages), distinct), merge_cuts)
 
 
 def _threads(links: DataFrame) -> DataFrame:

@@ -52,6 +52,25 @@ def test_which_message_a_quotation_answers(spark):
     }
 
 
+def test_a_sentence_from_the_middle_of_a_line_finds_its_message(spark):
+    answered = {
+        'Hello all\nThe malt came. "Is the kettle free?" We brew on\nFriday at noon. Thanks.': None,
+        "> Is the kettle free?\nFrom the middle.": 0,
+        "> The malt came.\nAfter a line without a stop.": 0,
+        "> We brew\n> on Friday at noon.\nAcross lines.": 0,
+        "> [...] Is the kettle free? We brew on Friday at noon.\nTwo of them.": 0,
+        "Thanks.": None,
+        "> Thanks.\nThe whole message goes first.": 5,
+        "麦芽到了。锅空着吗？周五酿酒。": None,
+        "> 锅空着吗？\nWithout spaces.": 7,
+        "> From the middle.\n\n> Is the kettle free?\nThe longer one.": 0,
+        "> Is the cellar free?\nNobody asked.": None,
+    }
+    rows = [(1, turn, "user", text) for turn, text in enumerate(answered)]
+    (part,) = format_conversations(table(spark, rows, MESSAGE)).collect()
+    assert {x.turn: x.reply_to for x in part.messages} == dict(enumerate(answered.values()))
+
+
 def test_random_threads_and_a_long_chain_are_restored(spark, as_if_large):
     draw, rows, expected = random.Random(0), [], {}
     for conversation, length in enumerate([300, 1, 12, 12, 40]):
