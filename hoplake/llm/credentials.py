@@ -39,6 +39,7 @@ class Part(NamedTuple):
     detector: int
     end: int
     scope: int
+    match_start: int
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
@@ -99,6 +100,7 @@ _FINDING = pa.struct(
         "start": pa.int64(),
         "end": pa.int64(),
         "partner_start": pa.int64(),
+        "match_start": pa.int64(),
     }
 )
 _SCAN = pa.struct({"secrets": pa.list_(_FINDING), "redacted": pa.string()})
@@ -113,6 +115,9 @@ def scan_secrets(
     the ``partner_start`` of the nearest complementary part at most ``reach`` characters away in
     its scope. Secrets complement identifiers and endpoints. Findings are ordered by start and
     then as in ``DETECTORS``; overlapping ones share one mask. A null text has none and stays null.
+
+    ``match_start`` is where the whole match begins, with what leads up to the value, such as
+    ``token = "``. That lead is no secret and is not masked.
     """
 
     @F.arrow_udf(from_arrow_type(_SCAN))
@@ -141,7 +146,8 @@ def find_parts(text: str) -> list[Part]:
                 continue
             if re.match(detector.must_match, text[start:end]):
                 taken.add(span)
-                parts.append(Part(start, number, end, bisect_right(scope_ends, start)))
+                scope = bisect_right(scope_ends, start)
+                parts.append(Part(start, number, end, scope, match.start()))
     return sorted(parts)
 
 
@@ -159,6 +165,7 @@ def link_parts(parts: Sequence[Part], reach: int) -> Iterator[dict]:
                 "start": part.start,
                 "end": part.end,
                 "partner_start": partner and partner.start,
+                "match_start": part.match_start,
             }
 
 

@@ -36,7 +36,7 @@ def strong_spans(text):
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     kinds = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
     found = [
-        (match.start(1), number, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
         for number, (kind, pattern, shortest) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -44,6 +44,16 @@ def strong_spans(text):
     return [span for *_, span in sorted(found)]
 
 
+def all_spans(text):
+    found = [
+        (x["match_start" if detector.is_strong else "start"], number, x["kind"], x["end"])
+        for x in link_parts(find_parts(text or ""), 200)
+        for number, detector in enumerate(DETECTORS)
+        if detector.kind == x["kind"]
+    ]
+    return [f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found)]
+
+
 def reported(text, reach=200):
     return [(x["kind"], text[x["start"] : x["end"]]) for x in link_parts(find_parts(text), reach)]
 
@@ -109,8 +119,23 @@ def test_the_query_finds_exactly_the_spans_of_plain_matching(spark, tmp_path):
     for number, text in enumerate(texts):
         digest = hashlib.sha256(",".join(strong_spans(text)).encode()).hexdigest()
         assert found[number].base_sha256 == digest
-        spans = link_parts(find_parts(text or ""), 200)
-        assert found[number].spans == ",".join("{kind}:{start}:{end}".format(**x) for x in spans)
+        assert found[number].spans == ",".join(all_spans(text))
+
+
+def test_the_span_of_an_assignment_begins_at_its_key(spark, tmp_path):
+    cases = [
+        ('😀 "API_Key" : "abcdef"', "assign:3:21", "assign:3:21"),
+        (f"token={ACCESS_ID}", "assign:0:26,access:6:26", "assign:0:26,access:6:26"),
+        ("0" * 23 + "apikey=abcdef", "hex:0:24,assign:23:36", "hex:0:24,assign:23:36"),
+        ("user=token=abcdef", "assign:5:17", "assign:5:17,user:5:17"),
+        ("token=abcde", "", ""),
+    ]
+    rows = [{"doc_id": number, "text": text} for number, (text, *_) in enumerate(cases)]
+    write_parquet(tmp_path / "documents.parquet", rows)
+    found = by_id(queries.secret_spans(spark, str(tmp_path)))
+    for number, (_, strong, spans) in enumerate(cases):
+        assert found[number].spans == spans
+        assert found[number].base_sha256 == hashlib.sha256(strong.encode()).hexdigest()
 
 
 def test_the_counts_match_sql_and_clean_documents_have_no_spans(spark, sample_dir):
