@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import partial, reduce
-from itertools import count, islice
+from itertools import count
 from operator import or_
 from typing import Protocol
 
@@ -27,6 +27,7 @@ from hoplake.sources.page_client import GetPage, PageClient, Reply
 ENDPOINT = columns(run_date=DateType(), attempt=LongType(), url=StringType())
 
 _PAGES_PER_BATCH = 64
+_CHARACTERS_PER_BATCH = 256 * 1024
 _FIRST_RECORD = re.compile(r"\s*\[\s*\{")
 _ENDLESS = "the endpoint has no end, as it serves the same records whatever the page number"
 
@@ -144,8 +145,20 @@ def _download(
     for batch in batches:
         for lane in batch.to_pylist():
             pages = read_pages(get, lane["url"], count(lane["lane"] + 1, lane_count), endless_after)
-            while some := [lane | response for response in islice(pages, _PAGES_PER_BATCH)]:
-                yield pa.RecordBatch.from_pylist(some, to_arrow_schema(RESPONSE))
+            yield from _in_batches(lane | response for response in pages)
+
+
+def _in_batches(responses: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    """A batch ends by the length of its bodies too, so that large pages do not pile up."""
+    schema, held, length = to_arrow_schema(RESPONSE), [], 0
+    for response in responses:
+        held.append(response)
+        length += len(response["body"] or "")
+        if len(held) == _PAGES_PER_BATCH or length >= _CHARACTERS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, length = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)
 
 
 def _has_records(reply: Reply) -> bool:

@@ -1,5 +1,8 @@
 """Fetching a paged endpoint of unknown length."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 
 from hoplake.errors import FetchFailed
@@ -8,7 +11,7 @@ from hoplake.operators.pages import page_outcomes
 from hoplake.plans.bronze import run_bronze
 from hoplake.sources import page_client
 from hoplake.sources.page_client import PageClient
-from hoplake.sources.paged import ENDPOINT, read_pages
+from hoplake.sources.paged import ENDPOINT, _download, read_pages
 from tests.fake_endpoint import (
     URL,
     FakeServer,
@@ -69,6 +72,22 @@ def test_the_end_is_found_with_one_extra_request_per_connection(length):
     assert len(server.requests) == length + 3
 
 
+def test_large_pages_are_passed_on_whole_and_do_not_pile_up_in_a_task():
+    length = 500_000
+    bodies = [f'[{{"id":{n}}}]'.ljust(length if n % 3 else 0) for n in range(100)]
+    client = PageClient(handlers=[FakeServer(bodies)])
+    lanes = pa.RecordBatch.from_pylist([{"run_date": DAY_1, "attempt": 1, "url": URL, "lane": 0}])
+    tracemalloc.start()
+    try:
+        rows = (row for batch in _download(client, 1, None, [lanes]) for row in batch.to_pylist())
+        for row, served in zip(rows, enumerate([*bodies, "[]"], start=1), strict=True):
+            assert (row["page"], row["body"]) == served
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 10 * length
+
+
 def test_records_come_in_served_order_and_a_short_page_is_not_the_end(spark):
     sizes = [200, 50, 200, 1, 3]
     rows = scan(spark, FakeServer(sizes)).orderBy("seq").select("seq", "id").collect()
