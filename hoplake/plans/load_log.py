@@ -2,23 +2,26 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
 from hoplake.functions.keys import fingerprint
+from hoplake.operators.records import rejection_reason
 from hoplake.operators.timeline import Timeline, between_dates
 from hoplake.plans.silver import as_loaded
-from hoplake.schema import RECORD_FIELDS, columns, combined, text_columns
-from hoplake.scratch import materialize, scratch_scope
+from hoplake.schema import RECORD_FIELDS, SILVER, columns, combined, text_columns
+from hoplake.scratch import materialize, scratch_folder, scratch_scope
+from hoplake.session import backlog_shuffles, preferring
 from hoplake.sources.lake import Lake
-from hoplake.sources.tables import SplitTable
+from hoplake.sources.tables import SplitTable, Table
 
 _ENTRY = combined(
     columns(snapshot_date=DateType()),
     text_columns("country", "action"),
     columns(rows_before=LongType(), rows_after=LongType(), rows_unchanged=LongType()),
 )
+_STAGED_ROW = combined(SILVER, columns(replaced_on=DateType()))
 
 
 def load_log_table(lake: Lake) -> SplitTable:
@@ -29,40 +32,94 @@ def load_log_table(lake: Lake) -> SplitTable:
 def load_with_log(lake: Lake, snapshots: DataFrame) -> dict[date, list[str]]:
     """Load dated snapshots one by one, oldest first, and return the countries that each wrote.
 
-    A load's entries are stored only after its rows are, so one that fails claims nothing. Loading
+    All dates are cleaned and compared first, so silver is not read back between the loads. A
+    load's entries are stored only after its rows are, so one that fails claims nothing. Loading
     a date again replaces its entries.
     """
-    written = {}
-    for day in Timeline.of(snapshots).dates:
-        with scratch_scope(lake.spark):
-            rows = materialize(as_loaded(between_dates(snapshots, day, day)))
-            written[day] = sorted(lake.silver.values_in(rows))
-            entries = materialize(_entries(lake.silver, rows, written[day]))
+    with scratch_scope(lake.spark):
+        written, loads = _countries_by_date(lake.silver, snapshots), {}
+        if not written:
+            return written
+        staged = Table(scratch_folder(lake.spark, "loads"), _STAGED_ROW)
+        for day in written:
+            rows = as_loaded(between_dates(snapshots, day, day))
+            rows = rows.withColumn("replaced_on", _next_load(written, after=day))
+            loads[day] = materialize(rows, staged.folder / day.isoformat())
+        with preferring(lake.spark, backlog_shuffles(lake.spark, len(written))):
+            changes = materialize(_changes(lake.silver.read(), staged.read(), written))
+        for day, rows in loads.items():
             lake.silver.overwrite_splits(rows)
-            load_log_table(lake).overwrite_splits(entries.withColumn("snapshot_date", F.lit(day)))
+            load_log_table(lake).overwrite_splits(_entries(changes, day, written[day]))
     return written
 
 
-def _entries(silver: SplitTable, rows: DataFrame, countries: list[str]) -> DataFrame:
-    """Rows are compared by fingerprint. Of the countries that stay, only the names are read."""
-    stored, is_written = silver.read(), F.col("country").isin(countries)
+def _countries_by_date(silver: SplitTable, snapshots: DataFrame) -> dict[date, list[str]]:
+    """Every date in order, with the countries that its load writes, possibly none."""
+    country = F.when(rejection_reason().isNull(), F.col("country")).alias("country")
+    # One row per date and folder. In a single task, the lookups below need no shuffle.
+    pairs = materialize(snapshots.select("snapshot_date", country).distinct()).coalesce(1)
+    return {
+        day: sorted(silver.values_in(between_dates(pairs, day, day).dropna()))
+        for day in Timeline.of(pairs).dates
+    }
+
+
+def _next_load(written: dict[date, list[str]], after: date | None = None) -> Column:
+    """The first date, of all or of those ``after`` one, that writes a row's country, or null."""
+    cases, covered = [], set()
+    for day, countries in written.items():
+        if (after is None or day > after) and (new := set(countries) - covered):
+            cases.append(F.when(F.col("country").isin(sorted(new)), F.lit(day)))
+            covered |= new
+    return F.coalesce(*cases, F.lit(None).cast("date"))
+
+
+def _changes(stored: DataFrame, staged: DataFrame, written: dict[date, list[str]]) -> DataFrame:
+    """Per date and country, the rows ``added`` and ``removed``, compared by fingerprint.
+
+    A row counts 1 when it is loaded and -1 when it is replaced, so one that stays cancels out.
+    Stored rows count as added on the day before the first load. Of the countries that no load
+    writes, only the names are read.
+    """
+
+    def step(day: str, change: int) -> Column:
+        return F.struct(F.col(day).alias("snapshot_date"), "record", F.lit(change).alias("change"))
+
     record = fingerprint(RECORD_FIELDS)
+    replaced = stored.where(F.col("country").isin(set().union(*written.values())))
     sightings = (
-        rows.select("country", record, F.lit(0), F.lit(1))
-        .union(stored.where(is_written).select("country", record, F.lit(1), F.lit(0)))
-        .union(stored.where(~is_written).select("country", F.lit(None), F.lit(1), F.lit(1)))
-        .toDF("country", "record", "before", "after")
+        staged.withColumn("record", record)
+        .select("country", F.inline(F.array(step("source_date", 1), step("replaced_on", -1))))
+        .where(F.isnotnull("snapshot_date"))
+        .union(stored.select("country", F.date_sub(F.lit(min(written)), 1), F.lit(None), F.lit(1)))
+        .union(replaced.select("country", _next_load(written), record, F.lit(-1)))
     )
-    copies = sightings.groupBy("country", "record").agg(
-        F.sum("before").alias("before"), F.sum("after").alias("after")
+    net = F.col("net")
+    return (
+        sightings.groupBy("snapshot_date", "country", "record.high", "record.low")
+        .agg(F.sum("change").alias("net"))
+        .groupBy("snapshot_date", "country")
+        .agg(
+            F.sum(F.greatest(net, F.lit(0))).alias("added"),
+            F.sum(F.greatest(-net, F.lit(0))).alias("removed"),
+        )
     )
+
+
+def _entries(changes: DataFrame, day: date, countries: list[str]) -> DataFrame:
+    """The entries of one load, summed in a single task from the changes up to its date."""
+    is_written, is_today = F.col("country").isin(countries), F.col("snapshot_date") == day
+    growth = F.col("added") - F.col("removed")
     action = F.when(~is_written, "kept").when(F.col("rows_before") > 0, "replaced")
     return (
-        copies.groupBy("country")
+        between_dates(changes, None, day)
+        .where(is_written.isNotNull())
+        .coalesce(1)
+        .groupBy("country")
         .agg(
-            F.sum("before").alias("rows_before"),
-            F.sum("after").alias("rows_after"),
-            F.sum(F.least("before", "after")).alias("rows_unchanged"),
+            F.sum(F.when(is_today, 0).otherwise(growth)).alias("rows_before"),
+            F.sum(growth).alias("rows_after"),
+            F.sum(F.when(is_today, -F.col("removed")).otherwise(growth)).alias("rows_unchanged"),
         )
-        .withColumn("action", action.otherwise("created"))
+        .withColumns({"snapshot_date": F.lit(day), "action": action.otherwise("created")})
     )

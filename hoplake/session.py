@@ -48,6 +48,16 @@ def fine_scans(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.files.minPartitionNum": str(4 * spark.sparkContext.defaultParallelism)}
 
 
+def backlog_shuffles(spark: SparkSession, dates: int) -> dict[str, str]:
+    """Settings for a job that shuffles several dates at once, in tasks as small as for one."""
+    most, fewest = dates * shuffle_tasks(spark), dates * spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(most),
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": str(fewest),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    }
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, except those the user has already set."""

@@ -7,8 +7,8 @@ from hoplake.plans import star
 from hoplake.plans.bronze import export_snapshots, read_snapshots
 from hoplake.plans.load_log import load_log_table, load_with_log
 from hoplake.plans.retention import expire_snapshots
-from hoplake.plans.silver import backfill_guarded, backfill_silver
-from hoplake.schema import DATED_RECORD, RAW_LINE
+from hoplake.plans.silver import backfill_guarded, backfill_silver, import_silver
+from hoplake.schema import DATED_RECORD, RAW_LINE, RECORD
 from hoplake.sources.tables import SplitTable
 from tests.rows import DAY_1, DAY_2, DAY_3, bag, data_files, dated, frame, line, record
 
@@ -34,6 +34,69 @@ def test_a_load_that_fails_logs_nothing(lake, monkeypatch):
     assert load_log_table(lake).read().collect() == [(DAY_1, "X", "created", 0, 1, 0)]
 
 
+def test_silver_is_read_once_however_many_dates_are_loaded(lake, monkeypatch):
+    import_silver(lake, frame(lake.spark, [record()], RECORD))
+    read, opened = SplitTable.read, []
+
+    def noting_read(table, values=None):
+        opened.append(table.folder)
+        return read(table, values)
+
+    monkeypatch.setattr(SplitTable, "read", noting_read)
+    load_with_log(lake, snapshots(lake, dated(DAY_1), dated(DAY_2), dated(DAY_3)))
+    assert opened == [lake.silver.folder]
+
+
+@pytest.mark.parametrize("runs", [[(DAY_1, DAY_2, DAY_3)], [(DAY_1,), (DAY_2, DAY_3)]])
+def test_a_load_is_compared_with_the_last_one_of_its_country(lake, runs):
+    stored = [*[record(phone="12")] * 3, record(country=""), record(country="Z")]
+    import_silver(lake, frame(lake.spark, stored, RECORD))
+    rows = [
+        *(dated(DAY_1, phone=phone) for phone in ("12", "12", "1-2")),
+        dated(DAY_1, None),
+        dated(DAY_1, country="Y"),
+        dated(DAY_2, phone="(12)"),
+        dated(DAY_2, country=""),
+        dated(DAY_3, None),
+        dated(DAY_3, country="Y"),
+    ]
+    for days in runs:
+        load_with_log(lake, snapshots(lake, *(row for row in rows if row["snapshot_date"] in days)))
+    assert sorted(load_log_table(lake).read().collect()) == [
+        (DAY_1, "", "kept", 1, 1, 1),
+        (DAY_1, "X", "replaced", 3, 3, 2),
+        (DAY_1, "Y", "created", 0, 1, 0),
+        (DAY_1, "Z", "kept", 1, 1, 1),
+        (DAY_2, "", "replaced", 1, 1, 1),
+        (DAY_2, "X", "replaced", 3, 1, 1),
+        (DAY_2, "Y", "kept", 1, 1, 1),
+        (DAY_2, "Z", "kept", 1, 1, 1),
+        (DAY_3, "", "kept", 1, 1, 1),
+        (DAY_3, "X", "replaced", 1, 1, 0),
+        (DAY_3, "Y", "replaced", 1, 1, 1),
+        (DAY_3, "Z", "kept", 1, 1, 1),
+    ]
+    sources = bag(lake.silver.read(), "country", "source_date")
+    assert sources == {("", DAY_2): 1, ("X", DAY_3): 1, ("Y", DAY_3): 1, ("Z", None): 1}
+
+
+def test_a_date_without_loadable_rows_keeps_everything(lake):
+    import_silver(lake, frame(lake.spark, [record(), record(country=None)], RECORD))
+    assert load_with_log(lake, snapshots(lake)) == {}
+    assert not load_log_table(lake).exists()
+
+    unloadable = [dated(DAY_1, name=None), dated(DAY_1, country=None)]
+    assert load_with_log(lake, snapshots(lake, *unloadable)) == {DAY_1: []}
+    written = load_with_log(lake, snapshots(lake, *unloadable, dated(DAY_2)))
+    assert written == {DAY_1: [], DAY_2: ["X"]}
+    log = load_log_table(lake).read()
+    assert bag(log, *log.columns) == {
+        (DAY_1, None, "kept", 1, 1, 1): 1,
+        (DAY_1, "X", "kept", 1, 1, 1): 1,
+        (DAY_2, "X", "replaced", 1, 1, 1): 1,
+    }
+
+
 def test_a_guarded_backfill_says_what_it_replaced_and_held_back(lake):
     rows = [dated(DAY_1, "a"), dated(DAY_1, "b"), dated(DAY_2), dated(DAY_2, country="Y")]
     outcome = backfill_guarded(lake, snapshots(lake, *rows, dated(DAY_3)))
