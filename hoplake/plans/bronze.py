bronze_retention: judge the days from one scan

Symptom: Deciding which days to expire read and parsed all of bronze twice.
Evidence: One stage read 308 MB as text to count the lines and find damaged days, and the next read the same 308 MB as JSON to find each country's last load.
Fix: The record reader can now keep the lines it cannot parse, so one scan gives counts per day and country that answer both questions. Only those lines and exported ones go through the strict JSON check; the lake's own were checked when stored. The rows left are still counted from the stored files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 494 -> 315 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.95 -> 4.87 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1850 -> 1208 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 47.72 -> 29.26 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 414 -> 315 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 4.89 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -68,9 +68,15 @@ def export_snapshots(snapshots: DataFrame, lake: Lake) -> None:
     lake.bronze.write(snapshots.select("snapshot_date", record_json), validated=True)
 
 
-def read_snapshots(lake: Lake, days: Collection[date] | None = None) -> DataFrame:
-    """The given days of bronze, or all, as dated records. Malformed lines are skipped."""
-    return lake.bronze.records(days).select(*DATED_RECORD.names)
+def read_snapshots(
+    lake: Lake, days: Collection[date] | None = None, *, every_line: bool = False
+) -> DataFrame:
+    """The given days of bronze, or all, as dated records.
+
+    Malformed lines are skipped, unless ``every_line`` keeps them as ``SnapshotStore.records`` does.
+    """
+    doubt = ["doubtful_json"] if every_line else []
+    return lake.bronze.records(days, every_line=every_line).select(*DATED_RECORD.names, *doubt)
 
 
 def damaged_dates(lines: DataFrame) -> list[date]:

@@ -40,6 +40,7 @@ _POSITION = columns(page=LongType(), pos=IntegerType(), line_id=LongType())
 _LINE = combined(_DATE, _POSITION, columns(record_json=StringType()))
 _PLACED_RECORD = combined(_DATE, _POSITION, RECORD)
 _ENVELOPE = combined(_POSITION, columns(record=RECORD))
+_DOUBT = text_columns("doubtful_json")
 
 _RECORD_KEY = '"record":'
 _MALFORMED_LEAD = "malformed "
@@ -101,25 +102,36 @@ class SnapshotStore:
             parts.append(lines.select("snapshot_date", *_served_line(F.col("value"))))
         return self._union(parts, _LINE)
 
-    def records(self, days: Collection[date] | None = None, *, strict: bool = False) -> DataFrame:
+    def records(
+        self,
+        days: Collection[date] | None = None,
+        *,
+        strict: bool = False,
+        every_line: bool = False,
+    ) -> DataFrame:
         """``read``, with the sixteen record fields in place of ``record_json``.
 
         A malformed line is skipped. With ``strict`` it fails the action that meets it instead,
         which ``reporting_malformed`` turns into ``MalformedSnapshot``.
+
+        With ``every_line`` it stays, as a row without fields. ``doubtful_json`` then has the text
+        of each line that may be no JSON object: those that did not parse, and all exported ones.
         """
         own_days, exports = self._locate(days)
         failure = F.raise_error(_PARSE_FAILURE) if strict else None
-        parts = [
-            parse_lines(lines, on_malformed=failure)
-            .where(F.isnotnull("record"))
-            .select("snapshot_date", *_POSITION.names, "record.*")
-            for lines in exports
-        ]
+        doubt = _DOUBT if every_line else StructType()
+        parts = [parse_lines(lines, on_malformed=failure) for lines in exports]
+        if every_line:
+            parts = [part.withColumnRenamed("record_json", "doubtful_json") for part in parts]
+        else:
+            parts = [part.where(F.isnotnull("record")) for part in parts]
         if own_days:
-            mode = "FAILFAST" if strict else "DROPMALFORMED"
-            rows = self._scan(own_days, "json", _ENVELOPE, mode=mode, **json_text.STRICT_JSON)
-            parts.append(rows.select("snapshot_date", *_POSITION.names, "record.*"))
-        return self._union(parts, _PLACED_RECORD)
+            mode = "FAILFAST" if strict else "PERMISSIVE" if every_line else "DROPMALFORMED"
+            options = {"columnNameOfCorruptRecord": "doubtful_json", **json_text.STRICT_JSON}
+            rows = self._scan(own_days, "json", combined(_ENVELOPE, doubt), mode=mode, **options)
+            parts.append(_with_unparsed_as_served(rows) if every_line else rows)
+        kept = ["snapshot_date", *_POSITION.names, "record.*", *doubt.names]
+        return self._union([part.select(*kept) for part in parts], combined(_PLACED_RECORD, doubt))
 
     def retire(self, day: date) -> None:
         """Take a day out of bronze in one step. Its files join the layer's earlier versions."""
@@ -228,3 +240,11 @@ def _served_line(line: Column) -> list[Column]:
     ]
     start = F.length(lead) + len(_RECORD_KEY) + 1
     return [*position, F.substr(line, start, F.length(line) - start).alias("record_json")]
+
+
+def _with_unparsed_as_served(rows: DataFrame) -> DataFrame:
+    """Of a line that did not parse, keep the text inside its envelope and no half-read fields."""
+    line = F.col("doubtful_json")
+    *_, served = _served_line(line)
+    record = F.when(line.isNull(), F.col("record"))
+    return rows.withColumns({"record": record, "doubtful_json": served})

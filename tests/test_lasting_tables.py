@@ -1,5 +1,7 @@
 """The load log, the dimensional model and retention, through failures and reruns."""
 
+import json
+
 import pytest
 
 from hoplake.errors import MissingSnapshot
@@ -140,3 +142,57 @@ def test_a_damaged_day_does_not_stand_in_for_the_sound_one_before_it(lake):
     lake.bronze.write(frame(lake.spark, lines, RAW_LINE))
     verdicts = bag(expire_snapshots(lake), "snapshot_date", "verdict")
     assert set(verdicts) == {(DAY_1, "needed"), (DAY_3, "recent")}
+
+
+def test_retention_decides_from_one_scan_of_bronze(lake, monkeypatch):
+    rows = snapshots(lake, dated(DAY_1), dated(DAY_3))
+    export_snapshots(rows, lake)
+    collect, plans = type(rows).collect, []
+
+    def noting_plan(result):
+        found = collect(result)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        plans.append(plan.rpartition("== Initial Plan ==")[0])
+        return found
+
+    monkeypatch.setattr(type(rows), "collect", noting_plan)
+    expire_snapshots(lake)
+    assert sum(plan.count("FileScan") for plan in plans) == 1
+    assert lake.bronze.dates() == [DAY_3]
+
+
+def test_retention_counts_repeated_and_unloadable_rows_and_empty_days(lake):
+    assert expire_snapshots(lake).isEmpty()
+    rows = [
+        *[dated(DAY_1, None)] * 2,
+        dated(DAY_1, name="", brewery_type="", country=""),
+        *(dated(DAY_3, **{field: None}) for field in ("name", "brewery_type", "country")),
+        {"snapshot_date": DAY_3},
+    ]
+    export_snapshots(snapshots(lake, *rows), lake)
+    lake.bronze.write(frame(lake.spark, [], RAW_LINE), empty_days=[DAY_2])
+    assert sorted(expire_snapshots(lake).collect()) == [
+        (DAY_1, 27, 2, "needed", 3, 3),
+        (DAY_2, 26, 0, "expired", 0, 0),
+        (DAY_3, 0, 0, "recent", 4, 4),
+    ]
+
+
+@pytest.mark.parametrize("exported", [False, True])
+def test_retention_counts_every_kind_of_damaged_line(lake, exported):
+    # These lines are made up for the test and corrupted on purpose.
+    damage = ["", " ", "null", "[{}]", "{} x", '{"id":"a"}}', "{'id':'a'}", '{"id":']
+    sound = json.dumps(record())
+    days = {DAY_3.replace(day=number): [sound, text] for number, text in enumerate(damage, 1)}
+    texts = {DAY_1: [sound], DAY_2: [sound, "{}"], **days}
+    if exported:
+        for day, lines in texts.items():
+            (lake.bronze.day_folder(day) / "export.json").write_text("\n".join(lines) + "\n")
+    else:
+        lines = [line(1, day, text) for day in texts for text in texts[day]]
+        lake.bronze.write(frame(lake.spark, lines, RAW_LINE))
+    assert {row.snapshot_date: row[2:] for row in expire_snapshots(lake).collect()} == {
+        DAY_1: (0, "expired", 1, 0),
+        DAY_2: (1, "needed", 2, 2),
+        **dict.fromkeys(days, (0, "recent", 2, 2)),
+    }
