@@ -49,9 +49,13 @@ def fine_scans(spark: SparkSession) -> dict[str, str]:
 
 
 def backlog_shuffles(spark: SparkSession, dates: int) -> dict[str, str]:
-    """Settings for a job that shuffles several dates at once, in tasks as small as for one."""
-    most, fewest = dates * shuffle_tasks(spark), dates * spark.sparkContext.defaultParallelism
+    """Settings for a job that shuffles several dates at once, in tasks no larger than for one.
+
+    Several tasks per date and core leave room for the totals that each keeps for all dates.
+    """
+    most, fewest = dates * shuffle_tasks(spark), 4 * dates * spark.sparkContext.defaultParallelism
     return {
+        "spark.sql.files.minPartitionNum": str(most),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(most),
         "spark.sql.adaptive.coalescePartitions.minPartitionNum": str(fewest),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
